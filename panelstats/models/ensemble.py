@@ -1,0 +1,81 @@
+"""A fitted sum of trees: the form that both the forest and boosting produce."""
+
+import json
+from dataclasses import dataclass
+from functools import cached_property
+from typing import Self
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from panelstats.models.base import Regressor
+from panelstats.models.bins import encode
+from panelstats.models.features import Scaling
+from panelstats.models.tree_arrays import NODE_TYPES, Tree, route
+from panelstats.sources.folders import Location
+
+_STORED_TYPES = Tree(pa.int16(), pa.int16(), pa.int32(), pa.float32())
+
+
+@dataclass(frozen=True, eq=False)
+class TreeEnsemble(Regressor):
+    """Predicts ``base`` plus each tree's leaf value, kept within ``bounds`` if there are any.
+
+    ``depth_cap`` is the depth limit that the size of the training data forced, if it did.
+    """
+
+    effect_type = "feature_importance"
+    edges: list[np.ndarray]
+    trees: list[Tree]
+    base: float
+    bounds: tuple[float, float] | None = None
+    importances: list[float] | None = None
+    depth_cap: int | None = None
+
+    @cached_property
+    def _shared_trees(self) -> Broadcast:
+        """The trees on the executors. Their learners bound the number of nodes."""
+        return SparkSession.active().sparkContext.broadcast([tuple(tree) for tree in self.trees])
+
+    def _score(self, rows: DataFrame, output: str) -> DataFrame:
+        shared, edges, base, bounds = self._shared_trees, self.edges, self.base, self.bounds
+
+        @F.pandas_udf("double")
+        def predict(*features: pd.Series) -> pd.Series:
+            codes = encode(edges, features)
+            total = np.full(codes.shape[1], base)
+            for tree in map(Tree._make, shared.value):
+                total += tree.value.take(route(tree, codes))
+            return pd.Series(total.clip(*bounds) if bounds else total)
+
+        filled = (F.expr(scaling.filled_sql(name)) for name, scaling in self.scalings.items())
+        return rows.withColumn(output, predict(*filled))
+
+    def effects(self) -> dict[str, float]:
+        return dict(zip(self.scalings, self.importances or []))
+
+    def save(self, folder: Location) -> None:
+        """One Parquet row per tree, and a JSON file for the rest."""
+        columns = {"tree": pa.array(range(len(self.trees)), pa.int32())}
+        for name, kind in _STORED_TYPES._asdict().items():
+            arrays = [getattr(tree, name).astype(kind.to_pandas_dtype()) for tree in self.trees]
+            columns[name] = pa.array(arrays, pa.list_(kind))
+        folder.spark.createDataFrame(pa.table(columns)).write.parquet(str(folder / "trees"))
+        rest = {name: getattr(self, name) for name in ("base", "bounds", "importances", "depth_cap")}
+        edges = [cuts.tolist() for cuts in self.edges]
+        (folder / "ensemble.json").write_text(json.dumps({**rest, "edges": edges}))
+
+    @classmethod
+    def load(cls, folder: Location, scalings: dict[str, Scaling]) -> Self:
+        rest = json.loads((folder / "ensemble.json").read_text())
+        edges = [np.array(cuts) for cuts in rest.pop("edges")]
+        table = folder.spark.read.parquet(str(folder / "trees")).toArrow().sort_by("tree")
+        fields = (
+            [nodes.values.to_numpy().astype(kind) for nodes in table[name]]
+            for name, kind in NODE_TYPES._asdict().items()
+        )
+        return cls(scalings, edges, list(map(Tree, *fields)), **rest)

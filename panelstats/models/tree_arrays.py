@@ -1,0 +1,137 @@
+"""The array arithmetic that one task performs on its share of a tree's rows.
+
+Features arrive as one-byte bin codes, with one array row per feature and one column per example.
+"""
+
+from typing import NamedTuple
+
+import numpy as np
+
+LAST_CODE = 255
+
+
+class Tree(NamedTuple):
+    """A regression tree as arrays over its nodes, of which node 0 is the root.
+
+    An example moves to ``left`` if its code is at most the threshold, else to the node after that.
+    A leaf has the last code as its threshold and points to itself, so examples stay there.
+    """
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    value: np.ndarray
+
+
+NODE_TYPES = Tree(np.int16, np.uint8, np.int32, np.float32)
+
+
+def leaves(values: np.ndarray, first: int = 0) -> Tree:
+    """Leaf nodes numbered from ``first``."""
+    count = len(values)
+    fields = np.zeros(count), np.full(count, LAST_CODE), first + np.arange(count), values
+    return Tree(*map(np.asarray, fields, NODE_TYPES))
+
+
+def concatenate(parts: list[Tree]) -> Tree:
+    return Tree(*map(np.concatenate, zip(*parts)))
+
+
+def graft(tree: Tree, branches: dict[int, Tree]) -> Tree:
+    """The tree with each given leaf replaced by its branch."""
+    parts, size = [Tree(*map(np.copy, tree))], len(tree.left)
+    for leaf in sorted(branches):
+        branch = branches[leaf]
+        if len(branch.left) > 1:
+            moved = branch._replace(left=branch.left + (size - 1))
+            for own, new in zip(parts[0], moved):
+                own[leaf] = new[0]
+            parts.append(Tree(*(field[1:] for field in moved)))
+            size += len(branch.left) - 1
+    return concatenate(parts)
+
+
+def route(tree: Tree, codes: np.ndarray) -> np.ndarray:
+    """The leaf that each example reaches."""
+    count = codes.shape[1]
+    flat, reached = codes.ravel(), np.zeros(count, np.intp)
+    example, node = np.arange(count), reached
+    while len(example):
+        for _ in range(3):
+            code = flat.take(tree.feature.take(node) * np.intp(count) + example)
+            node = np.add(tree.left.take(node), code > tree.threshold.take(node), dtype=np.intp)
+        reached[example] = node
+        moving = np.flatnonzero(tree.threshold.take(node) != LAST_CODE)
+        example, node = example.take(moving), node.take(moving)
+    return reached
+
+
+def grow_branch(
+    codes: np.ndarray, target: np.ndarray, weight: np.ndarray, min_leaf_rows: int, levels: int
+) -> tuple[Tree, np.ndarray]:
+    """Split a node's examples until they, or the levels, run out.
+
+    Returns the branch and the squared error that each feature removed. All nodes of a level are
+    searched at once: per feature, the examples are kept sorted by node and then by code.
+    """
+    # One complex number carries both sums, which halves the gathering and adding.
+    sums = weight + 1j * (weight * target.astype(float))
+    order = np.argsort(codes, axis=1, kind="stable")
+    row_starts = np.arange(len(codes))[:, None]
+    nodes, sizes, totals = np.array([0]), np.array([len(target)]), np.array([sums.sum()])
+    parts, first, gains = [leaves(totals.imag / totals.real)], 0, np.zeros(len(codes))
+
+    while len(nodes) and len(parts) <= levels:
+        starts, owner = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
+        rows_left = np.arange(len(owner)) - starts[owner] + 1
+        ordered = codes.take(order + row_starts * len(target))
+        left = np.cumsum(sums.take(order), axis=1)
+        left -= (np.cumsum(totals) - totals)[owner]
+        allowed = np.minimum(rows_left, sizes[owner] - rows_left) >= min_leaf_rows
+        gain = _error_removed(left, totals[owner], allowed)
+        gain[:, :-1] *= ordered[:, :-1] != ordered[:, 1:]
+
+        best_here = gain.max(axis=0)
+        best = np.maximum.reduceat(best_here, starts)
+        split = np.flatnonzero(best > 0)
+        peaks = np.flatnonzero(best_here == best[owner])
+        at = peaks[np.searchsorted(peaks, starts[split])]
+        feature = gain[:, at].argmax(axis=0)
+        gains += np.bincount(feature, best[split], len(codes))
+
+        level, chosen = parts[-1], nodes[split]
+        first += len(level.left)
+        level.feature[chosen] = feature
+        level.threshold[chosen] = (ordered[feature, at] + ordered[feature, at + 1].astype(int)) // 2
+        level.left[chosen] = first + 2 * np.arange(len(split))
+        totals = np.column_stack([left[feature, at], totals[split] - left[feature, at]]).ravel()
+        sizes = np.column_stack([rows_left[at], sizes[split] - rows_left[at]]).ravel()
+        parts.append(leaves(totals.imag / totals.real, first))
+
+        # Examples of finished nodes get the highest number, sort to the end and are cut off.
+        node, example = nodes[owner], order[0]
+        nodes = np.flatnonzero(sizes >= 2 * min_leaf_rows)
+        number = np.full(first + len(sizes), len(nodes), np.min_scalar_type(len(nodes)))
+        number[first + nodes] = np.arange(len(nodes))
+        child = np.empty(len(target), number.dtype)
+        goes_right = codes[level.feature[node], example] > level.threshold[node]
+        child[example] = number[level.left[node] + goes_right]
+        sizes, totals = sizes[nodes], totals[nodes]
+        regrouped = np.argsort(child.take(order), axis=1, kind="stable")[:, : sizes.sum()]
+        order = order.take(regrouped + row_starts * len(example))
+    return concatenate(parts), gains
+
+
+def _error_removed(left: np.ndarray, whole: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+    """The fall in squared error from each allowed cut, and 0 for the others."""
+    imbalance = left.imag * whole.real - whole.imag * left.real
+    weight = np.where(allowed, whole.real, np.inf)
+    return imbalance * imbalance / (weight * left.real * (weight - left.real))
+
+
+def uniform_draws(seeds: np.ndarray, stream: int) -> np.ndarray:
+    """A number in [0, 1) per 64-bit seed, independent between streams (the SplitMix64 mixer)."""
+    state = seeds.view(np.uint64) + np.uint64((stream + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    state = (state ^ (state >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    state = (state ^ (state >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return (state >> np.uint64(11)) / 2.0**53

@@ -1,0 +1,205 @@
+"""Growing many regression trees in the same Spark jobs (after PLANET, Panda et al., VLDB 2009).
+
+While a node is large, tasks count its rows per feature bin, and an aggregation and a window find
+its best split: one scan per level, for all trees at once. Once nodes are small, one shuffle brings
+each node's rows together and a task finishes that branch. MLlib instead needs Spark jobs for every
+level and keeps a histogram for every node, which puts 300 deep trees out of reach.
+"""
+
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import functions as F
+
+from panelstats.models import tree_arrays
+from panelstats.models.examples import Chunk, chunks, task_count
+from panelstats.models.summary import TrainingSummary
+from panelstats.models.tree_arrays import NODE_TYPES, Tree
+
+BRANCH_ROWS = 200_000
+BRANCH_ROWS_PER_TASK = 2_000_000
+# Large nodes try every fourth bin edge. Which fourth differs by tree, so an ensemble uses them all.
+EDGE_STRIDE = 4
+
+# For each tree in turn: which of a chunk's examples it learns from, their targets and weights.
+type Sampler = Callable[[Chunk], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | int]]]
+# Per tree, the leaves to work on and the number of levels that may still grow below each.
+type Frontier = list[dict[int, int]]
+
+
+@dataclass(frozen=True)
+class Growth:
+    """How many trees to grow on how many features, and how far."""
+
+    trees: int
+    features: int
+    max_depth: int
+    min_leaf_rows: int
+    share_of_rows: float
+
+
+def grow_trees(
+    examples: DataFrame, summary: TrainingSummary, sampler: Sampler, growth: Growth
+) -> tuple[list[Tree], np.ndarray]:
+    """The trees, and per tree the squared error that each feature removed."""
+    # Targets become whole multiples of a tiny unit, whose sums do not depend on the rows' order.
+    unit = (np.ptp(summary.target_range) or 1.0) / 2**28
+    branch_rows = min(BRANCH_ROWS, summary.rows / 2)
+    rows_per_tree = summary.rows * growth.share_of_rows
+
+    trees = [tree_arrays.leaves(np.zeros(1))] * growth.trees
+    gains = np.zeros((growth.trees, growth.features))
+    large, small = [{0: growth.max_depth} for _ in trees], [{} for _ in trees]
+    if rows_per_tree <= branch_rows:
+        large, small = small, large
+
+    while any(large):
+        cells = _scan(examples, sampler, unit, trees, large, _bin_counts, _CELLS)
+        splits = _best_splits(cells, growth.min_leaf_rows).collect()
+        trees = _grafted(trees, [(split.tree, split.node, _stump(split)) for split in splits])
+        parents, large = large, [{} for _ in trees]
+        for split in splits:
+            gains[split.tree, split.feature] += split.gain
+            left, levels = int(trees[split.tree].left[split.node]), parents[split.tree][split.node]
+            for child, rows in ((left, split.left_rows), (left + 1, split.right_rows)):
+                if levels > 1 and rows >= 2 * growth.min_leaf_rows:
+                    (large if rows > branch_rows else small)[split.tree][child] = levels - 1
+
+    if any(small):
+        pieces = _scan(examples, sampler, unit, trees, small, _pieces, _PIECES)
+        tasks = task_count(examples, rows_per_tree * growth.trees, BRANCH_ROWS_PER_TASK)
+        branches = []
+        for row in _grow_branches(pieces, tasks, growth).toArrow().to_pylist():
+            gains[row["tree"]] += row["gains"]
+            branch = Tree(*map(np.frombuffer, row["fields"], NODE_TYPES))
+            branches.append((row["tree"], row["node"], branch))
+        trees = _grafted(trees, branches)
+    return [tree._replace(value=tree.value * np.float32(unit)) for tree in trees], gains * unit**2
+
+
+def _record_type(features: int) -> np.dtype:
+    return np.dtype([("codes", np.uint8, (features,)), ("target", np.int32), ("weight", np.uint8)])
+
+
+def _scan(
+    examples: DataFrame,
+    sampler: Sampler,
+    unit: float,
+    trees: list[Tree],
+    frontier: Frontier,
+    describe: Callable[[int, int, int, np.ndarray], dict],
+    schema: str,
+) -> DataFrame:
+    """Route each tree's sample to its frontier, and emit what ``describe`` makes of every leaf."""
+    # The size of the trees is bounded by their depth or by the node budget of the forest.
+    shared = examples.sparkSession.sparkContext.broadcast(list(zip(map(tuple, trees), frontier)))
+
+    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            for number, (chosen, target, weight) in enumerate(sampler(chunk)):
+                tree, levels = shared.value[number]
+                codes = chunk.codes.take(chosen, axis=1)
+                records = np.empty(len(chosen), _record_type(len(codes)))
+                records["codes"], records["weight"] = codes.T, weight
+                records["target"] = np.rint(target / unit).clip(-(2**30), 2**30)
+                reached = tree_arrays.route(Tree(*tree), codes)
+                by_leaf = np.argsort(reached)
+                nodes, starts = np.unique(reached[by_leaf], return_index=True)
+                for node, own in zip(nodes.tolist(), np.split(by_leaf, starts[1:])):
+                    if node in levels:
+                        yield pa.record_batch(describe(number, node, levels[node], records.take(own)))
+
+    return examples.mapInArrow(per_partition, schema)
+
+
+_CELLS = "tree long, node long, feature long, threshold long, rows long, weight double, total double"
+
+
+def _bin_counts(tree: int, node: int, levels: int, records: np.ndarray) -> dict:
+    """Rows, weight and weighted target of a leaf's examples, per feature and occupied bin."""
+    shift, width = tree % EDGE_STRIDE, tree_arrays.LAST_CODE // EDGE_STRIDE + 2
+    bins = (np.ascontiguousarray(records["codes"].T, np.intp) + shift) // EDGE_STRIDE
+    weight = records["weight"].astype(float)
+    rows, weights, totals = (
+        np.concatenate([np.bincount(own, amounts, width) for own in bins])
+        for amounts in (None, weight, weight * records["target"])
+    )
+    cells = np.flatnonzero(rows)
+    return {
+        "tree": np.full(len(cells), tree),
+        "node": np.full(len(cells), node),
+        "feature": cells // width,
+        "threshold": (cells % width + 1) * EDGE_STRIDE - 1 - shift,
+        "rows": rows[cells],
+        "weight": weights[cells],
+        "total": totals[cells],
+    }
+
+
+def _best_splits(cells: DataFrame, min_leaf_rows: int) -> DataFrame:
+    """Per tree and node, the cut that removes the most squared error, if any removes some."""
+    amounts = ("rows", "weight", "total")
+    feature = Window.partitionBy("tree", "node", "feature")
+    sides = {}
+    for name in amounts:
+        left = F.sum(name).over(feature.orderBy("threshold"))
+        sides |= {f"left_{name}": left, f"right_{name}": F.sum(name).over(feature) - left}
+    cuts = (
+        cells.groupBy("tree", "node", "feature", "threshold")
+        .agg(*(F.sum(name).alias(name) for name in amounts))
+        .repartition("tree", "node")
+        .withColumns(sides)
+        .where(F.least("left_rows", "right_rows") >= min_leaf_rows)
+        .selectExpr(
+            "*",
+            "try_divide(left_total, left_weight) AS left_mean",
+            "try_divide(right_total, right_weight) AS right_mean",
+            "pow(left_mean - right_mean, 2) * left_weight * right_weight"
+            " / (left_weight + right_weight) AS gain",
+        )
+        .where("gain > 0")
+    )
+    cut = F.struct("gain", "feature", "threshold", "left_rows", "right_rows", "left_mean", "right_mean")
+    return cuts.groupBy("tree", "node").agg(F.max(cut).alias("cut")).select("tree", "node", "cut.*")
+
+
+def _stump(split: Row) -> Tree:
+    stump = tree_arrays.leaves(np.array([0, split.left_mean, split.right_mean]))
+    stump.feature[0], stump.threshold[0], stump.left[0] = split.feature, split.threshold, 1
+    return stump
+
+
+_PIECES = "tree long, node long, levels long, records binary"
+
+
+def _pieces(tree: int, node: int, levels: int, records: np.ndarray) -> dict:
+    return {"tree": [tree], "node": [node], "levels": [levels], "records": [records.tobytes()]}
+
+
+def _grow_branches(pieces: DataFrame, tasks: int, growth: Growth) -> DataFrame:
+    """Gather the rows of each small node, at most about ``BRANCH_ROWS``, and finish its branch."""
+    record_type, min_leaf_rows = _record_type(growth.features), growth.min_leaf_rows
+
+    def grow(key: tuple, group: pa.Table) -> pa.Table:
+        tree, node, levels = (part.as_py() for part in key)
+        records = np.frombuffer(b"".join(group["records"].to_pylist()), record_type)
+        codes = np.ascontiguousarray(records["codes"].T)
+        branch, gains = tree_arrays.grow_branch(
+            codes, records["target"], records["weight"], min_leaf_rows, levels
+        )
+        fields = [field.tobytes() for field in branch]
+        return pa.table({"tree": [tree], "node": [node], "fields": [fields], "gains": [gains]})
+
+    groups = pieces.repartition(tasks, "tree", "node").groupBy("tree", "node", "levels")
+    return groups.applyInArrow(grow, "tree long, node long, fields array<binary>, gains array<double>")
+
+
+def _grafted(trees: list[Tree], branches: list[tuple[int, int, Tree]]) -> list[Tree]:
+    by_tree = defaultdict(dict)
+    for tree, node, branch in branches:
+        by_tree[tree][node] = branch
+    return [tree_arrays.graft(tree, by_tree[number]) for number, tree in enumerate(trees)]

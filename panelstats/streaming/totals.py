@@ -1,0 +1,67 @@
+"""Following raw totals lines that arrive in any order.
+
+No line is ever too late, so these streams have no watermark. Their state is a few running
+aggregates per key rather than the lines themselves.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from panelstats.columns import COUNTS, KEYS
+from panelstats.operators.consolidate import detail_sums, keyed_lines, player_seasons
+from panelstats.operators.joins import with_group_summary
+from panelstats.operators.quality import mismatched_cells
+from panelstats.sources.folders import Location
+from panelstats.sources.scratch import ScratchFolder
+from panelstats.sources.store import KeyedTable
+from panelstats.streaming.runner import StreamRun
+
+
+def maintain_seasons(totals: DataFrame, run: StreamRun, seasons: KeyedTable) -> StreamingQuery:
+    """Keep the player-season table current, with the very aggregation that the batch build uses."""
+    return run.keep_current(player_seasons(totals), seasons)
+
+
+def monitor_subtotals(totals: DataFrame, run: StreamRun, statuses: KeyedTable) -> StreamingQuery:
+    """Keep, for each key that has a subtotal, whether it agrees with the details so far.
+
+    The stream tallies a key's details in one row and each different subtotal in another, so no
+    state grows with the number of repeats. Statuses are redone for the keys that a batch touches.
+    """
+    spark = statuses.spark
+    tallies = KeyedTable(spark, Location(spark, run.checkpoint) / "tallies", [*KEYS, "supplied"])
+    supplied = F.when(F.col("is_subtotal"), F.array(*COUNTS)).otherwise(F.array())
+    running = (
+        keyed_lines(totals)
+        .groupBy(*KEYS, supplied.alias("supplied"))
+        .agg(F.count("*").alias("lines"), F.array(*detail_sums().values()).alias("sums"))
+    )
+
+    def update(batch: DataFrame, _: int) -> None:
+        with ScratchFolder(spark) as folder:
+            changed = folder.hold(batch)
+            tallies.upsert(changed)
+            statuses.upsert(_statuses(tallies.read().join(changed, list(KEYS), "left_semi")))
+
+    return run.start(running.writeStream.outputMode("update").foreachBatch(update))
+
+
+def _statuses(tallies: DataFrame) -> DataFrame:
+    of_details = F.size("supplied") == 0
+    details = {
+        "manual": F.max(F.when(of_details, F.col("sums"))),
+        "detail_rows": F.sum(F.when(of_details, F.col("lines")).otherwise(0)),
+    }
+    subtotals = with_group_summary(tallies, KEYS, details, ["supplied"]).where(~of_details)
+    waiting = F.col("detail_rows") == 0
+    cells = F.when(waiting, 0).otherwise(F.size(mismatched_cells(F.col("supplied"), F.col("manual"))))
+    status = F.when(waiting, "waiting").when(F.col("mismatched_cells") > 0, "mismatch").otherwise("match")
+    return (
+        subtotals.groupBy(*KEYS, "detail_rows")
+        .agg(
+            F.sum("lines").alias("subtotal_rows"),
+            F.sum(F.col("lines") * cells).alias("mismatched_cells"),
+        )
+        .select(*KEYS, status.alias("status"), "subtotal_rows", "detail_rows", "mismatched_cells")
+    )
