@@ -17,6 +17,13 @@ TOTALS_COLUMNS = tuple(
 )
 TEXT_COLUMNS = ("lg", "player", "player_id", "team", "pos")
 
+_TYPES = {"season": "bigint"} | dict.fromkeys(TEXT_COLUMNS, "string")
+_LINE_SCHEMA = ", ".join(f"{name} {_TYPES.get(name, 'double')}" for name in TOTALS_COLUMNS)
+TOTALS_SCHEMA = f"{ROW_ORDER} bigint, {_LINE_SCHEMA}"
+FEED_SCHEMA = (
+    f"update_id bigint, published_at timestamp, received_at timestamp, op string, {_LINE_SCHEMA}"
+)
+
 _MEASURES = TOTALS_COLUMNS[TOTALS_COLUMNS.index("g") :]
 PERCENTAGES = tuple(name for name in _MEASURES if name.endswith("_percent"))
 COUNTS = tuple(name for name in _MEASURES if name not in PERCENTAGES)

@@ -40,7 +40,7 @@ def with_running_total(
     return (
         join_null_safe(ranged, offsets, [*groups, "_range"])
         .withColumn("running_total", F.col("_offset") + F.sum("_weight").over(so_far))
-        .drop("_range", "_weight", "_offset")
+        .select(*rows.columns, "running_total", "group_total")
     )
 
 

@@ -13,6 +13,8 @@ from panelstats.session import concurrently
 from panelstats.sources.folders import Location, PathLike
 from panelstats.sources.store import KeyedTable, StoredTable
 
+FROM_RAW_TOTALS = "raw totals"
+
 
 class DataFolder:
     """The tables that the build and the refresh keep in one folder."""
@@ -27,7 +29,8 @@ class DataFolder:
     def store_seasons(self, totals: DataFrame) -> None:
         """Consolidate the totals and replace the table, unless a key repeats in what was written."""
         unique_keys = partial(require_unique, keys=KEYS, table="the player-season table")
-        self.seasons.replace(player_seasons(totals, source_order(totals)), audit=unique_keys)
+        seasons = player_seasons(totals, source_order(totals))
+        self.seasons.replace(seasons, audit=unique_keys, source=FROM_RAW_TOTALS)
 
 
 def build_dataset(

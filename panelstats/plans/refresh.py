@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelstats.columns import KEYS, LINE_KEYS
+from panelstats.columns import KEYS, LINE_KEYS, ROW_ORDER
 from panelstats.operators import updates
 from panelstats.operators.consolidate import in_league, player_seasons
 from panelstats.operators.joins import as_lookup
+from panelstats.operators.ranking import with_running_total
+from panelstats.plans.build import FROM_RAW_TOTALS, DataFolder, load_or_build
+from panelstats.plans.raw import RawData, source_order
 from panelstats.session import concurrently
 from panelstats.sources.folders import Location, PathLike
 from panelstats.sources.scratch import materialize
@@ -23,6 +26,9 @@ class StoredTotals:
 
     def start_from(self, snapshot: DataFrame) -> None:
         """Replace the totals by a snapshot, forgetting earlier updates."""
+        if ROW_ORDER not in snapshot.columns:
+            numbered = with_running_total(snapshot, [], source_order(snapshot), F.lit(1))
+            snapshot = numbered.withColumnRenamed("running_total", ROW_ORDER)
         self.versions.replace(updates.snapshot_versions(snapshot))
 
     def merge(self, messages: DataFrame) -> None:
@@ -61,3 +67,19 @@ def refresh_seasons(totals: StoredTotals, seasons: KeyedTable, messages: DataFra
     # A removed player-season has no new values, not even a count of its lines.
     seasons.upsert(changes.select(*KEYS, "new.*"), deleted=F.isnull("source_rows"))
     return updates.change_report(changes)
+
+
+def refresh_dataset(
+    spark: SparkSession, raw_dir: PathLike, data_dir: PathLike, messages: DataFrame
+) -> StoredTable:
+    """Apply messages to a data folder, and store the report of what they changed.
+
+    The first refresh after a build starts the stored totals from the same raw data.
+    """
+    load_or_build(spark, data_dir, raw_dir)
+    seasons, totals = DataFolder(spark, data_dir).seasons, StoredTotals(spark, data_dir)
+    if seasons.source() == FROM_RAW_TOTALS:
+        totals.start_from(RawData(spark, raw_dir).totals())
+    report = StoredTable(spark, Location(spark, data_dir) / "latest_changes")
+    report.replace(refresh_seasons(totals, seasons, messages))
+    return report

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelstats.columns import FEATURES
+from panelstats.columns import FEATURES, RATINGS
 from panelstats.models import evaluation
 from panelstats.models.catalog import (
     FEATURE_SETS,
@@ -18,6 +18,7 @@ from panelstats.models.catalog import (
 from panelstats.models.split import labelled_rows, split_rows
 from panelstats.models.store import ModelStore
 from panelstats.operators.consolidate import player_seasons
+from panelstats.operators.enrich import SideTable, season_level
 from panelstats.plans.raw import PACKED_DOWNLOAD
 from panelstats.sources.scratch import ScratchFolder, materialize
 from panelstats.sources.tables import read_table, table_path
@@ -47,6 +48,11 @@ def stored_seasons(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
     return materialize(seasons(spark, data_dir).select(*columns))
 
 
+def experience_and_ratings(spark: SparkSession, data_dir: str) -> list[SideTable]:
+    wanted = {"player_season_info": ["experience"], "player_advanced": RATINGS}
+    return [season_level(name, read_table(spark, data_dir, name), wanted[name]) for name in wanted]
+
+
 def split(
     spark: SparkSession, data_dir: str, features: Sequence[str] = FEATURES, keep: Sequence[str] = ()
 ) -> DataFrame:

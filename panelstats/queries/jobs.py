@@ -6,15 +6,14 @@ from pyspark.sql import functions as F
 from panelstats.models.store import ModelStore
 from panelstats.operators.joins import labelled_union
 from panelstats.operators.quantiles import long_form
-from panelstats.plans.build import DataFolder, build_dataset
+from panelstats.plans.build import build_dataset
 from panelstats.plans.inspection import inspect_download
 from panelstats.plans.modeling import compare_models, store_best, train_models
 from panelstats.plans.profile import PROFILE_TABLES, profile_dataset
 from panelstats.plans.project import Project
-from panelstats.plans.refresh import StoredTotals, refresh_seasons
+from panelstats.plans.refresh import StoredTotals, refresh_dataset
 from panelstats.plans.scoring import score_delivery, verify_store
 from panelstats.queries import inputs
-from panelstats.session import concurrently
 from panelstats.sources.scratch import ScratchFolder
 from panelstats.streaming.replay import DELIVERIES, by_arrival
 
@@ -98,13 +97,5 @@ def totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_dataset_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build, then apply the update feed, and return the player-seasons that it changed."""
-    folder, snapshot = ScratchFolder(spark, "data"), inputs.totals(spark, data_dir)
-    data, totals = DataFolder(spark, folder), StoredTotals(spark, folder)
-    concurrently(
-        spark,
-        {
-            "seasons": lambda: data.store_seasons(snapshot),
-            "totals": lambda: totals.start_from(snapshot),
-        },
-    )
-    return refresh_seasons(totals, data.seasons, inputs.feed(spark, data_dir))
+    messages = inputs.feed(spark, data_dir)
+    return refresh_dataset(spark, data_dir, ScratchFolder(spark, "data"), messages).read()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelstats.columns import KEYS, RATINGS, TARGET
+from panelstats.columns import KEYS, TARGET
 from panelstats.models import two_way
 from panelstats.operators import careers, enrich, lookup
 from panelstats.queries import inputs
@@ -21,19 +21,11 @@ def player_search(spark: SparkSession, data_dir: str, text: str = DEFAULT_SEARCH
     return lookup.search_players(inputs.seasons(spark, data_dir), text)
 
 
-def experience_and_ratings(spark: SparkSession, data_dir: str) -> list[enrich.SideTable]:
-    wanted = {"player_season_info": ["experience"], "player_advanced": RATINGS}
-    return [
-        enrich.season_level(name, read_table(spark, data_dir, name), columns)
-        for name, columns in wanted.items()
-    ]
-
-
 def enriched_player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player-season with experience, advanced ratings and biography attached."""
     seasons = inputs.seasons(spark, data_dir).select(*KEYS, "player", TARGET)
     biography = enrich.player_level("biographies", read_table(spark, data_dir, "player_career_info"))
-    return enrich.attach(seasons, *experience_and_ratings(spark, data_dir), biography)
+    return enrich.attach(seasons, *inputs.experience_and_ratings(spark, data_dir), biography)
 
 
 def career_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,80 +1,65 @@
 """Queries that replay a table through a streaming job, with restarts, and return what it stored."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from panelstats.columns import KEYS, LINE_KEYS, ROW_ORDER
+from panelstats.columns import ROW_ORDER
 from panelstats.queries import inputs
+from panelstats.sources.folders import Location
 from panelstats.sources.scratch import ScratchFolder
-from panelstats.sources.store import KeyedTable, StoredTable
 from panelstats.sources.tables import read_parquet
-from panelstats.streaming import feed, ingest, totals
+from panelstats.streaming import ingest, jobs
+from panelstats.streaming.jobs import StreamJob
 from panelstats.streaming.replay import by_arrival, replay, scattered
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the downloaded files as they arrive, and return control totals per file."""
-    folder = ScratchFolder(spark, "stream")
-    records, refused = (StoredTable(spark, folder / name) for name in ("records", "refused_lines"))
-    job = partial(ingest.ingest_files, records=records, quarantine=refused)
-    replay(read_parquet(spark, inputs.download_path(data_dir)), scattered(["file_name"]), folder, job)
-    return ingest.loaded_files(records.read())
+def _replayed(table: DataFrame, delivery: Column, job_in: Callable[[Location], StreamJob]) -> DataFrame:
+    folder = ScratchFolder(table.sparkSession, "stream")
+    job = job_in(folder)
+    replay(table, delivery, folder, job.start)
+    return job.read()
 
 
-def _follow_totals(spark: SparkSession, data_dir: str, job: Callable) -> DataFrame:
-    folder = ScratchFolder(spark, "stream")
-    table = KeyedTable(spark, folder / "table", KEYS)
-    lines = inputs.totals(spark, data_dir)
-    replay(lines, scattered([ROW_ORDER]), folder, lambda rows, run: job(rows, run, table))
-    return table.read()
+def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the downloaded files as they arrive, and return control totals per file."""
+    lines = read_parquet(spark, inputs.download_path(data_dir))
+    return ingest.loaded_files(_replayed(lines, scattered(["file_name"]), jobs.csv_ingest))
 
 
 def stream_player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The player-season table, kept current while the raw lines arrive in any order."""
-    return _follow_totals(spark, data_dir, totals.maintain_seasons)
+    return _replayed(inputs.totals(spark, data_dir), scattered([ROW_ORDER]), jobs.player_seasons)
 
 
 def stream_subtotal_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each supplied subtotal agrees with its details, kept current in the same way."""
-    return _follow_totals(spark, data_dir, totals.monitor_subtotals)
-
-
-def _follow_feed(
-    spark: SparkSession, data_dir: str, view: Callable[[DataFrame], DataFrame], keys: Sequence[str]
-) -> DataFrame:
-    folder, messages = ScratchFolder(spark, "stream"), inputs.feed(spark, data_dir)
-    table = KeyedTable(spark, folder / "table", keys)
-    replay(messages, by_arrival(messages), folder, lambda rows, run: run.keep_current(view(rows), table))
-    return table.read()
+    """Whether each supplied subtotal agrees with the details that have arrived so far."""
+    return _replayed(inputs.totals(spark, data_dir), scattered([ROW_ORDER]), jobs.subtotal_monitor)
 
 
 def stream_latest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every line in the feed, despite redelivery and late arrival."""
-    return _follow_feed(spark, data_dir, feed.latest_lines, LINE_KEYS)
+    messages = inputs.feed(spark, data_dir)
+    return _replayed(messages, by_arrival(messages), jobs.latest_lines)
 
 
 def stream_update_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's messages, copies and delays per day, to judge when a snapshot can be frozen."""
-    return _follow_feed(spark, data_dir, feed.daily_activity, feed.ACTIVITY_KEYS)
+    messages = inputs.feed(spark, data_dir)
+    return _replayed(messages, by_arrival(messages), jobs.update_activity)
 
 
-def stream_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A stored model's error on the feed over sliding weeks, to notice when to train again."""
+def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line in the feed scored by a stored model, once per message."""
+    messages = inputs.feed(spark, data_dir)
     model = inputs.stored_ridge(spark, data_dir).load(inputs.SERVING_ROLE)
-    return _follow_feed(spark, data_dir, partial(feed.sliding_error, model=model), ["window_start"])
+    scored = _replayed(messages, by_arrival(messages), partial(jobs.scoring, model=model))
+    return scored.drop("published_at")
 
 
-def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line in the feed scored by a stored model, once per message."""
+def stream_error_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A stored model's error on the feed over sliding weeks, to notice when to train again."""
+    messages = inputs.feed(spark, data_dir)
     model = inputs.stored_ridge(spark, data_dir).load(inputs.SERVING_ROLE)
-    folder, messages = ScratchFolder(spark, "stream"), inputs.feed(spark, data_dir)
-    scores = folder / "predictions"
-    replay(
-        messages,
-        by_arrival(messages),
-        folder,
-        lambda rows, run: run.append_to(feed.scored_messages(rows, model), scores),
-    )
-    return read_parquet(spark, scores).drop("published_at")
+    return _replayed(messages, by_arrival(messages), partial(jobs.error_monitor, model=model))

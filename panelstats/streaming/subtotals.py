@@ -1,15 +1,11 @@
-"""Following raw totals lines that arrive in any order.
-
-No line is ever too late, so these streams have no watermark. Their state is a few running
-aggregates per key rather than the lines themselves.
-"""
+"""Checking supplied subtotals while raw lines arrive in any order, however late."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelstats.columns import COUNTS, KEYS
-from panelstats.operators.consolidate import detail_sums, keyed_lines, player_seasons
+from panelstats.operators.consolidate import detail_sums, keyed_lines
 from panelstats.operators.joins import with_group_summary
 from panelstats.operators.quality import mismatched_cells
 from panelstats.sources.folders import Location
@@ -18,11 +14,6 @@ from panelstats.sources.store import KeyedTable
 from panelstats.streaming.runner import StreamRun
 
 
-def maintain_seasons(totals: DataFrame, run: StreamRun, seasons: KeyedTable) -> StreamingQuery:
-    """Keep the player-season table current, with the very aggregation that the batch build uses."""
-    return run.keep_current(player_seasons(totals), seasons)
-
-
 def monitor_subtotals(totals: DataFrame, run: StreamRun, statuses: KeyedTable) -> StreamingQuery:
     """Keep, for each key that has a subtotal, whether it agrees with the details so far.
 

@@ -3,19 +3,18 @@
 import math
 import os
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from panelstats.columns import TEXT_COLUMNS, TOTALS_COLUMNS
+from panelstats.columns import TOTALS_COLUMNS, TOTALS_SCHEMA
 from panelstats.sources.tables import small_table
 
-LINE_SCHEMA = ", ".join(
-    f"{name} {'string' if name in TEXT_COLUMNS else 'bigint' if name == 'season' else 'double'}"
-    for name in TOTALS_COLUMNS
-)
 LINE_DEFAULTS = {"season": 2020, "lg": "NBA", "player_id": "a", "team": "AAA"}
 
 
@@ -31,7 +30,12 @@ def line_values(line: dict) -> list:
 def totals_table(spark: SparkSession, lines: Iterable[dict]) -> DataFrame:
     """Raw totals, numbered from 1 in the given order."""
     rows = [(number, *line_values(line)) for number, line in enumerate(lines, start=1)]
-    return small_table(spark, rows, f"row_ord bigint, {LINE_SCHEMA}")
+    return small_table(spark, rows, TOTALS_SCHEMA)
+
+
+def from_pandas(spark: SparkSession, frame: pd.DataFrame) -> DataFrame:
+    """The frame with null in place of NaN."""
+    return spark.createDataFrame(pa.Table.from_pandas(frame, preserve_index=False))
 
 
 def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
@@ -39,6 +43,12 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, table.select(*columns or table.columns).collect()), key=_sort_key)
 
 
+def physical_plan(table: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        table.explain()
+    return printed.getvalue()
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each Parquet table of the folder."""
     connection = duckdb.connect()
