@@ -1,9 +1,11 @@
 """Splitting a CSV line into fields and judging what the fields hold.
 
-Spark's own CSV reader knows one spelling of null and cannot say why it refused a line. These
-expressions give the quarantine its reasons, and stay in the JVM.
+Spark's CSV reader knows one spelling of null and cannot say why it refused a line. So lines are
+parsed as text, and these expressions decide what is missing and what is a valid number.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,20 +31,38 @@ MISSING_TOKENS = (
     "1.#QNAN",
     "-1.#QNAN",
 )
+MALFORMED = "_malformed"
 
-# Possessive quantifiers keep both patterns linear, however long the line.
+_PARSER_COLUMN_LIMIT = 20_480
+# Possessive quantifiers keep these patterns linear, however long the line.
 _FIELD_AND_COMMA = r'((?:[^,"]++|"[^"]*+"|")*+),'
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+_ORDINARY_FIELD = {
+    "string": r'(?:(?:"[^"]*+")++|[^,"]*+)',
+    "bigint": r"(?:[0-9]{1,15}+|NA)?",
+    "double": r"(?:[0-9]{1,15}+(?:\.[0-9]++)?|NA)?",
+}
+
+
+def parse_record(line: Column, columns: Sequence[str]) -> Column:
+    """A struct of the line's fields as text. ``MALFORMED`` is set if their number is wrong."""
+    schema = ", ".join(f"`{name}` string" for name in (*columns, MALFORMED))
+    # Beyond its limit the parser fails the job, so such a line is swapped for a short wrong one.
+    beyond_limit = (F.octet_length(line) >= _PARSER_COLUMN_LIMIT) & (
+        F.size(split_fields(line)) > len(columns)
+    )
+    parseable = F.when(beyond_limit, "," * len(columns)).otherwise(line)
+    return F.from_csv(parseable, schema, {"escape": '"', "columnNameOfCorruptRecord": MALFORMED})
 
 
 def without_byte_order_mark(line: Column) -> Column:
-    return F.regexp_replace(line, r"\A﻿", "")
+    return F.regexp_replace(line, r"\A\x{FEFF}", "")
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields as an array, unquoted. A comma inside double quotes does not separate."""
+    """The unquoted fields of a line of unknown width, such as a header, as an array."""
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
+    return F.transform(fields, _unquote)
 
 
 def _unquote(field: Column) -> Column:
@@ -55,6 +75,11 @@ def null_if_missing(field: Column) -> Column:
     return F.when(~field.isin(*MISSING_TOKENS), field)
 
 
+def is_ordinary(line: Column, types: Sequence[str]) -> Column:
+    """A quick test that most lines pass: every number is plain digits, ``NA`` or empty."""
+    return line.rlike(r"\A" + ",".join(_ORDINARY_FIELD[kind] for kind in types) + r"\z")
+
+
 def is_number(field: Column) -> Column:
     """True for a finite decimal, with optional sign, exponent and outer spaces."""
     return field.rlike(_DECIMAL) & (F.abs(field.try_cast("double")) < float("inf"))
@@ -64,4 +89,4 @@ def whole_number(field: Column) -> Column:
     """The field as a bigint, accepting forms like ``2003.0``; null if it is not whole."""
     number = field.try_cast("double")
     via_double = F.when(number == F.rint(number), number.try_cast("bigint"))
-    return F.coalesce(field.try_cast("bigint"), via_double)
+    return F.when(field.rlike("[.eE]"), via_double).otherwise(field.try_cast("bigint"))

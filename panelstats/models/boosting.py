@@ -44,7 +44,7 @@ class Boosting:
     l2_penalty: float = 0.01
     max_depth: int = 6
     min_leaf_rows: int = 3
-    trees_per_stage: int = 15
+    trees_per_stage: int = 20
     validation_share: float = 0.1
     seed: int = SEED
 

@@ -57,7 +57,7 @@ def summarize(
 ) -> TrainingSummary:
     """Summarize all the rows, which must have a target."""
     columns = [*features, target]
-    values = long_form(rows, [F.lit(0).alias("scope")], columns)
+    values = long_form(rows.withColumn("scope", F.lit(0)), ["scope"], columns)
     landmarks = _landmarks(values, columns, 1, None)[0]
     centre = np.nan_to_num(landmarks[1])
     products = _cross_products(rows.select(F.lit(0).alias("_cell"), *columns), [0], centre)[0]

@@ -9,6 +9,8 @@ import numpy as np
 
 LAST_CODE = 255
 
+_BINS = LAST_CODE + 1
+
 
 class Tree(NamedTuple):
     """A regression tree as arrays over its nodes, of which node 0 is the root.
@@ -69,64 +71,98 @@ def route(tree: Tree, codes: np.ndarray) -> np.ndarray:
 def grow_branch(
     codes: np.ndarray, target: np.ndarray, weight: np.ndarray, min_leaf_rows: int, levels: int
 ) -> tuple[Tree, np.ndarray]:
-    """Split a node's examples until they, or the levels, run out.
+    """Split a node's examples, a level at a time, until they or the levels run out.
 
-    Returns the branch and the squared error that each feature removed. All nodes of a level are
-    searched at once: per feature, the examples are kept sorted by node and then by code.
+    Returns the branch and the squared error that each feature removed.
     """
-    # One complex number carries both sums, which halves the gathering and adding.
+    # One complex number carries weight and weighted target, which halves gathering and adding.
     sums = weight + 1j * (weight * target.astype(float))
-    order = np.argsort(codes, axis=1, kind="stable")
-    row_starts = np.arange(len(codes))[:, None]
-    nodes, sizes, totals = np.array([0]), np.array([len(target)]), np.array([sums.sum()])
-    parts, first, gains = [leaves(totals.imag / totals.real)], 0, np.zeros(len(codes))
-
-    while len(nodes) and len(parts) <= levels:
-        starts, owner = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
-        rows_left = np.arange(len(owner)) - starts[owner] + 1
-        ordered = codes.take(order + row_starts * len(target))
-        left = np.cumsum(sums.take(order), axis=1)
-        left -= (np.cumsum(totals) - totals)[owner]
-        allowed = np.minimum(rows_left, sizes[owner] - rows_left) >= min_leaf_rows
-        gain = _error_removed(left, totals[owner], allowed)
-        gain[:, :-1] *= ordered[:, :-1] != ordered[:, 1:]
-
-        best_here = gain.max(axis=0)
-        best = np.maximum.reduceat(best_here, starts)
-        split = np.flatnonzero(best > 0)
-        peaks = np.flatnonzero(best_here == best[owner])
-        at = peaks[np.searchsorted(peaks, starts[split])]
-        feature = gain[:, at].argmax(axis=0)
-        gains += np.bincount(feature, best[split], len(codes))
-
-        level, chosen = parts[-1], nodes[split]
-        first += len(level.left)
-        level.feature[chosen] = feature
-        level.threshold[chosen] = (ordered[feature, at] + ordered[feature, at + 1].astype(int)) // 2
-        level.left[chosen] = first + 2 * np.arange(len(split))
-        totals = np.column_stack([left[feature, at], totals[split] - left[feature, at]]).ravel()
-        sizes = np.column_stack([rows_left[at], sizes[split] - rows_left[at]]).ravel()
-        parts.append(leaves(totals.imag / totals.real, first))
-
-        # Examples of finished nodes get the highest number, sort to the end and are cut off.
-        node, example = nodes[owner], order[0]
-        nodes = np.flatnonzero(sizes >= 2 * min_leaf_rows)
-        number = np.full(first + len(sizes), len(nodes), np.min_scalar_type(len(nodes)))
-        number[first + nodes] = np.arange(len(nodes))
-        child = np.empty(len(target), number.dtype)
-        goes_right = codes[level.feature[node], example] > level.threshold[node]
-        child[example] = number[level.left[node] + goes_right]
-        sizes, totals = sizes[nodes], totals[nodes]
-        regrouped = np.argsort(child.take(order), axis=1, kind="stable")[:, : sizes.sum()]
-        order = order.take(regrouped + row_starts * len(example))
+    node, count = np.zeros(len(target), np.intp), 1
+    parts, first, gains = [], 0, np.zeros(len(codes))
+    while count:
+        sizes, totals = np.bincount(node, minlength=count), _add_up(node, sums, count)
+        parts.append(level := leaves(totals.imag / totals.real, first))
+        first += count
+        splittable = sizes >= 2 * min_leaf_rows
+        if len(parts) > levels or not splittable.any():
+            break
+        codes, sums, node = _keep_nodes(splittable, codes, sums, node)
+        gain, feature, threshold = _best_cuts(
+            codes, sums, node, sizes[splittable], totals[splittable], min_leaf_rows
+        )
+        gains += np.bincount(feature, gain, len(codes))
+        codes, sums, node = _keep_nodes(gain > 0, codes, sums, node)
+        parents = np.flatnonzero(splittable)[gain > 0]
+        level.feature[parents] = feature = feature[gain > 0]
+        level.threshold[parents] = threshold = threshold[gain > 0]
+        level.left[parents] = first + 2 * np.arange(len(parents))
+        code = codes.take(feature.take(node) * len(node) + np.arange(len(node)))
+        node, count = 2 * node + (code > threshold.take(node)), 2 * len(parents)
     return concatenate(parts), gains
 
 
-def _error_removed(left: np.ndarray, whole: np.ndarray, allowed: np.ndarray) -> np.ndarray:
-    """The fall in squared error from each allowed cut, and 0 for the others."""
-    imbalance = left.imag * whole.real - whole.imag * left.real
-    weight = np.where(allowed, whole.real, np.inf)
-    return imbalance * imbalance / (weight * left.real * (weight - left.real))
+def _add_up(slot: np.ndarray, sums: np.ndarray, slots: int) -> np.ndarray:
+    totals = np.zeros(slots, complex)
+    np.add.at(totals, slot, sums)
+    return totals
+
+
+def _keep_nodes(kept: np.ndarray, codes: np.ndarray, sums: np.ndarray, node: np.ndarray) -> tuple:
+    """The examples of the kept nodes, with those nodes numbered from 0."""
+    if kept.all():
+        return codes, sums, node
+    own = np.flatnonzero(kept.take(node))
+    return codes.take(own, axis=1), sums.take(own), (np.cumsum(kept) - 1).take(node.take(own))
+
+
+def _best_cuts(
+    codes: np.ndarray,
+    sums: np.ndarray,
+    node: np.ndarray,
+    sizes: np.ndarray,
+    totals: np.ndarray,
+    min_leaf_rows: int,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per node, the most squared error that a cut removes, with that cut's feature and threshold.
+
+    Each node has a run of slots in order of code, and may be cut after any of them. The slots of
+    large nodes are the bins; those of small nodes are their examples.
+    """
+    if sizes.mean() > 1.25 * _BINS:
+        widths, first_bin = np.full(len(sizes), _BINS), node * _BINS
+        code = np.tile(np.arange(_BINS, dtype=np.uint8), (len(codes), len(sizes)))
+        rows, left = np.zeros(code.shape, np.intp), np.zeros(code.shape, complex)
+        for feature, own in enumerate(codes):
+            bins = first_bin + own
+            np.add.at(rows[feature], bins, 1)
+            np.add.at(left[feature], bins, sums)
+    else:
+        number = node.astype(np.min_scalar_type(len(sizes)))
+        order = np.array([np.lexsort((own, number)) for own in codes])
+        code = codes.take(order + np.arange(0, codes.size, len(node))[:, None])
+        widths, rows, left = sizes, np.ones((1, len(node)), np.intp), sums.take(order)
+
+    # Taking the previous node's total off a node's first slot restarts the running sums there.
+    starts, owner = np.cumsum(widths) - widths, np.repeat(np.arange(len(sizes)), widths)
+    for amounts, of_node in ((rows, sizes), (left, totals)):
+        amounts[:, starts[1:]] -= of_node[:-1]
+        np.cumsum(amounts, axis=1, out=amounts)
+    weight = totals.real[owner]
+    gain = left.imag * weight
+    gain -= totals.imag[owner] * left.real
+    gain *= gain
+    # Weights are whole numbers, so the floor of 1 only affects cuts with an empty side.
+    gain /= np.maximum((weight - left.real) * left.real, 1)
+    gain *= np.minimum(rows, sizes[owner] - rows) >= min_leaf_rows
+    gain[:, :-1] *= code[:, :-1] != code[:, 1:]
+
+    best_of_slot = gain.max(axis=0)
+    best = np.maximum.reduceat(best_of_slot, starts)
+    peaks = np.flatnonzero(best_of_slot == best[owner])
+    slot = peaks[np.searchsorted(peaks, starts)]
+    feature = gain[:, slot].argmax(axis=0)
+    halfway = (code[feature, slot].astype(int) + code[feature, slot + 1]) // 2
+    return best / totals.real, feature, halfway
 
 
 def uniform_draws(seeds: np.ndarray, stream: int) -> np.ndarray:

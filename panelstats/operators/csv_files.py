@@ -24,6 +24,9 @@ class CsvLayout:
     text: tuple[str, ...] = TEXT_COLUMNS
     whole: tuple[str, ...] = ("season",)
 
+    def type_of(self, name: str) -> str:
+        return "string" if name in self.text else "bigint" if name in self.whole else "double"
+
 
 TOTALS_FILES = CsvLayout("Player Totals*.csv", TOTALS_COLUMNS)
 PER_GAME_FILES = CsvLayout("Player Per Game*.csv", PER_GAME_COLUMNS)
@@ -83,14 +86,15 @@ def judge_lines(lines: DataFrame, layout: CsvLayout = TOTALS_FILES) -> DataFrame
         "header_line_no",
         (F.col("header_fields") == F.lit(list(layout.columns))).alias("header_accepted"),
     )
-    body = own.join(as_lookup(verdicts), "file_name").where("line_no > header_line_no AND line != ''")
-
-    # Exploding a one-element array computes a value exactly once. As a plain column it would be
-    # copied into every filter on it.
-    cells = F.transform(csv_text.split_fields(F.col("line")), csv_text.null_if_missing)
-    body = body.withColumn("cells", F.explode(F.array(cells)))
-    well_formed = F.col("header_accepted") & (F.size("cells") == len(layout.columns))
-    body = body.withColumn("bad_column", F.explode(F.array(F.when(well_formed, _bad_column(layout)))))
+    well_formed = F.col("header_accepted") & F.col("record")[csv_text.MALFORMED].isNull()
+    types = [layout.type_of(name) for name in layout.columns]
+    doubtful = well_formed & ~csv_text.is_ordinary(F.col("line"), types)
+    body = _computed_once(
+        own.join(as_lookup(verdicts), "file_name").where("line_no > header_line_no AND line != ''"),
+        record=csv_text.parse_record(F.col("line"), layout.columns),
+        cells=F.when(well_formed, F.transform(F.array("record.*"), csv_text.null_if_missing)),
+        bad_column=F.when(doubtful, _bad_column(layout)),
+    )
     reason = (
         F.when(~F.col("header_accepted"), "header")
         .when(~well_formed, "field_count")
@@ -105,12 +109,18 @@ def judge_lines(lines: DataFrame, layout: CsvLayout = TOTALS_FILES) -> DataFrame
     )
 
 
+def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns. Plain ones would be copied into every filter; exploded ones are not."""
+    for name, column in columns.items():
+        rows = rows.withColumn(name, F.explode(F.array(column)))
+    return rows
+
+
 def _typed(layout: CsvLayout, name: str) -> Column:
     index = layout.columns.index(name)
     if name in layout.whole:
         return csv_text.whole_number(F.get("cells", index)).alias(name)
-    kind = "string" if name in layout.text else "double"
-    return F.expr(f"try_cast(get(cells, {index}) AS {kind}) AS `{name}`")
+    return F.expr(f"try_cast(get(cells, {index}) AS {layout.type_of(name)}) AS `{name}`")
 
 
 def _bad_column(layout: CsvLayout) -> Column:

@@ -185,7 +185,7 @@ def feature_drift(seasons: DataFrame, columns: Sequence[str] = PROFILED) -> Data
     it, so a decade's values are never paired with those of other decades.
     """
     groups = ["decade", "feature"]
-    values = long_form(seasons, [decade().alias("decade")], columns)
+    values = long_form(seasons.withColumn("decade", decade()), ["decade"], columns)
     levels = values.groupBy(*groups).agg(
         F.count("value").alias("value_count"),
         (F.count_if(F.isnull("value")) / F.count("*")).alias("missing_share"),

@@ -8,7 +8,7 @@ neither shuffles more than counts.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelstats.operators.joins import as_lookup, join_null_safe
@@ -17,13 +17,15 @@ SORTABLE_ROWS = 500_000
 BUCKETS_PER_DOUBLING = 16
 SLICES_PER_BUCKET = 4096
 
-_BELOW_SMALLEST_EXPONENT = 1100
+# Buckets lie on a logarithmic scale, which needs no knowledge of the values' range. The offset is
+# beyond the smallest exponent of a double, so positive and negative values never share a bucket.
+_BUCKET = f"nvl(sign(_value) * rint((log2(abs(_value)) + 1100) * {BUCKETS_PER_DOUBLING}), 0)"
 
 
-def long_form(rows: DataFrame, ids: Sequence[Column | str], columns: Sequence[str]) -> DataFrame:
+def long_form(rows: DataFrame, ids: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per input row and column, as ``feature`` and a double ``value``; nulls stay."""
-    doubles = rows.select(*ids, *(F.col(name).cast("double") for name in columns))
-    return doubles.unpivot(doubles.columns[: len(ids)], list(columns), "feature", "value")
+    doubles = rows.selectExpr(*ids, *(f"double(`{name}`) AS `{name}`" for name in columns))
+    return doubles.unpivot(list(ids), None, "feature", "value")
 
 
 def exact_quantiles(
@@ -39,79 +41,72 @@ def exact_quantiles(
     linearly. ``weight`` names a column that says how many times a row counts. Without groups
     there is always one row.
     """
-    values = rows.select(
-        *groups,
-        F.col(value).cast("double").alias("_value"),
-        (F.col(weight) if weight else F.lit(1)).alias("_weight"),
+    values = (
+        rows.selectExpr(*groups, f"double(`{value}`) AS _value", f"{weight or 1} AS _weight")
+        .dropna(subset="_value")
+        .selectExpr("*", f"bigint({_BUCKET}) AS _bucket")
     )
-    values = values.dropna(subset="_value").withColumn("_bucket", _bucket(F.col("_value")))
-
+    too_large_to_sort = f"_rows > {SORTABLE_ROWS} AND _low < _high"
     searches = _start_searches(values, groups, quantiles)
     settled = False
     while not settled:
         searches = as_lookup(searches)
-        settled = searches.where(_too_large_to_sort()).isEmpty()
-        searches = _narrow(values, searches, groups)
+        settled = searches.where(too_large_to_sort).isEmpty()
+        searches = _narrow(values, searches, groups, too_large_to_sort)
 
-    def interpolated(name: str) -> Column:
-        own = F.col("_quantile") == name
-        found = F.when(own, F.col("_low"))
-        fraction = F.max(F.when(own, F.col("_fraction")))
-        return (F.min(found) + fraction * (F.max(found) - F.min(found))).alias(name)
+    def interpolated(name: str) -> str:
+        own = f"FILTER (WHERE _quantile = '{name}')"
+        below, above, fraction = f"min(_low) {own}", f"max(_low) {own}", f"max(_fraction) {own}"
+        return f"{below} + {fraction} * ({above} - {below}) AS `{name}`"
 
-    return searches.groupBy(*groups).agg(*map(interpolated, quantiles))
+    return searches.groupBy(*groups).agg(*(F.expr(interpolated(name)) for name in quantiles))
 
 
-def _bucket(value: Column) -> Column:
-    """A bucket on a logarithmic scale, which needs no knowledge of the values' range."""
-    magnitude = F.rint((F.log2(F.abs(value)) + _BELOW_SMALLEST_EXPONENT) * BUCKETS_PER_DOUBLING)
-    return F.coalesce(F.signum(value) * magnitude, F.lit(0.0))
+def _start_searches(
+    values: DataFrame, groups: Sequence[str], quantiles: Mapping[str, float]
+) -> DataFrame:
+    """A search per group, quantile and rank: the quantile's position, or the two around it."""
+    shares = ", ".join(f"'{name}', {float(share)!r}D" for name, share in quantiles.items())
+    position = "_share * (_total - 1)"
+    ranks = f"sequence(floor({position}), ceil({position}))"
+    wanted = (
+        _tally(values, groups, "_bucket")
+        .selectExpr("*", f"explode(map({shares})) AS (_quantile, _share)")
+        .selectExpr("*", f"{position} % 1 AS _fraction", f"posexplode({ranks}) AS (_side, _rank)")
+    )
+    return _holding_rank(wanted.drop("_share"))
 
 
-def _too_large_to_sort() -> Column:
-    return (F.col("_rows") > SORTABLE_ROWS) & (F.col("_low") < F.col("_high"))
+def _narrow(
+    values: DataFrame, searches: DataFrame, groups: Sequence[str], too_large_to_sort: str
+) -> DataFrame:
+    """Shrink each search to one slice of its interval, or to one value if few enough are left."""
+    even_slice = f"rint((_value - _low) / (_high - _low) * {SLICES_PER_BUCKET})"
+    candidates = (
+        join_null_safe(values, searches, [*groups, "_bucket"])
+        .where("_value BETWEEN _low AND _high")
+        .selectExpr("*", f"IF({too_large_to_sort}, {even_slice}, _value) AS _piece")
+    )
+    search = [*groups, "_bucket", "_quantile", "_fraction", "_side", "_rank"]
+    return _holding_rank(_tally(candidates, search, "_piece").drop("_piece"))
 
 
-def _tally(values: DataFrame, within: Sequence[str], piece: Column) -> DataFrame:
-    """The size and extremes of each piece, and the number of values in the pieces below it."""
+def _tally(values: DataFrame, within: Sequence[str], piece: str) -> DataFrame:
+    """The size and extremes of each piece, with the number of values below it and in all."""
     pieces = values.groupBy(*within, piece).agg(
-        F.sum("_weight").alias("_rows"),
-        F.min("_value").alias("_low"),
-        F.max("_value").alias("_high"),
+        F.expr("sum(_weight) AS _rows"),
+        F.expr("min(_value) AS _low"),
+        F.expr("max(_value) AS _high"),
+    )
+    peers = f"PARTITION BY {', '.join(within)}" if within else ""
+    return pieces.selectExpr(
+        "*",
+        f"sum(_rows) OVER ({peers} ORDER BY _low) - _rows AS _below",
+        f"sum(_rows) OVER ({peers}) AS _total",
     )
-    up_to_here = F.sum("_rows").over(Window.partitionBy(*within).orderBy("_low"))
-    return pieces.withColumn("_below", up_to_here - F.col("_rows"))
 
 
 def _holding_rank(pieces: DataFrame) -> DataFrame:
     """Keep the piece that holds the wanted rank, and count the rank from that piece's start."""
-    inside = pieces.withColumn("_rank", F.col("_rank") - F.col("_below")).drop("_below")
+    inside = pieces.withColumn("_rank", F.expr("_rank - _below")).drop("_below", "_total")
     return inside.where("_rank >= 0 AND _rank < _rows")
-
-
-def _start_searches(
-    values: DataFrame, groups: Sequence[str], quantiles: Mapping[str, float]
-) -> DataFrame:
-    """Two searches per group and quantile: for the values just below and above its position."""
-    shares = F.create_map(*(F.lit(x) for name, p in quantiles.items() for x in (name, float(p))))
-    total = F.sum("_rows").over(Window.partitionBy(*groups))
-    position = F.col("_share") * (F.col("_total") - 1)
-    neighbours = F.posexplode(F.array(F.floor(position), F.ceil(position)))
-    wanted = (
-        _tally(values, groups, F.col("_bucket"))
-        .withColumn("_total", total)
-        .select("*", F.explode(shares).alias("_quantile", "_share"))
-        .select("*", (position % 1).alias("_fraction"), neighbours.alias("_side", "_rank"))
-    )
-    return _holding_rank(wanted.drop("_share", "_total"))
-
-
-def _narrow(values: DataFrame, searches: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Shrink each search to one slice of its interval, or to one value if few enough are left."""
-    value, low, high = F.col("_value"), F.col("_low"), F.col("_high")
-    candidates = join_null_safe(values, searches, [*groups, "_bucket"])
-    even_slice = F.rint((value - low) / (high - low) * SLICES_PER_BUCKET)
-    piece = F.when(_too_large_to_sort(), even_slice).otherwise(value).alias("_piece")
-    search = [*groups, "_bucket", "_quantile", "_fraction", "_side", "_rank"]
-    pieces = _tally(candidates.where(value.between(low, high)), search, piece)
-    return _holding_rank(pieces.drop("_piece"))

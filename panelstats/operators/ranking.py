@@ -17,10 +17,9 @@ def with_running_total(
     The order must be unique within a group, so count equal values first. Rows are cut into ranges
     of even size; each range sums its own rows and adds the total of the ranges before it.
     """
-    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Range bounds come from a sample, so the assignment is stored before it is used twice.
     ranged = materialize(
-        rows.repartitionByRange(ranges, *groups, *order).withColumns(
+        rows.repartitionByRange(*groups, *order).withColumns(
             {"_range": F.spark_partition_id(), "_weight": weight}
         )
     )

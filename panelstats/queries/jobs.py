@@ -36,7 +36,8 @@ def profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def cells(table: DataFrame) -> DataFrame:
         key, *measures = table.columns
-        return long_form(table, [F.col(key).cast("string").alias("row_key")], measures)
+        keyed = table.withColumn("row_key", F.col(key).cast("string"))
+        return long_form(keyed, ["row_key"], measures)
 
     stacked = labelled_union({name: cells(reports[name].read()) for name in PROFILE_TABLES}, "table")
     return stacked.selectExpr("table AS table_name", "row_key", "feature AS measure", "value")

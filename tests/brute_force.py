@@ -81,7 +81,7 @@ def read_totals_files(data_dir: str) -> tuple[list[tuple], list[tuple]]:
     for name, lines in downloaded_files(data_dir).items():
         if not (lines and fnmatchcase(name, "Player Totals*.csv")):
             continue
-        header = tuple(next(csv.reader([lines[0][1].removeprefix("﻿")])))
+        header = tuple(next(csv.reader([lines[0][1].removeprefix("\N{BOM}")])))
         for number, text in lines[1:]:
             fields = next(csv.reader([text]))
             cells = [None if field in MISSING_TOKENS else field for field in fields]

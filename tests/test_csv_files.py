@@ -108,7 +108,7 @@ def test_headers(spark):
     lines = download(
         spark,
         {
-            "part_bom.csv": [None, '﻿"season",player,pts', "2000,x,1"],
+            "part_bom.csv": [None, '\N{BOM}"season",player,pts', "2000,x,1"],
             "part_empty.csv": [None],
             "part_order.csv": ["pts,player,season", "1,x,2000"],
             "part_other.csv": ['season,"b, a",Pts,Pts'],

@@ -50,7 +50,8 @@ def test_weights_count_as_repeats(spark):
     assert_close(exact_quantiles(table, [], "x", SHARES, weight="n").collect(), [expected])
 
 
-def test_running_totals_cross_ranges(spark):
+def test_running_totals_cross_ranges(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(1000).selectExpr("id", "nullif(id % 3, 0) AS kind")
     expected = rows.selectExpr(
         "*", "sum(id) OVER (PARTITION BY kind ORDER BY id)", "sum(id) OVER (PARTITION BY kind)"
