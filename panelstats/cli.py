@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelstats.columns import FEED_SCHEMA, TOTALS_SCHEMA
-from panelstats.guards import DuplicateKeyError, MissingColumnsError
+from panelstats.guards import UnusableInputError
 from panelstats.models.catalog import ALL_MODELS
 from panelstats.models.evaluation import OVERALL, largest_misses
 from panelstats.models.store import ModelStore
@@ -213,7 +213,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         with scratch_scope():
             if (result := args.handler(spark, args)) is not None:
                 result.show(args.rows, truncate=60, vertical=args.command in ("inspect", "build"))
-    except (FileNotFoundError, MissingColumnsError, DuplicateKeyError) as error:
+    except (FileNotFoundError, UnusableInputError) as error:
         print(f"panelstats: {error}", file=sys.stderr)
         return 1
     return 0

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-class MissingColumnsError(ValueError):
+class UnusableInputError(ValueError):
+    """The input is there, but the job cannot be done with it."""
+
+
+class MissingColumnsError(UnusableInputError):
     """A table lacks columns that the job needs."""
 
 
-class DuplicateKeyError(ValueError):
+class DuplicateKeyError(UnusableInputError):
     """A key that must identify one row has several."""
 
 

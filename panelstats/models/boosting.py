@@ -1,10 +1,10 @@
 """Gradient-boosted trees on binned features, with squared error and an L2 penalty on leaves.
 
 Boosting is sequential, but a Spark job for every level of every tree would mean thousands of scans.
-Trees are therefore added in stages of two scans. The first deals the rows out among the stage's
-trees, and each tree takes its shape from the residuals of its share. The second counts, over all
-rows, how the trees' leaves overlap. Those counts give every tree exactly the leaf values it would
-get from the residuals left by all trees before it.
+Trees are therefore added in stages. A stage deals the rows out among its trees, and each tree takes
+its shape from the residuals of its share. One more scan then counts, over all rows, how the trees'
+leaves overlap. Those counts give every tree exactly the leaf values that it would get from the
+residuals left by all trees before it.
 """
 
 from collections.abc import Iterator, Sequence
@@ -24,8 +24,10 @@ from panelstats.models.tree_arrays import LAST_CODE, Tree, route, uniform_draws
 from panelstats.models.tree_growth import Growth, Sampler, grow_trees
 from panelstats.sources.scratch import ScratchFolder
 
-# Scans apply recent trees on the fly. After this many, the residuals are stored afresh.
+# Scans apply recent trees on the fly. The residuals are stored afresh after this many trees, or
+# once trees times rows makes that the cheaper way.
 TREES_BETWEEN_CHECKPOINTS = 60
+LOOKUPS_BETWEEN_CHECKPOINTS = 15_000_000
 EARLY_STOPPING_ABOVE_ROWS = 10_000
 
 _VALIDATION_STREAM = -2
@@ -55,11 +57,12 @@ class Boosting:
         held_back = self.validation_share if summary.rows > EARLY_STOPPING_ABOVE_ROWS else 0.0
         trees: list[Tree] = []
         stored, least_error = 0, np.inf
+        interval = min(TREES_BETWEEN_CHECKPOINTS, LOOKUPS_BETWEEN_CHECKPOINTS / summary.rows)
 
         with ScratchFolder(training.rows.sparkSession) as folder:
             examples = folder.hold(binned_examples(training, scalings, self.seed))
             while len(trees) < self.trees:
-                if len(trees) - stored >= TREES_BETWEEN_CHECKPOINTS:
+                if len(trees) - stored >= interval:
                     examples = folder.hold(_with_residuals(examples, trees[stored:]))
                     stored = len(trees)
                 recent, count = trees[stored:], min(self.trees_per_stage, self.trees - len(trees))

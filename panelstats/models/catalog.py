@@ -71,7 +71,8 @@ class Fit:
     @property
     def labels(self) -> tuple[str, ...]:
         """The values of ``FIT_LABELS``."""
-        return self.key, self.feature_set.key, self.feature_set.label, self.kind.key, self.kind.label
+        chosen, kind = self.feature_set, self.kind
+        return self.key, chosen.key, chosen.label, kind.key, kind.label
 
 
 def all_features(feature_sets: Sequence[FeatureSet]) -> list[str]:

@@ -19,6 +19,7 @@ from panelstats.models.tree_arrays import NODE_TYPES, Tree, route
 from panelstats.sources.folders import Location
 
 _STORED_TYPES = Tree(pa.int16(), pa.int16(), pa.int32(), pa.float32())
+_PLAIN_FIELDS = ("base", "bounds", "importances", "depth_cap")
 
 
 @dataclass(frozen=True, eq=False)
@@ -65,7 +66,7 @@ class TreeEnsemble(Regressor):
             arrays = [getattr(tree, name).astype(kind.to_pandas_dtype()) for tree in self.trees]
             columns[name] = pa.array(arrays, pa.list_(kind))
         folder.spark.createDataFrame(pa.table(columns)).write.parquet(str(folder / "trees"))
-        rest = {name: getattr(self, name) for name in ("base", "bounds", "importances", "depth_cap")}
+        rest = {name: getattr(self, name) for name in _PLAIN_FIELDS}
         edges = [cuts.tolist() for cuts in self.edges]
         (folder / "ensemble.json").write_text(json.dumps({**rest, "edges": edges}))
 

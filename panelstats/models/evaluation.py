@@ -118,8 +118,9 @@ def compare_mae(
     if not baseline:
         board = board.where(F.col("model_key") != BASELINE.key)
     by_error = Window.partitionBy("feature_set_key").orderBy(F.asc_nulls_last("mae"), "model_order")
+    set_key = F.col("feature_set_key")
     cells = {
-        f"{measure}_{chosen.key}": F.max(F.when(F.col("feature_set_key") == chosen.key, F.col(measure)))
+        f"{measure}_{chosen.key}": F.max(F.when(set_key == chosen.key, F.col(measure)))
         for measure in ("mae", "best")
         for chosen in feature_sets
     }
@@ -152,7 +153,11 @@ def actual_against_predicted(predictions: DataFrame, margin: float = 0.05) -> Da
 
 def residual_breakdown(predictions: DataFrame) -> DataFrame:
     """Each fit's test bias and error by decade, position and trade status."""
-    labels = {"decade": decade(), "pos": F.coalesce("pos", F.lit("unknown")), "traded": F.col("traded")}
+    labels = {
+        "decade": decade(),
+        "pos": F.coalesce("pos", F.lit("unknown")),
+        "traded": F.col("traded"),
+    }
     carried = ["fitted_model_key", "residual", TARGET]
     return (
         held_out_side(predictions)

@@ -1,13 +1,20 @@
 """What each feature means to a model."""
 
-from collections.abc import Sequence
+from collections.abc import Hashable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelstats.columns import FEATURES, KEYS, TARGET
-from panelstats.models.catalog import FEATURE_SETS, FIT_LABELS, FOREST, FeatureSet, Fit, all_features
+from panelstats.models.catalog import (
+    FEATURE_SETS,
+    FIT_LABELS,
+    FOREST,
+    FeatureSet,
+    Fit,
+    all_features,
+)
 from panelstats.models.evaluation import error_measures, with_prediction
 from panelstats.models.linear import LinearModel, ridge, score_by_cell, solve
 from panelstats.models.split import SEED, held_out_side, training_side
@@ -41,7 +48,8 @@ def rank_effects(effects: DataFrame) -> DataFrame:
 def top_effects(effects: DataFrame, model_key: str = FOREST.key, k: int = 10) -> DataFrame:
     """One model's k strongest features for each feature set."""
     own = effects.where(F.col("model_key") == model_key)
-    return top_per_group(own, ["fitted_model_key"], [F.desc("rank_value"), "feature"], k)
+    strongest = top_per_group(own, ["fitted_model_key"], [F.desc("rank_value"), "feature"], k)
+    return strongest.orderBy("fitted_model_key", "rank")
 
 
 def filter_effects(effects: DataFrame, feature_set_label: str = EVERY_FEATURE_SET) -> DataFrame:
@@ -50,9 +58,9 @@ def filter_effects(effects: DataFrame, feature_set_label: str = EVERY_FEATURE_SE
     return effects.where(F.col("feature_set") == feature_set_label)
 
 
-def held_out_errors[Label](
-    split: DataFrame, models: dict[Label, LinearModel], side: str = "test"
-) -> dict[Label, float | None]:
+def held_out_errors(
+    split: DataFrame, models: dict[Hashable, LinearModel], side: str = "test"
+) -> dict[Hashable, float | None]:
     """The mean absolute error of many linear models on one side of the split, in one scan."""
     numbered = [((side, number), model) for number, model in enumerate(models.values())]
     scored = score_by_cell(split, "split", "split string, fit int", numbered)
@@ -88,7 +96,11 @@ def collinearity(split: DataFrame, feature_sets: Sequence[FeatureSet] = FEATURE_
 
     return small_table(
         split.sparkSession,
-        [(s.key, name, *determination(name, s.features)) for s in feature_sets for name in s.features],
+        [
+            (chosen.key, name, *determination(name, chosen.features))
+            for chosen in feature_sets
+            for name in chosen.features
+        ],
         "feature_set_key string, feature string, r2_from_others double, variance_inflation double",
     )
 
@@ -125,8 +137,9 @@ def permutation_importance(split: DataFrame, fit: Fit, seed: int = SEED) -> Data
             for name in features
         }
     )
-    measured = with_prediction(variants, fit.regressor).groupBy("feature")
-    errors = {row.feature: row for row in measured.agg(*error_measures("test_rows", "mae")).collect()}
+    scored = with_prediction(variants, fit.regressor)
+    measured = scored.groupBy("feature").agg(*error_measures("test_rows", "mae"))
+    errors = {row.feature: row for row in measured.collect()}
     base = errors.pop(None, None)
     ranked = sorted(errors.values(), key=lambda row: (-(row.mae or 0), row.feature))
     table = small_table(
@@ -145,7 +158,8 @@ def with_donor(rows: DataFrame, columns: Sequence[str], seed: int = SEED) -> Dat
 
     def numbered(table: DataFrame, order: int) -> DataFrame:
         drawn = table.withColumn("_draw", F.xxhash64(F.lit(seed), F.lit(order), *KEYS))
-        return with_running_total(drawn, [], ["_draw", *KEYS], F.lit(1)).drop("_draw", "group_total")
+        ranked = with_running_total(drawn, [], ["_draw", *KEYS], F.lit(1))
+        return ranked.drop("_draw", "group_total")
 
     donors = numbered(rows.select(*KEYS, F.struct(*columns).alias("donor")), 1).drop(*KEYS)
     return numbered(rows, 0).join(donors, "running_total").drop("running_total")

@@ -66,7 +66,8 @@ def _among_smallest(rows: DataFrame, order: Sequence[str], share: Fraction) -> C
             if wanted <= size:
                 break
             wanted -= size
-    last = rows.where(digest.startswith(prefix)).select(*order).sort(*order).offset(wanted - 1).first()
+    boundary = rows.where(digest.startswith(prefix)).select(*order)
+    last = boundary.orderBy(*order).offset(wanted - 1).first()
     return F.struct(*order) <= F.struct(*(F.lit(last[name]).alias(name) for name in order))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelstats.columns import FEATURES, TARGET
+from panelstats.guards import UnusableInputError
 from panelstats.models.array_sums import as_matrix, sum_arrays
 from panelstats.models.features import Scaling
 from panelstats.operators.quantiles import exact_quantiles, long_form
@@ -58,19 +59,19 @@ def summarize(
     """Summarize all the rows, which must have a target."""
     columns = [*features, target]
     values = long_form(rows.withColumn("scope", F.lit(0)), ["scope"], columns)
-    landmarks = _landmarks(values, columns, 1, None)[0]
+    landmarks = _landmarks(values, columns)[0]
     centre = np.nan_to_num(landmarks[1])
     products = _cross_products(rows.select(F.lit(0).alias("_cell"), *columns), [0], centre)[0]
     return _finish(features, products, centre, *landmarks)
 
 
-def summarize_scopes[Scope: Hashable](
+def summarize_scopes(
     rows: DataFrame,
     cell: str,
-    scopes: Mapping[Scope, Collection[int]],
+    scopes: Mapping[Hashable, Collection[int]],
     features: Sequence[str] = FEATURES,
     target: str = TARGET,
-) -> dict[Scope, TrainingSummary]:
+) -> dict[Hashable, TrainingSummary]:
     """Summarize several sets of rows, each given by the values of the ``cell`` column it covers.
 
     The sets may overlap, and each gets its own exact medians. Empty sets are left out.
@@ -95,11 +96,13 @@ def periods(rows: DataFrame, column: str) -> list[int]:
     """The sorted values of a calendar column, such as seasons, for fitting something to each."""
     found = rows.select(column).distinct().take(MAX_PERIODS + 1)
     if len(found) > MAX_PERIODS:
-        raise ValueError(f"{column} has over {MAX_PERIODS} values, too many to be a period")
+        raise UnusableInputError(f"{column} has over {MAX_PERIODS} values, too many to be a period")
     return sorted(row[0] for row in found)
 
 
-def _landmarks(values: DataFrame, columns: list[str], scopes: int, weight: str | None) -> np.ndarray:
+def _landmarks(
+    values: DataFrame, columns: list[str], scopes: int = 1, weight: str | None = None
+) -> np.ndarray:
     """Least value, median and greatest value by scope and column; NaN where there is none."""
     found = np.full((scopes, len(_LANDMARKS), len(columns)), np.nan)
     quantiles = exact_quantiles(values, ["scope", "feature"], "value", _LANDMARKS, weight)

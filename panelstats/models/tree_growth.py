@@ -26,9 +26,14 @@ BRANCH_ROWS_PER_TASK = 2_000_000
 EDGE_STRIDE = 4
 
 # For each tree in turn: which of a chunk's examples it learns from, their targets and weights.
-type Sampler = Callable[[Chunk], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | int]]]
+Sampler = Callable[[Chunk], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | int]]]
 # Per tree, the leaves to work on and the number of levels that may still grow below each.
-type Frontier = list[dict[int, int]]
+Frontier = list[dict[int, int]]
+
+_NODE = "tree long, node long"
+_CELLS = f"{_NODE}, feature long, threshold long, rows long, weight double, total double"
+_PIECES = f"{_NODE}, levels long, records binary"
+_BRANCHES = f"{_NODE}, fields array<binary>, gains array<double>"
 
 
 @dataclass(frozen=True)
@@ -48,6 +53,7 @@ def grow_trees(
     """The trees, and per tree the squared error that each feature removed."""
     # Targets become whole multiples of a tiny unit, whose sums do not depend on the rows' order.
     unit = (np.ptp(summary.target_range) or 1.0) / 2**28
+    # No branch may hold most of the rows, so even a small table's trees start out distributed.
     branch_rows = min(BRANCH_ROWS, summary.rows / 2)
     rows_per_tree = summary.rows * growth.share_of_rows
 
@@ -111,14 +117,12 @@ def _scan(
                 nodes, starts = np.unique(reached[by_leaf], return_index=True)
                 for node, own in zip(nodes.tolist(), np.split(by_leaf, starts[1:])):
                     if node in levels:
-                        yield pa.record_batch(describe(number, node, levels[node], records.take(own)))
+                        columns = describe(number, node, levels[node], records.take(own))
+                        yield pa.record_batch(columns)
 
     return examples.mapInArrow(per_partition, schema)
 
 
-_CELLS = "tree long, node long, feature long, threshold long, rows long, weight double, total double"
-
-
 def _bin_counts(tree: int, node: int, levels: int, records: np.ndarray) -> dict:
     """Rows, weight and weighted target of a leaf's examples, per feature and occupied bin."""
     shift, width = tree % EDGE_STRIDE, tree_arrays.LAST_CODE // EDGE_STRIDE + 2
@@ -163,7 +167,8 @@ def _best_splits(cells: DataFrame, min_leaf_rows: int) -> DataFrame:
         )
         .where("gain > 0")
     )
-    cut = F.struct("gain", "feature", "threshold", "left_rows", "right_rows", "left_mean", "right_mean")
+    children = ("left_rows", "right_rows", "left_mean", "right_mean")
+    cut = F.struct("gain", "feature", "threshold", *children)
     return cuts.groupBy("tree", "node").agg(F.max(cut).alias("cut")).select("tree", "node", "cut.*")
 
 
@@ -173,9 +178,6 @@ def _stump(split: Row) -> Tree:
     return stump
 
 
-_PIECES = "tree long, node long, levels long, records binary"
-
-
 def _pieces(tree: int, node: int, levels: int, records: np.ndarray) -> dict:
     return {"tree": [tree], "node": [node], "levels": [levels], "records": [records.tobytes()]}
 
@@ -195,7 +197,7 @@ def _grow_branches(pieces: DataFrame, tasks: int, growth: Growth) -> DataFrame:
         return pa.table({"tree": [tree], "node": [node], "fields": [fields], "gains": [gains]})
 
     groups = pieces.repartition(tasks, "tree", "node").groupBy("tree", "node", "levels")
-    return groups.applyInArrow(grow, "tree long, node long, fields array<binary>, gains array<double>")
+    return groups.applyInArrow(grow, _BRANCHES)
 
 
 def _grafted(trees: list[Tree], branches: list[tuple[int, int, Tree]]) -> list[Tree]:

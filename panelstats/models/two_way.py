@@ -60,7 +60,7 @@ def player_and_season_effects(
 
 
 def _absorbed_by_players(careers: DataFrame, years: list[int], penalty: float) -> np.ndarray:
-    """What the player effects take out of the seasons' equations; the last column is the right side."""
+    """What the player effects take out of the seasons' equations, right-hand side last."""
 
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:

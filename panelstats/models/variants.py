@@ -47,7 +47,11 @@ def lasso_path(
 ) -> DataFrame:
     """The lasso's coefficients and test error at each penalty. A dropped feature has exactly 0."""
     summary = summarize(training_side(split), all_features(feature_sets))
-    models = {(s, alpha): lasso(summary, s.features, alpha) for s in feature_sets for alpha in alphas}
+    models = {
+        (chosen, alpha): lasso(summary, chosen.features, alpha)
+        for chosen in feature_sets
+        for alpha in alphas
+    }
     errors = held_out_errors(split, models)
     return small_table(
         split.sparkSession,
@@ -68,9 +72,12 @@ def median_fits(split: DataFrame, feature_sets: Sequence[FeatureSet] = FEATURE_S
     train, test = (held_out_errors(split, models, side) for side in ("train", "test"))
     rows = []
     for chosen, model in models.items():
-        terms = {"intercept": model.intercept} | dict.fromkeys(chosen.features, 0.0) | model.effects()
+        slopes = dict.fromkeys(chosen.features, 0.0) | model.effects()
+        terms = {"intercept": model.intercept} | slopes
         rows += [(chosen.key, *term, train[chosen], test[chosen]) for term in terms.items()]
-    schema = "feature_set_key string, term string, coefficient double, train_mae double, test_mae double"
+    schema = (
+        "feature_set_key string, term string, coefficient double, train_mae double, test_mae double"
+    )
     return small_table(split.sparkSession, rows, schema)
 
 
@@ -83,5 +90,9 @@ def forecast_next_season(labelled: DataFrame, features: Sequence[str] = FEATURES
     forecast = f"forecast_{TARGET}"
     scored = ridge(summary, inputs).score(rows.where(F.col("season") == F.lit(latest)), forecast)
     return scored.selectExpr(
-        "player_id", "player", "season + 1 AS forecast_season", f"{TARGET} AS last_{TARGET}", forecast
+        "player_id",
+        "player",
+        "season + 1 AS forecast_season",
+        f"{TARGET} AS last_{TARGET}",
+        forecast,
     )

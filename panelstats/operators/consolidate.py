@@ -85,7 +85,8 @@ def description(order: Sequence[str] = (ROW_ORDER,), league: str = LEAGUE) -> di
 
 def with_rates(counts: DataFrame) -> DataFrame:
     """Fill the era's true zeros, then derive every per-game rate and shooting percentage."""
-    return counts.withColumns(era_zero_fill()).withColumns(per_game_rates() | shooting_percentages())
+    filled = counts.withColumns(era_zero_fill())
+    return filled.withColumns(per_game_rates() | shooting_percentages())
 
 
 def consolidate(

@@ -60,7 +60,9 @@ def check_headers(lines: DataFrame, layout: CsvLayout = TOTALS_FILES) -> DataFra
     expected = F.lit(list(layout.columns))
     found = F.coalesce("header_fields", F.array())
     status = (
-        F.when(F.col("line_count") == 0, "empty").when(found == expected, "ok").otherwise("different")
+        F.when(F.col("line_count") == 0, "empty")
+        .when(found == expected, "ok")
+        .otherwise("different")
     )
 
     def only_in(names: Column, others: Column) -> Column:
@@ -80,17 +82,11 @@ def judge_lines(lines: DataFrame, layout: CsvLayout = TOTALS_FILES) -> DataFrame
     The reason is the first of ``header``, ``field_count`` and ``number`` that applies;
     ``bad_column`` names the leftmost invalid number. Only a refused line keeps its text.
     """
-    own = lines.where(name_matches(layout.pattern))
-    verdicts = file_headers(own).select(
-        "file_name",
-        "header_line_no",
-        (F.col("header_fields") == F.lit(list(layout.columns))).alias("header_accepted"),
-    )
     well_formed = F.col("header_accepted") & F.col("record")[csv_text.MALFORMED].isNull()
     types = [layout.type_of(name) for name in layout.columns]
     doubtful = well_formed & ~csv_text.is_ordinary(F.col("line"), types)
     body = _computed_once(
-        own.join(as_lookup(verdicts), "file_name").where("line_no > header_line_no AND line != ''"),
+        _below_headers(lines.where(name_matches(layout.pattern)), layout),
         record=csv_text.parse_record(F.col("line"), layout.columns),
         cells=F.when(well_formed, F.transform(F.array("record.*"), csv_text.null_if_missing)),
         bad_column=F.when(doubtful, _bad_column(layout)),
@@ -109,6 +105,22 @@ def judge_lines(lines: DataFrame, layout: CsvLayout = TOTALS_FILES) -> DataFrame
     )
 
 
+def _below_headers(lines: DataFrame, layout: CsvLayout) -> DataFrame:
+    """The non-empty lines after each file's first, with ``header_accepted``."""
+    verdicts = file_headers(lines).select(
+        "file_name",
+        "header_line_no",
+        (F.col("header_fields") == F.lit(list(layout.columns))).alias("header_accepted"),
+    )
+    # Looking up only the unusual files keeps the lookup small, however many files there are.
+    unusual = as_lookup(verdicts.where("NOT header_accepted OR header_line_no != 1"))
+    return (
+        lines.join(unusual, "file_name", "left")
+        .fillna({"header_line_no": 1, "header_accepted": True})
+        .where("line_no > header_line_no AND line != ''")
+    )
+
+
 def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns. Plain ones would be copied into every filter; exploded ones are not."""
     for name, column in columns.items():

@@ -11,8 +11,8 @@ from panelstats.guards import require_unique
 from panelstats.session import concurrently
 from panelstats.sources.scratch import materialize
 
-BROADCAST_ROWS = 100_000
-BROADCAST_BYTES = 32 * 2**20
+BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 * 2**20
 SALTS = 1024
 
 

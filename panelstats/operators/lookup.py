@@ -21,7 +21,9 @@ def preview(seasons: DataFrame, k: int = 25, columns: Sequence[str] = PREVIEW_CO
     return first_rows(seasons, published_order(), k, "position").select("position", *columns)
 
 
-def search_players(rows: DataFrame, text: str, columns: Sequence[str] = CAREER_COLUMNS) -> DataFrame:
+def search_players(
+    rows: DataFrame, text: str, columns: Sequence[str] = CAREER_COLUMNS
+) -> DataFrame:
     """The rows whose ``player`` contains a match of the regular expression, in any case.
 
     Accents matter and names are not trimmed. An empty text finds nothing.

@@ -33,10 +33,9 @@ def overview(seasons: DataFrame, target: str = TARGET) -> DataFrame:
         "traded_player_season_share": ratio(F.count_if("traded"), F.count("*")),
         "missing_target_rows": F.count_if(F.isnull(target)),
         f"mean_{target}": F.avg(target),
-        f"max_{target}": F.max(target),
     }
-    median = exact_quantiles(seasons, [], target, {f"median_{target}": 0.5})
-    record = side_by_side(seasons.agg(*named(figures)), median)
+    quantiles = exact_quantiles(seasons, [], target, {f"median_{target}": 0.5, f"max_{target}": 1})
+    record = side_by_side(seasons.agg(*named(figures)), quantiles)
     return long_form(record, [], record.columns).toDF("metric", "value")
 
 

@@ -17,8 +17,7 @@ from panelstats.columns import (
 )
 from panelstats.functions.lines import is_subtotal
 from panelstats.functions.rates import era_zero_fill
-from panelstats.operators.consolidate import detail_sums, drop_missing, in_league, keyed_lines
-from panelstats.operators.inspection import prefer_subtotal_rows
+from panelstats.operators.consolidate import detail_sums, drop_missing, keyed_lines
 from panelstats.operators.joins import side_by_side, with_group_summary
 
 # How far a supplied subtotal may lie from the sum of its details.
@@ -156,11 +155,19 @@ def subtotal_label_problems(totals: DataFrame) -> DataFrame:
 def compare_rates(
     seasons: DataFrame, per_game: DataFrame, rates: Sequence[str] = SUPPLIED_RATES
 ) -> DataFrame:
-    """Per rate, how well the recomputed values agree with the source's rounded listing."""
-    listed = prefer_subtotal_rows(drop_missing(in_league(per_game), KEYS))
-    pairs = listed.select(*KEYS, F.array(*rates).alias("supplied")).join(
-        seasons.select(*KEYS, F.array(*rates).alias("recomputed")), list(KEYS)
-    )
+    """Per rate, how well the recomputed values agree with the source's rounded listing.
+
+    A listed row stands for a whole season if it is a subtotal or alone in its key.
+    """
+    recomputed = seasons.select(*KEYS, F.array(*rates).alias("recomputed"))
+    listed = keyed_lines(per_game).withColumn("supplied", F.array(*rates))
+    pairs = with_group_summary(
+        listed,
+        KEYS,
+        {"group_rows": F.count("*")},
+        [ROW_ORDER],
+        lambda groups: groups.join(recomputed, list(KEYS)),
+    ).where("is_subtotal OR group_rows = 1")
     names = F.lit(list(rates)).alias("stat")
     cells = pairs.select(F.inline(F.arrays_zip(names, "supplied", "recomputed")))
     # A pair of nulls counts nowhere, but gives each rate its row even if no lines pair up.

@@ -1,4 +1,4 @@
-"""One-pass estimates in fixed memory, for when exact quantiles and distinct counts cost too much."""
+"""One-pass estimates in fixed memory, for when exact quantiles or counts cost too much."""
 
 from collections.abc import Sequence
 
@@ -63,7 +63,12 @@ def approx_season_summary(
 
 def approx_distinct_players(totals: DataFrame) -> DataFrame:
     """Estimated distinct players per season, decade, club and overall, from the detail lines."""
-    labels = {"season": F.col("season"), "decade": decade(), "team": F.col("team"), "all": F.lit("all")}
+    labels = {
+        "season": F.col("season"),
+        "decade": decade(),
+        "team": F.col("team"),
+        "all": F.lit("all"),
+    }
     lines = detail_lines(totals).select(
         F.xxhash64("player_id").alias("player"),
         *(label.cast("string").alias(level) for level, label in labels.items()),
@@ -72,7 +77,10 @@ def approx_distinct_players(totals: DataFrame) -> DataFrame:
         lines.unpivot("player", list(labels), "level", "label")
         .where("label IS NOT NULL")
         .groupBy("level", "label")
-        .agg(F.count("*").alias("row_count"), F.hll_sketch_agg("player", SKETCH_BITS).alias("sketch"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.hll_sketch_agg("player", SKETCH_BITS).alias("sketch"),
+        )
     )
     # A merged sketch is estimated from its registers alone, whatever order the rows came in.
     estimate = F.hll_sketch_estimate(F.hll_union("sketch", "sketch"))

@@ -27,7 +27,7 @@ class DataFolder:
         self.quarantine = StoredTable(spark, folder / "refused_lines")
 
     def store_seasons(self, totals: DataFrame) -> None:
-        """Consolidate the totals and replace the table, unless a key repeats in what was written."""
+        """Consolidate the totals and replace the table, unless a key repeats in the result."""
         unique_keys = partial(require_unique, keys=KEYS, table="the player-season table")
         seasons = player_seasons(totals, source_order(totals))
         self.seasons.replace(seasons, audit=unique_keys, source=FROM_RAW_TOTALS)

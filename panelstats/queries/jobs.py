@@ -39,8 +39,9 @@ def profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
         keyed = table.withColumn("row_key", F.col(key).cast("string"))
         return long_form(keyed, ["row_key"], measures)
 
-    stacked = labelled_union({name: cells(reports[name].read()) for name in PROFILE_TABLES}, "table")
-    return stacked.selectExpr("table AS table_name", "row_key", "feature AS measure", "value")
+    tables = {name: cells(reports[name].read()) for name in PROFILE_TABLES}
+    stacked = labelled_union(tables, "table_name")
+    return stacked.selectExpr("table_name", "row_key", "feature AS measure", "value")
 
 
 def modeling_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +89,9 @@ def batch_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the totals, merge the update feed in batches as it arrived, and return the result."""
-    totals, messages = StoredTotals(spark, ScratchFolder(spark, "data")), inputs.feed(spark, data_dir)
+    totals = StoredTotals(spark, ScratchFolder(spark, "data"))
     totals.start_from(inputs.totals(spark, data_dir))
+    messages = inputs.feed(spark, data_dir)
     batch = by_arrival(messages)
     for number in range(DELIVERIES):
         totals.merge(messages.where(batch == number))

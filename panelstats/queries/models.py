@@ -95,7 +95,8 @@ def bootstrap_mae_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def residual_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where those fits err: held-out bias and error by decade, position and trade status."""
-    return evaluation.residual_breakdown(inputs.predictions(spark, data_dir, keep=["pos", "traded"]))
+    predictions = inputs.predictions(spark, data_dir, keep=["pos", "traded"])
+    return evaluation.residual_breakdown(predictions)
 
 
 def largest_misses(spark: SparkSession, data_dir: str) -> DataFrame:

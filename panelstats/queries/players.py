@@ -24,7 +24,8 @@ def player_search(spark: SparkSession, data_dir: str, text: str = DEFAULT_SEARCH
 def enriched_player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player-season with experience, advanced ratings and biography attached."""
     seasons = inputs.seasons(spark, data_dir).select(*KEYS, "player", TARGET)
-    biography = enrich.player_level("biographies", read_table(spark, data_dir, "player_career_info"))
+    career_info = read_table(spark, data_dir, "player_career_info")
+    biography = enrich.player_level("player_career_info", career_info)
     return enrich.attach(seasons, *inputs.experience_and_ratings(spark, data_dir), biography)
 
 

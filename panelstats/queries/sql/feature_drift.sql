@@ -17,4 +17,5 @@ WITH dated AS (
 )
 SELECT *
 FROM levels
-LEFT JOIN (SELECT decade, feature, max(gap) AS distance FROM gaps GROUP BY ALL) USING (decade, feature)
+LEFT JOIN (SELECT decade, feature, max(gap) AS distance FROM gaps GROUP BY ALL)
+    USING (decade, feature)

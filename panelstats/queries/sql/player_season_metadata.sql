@@ -2,7 +2,8 @@
 SELECT *
 FROM (
     SELECT season, player_id, arg_min(player, row_ord) AS player, 'NBA' AS lg,
-           arg_min(age, row_ord) AS age, arg_min(pos, row_ord) AS pos, arg_min(team, row_ord) AS team
+           arg_min(age, row_ord) AS age, arg_min(pos, row_ord) AS pos,
+           arg_min(team, row_ord) AS team
     FROM (
         SELECT * FROM keyed_lines
         QUALIFY is_subtotal = bool_or(is_subtotal) OVER (PARTITION BY season, player_id)

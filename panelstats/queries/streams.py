@@ -15,7 +15,9 @@ from panelstats.streaming.jobs import StreamJob
 from panelstats.streaming.replay import by_arrival, replay, scattered
 
 
-def _replayed(table: DataFrame, delivery: Column, job_in: Callable[[Location], StreamJob]) -> DataFrame:
+def _replayed(
+    table: DataFrame, delivery: Column, job_in: Callable[[Location], StreamJob]
+) -> DataFrame:
     folder = ScratchFolder(table.sparkSession, "stream")
     job = job_in(folder)
     replay(table, delivery, folder, job.start)

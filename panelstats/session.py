@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -18,14 +19,19 @@ SETTINGS = {
 }
 CONCURRENT_JOBS = 6
 
+Key = TypeVar("Key")
+Result = TypeVar("Result")
 
-def start_session(master: str | None = None, settings: Mapping[str, str] | None = None):
+
+def start_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session for the jobs. Master and sizing come from ``spark-submit`` unless given."""
-    builder = SparkSession.builder.appName("panelstats").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("panelstats").config(map=SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def concurrently[Key, Result](
+def concurrently(
     spark: SparkSession, jobs: Mapping[Key, Callable[[], Result]]
 ) -> dict[Key, Result]:
     """Run jobs that do not depend on each other, so that one's small stages overlap another's."""

@@ -65,4 +65,4 @@ class Location:
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
-type PathLike = str | os.PathLike | Location
+PathLike = str | os.PathLike | Location

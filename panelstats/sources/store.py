@@ -12,7 +12,7 @@ Nothing is deleted; ``superseded`` lists the folders that a retention job may re
 
 import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -52,7 +52,7 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has finished. The remains of a stopped write do not count."""
-        return bool(self._live())
+        return any(self._finished())
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not affect the returned DataFrame."""
@@ -74,8 +74,7 @@ class StoredTable:
 
     def source(self) -> str | None:
         """What the latest write named as the origin of its rows."""
-        live = self._live()
-        return self._marker(live[-1])["source"] if live else None
+        return next((self._marker(name)["source"] for name in self._finished()), None)
 
     def version(self) -> str:
         """The name of the latest finished write."""
@@ -97,14 +96,17 @@ class StoredTable:
     def _next_number(self) -> int:
         return max(map(_number, self._versions()), default=0) + 1
 
+    def _finished(self) -> Iterator[str]:
+        """The finished writes, newest first."""
+        return (v for v in reversed(self._versions()) if (self.location / v / MARKER).exists())
+
     def _live(self) -> list[str]:
         """The latest finished whole table and the finished changes after it, oldest first."""
         live = []
-        for name in reversed(self._versions()):
-            if (self.location / name / MARKER).exists():
-                live.append(name)
-                if not name.endswith(_CHANGES):
-                    break
+        for name in self._finished():
+            live.append(name)
+            if not name.endswith(_CHANGES):
+                break
         return live[::-1]
 
     def _required(self) -> list[str]:
@@ -139,13 +141,13 @@ class KeyedTable(StoredTable):
         super().__init__(spark, path)
         self.keys = list(keys)
 
-    def upsert(self, rows: DataFrame, deleted: Column | None = None) -> None:
+    def upsert(self, rows: DataFrame, deleted: Column | bool = False) -> None:
         """Let each row replace all stored rows of its key, or remove them where ``deleted``.
 
         The rows must have distinct, non-null keys. Applying them twice changes nothing.
         """
         number = self._next_number()
-        stamps = {"_version": F.lit(number), "_deleted": F.lit(False) if deleted is None else deleted}
+        stamps = {"_version": F.lit(number), "_deleted": F.lit(deleted)}
         self._commit(rows.withColumns(stamps), f"v{number:06d}{_CHANGES}")
         if len(self._live()) > CHANGES_BEFORE_COMPACTION:
             self.replace(self.read())

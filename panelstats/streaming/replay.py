@@ -21,7 +21,8 @@ def by_arrival(messages: DataFrame, deliveries: int = DELIVERIES) -> Column:
     """A delivery number that cuts the span of ``received_at`` into equal periods."""
     arrival = F.unix_micros("received_at")
     first, last = (instant or 0 for instant in messages.agg(F.min(arrival), F.max(arrival)).first())
-    return F.least(F.floor((arrival - first) / (last - first + 1) * deliveries), F.lit(deliveries - 1))
+    elapsed_share = (arrival - first) / (last - first + 1)
+    return F.least(F.floor(elapsed_share * deliveries), F.lit(deliveries - 1))
 
 
 def replay(

@@ -46,8 +46,13 @@ def _statuses(tallies: DataFrame) -> DataFrame:
     }
     subtotals = with_group_summary(tallies, KEYS, details, ["supplied"]).where(~of_details)
     waiting = F.col("detail_rows") == 0
-    cells = F.when(waiting, 0).otherwise(F.size(mismatched_cells(F.col("supplied"), F.col("manual"))))
-    status = F.when(waiting, "waiting").when(F.col("mismatched_cells") > 0, "mismatch").otherwise("match")
+    mismatches = mismatched_cells(F.col("supplied"), F.col("manual"))
+    cells = F.when(waiting, 0).otherwise(F.size(mismatches))
+    status = (
+        F.when(waiting, "waiting")
+        .when(F.col("mismatched_cells") > 0, "mismatch")
+        .otherwise("match")
+    )
     return (
         subtotals.groupBy(*KEYS, "detail_rows")
         .agg(

@@ -71,7 +71,8 @@ def downloaded_files(data_dir: str) -> dict[str, list[tuple[int, str]]]:
     """The numbered lines of each file of the packed download."""
     lines = pd.read_parquet(f"{data_dir}/snapshot_lines.parquet").sort_values("line_no")
     return {
-        name: plain_rows(own[["line_no", "line"]].dropna()) for name, own in lines.groupby("file_name")
+        name: plain_rows(own[["line_no", "line"]].dropna())
+        for name, own in lines.groupby("file_name")
     }
 
 

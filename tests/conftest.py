@@ -59,7 +59,7 @@ def configure(spark):
 
 @pytest.fixture(scope="session")
 def data_dir(tmp_path_factory) -> str:
-    """The smallest sample with made-up damage: more nulls, one hot line, and shuffled part files."""
+    """The smallest sample with made-up damage: more nulls, a hot line and shuffled part files."""
     folder, random = tmp_path_factory.mktemp("tables"), np.random.default_rng(7)
     for name in RAW_TABLES:
         table = pq.read_table(Path(sample_dir("sf0.001")) / f"{name}.parquet")
@@ -111,5 +111,6 @@ def by_sql(data_dir):
 @pytest.fixture(scope="session")
 def labelled(by_sql) -> pd.DataFrame:
     """The player-seasons that have a target, with their side of the split."""
-    seasons, split = by_sql("player_season_dataset").to_pandas(), by_sql("train_test_split").to_pandas()
+    seasons = by_sql("player_season_dataset").to_pandas()
+    split = by_sql("train_test_split").to_pandas()
     return seasons.merge(split[["season", "player_id", "split"]])

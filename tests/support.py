@@ -69,7 +69,8 @@ def assert_same_rows(
 
 def assert_close(actual: Iterable, expected: Iterable, tolerance: float = 1e-9) -> None:
     """Two collections of rows are equal in any order, with floats equal within the tolerance."""
-    ours, theirs = (sorted(map(tuple, rows), key=_exact_values_first) for rows in (actual, expected))
+    ours = sorted(map(tuple, actual), key=_exact_values_first)
+    theirs = sorted(map(tuple, expected), key=_exact_values_first)
     assert len(ours) == len(theirs), f"{len(ours)} rows instead of {len(theirs)}"
     for got, wanted in zip(ours, theirs):
         same = all(_is_close(a, b, tolerance) for a, b in zip(got, wanted, strict=True))

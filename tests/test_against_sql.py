@@ -8,7 +8,8 @@ from panelstats.queries.index import all_queries
 from tests.support import assert_same_rows, physical_plan
 
 QUERIES = all_queries()
-STATED = [name for name in QUERIES if (files("panelstats.queries") / "sql" / f"{name}.sql").is_file()]
+STATEMENTS = files("panelstats.queries") / "sql"
+STATED = [name for name in QUERIES if (STATEMENTS / f"{name}.sql").is_file()]
 
 
 @pytest.mark.parametrize("name", STATED)

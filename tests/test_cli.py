@@ -17,7 +17,7 @@ def run(spark, capsys):
 
 def test_from_files_to_predictions(run, data_dir, download_dir, tmp_path):
     raw = ("--raw", download_dir)
-    data, reports, models = ((f"--{name}", tmp_path / name) for name in ("data", "reports", "models"))
+    data, reports, models = ((f"--{n}", tmp_path / n) for n in ("data", "reports", "models"))
     fit = ("--fit", "full__ridge_regression")
     assert "processed_rows" in run("build", *raw, *data)
     assert "added" in run("refresh", *raw, *data, "--updates", f"{data_dir}/totals_updates.parquet")
@@ -33,7 +33,8 @@ def test_from_files_to_predictions(run, data_dir, download_dir, tmp_path):
 
 def test_inspect_stream_and_query(run, data_dir, tmp_path):
     assert "multi_team_labels" in run("inspect", "--raw", data_dir, "--reports", tmp_path)
-    run("stream", "player-seasons", "--inbox", f"{data_dir}/player_totals.parquet", "--output", tmp_path)
+    inbox = f"{data_dir}/player_totals.parquet"
+    run("stream", "player-seasons", "--inbox", inbox, "--output", tmp_path)
     assert "2026" in run("search", ".", "--data", tmp_path, "--rows", 500)
     saved = ("--output", tmp_path / "highlights", "--format", "csv")
     assert "highest_scoring" in run("query", "season_highlights", "--tables", data_dir, *saved)
@@ -41,6 +42,7 @@ def test_inspect_stream_and_query(run, data_dir, tmp_path):
 
 def test_missing_input_is_explained(run, tmp_path):
     assert "Player Totals" in run("build", "--raw", tmp_path, "--data", tmp_path, status=1)
-    assert "No complete table" in run("profile", "--data", tmp_path, "--reports", tmp_path, status=1)
+    complaint = run("profile", "--data", tmp_path, "--reports", tmp_path, status=1)
+    assert "No complete table" in complaint
     with pytest.raises(SystemExit):
         run("stream", "scoring", "--inbox", tmp_path, "--output", tmp_path)

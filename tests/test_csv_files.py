@@ -8,8 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from panelstats.columns import TOTALS_COLUMNS
-from panelstats.functions.csv_text import split_fields
+from panelstats.functions.csv_text import parse_record, split_fields
 from panelstats.operators import csv_files
 from panelstats.operators.csv_files import CsvLayout
 from panelstats.plans.raw import RawData
@@ -28,7 +27,8 @@ def download(spark, contents: dict[str, list]):
 
 
 def judge(spark, *lines):
-    return csv_files.judge_lines(download(spark, {"part_1.csv": ["season,player,pts", *lines]}), LAYOUT)
+    contents = {"part_1.csv": ["season,player,pts", *lines]}
+    return csv_files.judge_lines(download(spark, contents), LAYOUT)
 
 
 def test_scan_and_rejects_agree_with_a_plain_reader(spark, data_dir):
@@ -47,7 +47,8 @@ def test_a_folder_reads_like_its_packed_form(spark, data_dir, download_dir):
 
 def test_lines_keep_their_numbers_across_splits(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"})
-    contents = {name: [f"{name} {n}" for n in range(1, 400)] for name in ("a + b 100%.csv", "[c].csv")}
+    names = ("a + b 100%.csv", "[c].csv")
+    contents = {name: [f"{name} {n}" for n in range(1, 400)] for name in names}
     for name, lines in contents.items():
         (tmp_path / name).write_text("\r\n".join(lines))
     read = read_download(spark, tmp_path).where("line IS NOT NULL")
@@ -62,8 +63,8 @@ def test_absent_files_fail_unless_optional(spark, tmp_path):
             RawData(spark, location).totals()
 
 
-@settings(max_examples=5, deadline=None, database=None)
-@given(st.lists(st.lists(st.text('a", \\é'), min_size=1, max_size=5), min_size=20, max_size=40))
+@settings(max_examples=5, deadline=None, derandomize=True)
+@given(st.lists(st.lists(st.text('a", \\é'), min_size=3, max_size=3), min_size=20, max_size=40))
 def test_splitting_undoes_a_csv_writer(spark, records):
     lines = []
     for quoting in (csv.QUOTE_MINIMAL, csv.QUOTE_ALL):
@@ -72,6 +73,10 @@ def test_splitting_undoes_a_csv_writer(spark, records):
     table = small_table(spark, enumerate(lines), "n int, line string")
     split = table.select("n", split_fields(F.col("line")).alias("fields"))
     assert [fields for _, fields in rows_of(split)] == records * 2
+    parsed = table.select("n", parse_record(F.col("line"), "abc").alias("record"))
+    assert [list(record) for _, record in rows_of(parsed)] == [
+        [field or None for field in (*record, "")] for record in records * 2
+    ]
 
 
 def test_missing_values_and_number_forms(spark):

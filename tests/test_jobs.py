@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelstats.columns import FEATURES, KEYS, TARGET, TOTALS_COLUMNS
-from panelstats.guards import MissingColumnsError
+from panelstats.guards import MissingColumnsError, UnusableInputError
 from panelstats.models import evaluation, explain
 from panelstats.models.catalog import BOOSTING, FULL, NO_DIRECT_SCORING, RIDGE, TREE, Fit
 from panelstats.models.evaluation import ACTUAL, PREDICTED
@@ -85,7 +85,8 @@ def test_profile_cells(spark, data_dir, by_sql):
 def test_metrics_are_ordered_and_agree_with_the_predictions(reports, labelled):
     (file,) = Path(reports["model_performance"].folders()[0]).glob("*.csv")
     board = pd.read_csv(file)
-    assert board.equals(board.sort_values(["feature_set_order", "mae", "rmse"])) and len(board) == 12
+    assert len(board) == 12
+    assert board.equals(board.sort_values(["feature_set_order", "mae", "rmse"]))
     residuals = reports["test_predictions"].read().toPandas().groupby("fitted_model_key").residual
     assert set(residuals.size()) == set(board.test_rows) == {len(sides(labelled)[1])}
     errors = residuals.agg(lambda r: r.abs().mean())
@@ -101,7 +102,8 @@ def test_trees_beat_the_baseline_on_held_out_rows(reports, model):
 
 def test_tree_predictions_are_means_of_large_enough_leaves(predictions):
     fitted = predictions.query("model_key == 'decision_tree' and split == 'train'")
-    leaves = fitted.groupby(["feature_set_key", PREDICTED])[ACTUAL].agg(["size", "mean"]).reset_index()
+    by_leaf = fitted.groupby(["feature_set_key", PREDICTED])
+    leaves = by_leaf[ACTUAL].agg(["size", "mean"]).reset_index()
     assert leaves["size"].min() >= 25
     assert leaves["mean"].tolist() == pytest.approx(leaves[PREDICTED].tolist())
 
@@ -118,7 +120,9 @@ def test_effects(reports):
     assert explain.filter_effects(effects, "All").count() == 88
     assert explain.filter_effects(effects, NO_DIRECT_SCORING.label).count() == 32
     importances = effects.where("effect_type = 'feature_importance'").groupBy("fitted_model_key")
-    for key, total, strongest in importances.agg(F.sum("value"), F.max_by("feature", "value")).collect():
+    per_fit = importances.agg(F.sum("value"), F.max_by("feature", "value")).collect()
+    assert len(per_fit) == 4
+    for key, total, strongest in per_fit:
         assert total == pytest.approx(1)
         assert strongest == ("fga_per_game" if key.startswith("full") else "mp_per_game")
     assert reports["top_forest_features"].read().count() == 10 + 8
@@ -135,13 +139,15 @@ def test_the_best_models_are_stored_and_charted(spark, project, reports):
     assert {key for (key,) in charted.collect()} == set(best.values())
     comparison = evaluation.compare_mae(board, baseline=False)
     assert comparison.count() == 5
-    assert rows_of(comparison.where("best_no_direct_scoring"), "model") == [(restricted.model.iloc[0],)]
+    (marked,) = comparison.where("best_no_direct_scoring").collect()
+    assert marked.model == restricted.model.iloc[0]
 
 
 def test_shuffling_minutes_hurts_most(spark, data_dir, project):
     stored = ModelStore(spark, project.model_dir).load(NO_DIRECT_SCORING.key)
     fit = Fit(FULL, BOOSTING, stored.regressor)
-    rows = {r.feature: r for r in explain.permutation_importance(inputs.split(spark, data_dir), fit).collect()}
+    importance = explain.permutation_importance(inputs.split(spark, data_dir), fit)
+    rows = {row.feature: row for row in importance.collect()}
     assert rows["mp_per_game"].rank == 1 and rows["mp_per_game"].mae_increase > 1
     assert rows["fga_per_game"].mae_increase == 0
     assert [row.base_mae for row in rows.values()] == pytest.approx([stored.test_mae] * 14)
@@ -161,7 +167,8 @@ def test_stored_models_predict_the_same_and_ignore_test_rows(spark, data_dir, by
     distorted = seasons.join(comparison.split.select(*KEYS, "split"), list(KEYS)).withColumns(
         {name: F.when(held_out, 1000.0).otherwise(F.col(name)) for name in (*FEATURES, TARGET)}
     )
-    before, after = comparison.fits[0].regressor, compare_models(distorted, [RIDGE]).fits[0].regressor
+    before = comparison.fits[0].regressor
+    after = compare_models(distorted, [RIDGE]).fits[0].regressor
     assert after.effects() == pytest.approx(before.effects())
 
     with pytest.raises(MissingColumnsError, match="age, g$"):
@@ -174,11 +181,18 @@ def test_training_names_every_absent_column(spark, data_dir, tmp_path):
         train_models(spark, tmp_path, tmp_path / "reports", tmp_path / "models")
 
 
+def test_training_on_nothing_writes_nothing(spark, tmp_path):
+    DataFolder(spark, tmp_path / "data").store_seasons(totals_table(spark, [{"g": 0, "pts": 0}]))
+    with pytest.raises(UnusableInputError, match="Too few rows"):
+        train_models(spark, tmp_path / "data", tmp_path / "reports", tmp_path / "models")
+    assert [path.name for path in tmp_path.iterdir()] == ["data"]
+
+
 def test_build_from_the_packed_download(spark, data_dir, delivered_seasons):
     assert_same_rows(jobs.build_dataset_job(spark, data_dir), delivered_seasons, tolerance=0)
 
 
-def test_a_second_build_from_files_replaces_the_first(spark, download_dir, delivered_seasons, tmp_path):
+def test_a_second_build_replaces_the_first(spark, download_dir, delivered_seasons, tmp_path):
     build_dataset(spark, download_dir, tmp_path)
     data = build_dataset(spark, download_dir, tmp_path)
     assert data.seasons_csv.version() == data.summary.version() == "v000002"

@@ -11,7 +11,7 @@ from panelstats.models.catalog import FEATURE_SETS
 from panelstats.models.evaluation import ACTUAL, PREDICTED
 from panelstats.queries import features, models, players, studies
 from tests.brute_force import PlainRidge, folds, plain_rows, sides
-from tests.support import assert_close, rows_of
+from tests.support import assert_close
 
 SETS = {chosen.key: list(chosen.features) for chosen in FEATURE_SETS}
 TOLERANCE = 1e-7
@@ -131,7 +131,8 @@ def test_residual_breakdown(spark, data_dir, held_out):
 
 
 def test_bootstrap_intervals_match_the_normal_approximation(spark, data_dir, held_out):
-    rows = {r.fitted_model_key: r for r in models.bootstrap_mae_intervals(spark, data_dir).collect()}
+    intervals = models.bootstrap_mae_intervals(spark, data_dir)
+    rows = {row.fitted_model_key: row for row in intervals.collect()}
     assert len(rows) == 6
     for key, errors in held_out.groupby("fitted_model_key").absolute_error:
         row, spread = rows[key], errors.std(ddof=0) / np.sqrt(len(errors))
@@ -146,7 +147,9 @@ def test_ridge_tuning(spark, data_dir, labelled):
     fold, expected = folds(train, list(KEYS)), []
     for key, columns in SETS.items():
         errors = {
-            alpha: [PlainRidge(train[fold != k], columns, alpha).mae(train[fold == k]) for k in range(5)]
+            alpha: [
+                PlainRidge(train[fold != k], columns, alpha).mae(train[fold == k]) for k in range(5)
+            ]
             for alpha in (0.1, 1.0, 10.0, 100.0, 1000.0, 10000.0)
         }
         best = min(errors, key=lambda alpha: np.mean(errors[alpha]))
@@ -196,9 +199,13 @@ def test_next_season_forecast(spark, data_dir, labelled):
 
 def with_and_without(rows: pd.DataFrame, extras: list[str]) -> list[tuple]:
     train, test = sides(rows)
-    fits = {(k, more): PlainRidge(train, SETS[k] + extras * more) for k in SETS for more in (False, True)}
+    fits = {
+        (key, extended): PlainRidge(train, SETS[key] + extras * extended)
+        for key, extended in product(SETS, (False, True))
+    }
     return [
-        (*labels, len(fit.features), len(train), len(test), fit.mae(test), fit.rmse(test), fit.r2(test))
+        (*labels, len(fit.features), len(train), len(test))
+        + (fit.mae(test), fit.rmse(test), fit.r2(test))
         for labels, fit in fits.items()
     ]
 
@@ -223,7 +230,8 @@ def test_ablation(spark, data_dir, labelled, plain_fits):
     for key, columns in SETS.items():
         for name in columns:
             error = PlainRidge(train, [other for other in columns if other != name]).mae(test)
-            expected.append((key, name, error, error - plain_fits[key, "ridge_regression"].mae(test)))
+            increase = error - plain_fits[key, "ridge_regression"].mae(test)
+            expected.append((key, name, error, increase))
     check(studies.feature_ablation(spark, data_dir), expected)
 
 
@@ -232,7 +240,7 @@ def test_collinearity(spark, data_dir, plain_fits):
     for key, columns in SETS.items():
         fit = plain_fits[key, "linear_regression"]
         inflation = np.diag(np.linalg.inv(np.corrcoef(fit.matrix(fit.train).T)))
-        expected += [(key, name, 1 - 1 / factor, factor) for name, factor in zip(columns, inflation)]
+        expected += [(key, name, 1 - 1 / vif, vif) for name, vif in zip(columns, inflation)]
     check(studies.feature_collinearity(spark, data_dir), expected)
 
 

@@ -14,7 +14,8 @@ def seasons_of(spark, lines):
 
 
 def named_players(spark, names):
-    return seasons_of(spark, ({"player_id": str(n), "player": name} for n, name in enumerate(names)))
+    lines = ({"player_id": str(n), "player": name} for n, name in enumerate(names))
+    return seasons_of(spark, lines)
 
 
 def test_search_ignores_case_but_not_accents_or_spaces(spark):
@@ -42,7 +43,8 @@ def test_career_rate_uses_only_rated_seasons(spark):
 
 def test_tied_leaders_all_stay(spark):
     scores = [9, 5, 5, 5, 1, None]
-    seasons = seasons_of(spark, ({"player_id": str(n), "g": 1, "pts": p} for n, p in enumerate(scores)))
+    lines = ({"player_id": str(n), "g": 1, "pts": pts} for n, pts in enumerate(scores))
+    seasons = seasons_of(spark, lines)
     assert rows_of(careers.scoring_leaders(seasons, k=2), "rank") == [(1,), (2,), (2,), (2,)]
 
 

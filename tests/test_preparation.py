@@ -75,7 +75,8 @@ def test_other_keys_counts_and_leagues(totals):
 def test_only_digits_then_tm_is_a_subtotal(spark):
     teams = ["2TM", "12TM", "2tm", "2TM ", "2TM\n", " 2TM", "TM", "TOT", "٢TM", None]
     flagged = flag_subtotals(totals_table(spark, ({"team": team} for team in teams)))
-    assert [flag for _, flag in rows_of(flagged, "row_ord", "is_subtotal")] == [True] * 2 + [False] * 8
+    assert rows_of(flagged.where("is_subtotal"), "team") == [("12TM",), ("2TM",)]
+    assert flagged.where("NOT is_subtotal").count() == 8
 
 
 def test_every_absent_column_is_named(totals):
@@ -90,7 +91,8 @@ def test_build_summary(totals):
 
 def test_build_summary_of_nothing(totals):
     summary = quality.build_summary(totals.limit(0), player_seasons(totals.limit(0)))
-    assert quality.flatten_summary(summary).first()[1:] == (0, 0, 0, None, None, 0, 0, 0, 0, 0, "", 0)
+    record = quality.flatten_summary(summary).first()
+    assert record[1:] == (0, 0, 0, None, None, 0, 0, 0, 0, 0, "", 0)
 
 
 def test_reconciliation_tolerates_rounding_but_not_a_lone_null(spark):
@@ -110,7 +112,8 @@ def test_trusting_subtotals(totals):
 
     assert kept(in_league(totals)) == [1, 2, 5, 6, 7, 8, 9, 13]
     assert kept(totals.where("row_ord IN (3, 4)")) == []
-    assert inspection.key_summary(in_league(totals)).first() == (12, 1979, 2021, 8, 2, 6, 8, "2TM,3TM")
+    summary = inspection.key_summary(in_league(totals)).first()
+    assert summary == (12, 1979, 2021, 8, 2, 6, 8, "2TM,3TM")
 
 
 def test_box_score_rules_skip_nulls_except_early_threes(spark):

@@ -8,6 +8,7 @@ from panelstats.columns import KEYS, TARGET
 from panelstats.operators import joins
 from panelstats.operators.joins import as_lookup, with_group_summary
 from panelstats.queries import inputs, players
+from panelstats.sources.store import KeyedTable
 from tests.support import physical_plan
 
 
@@ -41,3 +42,20 @@ def test_only_a_small_lookup_is_broadcast(spark, configure, monkeypatch):
         joined = spark.range(100).join(as_lookup(spark.range(size)), "id")
         assert ("BroadcastHashJoin" in physical_plan(joined)) == broadcast
         assert joined.count() == size
+
+
+def test_reading_a_changed_table_splits_its_hot_key(spark, configure, tmp_path):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    rows = spark.range(40_000, numPartitions=8).selectExpr("IF(id % 9 > 0, -1, id) AS key", "id")
+    table = KeyedTable(spark, tmp_path, ["key"])
+    table.replace(rows)
+    table.upsert(rows.where("key BETWEEN 0 AND 900"))
+    current = table.read()
+    assert len(current.collect()) == 40_000
+    assert "skew=true" in physical_plan(current)

@@ -56,7 +56,8 @@ def test_running_totals_cross_ranges(spark, configure):
     expected = rows.selectExpr(
         "*", "sum(id) OVER (PARTITION BY kind ORDER BY id)", "sum(id) OVER (PARTITION BY kind)"
     )
-    assert_close(with_running_total(rows, ["kind"], ["id"], F.col("id")).collect(), expected.collect())
+    found = with_running_total(rows, ["kind"], ["id"], F.col("id"))
+    assert_close(found.collect(), expected.collect())
 
 
 def test_correlation_drops_nulls_pair_by_pair(spark):
@@ -64,7 +65,8 @@ def test_correlation_drops_nulls_pair_by_pair(spark):
         {"same": F.lit(0.1), "none": F.lit(None).cast("double")}
     )
     found = profile.correlations(rows, [("x", "y"), ("same", "y"), ("none", "y")]).collect()
-    assert_close(found, [("x", "y", 3, 0.576557), ("same", "y", 4, None), ("none", "y", 0, None)], 1e-6)
+    expected = [("x", "y", 3, 0.576557), ("same", "y", 4, None), ("none", "y", 0, None)]
+    assert_close(found, expected, 1e-6)
 
 
 def test_histogram_edges(spark):
@@ -88,9 +90,11 @@ def test_profiles_of_an_empty_table(spark):
     seasons = player_seasons(totals_table(spark, []))
     overview = dict(profile.overview(seasons).collect())
     assert len(overview) == 11 and set(overview.values()) == {0, None}
-    assert rows_of(profile.feature_summary(seasons), "count", "p50", "missing_share") == [(0, None, None)] * 15
-    assert rows_of(profile.correlation_matrix(seasons), "pair_rows", "correlation") == [(0, None)] * 169
-    assert rows_of(sketches.approx_quantiles(seasons), "value_count", "estimate") == [(0, None)] * 90
+    summary, matrix = profile.feature_summary(seasons), profile.correlation_matrix(seasons)
+    assert rows_of(summary, "count", "p50", "missing_share") == [(0, None, None)] * 15
+    assert rows_of(matrix, "pair_rows", "correlation") == [(0, None)] * 169
+    estimates = sketches.approx_quantiles(seasons)
+    assert rows_of(estimates, "value_count", "estimate") == [(0, None)] * 90
     assert profile.missing_values(seasons).count() == 15
     assert profile.target_correlations(seasons).count() == 14
     for operator in (profile.season_summary, profile.season_highlights, profile.feature_drift):

@@ -13,7 +13,7 @@ from panelstats.sources.store import KeyedTable, StoredTable
 from panelstats.sources.tables import read_table, small_table
 from tests.support import assert_same_rows, rows_of
 
-AWKWARD_TEXT = [None, "", " pad ", 'a "b", c', '"', "back\\slash", "two\nlines", "#", "NA", "Ćé\xa0ж"]
+AWKWARD_TEXT = [None, "", " pad ", 'a "b", c', '"', 'a\\"\\', "a\nb", "a\r\nb", "#", "NA", "Ć\xa0ж"]
 
 
 def pairs(spark, *rows):
@@ -26,7 +26,8 @@ def refuse(written):
 
 @pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
 def test_values_survive_the_trip(spark, tmp_path, file_format):
-    rows = [(text, n, n / 7 or None, [True, False, None][n % 3]) for n, text in enumerate(AWKWARD_TEXT)]
+    flags = [True, False, None]
+    rows = [(text, n, n / 7 or None, flags[n % 3]) for n, text in enumerate(AWKWARD_TEXT)]
     written = small_table(spark, rows, "text string, n bigint, share double, flag boolean")
     table = StoredTable(spark, tmp_path, file_format)
     table.replace(written)
@@ -38,7 +39,8 @@ def test_other_tools_can_read_the_csv(spark, tmp_path):
     table = StoredTable(spark, tmp_path, "csv")
     table.replace(pairs(spark, *enumerate(AWKWARD_TEXT)).coalesce(1))
     (file,) = Path(table.folders()[0]).glob("*.csv")
-    assert pd.read_csv(file, na_filter=False).value.tolist() == [text or "" for text in AWKWARD_TEXT]
+    values = pd.read_csv(file, na_filter=False).value
+    assert values.tolist() == [text or "" for text in AWKWARD_TEXT]
 
 
 def test_a_failed_write_leaves_the_last_version(spark, tmp_path):

@@ -5,9 +5,8 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
-from panelstats.columns import KEYS, TARGET
+from panelstats.columns import TARGET
 from panelstats.guards import MissingColumnsError
 from panelstats.models import evaluation, explain, split, summary
 from panelstats.models.base import Training
@@ -82,12 +81,14 @@ def test_tied_solutions_take_the_smallest_coefficients(odd_frame, odd_summary, a
 
 
 def test_the_lasso_shrinks_as_its_penalty_grows(odd_summary):
-    sizes = [np.abs(lasso(odd_summary, ODD_FEATURES, a).coefficients).sum() for a in (0.01, 0.5, 99)]
+    fits = (lasso(odd_summary, ODD_FEATURES, alpha) for alpha in (0.01, 0.5, 99))
+    sizes = [np.abs(fit.coefficients).sum() for fit in fits]
     assert sizes[0] > sizes[1] > sizes[2] == 0
 
 
 def test_collinearity_of_degenerate_features(spark, odd_frame):
-    table = explain.collinearity(from_pandas(spark, odd_frame), [FeatureSet("odd", "", 0, ODD_FEATURES)])
+    odd_set = FeatureSet("odd", "Odd", 0, ODD_FEATURES)
+    table = explain.collinearity(from_pandas(spark, odd_frame), [odd_set])
     found = {row.feature: row[2:] for row in table.collect()}
     assert found["constant"] == found["absent"] == (None, None)
     assert found["twin"] == (pytest.approx(1), None)
@@ -99,12 +100,13 @@ def test_median_regression_ignores_wild_rows(spark, odd_frame, wild_rows):
     frame = odd_frame.assign(**{TARGET: 5 + 2 * odd_frame.a + 1e4 * (odd_frame.index < wild_rows)})
     rows = from_pandas(spark, frame)
     model = MedianRegression().fit(Training.of(rows, ODD_FEATURES), ODD_FEATURES)
-    error = evaluation.with_prediction(rows, model).agg(*evaluation.error_measures("mae")).first().mae
+    scored = evaluation.with_prediction(rows, model)
+    error = scored.agg(*evaluation.error_measures("mae")).first().mae
     assert error == pytest.approx(1e4 * wild_rows / len(frame), rel=5e-4, abs=1e-8)
 
 
 def test_metrics_on_varied_and_constant_targets(spark):
-    cases = {"varied": [(1, 0), (2, 0), (3, -2)], "perfect": [(4, 0), (4, 0)], "off": [(4, 0), (4, 2)]}
+    cases = {"varied": [(1, 0), (2, 0), (3, -2)], "perfect": [(4, 0)] * 2, "off": [(4, 0), (4, 2)]}
     rows = [(name, "test", *pair) for name, pairs in cases.items() for pair in pairs]
     schema = f"fitted_model_key string, split string, {TARGET} double, residual double"
     predictions = small_table(spark, [*rows, ("varied", "train", 50, 50)], schema)
@@ -116,7 +118,8 @@ def test_metrics_on_varied_and_constant_targets(spark):
 
 
 def test_donors_are_a_permutation(spark):
-    paired = rows_of(explain.with_donor(keys(spark, 500), ["player_id"]), "player_id", "donor.player_id")
+    with_donors = explain.with_donor(keys(spark, 500), ["player_id"])
+    paired = rows_of(with_donors, "player_id", "donor.player_id")
     own, donated = zip(*paired)
     assert sorted(donated) == list(own) and len(set(own)) == 500
     assert sum(a == b for a, b in paired) < 10

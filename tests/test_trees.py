@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -31,7 +31,8 @@ SIGNAL = FeatureSet("signal", "Signal", 0, FEATURES)
 def frame() -> pd.DataFrame:
     x, z, noise, error = np.random.default_rng(5).normal(size=(4, 900))
     target = 10 + 4 * np.sin(2 * x) + np.abs(z) + error / 5
-    columns = {"x": x, "z": np.where(noise > 1.5, np.nan, z), "noise": noise.round(), TARGET: target}
+    z[noise > 1.5] = np.nan
+    columns = {"x": x, "z": z, "noise": noise.round(), TARGET: target}
     return pd.DataFrame(columns).assign(season=2020, player_id=[f"p{n:03d}" for n in range(900)])
 
 
@@ -66,12 +67,21 @@ def greedy_fit(codes, target, weight, min_leaf_rows: int, levels: int) -> np.nda
     if cuts:
         left = min(cuts, key=lambda left: error(left) + error(~left))
         for own in (left, ~left):
-            fitted[own] = greedy_fit(codes[:, own], target[own], weight[own], min_leaf_rows, levels - 1)
+            child = codes[:, own], target[own], weight[own]
+            fitted[own] = greedy_fit(*child, min_leaf_rows, levels - 1)
     return fitted
 
 
-@settings(max_examples=60, deadline=None, database=None)
-@given(st.integers(0, 999), st.integers(1, 60), st.integers(1, 5), st.integers(1, 12), st.integers(1, 254))
+@settings(max_examples=60, deadline=None, derandomize=True)
+@given(
+    seed=st.integers(0, 999),
+    rows=st.integers(1, 60),
+    min_leaf_rows=st.integers(1, 5),
+    levels=st.integers(1, 12),
+    distinct=st.integers(1, 255),
+)
+@example(seed=0, rows=2000, min_leaf_rows=200, levels=4, distinct=255)
+@example(seed=1, rows=2000, min_leaf_rows=3, levels=9, distinct=2)
 def test_a_branch_is_the_greedy_tree(seed, rows, min_leaf_rows, levels, distinct):
     random = np.random.default_rng(seed)
     codes = random.integers(0, distinct, (3, rows), np.uint8)
@@ -79,7 +89,8 @@ def test_a_branch_is_the_greedy_tree(seed, rows, min_leaf_rows, levels, distinct
     tree, gains = grow_branch(codes, target, weight, min_leaf_rows, levels)
     expected = greedy_fit(codes, target, weight, min_leaf_rows, levels)
     assert tree.value[route(tree, codes)] == pytest.approx(expected)
-    assert gains.sum() == pytest.approx(weight @ (expected - np.average(target, weights=weight)) ** 2)
+    removed = weight @ (expected - np.average(target, weights=weight)) ** 2
+    assert gains.sum() == pytest.approx(removed)
 
 
 def test_draws_are_uniform_and_independent_between_streams():
@@ -109,7 +120,8 @@ def test_forest_leaves_are_means_of_their_own_resample(frame, training, monkeypa
 
 def test_a_forest_does_not_depend_on_partitioning(training):
     shuffled = Training.of(training.rows.repartition(3, "noise"), FEATURES)
-    first, second = (scores(Forest(trees=5).fit(t, FEATURES), training) for t in (training, shuffled))
+    first = scores(Forest(trees=5).fit(training, FEATURES), training)
+    second = scores(Forest(trees=5).fit(shuffled, FEATURES), training)
     assert first == pytest.approx(second, abs=1e-6)
 
 
@@ -147,7 +159,8 @@ def test_every_kind_of_model_reloads_unchanged(spark, training, tmp_path):
         type(each).__name__: Fit(SIGNAL, ModelKind("m", "M", 0, each), each.fit(training, FEATURES))
         for each in learners
     }
-    fits["treeless"] = replace(fits["Boosting"], regressor=replace(fits["Boosting"].regressor, trees=[]))
+    boosted = fits["Boosting"]
+    fits["treeless"] = replace(boosted, regressor=replace(boosted.regressor, trees=[]))
     ModelStore(spark, tmp_path).save(fits, dict.fromkeys(fits, 0.5))
     for role, fit in fits.items():
         loaded = ModelStore(spark, tmp_path).load(role)

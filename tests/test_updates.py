@@ -14,7 +14,7 @@ from panelstats.operators.csv_files import TOTALS_FILES
 from panelstats.operators.updates import MERGED_ORDER
 from panelstats.plans.build import DataFolder
 from panelstats.plans.refresh import StoredTotals, refresh_seasons
-from panelstats.queries import inputs, streams
+from panelstats.queries import streams
 from panelstats.queries.jobs import incremental_dataset_refresh
 from panelstats.sources.folders import Location
 from panelstats.sources.store import KeyedTable, StoredTable
@@ -50,7 +50,8 @@ def stop_once_after(monkeypatch, owner: type, method: str) -> None:
 
 def test_late_messages_neither_override_nor_revive(spark, tmp_path):
     totals = StoredTotals(spark, tmp_path)
-    totals.start_from(totals_table(spark, ({"player_id": name} for name in ("a", "a", "b", "c", None))))
+    players = ("a", "a", "b", "c", None)
+    totals.start_from(totals_table(spark, ({"player_id": name} for name in players)))
     newer = messages(
         spark,
         message(11, hour=5, player_id="a", pts=50),
@@ -103,9 +104,10 @@ def test_a_refresh_reports_what_a_rebuild_would_change(spark, data_dir, by_sql):
         {(row["season"], row["player_id"]): row for row in table.to_pylist()}
         for table in (by_sql("player_season_dataset"), rebuilt)
     )
+    shown = ("g", "pts", TARGET, "teams")
     expected = [
         (*key, "added" if key not in before else "changed" if key in after else "removed")
-        + tuple(s.get(key, {}).get(name) for name in ("g", "pts", TARGET, "teams") for s in (before, after))
+        + tuple(side.get(key, {}).get(name) for name in shown for side in (before, after))
         for key in before | after
         if before.get(key) != after.get(key)
     ]
@@ -143,7 +145,7 @@ def test_files_are_loaded_once_despite_a_stop(spark, data_dir, download_dir, tmp
 def test_control_totals_of_the_packed_download(spark, data_dir):
     records = pd.DataFrame(read_totals_files(data_dir)[0], columns=["file", *TOTALS_COLUMNS])
     expected = [
-        (name, len(own), int((own.lg == "NBA").sum()), *own.season.agg(["min", "max"]), own.pts.sum())
+        (name, len(own), sum(own.lg == "NBA"), *own.season.agg(["min", "max"]), own.pts.sum())
         for name, own in records.groupby("file")
     ]
     assert_close(streams.stream_csv_ingest(spark, data_dir).collect(), expected)
@@ -188,7 +190,8 @@ def ridge(labelled) -> PlainRidge:
 @pytest.fixture(scope="module")
 def scored(data_dir, ridge) -> pd.DataFrame:
     lines = pd.read_parquet(f"{data_dir}/totals_updates.parquet").drop_duplicates("update_id")
-    lines = lines.query("op != 'delete' and lg == 'NBA'").dropna(subset=KEYS).astype({"season": int})
+    lines = lines.query("op != 'delete' and lg == 'NBA'").dropna(subset=KEYS)
+    lines = lines.astype({"season": int})
     for name in ("x3p", "x3pa"):
         lines[name] = lines[name].mask(lines[name].isna() & (lines.season < 1980), 0)
     for name in (*FEATURES, TARGET):
