@@ -87,20 +87,20 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bootstrap_mae_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 95% interval on each of those errors, to see which differences are real."""
+    """A 95% interval on each linear fit's held-out error, to see which differences are real."""
     rows = inputs.split(spark, data_dir)
     fits = fit_models(rows, LINEAR_MODELS)
     return evaluation.bootstrap_intervals(evaluation.score_all(rows, fits), fits)
 
 
 def residual_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where those fits err: held-out bias and error by decade, position and trade status."""
+    """Where the linear fits err: held-out bias and error by decade, position and trade status."""
     predictions = inputs.predictions(spark, data_dir, keep=["pos", "traded"])
     return evaluation.residual_breakdown(predictions)
 
 
 def largest_misses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 25 held-out player-seasons that each of those fits gets most wrong."""
+    """The 25 held-out player-seasons that each linear fit gets most wrong."""
     return evaluation.largest_misses(inputs.predictions(spark, data_dir, keep=["player"]))
 
 

@@ -23,7 +23,7 @@ def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_missing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to ten of those columns, leaving out the complete ones."""
+    """The ten features with the most nulls, or fewer if the rest are complete."""
     return profile.most_missing(missing_values(spark, data_dir))
 
 

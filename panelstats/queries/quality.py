@@ -25,7 +25,7 @@ def duplicate_key_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multi_row_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw per-game rows of those player-seasons, to review trades and repeats."""
+    """The raw per-game rows that share a player-season, to review trades and repeats."""
     return inspection.multi_row_members(_per_game(spark, data_dir))
 
 

@@ -34,7 +34,7 @@ def ingest_files(
             records.append(csv_files.accepted_records(judged), source)
             quarantine.append(csv_files.refused_lines(judged), source)
 
-    return run.start(lines.writeStream.foreachBatch(load))
+    return run.each_batch(lines, load)
 
 
 def loaded_files(records: DataFrame) -> DataFrame:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelstats.sources.folders import Location
-from panelstats.streaming.runner import StreamRun, watch_tables
+from panelstats.streaming.runner import SHUFFLE_PARTITIONS, StreamRun, watch_tables
 
 DELIVERIES = 3
+ROWS_PER_STATE_PARTITION = 500_000
 
 
 def scattered(columns: Sequence[str], deliveries: int = DELIVERIES) -> Column:
@@ -43,6 +44,14 @@ def replay(
         table.write.parquet(str(staged / "delivery=0"))
     inbox.create_folder()
     arriving = watch_tables(table.sparkSession, inbox, table.schema)
+    run = StreamRun(folder / "checkpoint", state_partitions=_state_partitions(table))
     for number in numbers or [0]:
         (staged / f"delivery={number}").move_to(inbox / f"delivery-{number}")
-        start(arriving, StreamRun(folder / "checkpoint")).awaitTermination()
+        start(arriving, run).awaitTermination()
+
+
+def _state_partitions(table: DataFrame) -> int:
+    """No more than the rows and cores call for: each one commits its own files in every batch."""
+    spark = table.sparkSession
+    needed = max(table.count() // ROWS_PER_STATE_PARTITION, spark.sparkContext.defaultParallelism)
+    return min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS)))

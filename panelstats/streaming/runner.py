@@ -1,5 +1,6 @@
 """Watching folders, and running a stream into a stored table."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from panelstats.sources.download import with_file_position
 from panelstats.sources.folders import PathLike
 from panelstats.sources.store import KeyedTable
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def watch_tables(spark: SparkSession, inbox: PathLike, schema: StructType | str) -> DataFrame:
     """A stream of the rows of Parquet files that arrive in the folder or below it."""
@@ -26,24 +29,39 @@ class StreamRun:
     """Where a stream keeps its progress and state, and how often it looks for input.
 
     Without an ``interval``, such as ``"1 minute"``, it handles what has arrived and stops. A run
-    with the same checkpoint goes on where the last one ended.
+    with the same checkpoint goes on where the last one ended. The first run fixes the number of
+    state partitions for good: ``state_partitions``, or else the session's shuffle partitions.
     """
 
     checkpoint: PathLike
     interval: str | None = None
+    state_partitions: int | None = None
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.trigger(**trigger).start(checkpointLocation=str(self.checkpoint))
+    def each_batch(
+        self, rows: DataFrame, handle: Callable[[DataFrame, int], None]
+    ) -> StreamingQuery:
+        """Hand the new or changed rows of each batch, and its number, to a function."""
+        writer = rows.writeStream.outputMode("update").foreachBatch(handle)
+        return self._start(rows.sparkSession, writer)
 
     def keep_current(self, aggregated: DataFrame, table: KeyedTable) -> StreamingQuery:
         """After each batch, write the rows of a streaming aggregation that the batch changed.
 
         They are whole results, not increments, so a batch repeated after a stop does no harm.
         """
-        writer = aggregated.writeStream.outputMode("update")
-        return self.start(writer.foreachBatch(lambda changed, _: table.upsert(changed)))
+        return self.each_batch(aggregated, lambda changed, _: table.upsert(changed))
 
     def append_to(self, rows: DataFrame, folder: PathLike) -> StreamingQuery:
         """Append each row exactly once to a Parquet folder, to be read with ``spark.read``."""
-        return self.start(rows.writeStream.format("parquet").option("path", str(folder)))
+        writer = rows.writeStream.format("parquet").option("path", str(folder))
+        return self._start(rows.sparkSession, writer)
+
+    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        # A stream takes its own copy of the session's settings as it starts.
+        usual = spark.conf.get(SHUFFLE_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, self.state_partitions or usual)
+        try:
+            return writer.trigger(**trigger).start(checkpointLocation=str(self.checkpoint))
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, usual)

@@ -35,7 +35,7 @@ def monitor_subtotals(totals: DataFrame, run: StreamRun, statuses: KeyedTable) -
             tallies.upsert(changed)
             statuses.upsert(_statuses(tallies.read().join(changed, list(KEYS), "left_semi")))
 
-    return run.start(running.writeStream.outputMode("update").foreachBatch(update))
+    return run.each_batch(running, update)
 
 
 def _statuses(tallies: DataFrame) -> DataFrame:

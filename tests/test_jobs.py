@@ -15,6 +15,7 @@ from panelstats.models.evaluation import ACTUAL, PREDICTED
 from panelstats.models.store import ModelStore
 from panelstats.operators.consolidate import player_seasons
 from panelstats.plans.build import DataFolder, build_dataset, load_or_build
+from panelstats.plans.inspection import inspect_download
 from panelstats.plans.modeling import compare_models, store_best, train_models
 from panelstats.plans.profile import PROFILE_TABLES
 from panelstats.plans.project import Project
@@ -188,6 +189,14 @@ def test_training_on_nothing_writes_nothing(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["data"]
 
 
+def test_inspecting_a_folder_of_files(spark, data_dir, by_sql, tmp_path):
+    per_game = pd.read_parquet(f"{data_dir}/player_per_game.parquet").drop(columns="row_ord")
+    per_game.to_csv(tmp_path / "Player Per Game.csv", index=False, na_rep="NA")
+    reports = inspect_download(spark, tmp_path, tmp_path / "reports")
+    assert rows_of(reports["csv_inventory"].read()) == [("Player Per Game.csv", len(per_game), 32)]
+    assert_same_rows(reports["raw_summary"].read().drop("csv_files"), by_sql("raw_table_summary"))
+
+
 def test_build_from_the_packed_download(spark, data_dir, delivered_seasons):
     assert_same_rows(jobs.build_dataset_job(spark, data_dir), delivered_seasons, tolerance=0)
 
