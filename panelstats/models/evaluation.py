@@ -20,12 +20,13 @@ from panelstats.models.catalog import (
     describe_fits,
 )
 from panelstats.models.split import SEED, held_out_side
-from panelstats.operators.joins import as_lookup
 from panelstats.operators.ranking import top_per_group
+from panelstats.sources.scratch import as_lookup
 
 ACTUAL = f"actual_{TARGET}"
 PREDICTED = f"predicted_{TARGET}"
 OVERALL = "overall"
+LEADERBOARD_ORDER = ("feature_set_order", "mae", "rmse", "fitted_model_key")
 
 # A residual below this share of the target is rounding, and counts as a perfect prediction.
 _PERFECT = 1e-12
@@ -98,9 +99,7 @@ def metrics(predictions: DataFrame, by: Sequence[str] = ("fitted_model_key",)) -
 def leaderboard(predictions: DataFrame, fits: Sequence[Fit]) -> DataFrame:
     """The fits' labels and metrics, by feature set and then from best to worst."""
     described = describe_fits(predictions.sparkSession, fits)
-    return described.join(metrics(predictions), "fitted_model_key").orderBy(
-        "feature_set_order", "mae", "rmse", "fitted_model_key"
-    )
+    return described.join(metrics(predictions), "fitted_model_key").orderBy(*LEADERBOARD_ORDER)
 
 
 def best_fits(board: DataFrame, within: Sequence[FeatureSet] = (NO_DIRECT_SCORING,)) -> DataFrame:

@@ -155,11 +155,9 @@ def with_donor(rows: DataFrame, columns: Sequence[str], seed: int = SEED) -> Dat
 
     The rows are numbered in two independent random orders and joined on their number.
     """
-
-    def numbered(table: DataFrame, order: int) -> DataFrame:
-        drawn = table.withColumn("_draw", F.xxhash64(F.lit(seed), F.lit(order), *KEYS))
-        ranked = with_running_total(drawn, [], ["_draw", *KEYS], F.lit(1))
-        return ranked.drop("_draw", "group_total")
-
-    donors = numbered(rows.select(*KEYS, F.struct(*columns).alias("donor")), 1).drop(*KEYS)
-    return numbered(rows, 0).join(donors, "running_total").drop("running_total")
+    both_orders = rows.withColumn("_gives", F.explode(F.lit([False, True])))
+    drawn = both_orders.withColumn("_draw", F.xxhash64(F.lit(seed), "_gives", *KEYS))
+    numbered = with_running_total(drawn, ["_gives"], ["_draw", *KEYS], F.lit(1))
+    donors = numbered.where("_gives").select("running_total", F.struct(*columns).alias("donor"))
+    paired = numbered.where("NOT _gives").join(donors, "running_total")
+    return paired.select(*rows.columns, "donor")

@@ -9,10 +9,10 @@ from panelstats.columns import KEYS, ROW_ORDER, TARGET
 from panelstats.functions.aggregates import varies
 from panelstats.functions.rates import ratio
 from panelstats.operators.consolidate import detail_lines, drop_missing, in_league
-from panelstats.operators.joins import as_lookup, with_group_summary
+from panelstats.operators.joins import with_group_summary
 from panelstats.operators.quantiles import exact_quantiles
 from panelstats.operators.ranking import top_per_group, with_running_total
-from panelstats.sources.scratch import materialize
+from panelstats.sources.scratch import as_lookup, materialize
 
 CAREER_COUNTS = ("g", "mp", "pts", "trb", "ast")
 

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from panelstats.columns import PER_GAME_COLUMNS, TEXT_COLUMNS, TOTALS_COLUMNS
 from panelstats.functions import csv_text
-from panelstats.operators.joins import as_lookup
-from panelstats.sources.download import name_matches
+from panelstats.sources.scratch import as_lookup
 
 FILE_ORDER = ("file_name", "line_no")
 
@@ -48,7 +47,7 @@ def inventory(lines: DataFrame) -> DataFrame:
     """Every CSV file with its number of lines after the header and of header fields."""
     has_header = csv_text.without_byte_order_mark(F.col("header")) != ""
     width = F.when(has_header, F.size("header_fields")).otherwise(0)
-    return file_headers(lines.where(name_matches("*.csv"))).select(
+    return file_headers(lines.where(csv_text.name_matches("*.csv"))).select(
         "file_name",
         F.greatest(F.col("line_count") - 1, F.lit(0)).alias("row_count"),
         width.cast("bigint").alias("column_count"),
@@ -68,7 +67,7 @@ def check_headers(lines: DataFrame, layout: CsvLayout = TOTALS_FILES) -> DataFra
     def only_in(names: Column, others: Column) -> Column:
         return F.array_join(F.sort_array(F.array_except(names, others)), "|")
 
-    return file_headers(lines.where(name_matches(layout.pattern))).select(
+    return file_headers(lines.where(csv_text.name_matches(layout.pattern))).select(
         "file_name",
         status.alias("status"),
         only_in(expected, found).alias("missing_columns"),
@@ -86,7 +85,7 @@ def judge_lines(lines: DataFrame, layout: CsvLayout = TOTALS_FILES) -> DataFrame
     types = [layout.type_of(name) for name in layout.columns]
     doubtful = well_formed & ~csv_text.is_ordinary(F.col("line"), types)
     body = _computed_once(
-        _below_headers(lines.where(name_matches(layout.pattern)), layout),
+        _below_headers(lines.where(csv_text.name_matches(layout.pattern)), layout),
         record=csv_text.parse_record(F.col("line"), layout.columns),
         cells=F.when(well_formed, F.transform(F.array("record.*"), csv_text.null_if_missing)),
         bad_column=F.when(doubtful, _bad_column(layout)),

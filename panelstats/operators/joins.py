@@ -9,32 +9,18 @@ from pyspark.sql import functions as F
 from panelstats.functions.aggregates import named
 from panelstats.guards import require_unique
 from panelstats.session import concurrently
-from panelstats.sources.scratch import materialize
 
-BROADCAST_ROWS = 1_000_000
-BROADCAST_BYTES = 64 * 2**20
 SALTS = 1024
 
 
-def as_lookup(summary: DataFrame) -> DataFrame:
-    """Compute a summary that is expected to be small, ready to be joined to many rows.
-
-    It is broadcast only if it measures small. Otherwise it is stored and joined by a shuffle,
-    in which adaptive execution can split the hot keys of the other side.
-    """
-    head = summary.limit(BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows <= BROADCAST_ROWS and head.nbytes <= BROADCAST_BYTES:
-        return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
-    return materialize(summary)
-
-
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join on keys where null equals null, keeping the left side's key columns."""
-    aliases = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+    # Qualified rather than renamed: each rename can double the constraints that Spark tracks.
+    theirs = [F.col(f"_right.{key}") for key in keys]
+    matches = [F.col(f"_left.{key}").eqNullSafe(other) for key, other in zip(keys, theirs)]
+    return left.alias("_left").join(right.alias("_right"), matches, how).drop(*theirs)
 
 
 def with_group_summary(

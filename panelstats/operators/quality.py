@@ -19,6 +19,7 @@ from panelstats.functions.lines import is_subtotal
 from panelstats.functions.rates import era_zero_fill
 from panelstats.operators.consolidate import detail_sums, drop_missing, keyed_lines
 from panelstats.operators.joins import side_by_side, with_group_summary
+from panelstats.sources.scratch import materialize
 
 # How far a supplied subtotal may lie from the sum of its details.
 ABSOLUTE_TOLERANCE = 1e-8
@@ -196,13 +197,17 @@ def box_score_violations(totals: DataFrame) -> DataFrame:
 
 def repeated_lines(totals: DataFrame, same: Sequence[str] = (*LINE_KEYS, *COUNTS)) -> DataFrame:
     """The lines that equal an earlier one in all the ``same`` columns, null equal to null."""
-    copies = with_group_summary(
-        totals.select(ROW_ORDER, *same),
-        same,
-        {"first_row_ord": F.min(ROW_ORDER), "copies": F.count("*")},
-        [ROW_ORDER],
-        lambda groups: groups.where("copies > 1"),
-    )
+    figures = {"first_row_ord": F.min(ROW_ORDER), "copies": F.count("*")}
+
+    def repeating(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return with_group_summary(
+            lines, keys, figures, [ROW_ORDER], lambda groups: groups.where("copies > 1")
+        )
+
+    # A narrow fingerprint rules out most lines, and only the rest are compared in full.
+    fingerprinted = totals.select(ROW_ORDER, *same, F.xxhash64(*same).alias("fingerprint"))
+    suspects = materialize(repeating(fingerprinted, ["fingerprint"]).select(ROW_ORDER, *same))
+    copies = repeating(suspects, same)
     later = copies.where(F.col(ROW_ORDER) > F.col("first_row_ord"))
     return later.select(ROW_ORDER, "first_row_ord", "copies", *LINE_KEYS)
 

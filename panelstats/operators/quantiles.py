@@ -11,7 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelstats.operators.joins import as_lookup, join_null_safe
+from panelstats.operators.joins import join_null_safe
+from panelstats.sources.scratch import as_lookup, settle
 
 SORTABLE_ROWS = 500_000
 BUCKETS_PER_DOUBLING = 16
@@ -20,6 +21,7 @@ SLICES_PER_BUCKET = 4096
 # Buckets lie on a logarithmic scale, which needs no knowledge of the values' range. The offset is
 # beyond the smallest exponent of a double, so positive and negative values never share a bucket.
 _BUCKET = f"nvl(sign(_value) * rint((log2(abs(_value)) + 1100) * {BUCKETS_PER_DOUBLING}), 0)"
+_EVEN_SLICE = f"rint((_value - _low) / (_high - _low) * {SLICES_PER_BUCKET})"
 
 
 def long_form(rows: DataFrame, ids: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -46,18 +48,15 @@ def exact_quantiles(
         .dropna(subset="_value")
         .selectExpr("*", f"bigint({_BUCKET}) AS _bucket")
     )
-    too_large_to_sort = f"_rows > {SORTABLE_ROWS} AND _low < _high"
-    searches = _start_searches(values, groups, quantiles)
-    settled = False
-    while not settled:
-        searches = as_lookup(searches)
-        settled = searches.where(too_large_to_sort).isEmpty()
-        searches = _narrow(values, searches, groups, too_large_to_sort)
+    searches = settle(_start_searches(values, groups, quantiles))
+    while not searches.where(f"_low < _high AND _rows > {SORTABLE_ROWS}").isEmpty():
+        searches = settle(_narrow(values, searches, groups, _EVEN_SLICE))
+    searches = _narrow(values, searches, groups, "_value")
 
     def interpolated(name: str) -> str:
         own = f"FILTER (WHERE _quantile = '{name}')"
-        below, above, fraction = f"min(_low) {own}", f"max(_low) {own}", f"max(_fraction) {own}"
-        return f"{below} + {fraction} * ({above} - {below}) AS `{name}`"
+        below, above = f"min(_low) {own}", f"max(_low) {own}"
+        return f"{below} + max(_position % 1) {own} * ({above} - {below}) AS `{name}`"
 
     return searches.groupBy(*groups).agg(*(F.expr(interpolated(name)) for name in quantiles))
 
@@ -65,48 +64,55 @@ def exact_quantiles(
 def _start_searches(
     values: DataFrame, groups: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:
-    """A search per group, quantile and rank: the quantile's position, or the two around it."""
+    """A search per group, quantile and rank: the quantile's position, or the two around it.
+
+    A search seeks the value at ``_rank`` among the ``_rows`` values from ``_low`` to ``_high``.
+    """
     shares = ", ".join(f"'{name}', {float(share)!r}D" for name, share in quantiles.items())
-    position = "_share * (_total - 1)"
-    ranks = f"sequence(floor({position}), ceil({position}))"
-    wanted = (
-        _tally(values, groups, "_bucket")
+    wanted = [*groups, "_quantile"]
+    position = f"_share * (sum(_rows) OVER (PARTITION BY {', '.join(wanted)}) - 1)"
+    buckets = (
+        _tally(values, [*groups, "_bucket"])
         .selectExpr("*", f"explode(map({shares})) AS (_quantile, _share)")
-        .selectExpr("*", f"{position} % 1 AS _fraction", f"posexplode({ranks}) AS (_side, _rank)")
+        .selectExpr("* EXCEPT (_share)", f"{position} AS _position", _rows_below(wanted))
+        .selectExpr("*", "explode(sequence(floor(_position), ceil(_position))) AS _sought")
     )
-    return _holding_rank(wanted.drop("_share"))
+    return _holding_rank(buckets.withColumn("_rank", F.col("_sought")))
 
 
-def _narrow(
-    values: DataFrame, searches: DataFrame, groups: Sequence[str], too_large_to_sort: str
-) -> DataFrame:
-    """Shrink each search to one slice of its interval, or to one value if few enough are left."""
-    even_slice = f"rint((_value - _low) / (_high - _low) * {SLICES_PER_BUCKET})"
+def _narrow(values: DataFrame, searches: DataFrame, groups: Sequence[str], piece: str) -> DataFrame:
+    """Cut the interval of each unfinished search into pieces, and keep the one it lies in."""
+    unfinished = as_lookup(searches.where("_low < _high"))
     candidates = (
-        join_null_safe(values, searches, [*groups, "_bucket"])
+        join_null_safe(values, unfinished, [*groups, "_bucket"])
         .where("_value BETWEEN _low AND _high")
-        .selectExpr("*", f"IF({too_large_to_sort}, {even_slice}, _value) AS _piece")
+        .selectExpr("*", f"{piece} AS _piece")
     )
-    search = [*groups, "_bucket", "_quantile", "_fraction", "_side", "_rank"]
-    return _holding_rank(_tally(candidates, search, "_piece").drop("_piece"))
+    search = [*groups, "_bucket", "_quantile", "_position", "_sought", "_rank"]
+    pieces = _tally(candidates, [*search, "_piece"]).selectExpr("*", _rows_below(search))
+    return _holding_rank(pieces.drop("_piece")).unionByName(searches.where("_low = _high"))
 
 
-def _tally(values: DataFrame, within: Sequence[str], piece: str) -> DataFrame:
-    """The size and extremes of each piece, with the number of values below it and in all."""
-    pieces = values.groupBy(*within, piece).agg(
+def _tally(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return values.groupBy(*keys).agg(
         F.expr("sum(_weight) AS _rows"),
         F.expr("min(_value) AS _low"),
         F.expr("max(_value) AS _high"),
     )
-    peers = f"PARTITION BY {', '.join(within)}" if within else ""
-    return pieces.selectExpr(
-        "*",
-        f"sum(_rows) OVER ({peers} ORDER BY _low) - _rows AS _below",
-        f"sum(_rows) OVER ({peers}) AS _total",
-    )
+
+
+def _rows_below(peers: Sequence[str]) -> str:
+    return f"sum(_rows) OVER (PARTITION BY {', '.join(peers)} ORDER BY _low) - _rows AS _below"
 
 
 def _holding_rank(pieces: DataFrame) -> DataFrame:
-    """Keep the piece that holds the wanted rank, and count the rank from that piece's start."""
-    inside = pieces.withColumn("_rank", F.expr("_rank - _below")).drop("_below", "_total")
-    return inside.where("_rank >= 0 AND _rank < _rows")
+    """Keep the piece that holds the rank. At either end of it, the value is already known."""
+    return (
+        pieces.selectExpr("* EXCEPT (_rank, _below)", "_rank - _below AS _rank")
+        .where("_rank >= 0 AND _rank < _rows")
+        .selectExpr(
+            "* EXCEPT (_low, _high)",
+            "IF(_rank = _rows - 1, _high, _low) AS _low",
+            "IF(_rank = 0, _low, _high) AS _high",
+        )
+    )

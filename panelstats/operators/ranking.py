@@ -59,5 +59,5 @@ def first_rows(
     rows: DataFrame, order: Sequence[Column | str], k: int, position: str = "rank"
 ) -> DataFrame:
     """The first k rows in the order, numbered from 1. Only those k reach the numbering task."""
-    number = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-    return rows.orderBy(*order).limit(k).withColumn(position, number)
+    head = rows.orderBy(*order).limit(k).coalesce(1).sortWithinPartitions(*order)
+    return head.withColumn(position, F.monotonically_increasing_id() + 1)

@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from panelstats.columns import KEYS, LINE_KEYS, ROW_ORDER
 from panelstats.operators import updates
 from panelstats.operators.consolidate import in_league, player_seasons
-from panelstats.operators.joins import as_lookup
 from panelstats.operators.ranking import with_running_total
 from panelstats.plans.build import FROM_RAW_TOTALS, DataFolder, load_or_build
 from panelstats.plans.raw import RawData, source_order
 from panelstats.session import concurrently
 from panelstats.sources.folders import Location, PathLike
-from panelstats.sources.scratch import materialize
+from panelstats.sources.scratch import as_lookup, materialize
 from panelstats.sources.store import KeyedTable, StoredTable
 
 

@@ -4,15 +4,14 @@ A download is either a folder of files or, packed, a Parquet table that already
 A null line stands for no line, which is how an empty file is listed.
 """
 
-import re
 from fnmatch import fnmatchcase
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelstats.operators.joins import as_lookup
+from panelstats.functions.csv_text import name_matches
 from panelstats.sources.folders import Location, PathLike
-from panelstats.sources.scratch import materialize
+from panelstats.sources.scratch import as_lookup, materialize
 from panelstats.sources.tables import read_parquet, small_table
 
 LINES_SCHEMA = "file_name string, line_no bigint, line string"
@@ -22,12 +21,6 @@ def is_packed(location: PathLike) -> bool:
     return str(location).rstrip("/").endswith(".parquet")
 
 
-def name_matches(pattern: str) -> Column:
-    """Whether ``file_name`` fits a pattern in which ``*`` stands for any text. Case matters."""
-    literal_parts = (re.sub(r"([\\%_])", r"\\\1", part) for part in pattern.split("*"))
-    return F.col("file_name").like("%".join(literal_parts))
-
-
 def read_download(spark: SparkSession, location: PathLike, pattern: str = "*") -> DataFrame:
     """The lines of the files whose names fit the pattern; none if there is no download."""
     folder = Location(spark, location)

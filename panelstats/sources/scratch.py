@@ -13,10 +13,13 @@ from functools import cache
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelstats.sources.folders import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 40 * 2**20
 
 _scope: ContextVar[list["ScratchFolder"]] = ContextVar("scratch_scope")
 
@@ -61,6 +64,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return ScratchFolder(rows.sparkSession).hold(rows)
 
 
+def settle(summary: DataFrame) -> DataFrame:
+    """Compute a summary once: into memory if it measures small, else into the shared folder."""
+    head = summary.limit(BROADCAST_ROWS + 1).toArrow()
+    if head.num_rows <= BROADCAST_ROWS and head.nbytes <= BROADCAST_BYTES:
+        return summary.sparkSession.createDataFrame(head, summary.schema)
+    return materialize(summary)
+
+
+def as_lookup(summary: DataFrame) -> DataFrame:
+    """A settled summary, ready to be joined to many rows.
+
+    It is broadcast only if it measured small. Otherwise the join shuffles a plain scan, which lets
+    adaptive execution split the hot keys of the other side.
+    """
+    settled = settle(summary)
+    return F.broadcast(settled) if settled.isLocal() else settled
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """On leaving, remove the scratch folders that were made inside the block.

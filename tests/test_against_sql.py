@@ -1,5 +1,6 @@
 """Every query that has a SQL statement returns what that statement does."""
 
+import re
 from importlib.resources import files
 
 import pytest
@@ -10,6 +11,7 @@ from tests.support import assert_same_rows, physical_plan
 QUERIES = all_queries()
 STATEMENTS = files("panelstats.queries") / "sql"
 STATED = [name for name in QUERIES if (STATEMENTS / f"{name}.sql").is_file()]
+UNPARTITIONED_WINDOW = r"windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC))"
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -21,3 +23,4 @@ def test_query_matches_its_statement(spark, data_dir, by_sql, name):
     plan = physical_plan(result)
     for unwanted in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
         assert unwanted not in plan
+    assert not re.search(UNPARTITIONED_WINDOW, plan)

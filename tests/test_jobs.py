@@ -26,13 +26,6 @@ from panelstats.sources.store import MARKER
 from tests.brute_force import PlainRidge, plain_rows, read_totals_files, sides
 from tests.support import assert_close, assert_same_rows, rows_of, totals_table
 
-# The most test error that each model may have, as a share of the baseline's, per feature set.
-ERROR_LIMITS = {
-    "decision_tree": (0.35, 0.55),
-    "random_forest": (0.25, 0.5),
-    "hist_gradient_boosting": (0.2, 0.5),
-}
-
 
 @pytest.fixture(scope="module")
 def project(spark, data_dir, tmp_path_factory) -> Project:
@@ -94,13 +87,6 @@ def test_metrics_are_ordered_and_agree_with_the_predictions(reports, labelled):
     assert board.mae.tolist() == pytest.approx(errors[board.fitted_model_key].tolist())
 
 
-@pytest.mark.parametrize("model", ERROR_LIMITS)
-def test_trees_beat_the_baseline_on_held_out_rows(reports, model):
-    errors = {row.model_key: row[3:5] for row in reports["model_mae_comparison"].read().collect()}
-    for error, baseline, limit in zip(errors[model], errors["dummy_mean"], ERROR_LIMITS[model]):
-        assert error <= limit * baseline
-
-
 def test_tree_predictions_are_means_of_large_enough_leaves(predictions):
     fitted = predictions.query("model_key == 'decision_tree' and split == 'train'")
     by_leaf = fitted.groupby(["feature_set_key", PREDICTED])

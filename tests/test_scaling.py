@@ -5,9 +5,10 @@ import re
 from pyspark.sql import functions as F
 
 from panelstats.columns import KEYS, TARGET
-from panelstats.operators import joins
-from panelstats.operators.joins import as_lookup, with_group_summary
+from panelstats.operators.joins import with_group_summary
 from panelstats.queries import inputs, players
+from panelstats.sources import scratch
+from panelstats.sources.scratch import as_lookup
 from panelstats.sources.store import KeyedTable
 from tests.support import physical_plan
 
@@ -37,7 +38,7 @@ def test_a_hot_group_is_spread_over_all_tasks(spark, configure):
 
 def test_only_a_small_lookup_is_broadcast(spark, configure, monkeypatch):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 10)
+    monkeypatch.setattr(scratch, "BROADCAST_ROWS", 10)
     for size, broadcast in ((10, True), (11, False)):
         joined = spark.range(100).join(as_lookup(spark.range(size)), "id")
         assert ("BroadcastHashJoin" in physical_plan(joined)) == broadcast
