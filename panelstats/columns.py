@@ -1,19 +1,51 @@
 """Column roles of the basketball tables, which operators take as their defaults."""
 
+# What identifies a player-season and a raw line, and a line's position in its source.
 KEYS = ("season", "player_id")
 LINE_KEYS = ("season", "lg", "player_id", "team")
 ROW_ORDER = "row_ord"
 
+# The league that is analysed, the day its data was taken, and when records began.
 LEAGUE = "NBA"
 SNAPSHOT_DATE = "2026-04-30"
 FIRST_THREE_POINT_SEASON = 1980
 FIRST_SHOT_LOCATION_SEASON = 1997
 
 # The columns of a raw totals line, in file order.
-TOTALS_COLUMNS = tuple(
-    "season lg player player_id age team pos g gs mp fg fga fg_percent x3p x3pa x3p_percent "
-    "x2p x2pa x2p_percent e_fg_percent ft fta ft_percent orb drb trb ast stl blk tov pf pts "
-    "trp_dbl".split()
+TOTALS_COLUMNS = (
+    "season",
+    "lg",
+    "player",
+    "player_id",
+    "age",
+    "team",
+    "pos",
+    "g",
+    "gs",
+    "mp",
+    "fg",
+    "fga",
+    "fg_percent",
+    "x3p",
+    "x3pa",
+    "x3p_percent",
+    "x2p",
+    "x2pa",
+    "x2p_percent",
+    "e_fg_percent",
+    "ft",
+    "fta",
+    "ft_percent",
+    "orb",
+    "drb",
+    "trb",
+    "ast",
+    "stl",
+    "blk",
+    "tov",
+    "pf",
+    "pts",
+    "trp_dbl",
 )
 TEXT_COLUMNS = ("lg", "player", "player_id", "team", "pos")
 
@@ -24,6 +56,7 @@ FEED_SCHEMA = (
     f"update_id bigint, published_at timestamp, received_at timestamp, op string, {_LINE_SCHEMA}"
 )
 
+# Counts can be summed over clubs. Percentages cannot, and are recomputed from the sums.
 _MEASURES = TOTALS_COLUMNS[TOTALS_COLUMNS.index("g") :]
 PERCENTAGES = tuple(name for name in _MEASURES if name.endswith("_percent"))
 COUNTS = tuple(name for name in _MEASURES if name not in PERCENTAGES)
@@ -38,14 +71,32 @@ PER_GAME_COLUMNS = tuple(
     if name != "trp_dbl"
 )
 
-# What the models predict, what they predict it from, and the inputs that nearly add up to it.
+# What the models predict, and what they predict it from.
 TARGET = "pts_per_game"
-FEATURES = tuple(
-    "age g mp_per_game fga_per_game fg_percent x3pa_per_game x3p_percent fta_per_game ft_percent "
-    "trb_per_game ast_per_game stl_per_game blk_per_game tov_per_game".split()
+FEATURES = (
+    "age",
+    "g",
+    "mp_per_game",
+    "fga_per_game",
+    "fg_percent",
+    "x3pa_per_game",
+    "x3p_percent",
+    "fta_per_game",
+    "ft_percent",
+    "trb_per_game",
+    "ast_per_game",
+    "stl_per_game",
+    "blk_per_game",
+    "tov_per_game",
 )
-DIRECT_SCORING_FEATURES = tuple(
-    "fga_per_game fg_percent x3pa_per_game x3p_percent fta_per_game ft_percent".split()
+# The features that nearly add up to the target.
+DIRECT_SCORING_FEATURES = (
+    "fga_per_game",
+    "fg_percent",
+    "x3pa_per_game",
+    "x3p_percent",
+    "fta_per_game",
+    "ft_percent",
 )
 PROFILED = (*FEATURES, TARGET)
 CORRELATED = tuple(name for name in PROFILED if name not in ("age", "g"))
@@ -53,6 +104,11 @@ CORRELATED = tuple(name for name in PROFILED if name not in ("age", "g"))
 # Columns of the side tables.
 RATINGS = ("per", "ts_percent", "usg_percent", "ws", "bpm", "vorp")
 BIOGRAPHY = ("height_in", "weight_lb", "birth_date", "colleges")
-SHOT_LOCATIONS = tuple(
-    "avg_dist_fga share_fga_0_3 share_fga_3_10 share_fga_10_16 share_fga_16_3p share_fga_3p".split()
+SHOT_LOCATIONS = (
+    "avg_dist_fga",
+    "share_fga_0_3",
+    "share_fga_3_10",
+    "share_fga_10_16",
+    "share_fga_16_3p",
+    "share_fga_3p",
 )

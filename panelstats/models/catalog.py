@@ -33,6 +33,7 @@ class ModelKind:
     learner: Learner
 
 
+# The feature sets, with the keys, labels and order that reports show.
 FULL = FeatureSet("full", "Full Feature Set", 0, FEATURES)
 # Attempts times percentages nearly reproduce points, so this set is the harder, fairer test.
 NO_DIRECT_SCORING = FeatureSet(
@@ -43,6 +44,7 @@ NO_DIRECT_SCORING = FeatureSet(
 )
 FEATURE_SETS = (FULL, NO_DIRECT_SCORING)
 
+# The models, likewise, each with the learner that holds its settings.
 BASELINE = ModelKind("dummy_mean", "Dummy Mean Baseline", 0, MeanBaseline())
 LINEAR = ModelKind("linear_regression", "Linear Regression", 1, LeastSquares())
 RIDGE = ModelKind("ridge_regression", "Ridge Regression", 2, LeastSquares(alpha=1.0))

@@ -6,9 +6,9 @@ each node's rows together and a task finishes that branch. MLlib instead needs S
 level and keeps a histogram for every node, which puts 300 deep trees out of reach.
 """
 
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,6 @@ EDGE_STRIDE = 4
 
 # For each tree in turn: which of a chunk's examples it learns from, their targets and weights.
 Sampler = Callable[[Chunk], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | int]]]
-# Per tree, the leaves to work on and the number of levels that may still grow below each.
-Frontier = list[dict[int, int]]
 
 _NODE = "tree long, node long"
 _CELLS = f"{_NODE}, feature long, threshold long, rows long, weight double, total double"
@@ -53,74 +51,106 @@ def grow_trees(
     """The trees, and per tree the squared error that each feature removed."""
     # Targets become whole multiples of a tiny unit, whose sums do not depend on the rows' order.
     unit = (np.ptp(summary.target_range) or 1.0) / 2**28
+    grove = _Grove(examples, sampler, growth, unit)
     # No branch may hold most of the rows, so even a small table's trees start out distributed.
     branch_rows = min(BRANCH_ROWS, summary.rows / 2)
-    rows_per_tree = summary.rows * growth.share_of_rows
-
-    trees = [tree_arrays.leaves(np.zeros(1))] * growth.trees
-    gains = np.zeros((growth.trees, growth.features))
-    large, small = [{0: growth.max_depth} for _ in trees], [{} for _ in trees]
-    if rows_per_tree <= branch_rows:
-        large, small = small, large
-
-    while any(large):
-        cells = _scan(examples, sampler, unit, trees, large, _bin_counts, _CELLS)
-        splits = _best_splits(cells, growth.min_leaf_rows).collect()
-        trees = _grafted(trees, [(split.tree, split.node, _stump(split)) for split in splits])
-        parents, large = large, [{} for _ in trees]
+    root_rows = summary.rows * growth.share_of_rows
+
+    buds = [_Bud(tree, 0, growth.max_depth, root_rows) for tree in range(growth.trees)]
+    while large := [bud for bud in buds if bud.rows > branch_rows]:
+        buds = [bud for bud in buds if bud.rows <= branch_rows] + grove.split_once(large)
+    if buds:
+        grove.finish(buds)
+    trees = [tree._replace(value=tree.value * np.float32(unit)) for tree in grove.trees]
+    return trees, grove.gains * unit**2
+
+
+class _Bud(NamedTuple):
+    """A leaf that may still grow, by at most ``levels``."""
+
+    tree: int
+    node: int
+    levels: int
+    rows: float
+
+
+class _Grove:
+    """Trees in the making, and the two kinds of Spark job that extend them."""
+
+    def __init__(self, examples: DataFrame, sampler: Sampler, growth: Growth, unit: float):
+        self._examples, self._sampler, self._growth, self._unit = examples, sampler, growth, unit
+        self.trees = [tree_arrays.leaves(np.zeros(1))] * growth.trees
+        self.gains = np.zeros((growth.trees, growth.features))
+
+    def split_once(self, buds: list[_Bud]) -> list[_Bud]:
+        """Give each bud its best split, and return the children that may grow on."""
+        min_leaf_rows = self._growth.min_leaf_rows
+        splits = _best_splits(self._scan(buds, _bin_counts, _CELLS), min_leaf_rows).collect()
+        self._graft({(split.tree, split.node): _stump(split) for split in splits})
+        levels = {(bud.tree, bud.node): bud.levels for bud in buds}
+        children = []
         for split in splits:
-            gains[split.tree, split.feature] += split.gain
-            left, levels = int(trees[split.tree].left[split.node]), parents[split.tree][split.node]
-            for child, rows in ((left, split.left_rows), (left + 1, split.right_rows)):
-                if levels > 1 and rows >= 2 * growth.min_leaf_rows:
-                    (large if rows > branch_rows else small)[split.tree][child] = levels - 1
-
-    if any(small):
-        pieces = _scan(examples, sampler, unit, trees, small, _pieces, _PIECES)
-        tasks = task_count(examples, rows_per_tree * growth.trees, BRANCH_ROWS_PER_TASK)
-        branches = []
-        for row in _grow_branches(pieces, tasks, growth).toArrow().to_pylist():
-            gains[row["tree"]] += row["gains"]
-            branch = Tree(*map(np.frombuffer, row["fields"], NODE_TYPES))
-            branches.append((row["tree"], row["node"], branch))
-        trees = _grafted(trees, branches)
-    return [tree._replace(value=tree.value * np.float32(unit)) for tree in trees], gains * unit**2
+            self.gains[split.tree, split.feature] += split.gain
+            left = int(self.trees[split.tree].left[split.node])
+            remaining = levels[split.tree, split.node] - 1
+            children.append(_Bud(split.tree, left, remaining, split.left_rows))
+            children.append(_Bud(split.tree, left + 1, remaining, split.right_rows))
+        return [bud for bud in children if bud.levels and bud.rows >= 2 * min_leaf_rows]
+
+    def finish(self, buds: list[_Bud]) -> None:
+        """Grow each bud into a whole branch."""
+        tasks = task_count(self._examples, sum(bud.rows for bud in buds), BRANCH_ROWS_PER_TASK)
+        grown = _grow_branches(self._scan(buds, _pieces, _PIECES), tasks, self._growth)
+        branches = {}
+        for row in grown.toArrow().to_pylist():
+            self.gains[row["tree"]] += row["gains"]
+            fields = map(np.frombuffer, row["fields"], NODE_TYPES)
+            branches[row["tree"], row["node"]] = Tree(*fields)
+        self._graft(branches)
+
+    def _graft(self, branches: dict[tuple[int, int], Tree]) -> None:
+        by_tree = [{} for _ in self.trees]
+        for (tree, node), branch in branches.items():
+            by_tree[tree][node] = branch
+        self.trees = list(map(tree_arrays.graft, self.trees, by_tree))
+
+    def _scan(self, buds: list[_Bud], describe: Callable[..., dict], schema: str) -> DataFrame:
+        """Route each tree's sample to its buds, and emit what ``describe`` makes of each one."""
+        levels = [{} for _ in self.trees]
+        for bud in buds:
+            levels[bud.tree][bud.node] = bud.levels
+        # The size of the trees is bounded by their depth or by the node budget of the forest.
+        context = self._examples.sparkSession.sparkContext
+        shared = context.broadcast(list(zip(map(tuple, self.trees), levels)))
+        sampler, unit = self._sampler, self._unit
+
+        def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for chunk in chunks(batches):
+                for number, (chosen, target, weight) in enumerate(sampler(chunk)):
+                    tree, wanted = shared.value[number]
+                    codes = chunk.codes.take(chosen, axis=1)
+                    for node, records in _by_leaf(Tree(*tree), codes, target / unit, weight):
+                        if node in wanted:
+                            yield pa.record_batch(describe(number, node, wanted[node], records))
+
+        return self._examples.mapInArrow(per_partition, schema)
 
 
 def _record_type(features: int) -> np.dtype:
     return np.dtype([("codes", np.uint8, (features,)), ("target", np.int32), ("weight", np.uint8)])
 
 
-def _scan(
-    examples: DataFrame,
-    sampler: Sampler,
-    unit: float,
-    trees: list[Tree],
-    frontier: Frontier,
-    describe: Callable[[int, int, int, np.ndarray], dict],
-    schema: str,
-) -> DataFrame:
-    """Route each tree's sample to its frontier, and emit what ``describe`` makes of every leaf."""
-    # The size of the trees is bounded by their depth or by the node budget of the forest.
-    shared = examples.sparkSession.sparkContext.broadcast(list(zip(map(tuple, trees), frontier)))
-
-    def per_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            for number, (chosen, target, weight) in enumerate(sampler(chunk)):
-                tree, levels = shared.value[number]
-                codes = chunk.codes.take(chosen, axis=1)
-                records = np.empty(len(chosen), _record_type(len(codes)))
-                records["codes"], records["weight"] = codes.T, weight
-                records["target"] = np.rint(target / unit).clip(-(2**30), 2**30)
-                reached = tree_arrays.route(Tree(*tree), codes)
-                by_leaf = np.argsort(reached)
-                nodes, starts = np.unique(reached[by_leaf], return_index=True)
-                for node, own in zip(nodes.tolist(), np.split(by_leaf, starts[1:])):
-                    if node in levels:
-                        columns = describe(number, node, levels[node], records.take(own))
-                        yield pa.record_batch(columns)
-
-    return examples.mapInArrow(per_partition, schema)
+def _by_leaf(
+    tree: Tree, codes: np.ndarray, target: np.ndarray, weight: np.ndarray | int
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each leaf that some examples reach, with those examples as packed records."""
+    records = np.empty(len(target), _record_type(len(codes)))
+    records["codes"], records["weight"] = codes.T, weight
+    records["target"] = np.rint(target).clip(-(2**30), 2**30)
+    reached = tree_arrays.route(tree, codes)
+    order = np.argsort(reached)
+    nodes, starts = np.unique(reached[order], return_index=True)
+    return zip(nodes.tolist(), np.split(records.take(order), starts[1:]))
 
 
 def _bin_counts(tree: int, node: int, levels: int, records: np.ndarray) -> dict:
@@ -198,10 +228,3 @@ def _grow_branches(pieces: DataFrame, tasks: int, growth: Growth) -> DataFrame:
 
     groups = pieces.repartition(tasks, "tree", "node").groupBy("tree", "node", "levels")
     return groups.applyInArrow(grow, _BRANCHES)
-
-
-def _grafted(trees: list[Tree], branches: list[tuple[int, int, Tree]]) -> list[Tree]:
-    by_tree = defaultdict(dict)
-    for tree, node, branch in branches:
-        by_tree[tree][node] = branch
-    return [tree_arrays.graft(tree, by_tree[number]) for number, tree in enumerate(trees)]

@@ -9,10 +9,23 @@ from panelstats.operators.consolidate import published_order
 from panelstats.operators.ranking import first_rows
 
 # The columns shown in a preview and in a player's search result.
-PREVIEW_COLUMNS = tuple("season player age team mp_per_game fga_per_game pts_per_game".split())
-CAREER_COLUMNS = tuple(
-    "season player_id player age pos team teams g mp_per_game fga_per_game fg_percent "
-    "fta_per_game trb_per_game ast_per_game pts_per_game".split()
+PREVIEW_COLUMNS = ("season", "player", "age", "team", "mp_per_game", "fga_per_game", "pts_per_game")
+CAREER_COLUMNS = (
+    "season",
+    "player_id",
+    "player",
+    "age",
+    "pos",
+    "team",
+    "teams",
+    "g",
+    "mp_per_game",
+    "fga_per_game",
+    "fg_percent",
+    "fta_per_game",
+    "trb_per_game",
+    "ast_per_game",
+    "pts_per_game",
 )
 
 

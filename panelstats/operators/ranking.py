@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelstats.operators.joins import join_null_safe
-from panelstats.sources.scratch import materialize
+from panelstats.sources.scratch import as_lookup, materialize
 
 
 def with_running_total(
@@ -37,7 +37,7 @@ def with_running_total(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
-        join_null_safe(ranged, offsets, [*groups, "_range"])
+        join_null_safe(ranged, as_lookup(offsets), [*groups, "_range"])
         .withColumn("running_total", F.col("_offset") + F.sum("_weight").over(so_far))
         .select(*rows.columns, "running_total", "group_total")
     )

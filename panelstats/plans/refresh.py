@@ -42,9 +42,9 @@ class StoredTotals:
             },
         )
 
-    def read(self) -> DataFrame:
+    def read(self, among: DataFrame | None = None) -> DataFrame:
         """The standing lines, each with its ``origin`` and ``source_id``."""
-        return updates.standing_lines(self.versions.read())
+        return updates.standing_lines(self.versions.read(among))
 
     def set_aside(self) -> DataFrame:
         """The messages that name no whole line."""
@@ -60,9 +60,8 @@ def refresh_seasons(totals: StoredTotals, seasons: KeyedTable, messages: DataFra
     totals.merge(messages)
     named = in_league(messages).where(updates.has_line_key())
     touched = as_lookup(named.select(*KEYS).distinct())
-    lines = totals.read().join(touched, list(KEYS), "left_semi")
-    before = seasons.read().join(touched, list(KEYS), "left_semi")
-    changes = materialize(updates.differences(before, player_seasons(lines, updates.MERGED_ORDER)))
+    redone = player_seasons(totals.read(touched), updates.MERGED_ORDER)
+    changes = materialize(updates.differences(seasons.read(touched), redone))
     # A removed player-season has no new values, not even a count of its lines.
     seasons.upsert(changes.select(*KEYS, "new.*"), deleted=F.isnull("source_rows"))
     return updates.change_report(changes)

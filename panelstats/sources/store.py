@@ -152,12 +152,20 @@ class KeyedTable(StoredTable):
         if len(self._live()) > CHANGES_BEFORE_COMPACTION:
             self.replace(self.read())
 
-    def read(self) -> DataFrame:
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows; with ``among``, a table of some key columns, only those that match."""
+
+        def scan(names: Sequence[str]) -> DataFrame:
+            rows = self._scan(names)
+            if among is None:
+                return rows
+            return rows.join(among, among.columns, "left_semi").select(rows.columns)
+
         live = self._required()
         changed = [name for name in live if name.endswith(_CHANGES)]
         if not changed:
-            return self._scan(live)
-        changes = self._scan(changed)
+            return scan(live)
+        changes = scan(changed)
         # Compaction bounds this window: a key has at most one row per folder of changes.
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
         current = (
@@ -167,8 +175,8 @@ class KeyedTable(StoredTable):
         )
         if changed == live:
             return current
-        # Both sides are plain scans, which lets adaptive execution split a hot key.
-        untouched = self._scan(live[:1]).join(changes, self.keys, "left_anti")
+        # Neither side is aggregated, which lets adaptive execution split a hot key.
+        untouched = scan(live[:1]).join(changes, self.keys, "left_anti")
         return current.unionByName(untouched)
 
 

@@ -9,7 +9,7 @@ from panelstats.operators.consolidate import detail_sums, keyed_lines
 from panelstats.operators.joins import with_group_summary
 from panelstats.operators.quality import mismatched_cells
 from panelstats.sources.folders import Location
-from panelstats.sources.scratch import ScratchFolder
+from panelstats.sources.scratch import as_lookup, materialize, scratch_scope
 from panelstats.sources.store import KeyedTable
 from panelstats.streaming.runner import StreamRun
 
@@ -30,10 +30,11 @@ def monitor_subtotals(totals: DataFrame, run: StreamRun, statuses: KeyedTable) -
     )
 
     def update(batch: DataFrame, _: int) -> None:
-        with ScratchFolder(spark) as folder:
-            changed = folder.hold(batch)
+        with scratch_scope():
+            changed = materialize(batch)
             tallies.upsert(changed)
-            statuses.upsert(_statuses(tallies.read().join(changed, list(KEYS), "left_semi")))
+            touched = as_lookup(changed.select(*KEYS).distinct())
+            statuses.upsert(_statuses(tallies.read(touched)))
 
     return run.each_batch(running, update)
 
