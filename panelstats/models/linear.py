@@ -19,7 +19,7 @@ from panelstats.sources.tables import small_table
 # Directions with less than this share of the largest variance are exact collinearity.
 SINGULAR = 1e-12
 LASSO_TOLERANCE = 1e-11
-LASSO_SWEEPS = 100_000
+LASSO_SWEEPS = 1000
 
 
 @dataclass(frozen=True, eq=False)
@@ -69,19 +69,43 @@ def ridge(summary: TrainingSummary, features: Sequence[str], alpha: float = 1.0)
 
 
 def lasso(summary: TrainingSummary, features: Sequence[str], alpha: float) -> LinearModel:
-    """Minimize half the mean squared error plus alpha times the sum of absolute coefficients."""
+    """Minimize half the mean squared error plus alpha times the sum of absolute coefficients.
+
+    Coordinate descent finds which features are kept. It crawls when they are nearly collinear, so
+    after each sweep their coefficients are solved for directly.
+    """
     gram, cross = (product / max(summary.rows, 1) for product in summary.products(features))
+    tolerance = LASSO_TOLERANCE * np.abs(cross).max(initial=alpha)
     coefficients = np.zeros(len(cross))
     for _ in range(LASSO_SWEEPS):
-        before = coefficients.copy()
         for i in np.flatnonzero(np.diag(gram) > 0):
             pull = cross[i] - gram[i] @ coefficients + gram[i, i] * coefficients[i]
             coefficients[i] = (pull - min(max(pull, -alpha), alpha)) / gram[i, i]
-        if np.allclose(coefficients, before, rtol=LASSO_TOLERANCE, atol=LASSO_TOLERANCE):
+        coefficients = _best_with_same_signs(gram, cross, alpha, coefficients)
+        pulls = cross - gram @ coefficients
+        allowed = np.where(coefficients, alpha * np.sign(coefficients), pulls.clip(-alpha, alpha))
+        if np.allclose(pulls, allowed, rtol=0, atol=tolerance):
             return LinearModel(summary.usable(features), coefficients, summary.target_mean)
     raise ArithmeticError(f"The lasso with alpha {alpha} did not converge")
 
 
+def _best_with_same_signs(
+    gram: np.ndarray, cross: np.ndarray, alpha: float, start: np.ndarray
+) -> np.ndarray:
+    """Move to the lasso's optimum for these signs, dropping each coefficient that reaches zero."""
+    coefficients = start.copy()
+    while len(kept := np.flatnonzero(coefficients)):
+        own = coefficients[kept]
+        system = gram[np.ix_(kept, kept)] + SINGULAR * np.eye(len(kept))
+        step = np.linalg.solve(system, (cross - gram @ coefficients)[kept] - alpha * np.sign(own))
+        overshoot = -step / own
+        coefficients[kept] += step / max(overshoot.max(), 1)
+        if overshoot.max() < 1:
+            break
+        coefficients[kept[overshoot.argmax()]] = 0
+    return coefficients
+
+
 @dataclass(frozen=True)
 class MeanBaseline:
     """Predicts the training mean, whatever the features."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from panelstats.models.array_sums import as_matrix, sum_arrays
 from panelstats.models.base import Training
-from panelstats.models.linear import LinearModel, ridge, solve
+from panelstats.models.linear import SINGULAR, LinearModel, ridge, solve
 
 STEP_LENGTHS = (1, 0.5, 0.2, 0.05, 0.005, 0.0001, 0)
 MAX_SCANS = 200
@@ -34,30 +34,42 @@ class MedianRegression:
         if not summary.target_squares:
             return start
         inputs = (f"{s.standardized_sql(name)} AS `{name}`" for name, s in start.scalings.items())
-        design = training.rows.selectExpr("1D AS _one", *inputs, f"`{training.target}`")
+        design = training.rows.selectExpr(*inputs, f"`{training.target}`")
 
+        gram, cross = summary.products(features)
         spread = np.sqrt(summary.target_squares / summary.rows)
-        unexplained = summary.target_squares - start.coefficients @ summary.products(features)[1]
-        width = max(np.sqrt(max(unexplained, 0) / summary.rows) / 4, NEGLIGIBLE * spread)
-        terms = np.array([start.intercept, *start.coefficients])
+        unexplained = 1 - start.coefficients @ cross / summary.target_squares
+        width = spread * np.sqrt(max(unexplained, SINGULAR)) / 4
+        basis = _uncorrelated_basis(gram / summary.rows)
+        terms = np.array([start.intercept, *(cross @ basis / summary.rows)])
         step = np.zeros(len(terms))
         for _ in range(MAX_SCANS):
             candidates = terms + np.outer(STEP_LENGTHS, step)
-            losses, pulls, curvatures = _measure(design, candidates, width)
+            losses, pulls, curvatures = _measure(design, basis, candidates, width)
             best = losses[:, 0].argmin()
             terms, step = candidates[best], solve(curvatures[best], pulls[best])
             _, error, lower_bound = losses[best]
             allowed = self.tolerance * error + NEGLIGIBLE * spread * summary.rows
             gap, still_to_gain = error - lower_bound, pulls[best] @ step
             if gap <= allowed and still_to_gain <= allowed / 100:
-                return LinearModel(start.scalings, terms[1:], float(terms[0]))
+                return LinearModel(start.scalings, basis @ terms[1:], float(terms[0]))
             if gap > allowed and still_to_gain <= gap:
                 width /= 4
         raise ArithmeticError(f"Median regression did not converge in {MAX_SCANS} scans")
 
 
+def _uncorrelated_basis(correlations: np.ndarray) -> np.ndarray:
+    """Combinations of the features that are uncorrelated and have unit variance.
+
+    One wild row can make all features nearly parallel, which would blunt the Newton steps.
+    """
+    variances, directions = np.linalg.eigh(correlations)
+    directions[np.diag(correlations) == 0] = 0
+    return directions / np.sqrt(np.maximum(variances, SINGULAR))
+
+
 def _measure(
-    design: DataFrame, candidates: np.ndarray, width: float
+    design: DataFrame, basis: np.ndarray, candidates: np.ndarray, width: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per candidate: smoothed, exact and dual error; the negative gradient; and the Hessian."""
     count, terms = candidates.shape
@@ -65,7 +77,7 @@ def _measure(
     def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
             table = as_matrix(batch)
-            x, measures = table[:, :-1], []
+            x, measures = np.column_stack([np.ones(len(table)), table[:, :-1] @ basis]), []
             for residual in table[:, -1] - candidates @ x.T:
                 smooth = np.sqrt(residual * residual + width * width)
                 slope = residual / smooth

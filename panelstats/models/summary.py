@@ -76,6 +76,8 @@ def summarize_scopes(
 
     The sets may overlap, and each gets its own exact medians. Empty sets are left out.
     """
+    if not scopes:
+        return {}
     columns = [*features, target]
     cells = sorted(set().union(*scopes.values()))
     members = [(value, index) for index, own in enumerate(scopes.values()) for value in own]
@@ -83,7 +85,7 @@ def summarize_scopes(
     # Equal values are counted before they are handed to every scope that covers them.
     ties = materialize(long_form(rows, [cell], columns).groupBy(cell, "feature", "value").count())
     landmarks = _landmarks(ties.join(F.broadcast(membership), cell), columns, len(scopes), "count")
-    centre = np.nan_to_num(np.fmax.reduce(landmarks[:, 1], initial=np.nan))
+    centre = np.ma.median(np.ma.masked_invalid(landmarks[:, 1]), axis=0).filled(0)
     products = _cross_products(rows.select(F.col(cell).alias("_cell"), *columns), cells, centre)
     summaries = {
         scope: _finish(features, products[np.isin(cells, list(own))].sum(axis=0), centre, *marks)

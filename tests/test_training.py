@@ -105,6 +105,24 @@ def test_median_regression_ignores_wild_rows(spark, odd_frame, wild_rows):
     assert error == pytest.approx(1e4 * wild_rows / len(frame), rel=5e-4, abs=1e-8)
 
 
+def test_solvers_cope_when_one_row_makes_all_features_parallel(spark):
+    random, names = np.random.default_rng(4), list("abcdefgh")
+    x = random.gamma(2, size=(30, 1)) + random.normal(size=(30, 8)) / 50
+    x[0] *= 1e4
+    target = x @ random.normal(size=8)
+    target[1:3] += 15
+    rows = from_pandas(spark, pd.DataFrame(x, columns=names).assign(**{TARGET: target}))
+    training = Training.of(rows, names)
+
+    sparse = lasso(training.summary, names, 0.01).coefficients
+    pull = (training.summary.cross - training.summary.gram @ sparse) / 30
+    assert np.abs(pull).max() == pytest.approx(0.01, abs=1e-6)
+    assert pull[sparse != 0] == pytest.approx(0.01 * np.sign(sparse[sparse != 0]), abs=1e-6)
+
+    scored = evaluation.with_prediction(rows, MedianRegression().fit(training, names))
+    assert scored.agg(*evaluation.error_measures("mae")).first().mae <= 1.001
+
+
 def test_metrics_on_varied_and_constant_targets(spark):
     cases = {"varied": [(1, 0), (2, 0), (3, -2)], "perfect": [(4, 0)] * 2, "off": [(4, 0), (4, 2)]}
     rows = [(name, "test", *pair) for name, pairs in cases.items() for pair in pairs]

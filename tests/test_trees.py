@@ -133,7 +133,9 @@ def test_a_forced_depth_cap_is_kept_and_reported(training, caplog):
     assert "cap the forest's depth at 4" in caplog.text
 
 
-def test_staged_boosting_has_the_leaf_values_of_sequential_boosting(frame, training, monkeypatch):
+@pytest.mark.parametrize("branch_rows", [100, 100_000])
+def test_staged_boosting_has_sequential_leaf_values(frame, training, monkeypatch, branch_rows):
+    monkeypatch.setattr(tree_growth, "BRANCH_ROWS", branch_rows)
     monkeypatch.setattr(boosting, "TREES_BETWEEN_CHECKPOINTS", 10)
     model = Boosting(trees=18, trees_per_stage=5, l2_penalty=2).fit(training, FEATURES)
     assert len(model.trees) == 18 and model.effects() == {}
