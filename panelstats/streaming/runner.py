@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -13,6 +14,8 @@ from panelstats.sources.store import KeyedTable
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_starting = Lock()
+
 
 def watch_tables(spark: SparkSession, inbox: PathLike, schema: StructType | str) -> DataFrame:
     """A stream of the rows of Parquet files that arrive in the folder or below it."""
@@ -59,9 +62,10 @@ class StreamRun:
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         # A stream takes its own copy of the session's settings as it starts.
-        usual = spark.conf.get(SHUFFLE_PARTITIONS)
-        spark.conf.set(SHUFFLE_PARTITIONS, self.state_partitions or usual)
-        try:
-            return writer.trigger(**trigger).start(checkpointLocation=str(self.checkpoint))
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, usual)
+        with _starting:
+            usual = spark.conf.get(SHUFFLE_PARTITIONS)
+            spark.conf.set(SHUFFLE_PARTITIONS, self.state_partitions or usual)
+            try:
+                return writer.trigger(**trigger).start(checkpointLocation=str(self.checkpoint))
+            finally:
+                spark.conf.set(SHUFFLE_PARTITIONS, usual)

@@ -1,5 +1,6 @@
 """One Spark session for all tests, and a roughened copy of the smallest sample tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -114,3 +115,19 @@ def labelled(by_sql) -> pd.DataFrame:
     seasons = by_sql("player_season_dataset").to_pandas()
     split = by_sql("train_test_split").to_pandas()
     return seasons.merge(split[["season", "player_id", "split"]])
+
+
+@pytest.fixture(scope="module")
+def started_queries(request, spark, data_dir):
+    """The queries of the module's selected tests, running side by side to save time."""
+    tests = (item for item in request.session.items if item.module is request.module)
+    queries = [test.callspec.params["query"] for test in tests if "result" in test.fixturenames]
+    pool = ThreadPoolExecutor(5)
+    yield {query: pool.submit(query, spark, data_dir) for query in queries}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(started_queries, query):
+    """What the query named by the test's ``runs`` mark returns on the roughened tables."""
+    return started_queries[query].result()

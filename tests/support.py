@@ -2,7 +2,7 @@
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from panelstats.columns import TOTALS_COLUMNS, TOTALS_SCHEMA
@@ -22,6 +23,11 @@ def sample_dir(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def runs(*queries: Callable):
+    """Run the test once per query, which it gets as ``query`` with its DataFrame as ``result``."""
+    return pytest.mark.parametrize("query", queries)
+
+
 def line_values(line: dict) -> list:
     """A raw line's 33 values; those not given are the defaults, or null."""
     return [(LINE_DEFAULTS | line).get(name) for name in TOTALS_COLUMNS]

@@ -3,21 +3,17 @@
 import re
 from importlib.resources import files
 
-import pytest
-
 from panelstats.queries.index import all_queries
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, physical_plan, runs
 
-QUERIES = all_queries()
 STATEMENTS = files("panelstats.queries") / "sql"
-STATED = [name for name in QUERIES if (STATEMENTS / f"{name}.sql").is_file()]
+STATED = [query for name, query in all_queries().items() if (STATEMENTS / f"{name}.sql").is_file()]
 UNPARTITIONED_WINDOW = r"windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC))"
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, data_dir, by_sql, name):
-    result = QUERIES[name](spark, data_dir)
-    expected = by_sql(name)
+@runs(*STATED)
+def test_query_matches_its_statement(query, result, by_sql):
+    expected = by_sql(query.__name__)
     assert expected.num_rows > 0
     assert_same_rows(result, expected)
     plan = physical_plan(result)

@@ -11,7 +11,7 @@ from panelstats.models.catalog import FEATURE_SETS
 from panelstats.models.evaluation import ACTUAL, PREDICTED
 from panelstats.queries import features, models, players, studies
 from tests.brute_force import PlainRidge, folds, plain_rows, sides
-from tests.support import assert_close
+from tests.support import assert_close, runs
 
 SETS = {chosen.key: list(chosen.features) for chosen in FEATURE_SETS}
 TOLERANCE = 1e-7
@@ -54,37 +54,42 @@ def held_out(predictions) -> pd.DataFrame:
     return sides(predictions)[1].copy()
 
 
-def test_all_predictions(spark, data_dir, predictions):
-    check(models.all_predictions(spark, data_dir), predictions)
+@runs(models.all_predictions)
+def test_all_predictions(result, predictions):
+    check(result, predictions)
 
 
-@pytest.mark.parametrize("query", [models.linear_regression, models.ridge_regression])
-def test_predictions_of_one_model(spark, data_dir, predictions, query):
-    check(query(spark, data_dir), predictions[predictions.model_key == query.__name__])
+@runs(models.linear_regression, models.ridge_regression)
+def test_predictions_of_one_model(result, predictions, query):
+    check(result, predictions[predictions.model_key == query.__name__])
 
 
-def test_held_out_predictions(spark, data_dir, held_out):
-    check(models.held_out_predictions(spark, data_dir).drop("feature_set", "model"), held_out)
+@runs(models.held_out_predictions)
+def test_held_out_predictions(result, held_out):
+    check(result.drop("feature_set", "model"), held_out)
 
 
-def test_feature_vectors(spark, data_dir, labelled, plain_fits):
+@runs(features.feature_vectors)
+def test_feature_vectors(result, labelled, plain_fits):
     matrix = plain_fits["full", "ridge_regression"].matrix(labelled)
     keys = plain_rows(labelled[[*KEYS, "split"]])
     expected = [(*key, slot, x) for key, row in zip(keys, matrix) for slot, x in enumerate(row)]
-    check(features.feature_vectors(spark, data_dir), expected)
+    check(result, expected)
 
 
-def test_metrics(spark, data_dir, labelled, plain_fits):
+@runs(models.regression_metrics)
+def test_metrics(result, labelled, plain_fits):
     train, test = sides(labelled)
     expected = [
         (f"{key}__{model}", key, model, len(train), len(test))
         + (fit.mae(test), fit.rmse(test) ** 2, fit.rmse(test), fit.r2(test))
         for (key, model), fit in plain_fits.items()
     ]
-    check(models.regression_metrics(spark, data_dir), expected)
+    check(result, expected)
 
 
-def test_coefficients(spark, data_dir, plain_fits):
+@runs(models.standardized_coefficients)
+def test_coefficients(result, plain_fits):
     expected = [
         (f"{key}__{model}", key, model, name, "standardized_coefficient", value, abs(value), rank)
         for (key, model), fit in plain_fits.items()
@@ -92,31 +97,35 @@ def test_coefficients(spark, data_dir, plain_fits):
             sorted(zip(fit.features, fit.coefficients), key=lambda term: -abs(term[1])), start=1
         )
     ]
-    check(models.standardized_coefficients(spark, data_dir), expected)
+    check(result, expected)
 
 
-def test_largest_misses(spark, data_dir, held_out):
+@runs(models.largest_misses)
+def test_largest_misses(result, held_out):
     worst = held_out.sort_values(["absolute_error", *KEYS], ascending=[False, True, True])
     worst["rank"] = worst.groupby("fitted_model_key").cumcount() + 1
-    check(models.largest_misses(spark, data_dir), worst[worst["rank"] <= 25])
+    check(result, worst[worst["rank"] <= 25])
 
 
-def test_actual_against_predicted(spark, data_dir, held_out):
+@runs(models.actual_vs_predicted)
+def test_actual_against_predicted(result, held_out):
     pairs = held_out[held_out.model_key == "linear_regression"]
     both = pairs.groupby("fitted_model_key")[[ACTUAL, PREDICTED]]
     low, high = both.transform("min").min(axis=1), both.transform("max").max(axis=1)
     expected = pairs.assign(axis_min=low - (high - low) / 20, axis_max=high + (high - low) / 20)
-    check(models.actual_vs_predicted(spark, data_dir), expected)
+    check(result, expected)
 
 
-def test_prediction_search(spark, data_dir, predictions):
+@runs(models.prediction_search)
+def test_prediction_search(result, predictions):
     own = predictions[predictions.fitted_model_key == "full__ridge_regression"]
     found = own[own.player.str.contains(players.DEFAULT_SEARCH, case=False, na=False)]
     expected = found.assign(feature_set="Full Feature Set", model="Ridge Regression")
-    check(models.prediction_search(spark, data_dir), expected)
+    check(result, expected)
 
 
-def test_residual_breakdown(spark, data_dir, held_out):
+@runs(models.residual_breakdown)
+def test_residual_breakdown(result, held_out):
     labels = {
         "decade": (held_out.season // 10 * 10).astype(str),
         "pos": held_out.pos.fillna("unknown"),
@@ -127,12 +136,12 @@ def test_residual_breakdown(spark, data_dir, held_out):
         for dimension, values in labels.items()
         for (key, label), r in held_out.residual.groupby([held_out.fitted_model_key, values])
     ]
-    check(models.residual_breakdown(spark, data_dir), expected)
+    check(result, expected)
 
 
-def test_bootstrap_intervals_match_the_normal_approximation(spark, data_dir, held_out):
-    intervals = models.bootstrap_mae_intervals(spark, data_dir)
-    rows = {row.fitted_model_key: row for row in intervals.collect()}
+@runs(models.bootstrap_mae_intervals)
+def test_bootstrap_intervals_match_the_normal_approximation(result, held_out):
+    rows = {row.fitted_model_key: row for row in result.collect()}
     assert len(rows) == 6
     for key, errors in held_out.groupby("fitted_model_key").absolute_error:
         row, spread = rows[key], errors.std(ddof=0) / np.sqrt(len(errors))
@@ -142,7 +151,8 @@ def test_bootstrap_intervals_match_the_normal_approximation(spark, data_dir, hel
     assert rows["full__dummy_mean"][1:] == rows["no_direct_scoring__dummy_mean"][1:]
 
 
-def test_ridge_tuning(spark, data_dir, labelled):
+@runs(studies.ridge_cv_tuning)
+def test_ridge_tuning(result, labelled):
     train, _ = sides(labelled)
     fold, expected = folds(train, list(KEYS)), []
     for key, columns in SETS.items():
@@ -154,38 +164,42 @@ def test_ridge_tuning(spark, data_dir, labelled):
         }
         best = min(errors, key=lambda alpha: np.mean(errors[alpha]))
         expected += [(key, a, np.mean(e), np.std(e), a == best) for a, e in errors.items()]
-    check(studies.ridge_cv_tuning(spark, data_dir), expected)
+    check(result, expected)
 
 
-def test_player_grouped_cross_validation(spark, data_dir, labelled):
+@runs(studies.player_grouped_cv)
+def test_player_grouped_cross_validation(result, labelled):
     fold, expected = folds(labelled, ["player_id"]), []
     for key, k in product(SETS, range(5)):
         fit, test = PlainRidge(labelled[fold != k], SETS[key]), labelled[fold == k]
         sizes = len(fit.train), len(test), test.player_id.nunique()
         expected.append((key, k, *sizes, fit.mae(test), fit.rmse(test), fit.r2(test)))
-    check(studies.player_grouped_cv(spark, data_dir), expected)
+    check(result, expected)
 
 
-def test_season_backtest(spark, data_dir, labelled):
+@runs(studies.season_backtest)
+def test_season_backtest(result, labelled):
     expected = []
     for season, test in list(labelled.groupby("season"))[1:]:
         fit = PlainRidge(labelled[labelled.season < season], SETS["no_direct_scoring"])
         errors = fit.residuals(test).mean(), fit.mae(test), fit.rmse(test)
         expected.append((season, len(fit.train), len(test), *errors))
-    check(studies.season_backtest(spark, data_dir), expected)
+    check(result, expected)
 
 
-def test_era_models(spark, data_dir, labelled, plain_fits):
+@runs(studies.era_models)
+def test_era_models(result, labelled, plain_fits):
     expected = []
     for key, (decade, rows) in product(SETS, labelled.groupby(labelled.season // 10 * 10)):
         train, test = sides(rows)
         if len(train) and len(test):
             own, pooled = PlainRidge(train, SETS[key]), plain_fits[key, "ridge_regression"]
             expected.append((key, decade, len(train), len(test), own.mae(test), pooled.mae(test)))
-    check(studies.era_models(spark, data_dir), expected)
+    check(result, expected)
 
 
-def test_next_season_forecast(spark, data_dir, labelled):
+@runs(studies.next_season_forecast)
+def test_next_season_forecast(result, labelled):
     later = labelled.assign(season=labelled.season - 1, label=labelled[TARGET])[[*KEYS, "label"]]
     fit = PlainRidge(labelled.merge(later), [*FEATURES, TARGET], target="label")
     current = labelled[labelled.season == labelled.season.max()]
@@ -194,7 +208,7 @@ def test_next_season_forecast(spark, data_dir, labelled):
         last_pts_per_game=current[TARGET],
         forecast_pts_per_game=fit.predict(current),
     )
-    check(studies.next_season_forecast(spark, data_dir), expected)
+    check(result, expected)
 
 
 def with_and_without(rows: pd.DataFrame, extras: list[str]) -> list[tuple]:
@@ -210,55 +224,61 @@ def with_and_without(rows: pd.DataFrame, extras: list[str]) -> list[tuple]:
     ]
 
 
-def test_advanced_features(spark, data_dir, by_sql, labelled):
+@runs(studies.advanced_feature_model)
+def test_advanced_features(result, by_sql, labelled):
     extras = ["experience", *RATINGS]
     rows = labelled.merge(by_sql("enriched_player_seasons").to_pandas()[[*KEYS, *extras]])
-    check(studies.advanced_feature_model(spark, data_dir), with_and_without(rows, extras))
+    check(result, with_and_without(rows, extras))
 
 
-def test_shot_locations(spark, data_dir, labelled):
+@runs(studies.modern_era_shooting_model)
+def test_shot_locations(result, data_dir, labelled):
     lines = pd.read_parquet(f"{data_dir}/player_shooting.parquet").query("lg == 'NBA'")
     lines["detail"] = ~lines.team.str.fullmatch(r"\d+TM", na=False)
     chosen = lines.sort_values(["detail", "row_ord"]).drop_duplicates(KEYS).dropna(subset=KEYS)
     rows = labelled[labelled.season >= 1997].merge(chosen[[*KEYS, *SHOT_LOCATIONS]], how="left")
     expected = with_and_without(rows, list(SHOT_LOCATIONS))
-    check(studies.modern_era_shooting_model(spark, data_dir), expected)
+    check(result, expected)
 
 
-def test_ablation(spark, data_dir, labelled, plain_fits):
+@runs(studies.feature_ablation)
+def test_ablation(result, labelled, plain_fits):
     (train, test), expected = sides(labelled), []
     for key, columns in SETS.items():
         for name in columns:
             error = PlainRidge(train, [other for other in columns if other != name]).mae(test)
             increase = error - plain_fits[key, "ridge_regression"].mae(test)
             expected.append((key, name, error, increase))
-    check(studies.feature_ablation(spark, data_dir), expected)
+    check(result, expected)
 
 
-def test_collinearity(spark, data_dir, plain_fits):
+@runs(studies.feature_collinearity)
+def test_collinearity(result, plain_fits):
     expected = []
     for key, columns in SETS.items():
         fit = plain_fits[key, "linear_regression"]
         inflation = np.diag(np.linalg.inv(np.corrcoef(fit.matrix(fit.train).T)))
         expected += [(key, name, 1 - 1 / vif, vif) for name, vif in zip(columns, inflation)]
-    check(studies.feature_collinearity(spark, data_dir), expected)
+    check(result, expected)
 
 
-def test_forward_selection(spark, data_dir, labelled):
+@runs(studies.forward_feature_selection)
+def test_forward_selection(result, labelled):
     (train, test), chosen, expected = sides(labelled), [], []
     while len(chosen) < len(FEATURES):
         fits = [PlainRidge(train, [*chosen, name], 0) for name in FEATURES if name not in chosen]
         best = min(fits, key=lambda fit: fit.rmse(train))
         chosen = best.features
         expected.append((len(chosen), chosen[-1], best.r2(train), best.mae(test)))
-    check(studies.forward_feature_selection(spark, data_dir), expected)
+    check(result, expected)
 
 
-def test_lasso_meets_the_optimality_conditions(spark, data_dir, labelled, plain_fits):
+@runs(studies.lasso_regression)
+def test_lasso_meets_the_optimality_conditions(result, labelled, plain_fits):
     train, test = sides(labelled)
-    result = studies.lasso_regression(spark, data_dir).toPandas()
-    assert len(result) == 66 and (result.coefficient == 0).any()
-    for (key, alpha), rows in result.groupby(["feature_set_key", "alpha"]):
+    table = result.toPandas()
+    assert len(table) == 66 and (table.coefficient == 0).any()
+    for (key, alpha), rows in table.groupby(["feature_set_key", "alpha"]):
         fit = PlainRidge(train, SETS[key])
         fit.coefficients = rows.set_index("feature").coefficient[SETS[key]].to_numpy()
         pull, kept = fit.matrix(train).T @ fit.residuals(train) / len(train), fit.coefficients != 0
@@ -267,11 +287,12 @@ def test_lasso_meets_the_optimality_conditions(spark, data_dir, labelled, plain_
         assert rows.test_mae.tolist() == pytest.approx([fit.mae(test)] * len(rows))
 
 
-def test_median_regression_is_as_good_as_patient_reweighting(spark, data_dir, labelled):
+@runs(studies.median_regression)
+def test_median_regression_is_as_good_as_patient_reweighting(result, labelled):
     train, test = sides(labelled)
-    result = studies.median_regression(spark, data_dir).toPandas()
-    assert len(result) == 24
-    for key, rows in result.groupby("feature_set_key"):
+    table = result.toPandas()
+    assert len(table) == 24
+    for key, rows in table.groupby("feature_set_key"):
         fit, terms = PlainRidge(train, SETS[key]), rows.set_index("term").coefficient
         fit.intercept, fit.coefficients = terms["intercept"], terms[SETS[key]].to_numpy()
         assert rows.train_mae.tolist() == pytest.approx([fit.mae(train)] * len(rows))
@@ -285,7 +306,8 @@ def test_median_regression_is_as_good_as_patient_reweighting(spark, data_dir, la
         assert fit.mae(train) <= errors.mean() * 1.0005
 
 
-def test_player_and_season_effects_are_the_optimum(spark, data_dir, labelled):
+@runs(players.player_and_era_effects)
+def test_player_and_season_effects_are_the_optimum(result, labelled):
     design = pd.concat(
         {"player": pd.get_dummies(labelled.player_id), "season": pd.get_dummies(labelled.season)},
         axis=1,
@@ -296,4 +318,4 @@ def test_player_and_season_effects_are_the_optimum(spark, data_dir, labelled):
         (kind, str(label), int(size), y.mean() + effect)
         for (kind, label), size, effect in zip(design.columns, x.sum(axis=0), effects)
     ]
-    check(players.player_and_era_effects(spark, data_dir), expected)
+    check(result, expected)

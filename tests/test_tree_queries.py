@@ -1,5 +1,7 @@
 """The queries that fit trees at full size, judged by held-out accuracy and by their invariants."""
 
+from threading import Lock
+
 import pandas as pd
 import pytest
 
@@ -9,7 +11,7 @@ from panelstats.models.evaluation import ACTUAL, PREDICTED
 from panelstats.models.forest import Forest
 from panelstats.queries import jobs, models, studies
 from tests.brute_force import sides
-from tests.support import rows_of
+from tests.support import rows_of, runs
 
 # The most test error that each model may have, as a share of the baseline's, per feature set.
 ERROR_LIMITS = {
@@ -23,13 +25,14 @@ STRONGEST = [("full", "fga_per_game"), ("no_direct_scoring", "mp_per_game")]
 @pytest.fixture(scope="module", autouse=True)
 def ensembles_grown_once():
     """All tests here train on the same rows, so each ensemble need only be grown once."""
-    grown = {}
+    grown, locks = {}, {}
 
     def remembering(fit):
         def fit_once(learner, training, features):
             key = learner, features, training.summary.rows, round(training.summary.target_mean, 9)
-            if key not in grown:
-                grown[key] = fit(learner, training, features)
+            with locks.setdefault(key, Lock()):
+                if key not in grown:
+                    grown[key] = fit(learner, training, features)
             return grown[key]
 
         return fit_once
@@ -51,9 +54,9 @@ def board(spark, data_dir) -> pd.DataFrame:
     return jobs.modeling_job(spark, data_dir).toPandas().set_index("fitted_model_key")
 
 
-@pytest.mark.parametrize("query", ERROR_LIMITS)
-def test_held_out_accuracy(spark, data_dir, labelled, baseline_error, board, query):
-    predictions = query(spark, data_dir).toPandas()
+@runs(*ERROR_LIMITS)
+def test_held_out_accuracy(result, labelled, baseline_error, board, query):
+    predictions = result.toPandas()
     assert predictions.residual.equals(predictions[ACTUAL] - predictions[PREDICTED])
     for key, limit in ERROR_LIMITS[query].items():
         own = predictions[predictions.feature_set_key == key].merge(labelled, on=[*KEYS, "split"])
@@ -63,22 +66,25 @@ def test_held_out_accuracy(spark, data_dir, labelled, baseline_error, board, que
         assert error == pytest.approx(board.mae[f"{key}__{query.__name__}"])
 
 
-def test_best_models(spark, data_dir, board):
+@runs(models.best_models)
+def test_best_models(result, board):
     expected = {"overall": board.mae.idxmin(), **board.groupby("feature_set_key").mae.idxmin()}
-    chosen = rows_of(models.best_models(spark, data_dir), "role", "fitted_model_key")
+    chosen = rows_of(result, "role", "fitted_model_key")
     assert dict(chosen) == expected
 
 
-def test_errors_side_by_side(spark, data_dir, board):
-    table = models.model_mae_comparison(spark, data_dir).toPandas()
+@runs(models.model_mae_comparison)
+def test_errors_side_by_side(result, board):
+    table = result.toPandas()
     assert table.model_order.tolist() == list(range(6))
     for key, own in board.sort_values("model_order").groupby("feature_set_key"):
         assert table[f"mae_{key}"].tolist() == pytest.approx(own.mae.tolist())
         assert table[f"best_{key}"].tolist() == (own.mae == own.mae.min()).tolist()
 
 
-def test_the_best_models_reload_unchanged(spark, data_dir, board):
-    rows = {row.role: row for row in jobs.best_model_store(spark, data_dir).collect()}
+@runs(jobs.best_model_store)
+def test_the_best_models_reload_unchanged(result, board):
+    rows = {row.role: row for row in result.collect()}
     assert rows["overall"].fitted_model_key == board.mae.idxmin()
     assert rows["no_direct_scoring"].mae >= rows["overall"].mae
     for row in rows.values():
@@ -86,7 +92,8 @@ def test_the_best_models_reload_unchanged(spark, data_dir, board):
         assert row.reloaded_mae == pytest.approx(board.mae[row.fitted_model_key])
 
 
-def test_a_resumed_run_writes_each_output_once(spark, data_dir, by_sql, labelled):
+@runs(jobs.rebuild_all_job)
+def test_a_resumed_run_writes_each_output_once(result, by_sql, labelled):
     earlier = {"player_season_dataset", "preprocessing_summary"}
     modeling = {
         "model_performance": 12,
@@ -94,51 +101,55 @@ def test_a_resumed_run_writes_each_output_once(spark, data_dir, by_sql, labelled
         "all_season_predictions": 12 * len(labelled),
         "feature_effects": 88,
     }
-    rows = jobs.rebuild_all_job(spark, data_dir).collect()
+    rows = result.collect()
     assert len(rows) == 11
     for name, _, attempt, count in rows:
         assert attempt == (1 if name in earlier else 2)
         assert count == (modeling[name] if name in modeling else by_sql(name).num_rows)
 
 
-def test_importances(spark, data_dir):
-    importances = models.feature_importances(spark, data_dir)
-    assert importances.count() == importances.where("value >= 0").count() == 44
-    totals = importances.groupBy("fitted_model_key").sum("value").collect()
+@runs(models.feature_importances)
+def test_importances(result):
+    assert result.count() == result.where("value >= 0").count() == 44
+    totals = result.groupBy("fitted_model_key").sum("value").collect()
     assert [total for _, total in totals] == pytest.approx([1] * 4)
-    first = rows_of(importances.where("rank = 1"), "feature_set_key", "feature")
+    first = rows_of(result.where("rank = 1"), "feature_set_key", "feature")
     assert first == sorted(STRONGEST * 2)
 
 
-def test_top_forest_features(spark, data_dir):
-    top = models.top_feature_effects(spark, data_dir)
-    assert [row.rank for row in top.collect()] == [*range(1, 11), *range(1, 9)]
-    assert rows_of(top.where("rank = 1"), "feature_set_key", "feature") == STRONGEST
+@runs(models.top_feature_effects)
+def test_top_forest_features(result):
+    assert [row.rank for row in result.collect()] == [*range(1, 11), *range(1, 9)]
+    assert rows_of(result.where("rank = 1"), "feature_set_key", "feature") == STRONGEST
 
 
-def test_effects_of_one_feature_set(spark, data_dir):
-    rows = models.effects_filter(spark, data_dir).collect()
+@runs(models.effects_filter)
+def test_effects_of_one_feature_set(result):
+    rows = result.collect()
     assert [row.feature_set for row in rows] == ["No Direct Scoring Components"] * 32
     assert rows == sorted(rows, key=lambda row: (row.model, -abs(row.value), row.feature))
 
 
-def test_permutation_importance(spark, data_dir, board):
-    rows = sorted(studies.permutation_importance(spark, data_dir).collect(), key=lambda r: r.rank)
+@runs(studies.permutation_importance)
+def test_permutation_importance(result, board):
+    rows = sorted(result.collect(), key=lambda r: r.rank)
     assert rows[0].feature == "mp_per_game"
     unshuffled = board.mae["no_direct_scoring__hist_gradient_boosting"]
     assert [row.base_mae for row in rows] == pytest.approx([unshuffled] * 8)
 
 
-def test_tree_tuning(spark, data_dir, labelled, baseline_error):
-    rows = studies.tree_cv_tuning(spark, data_dir).collect()
+@runs(studies.tree_cv_tuning)
+def test_tree_tuning(result, labelled, baseline_error):
+    rows = result.collect()
     assert [(row.folds, row.scored_rows) for row in rows] == [(5, len(sides(labelled)[0]))] * 6
     assert all(row.cv_mae <= 0.65 * baseline_error for row in rows)
     (chosen,) = (row for row in rows if row.chosen or row.test_mae is not None)
     assert chosen == min(rows, key=lambda row: (row.cv_mae, row.max_depth, -row.min_leaf_rows))
 
 
-def test_ensemble_tuning(spark, data_dir, baseline_error):
-    rows = studies.ensemble_cv_tuning(spark, data_dir).collect()
+@runs(studies.ensemble_cv_tuning)
+def test_ensemble_tuning(result, baseline_error):
+    rows = result.collect()
     assert sum(row.trees_per_trial * row.folds for row in rows) <= 720
     winners = {row.model_key: row.test_mae for row in rows if row.chosen}
     assert len(winners) == 2 and max(winners.values()) <= 0.5 * baseline_error
