@@ -6,6 +6,7 @@ import sys
 from argparse import Namespace
 from collections.abc import Sequence
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -132,10 +133,19 @@ def _show(spark: SparkSession, args: Namespace) -> DataFrame:
     return Reports(spark, args.reports)[args.report].read()
 
 
+def _search_text(spark: SparkSession, args: Namespace) -> str:
+    """The text, checked by the engine that will use it, so that a typo fails before any job."""
+    try:
+        spark._jvm.java.util.regex.Pattern.compile(args.text)
+    except IllegalArgumentException as error:
+        raise UnusableInputError(f"{args.text!r} is not a regular expression") from error
+    return args.text
+
+
 def _search(spark: SparkSession, args: Namespace) -> DataFrame:
     """Look up the seasons of players by name."""
     seasons, _ = load_or_build(spark, args.data)
-    return search_players(seasons, args.text)
+    return search_players(seasons, _search_text(spark, args))
 
 
 def _stored_predictions(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -147,7 +157,7 @@ def _predictions(spark: SparkSession, args: Namespace) -> DataFrame:
     """Look up one fit's stored predictions for players by name."""
     predictions = _stored_predictions(spark, args)
     shown = [name for name in predictions.columns if not name.endswith("_key")]
-    return search_players(predictions, args.text, shown)
+    return search_players(predictions, _search_text(spark, args), shown)
 
 
 def _misses(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from panelstats.sources.download import with_file_position
-from panelstats.sources.folders import PathLike
+from panelstats.sources.folders import Location, PathLike
 from panelstats.sources.store import KeyedTable
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -19,12 +19,20 @@ _starting = Lock()
 
 def watch_tables(spark: SparkSession, inbox: PathLike, schema: StructType | str) -> DataFrame:
     """A stream of the rows of Parquet files that arrive in the folder or below it."""
-    return spark.readStream.schema(schema).parquet(str(inbox), recursiveFileLookup=True)
+    reader = spark.readStream.schema(schema)
+    return reader.parquet(_existing(spark, inbox), recursiveFileLookup=True)
 
 
 def watch_text_files(spark: SparkSession, inbox: PathLike, pattern: str) -> DataFrame:
     """A stream of the lines of arriving text files, each with its place in its file."""
-    return with_file_position(spark.readStream.text(str(inbox), pathGlobFilter=pattern))
+    text = spark.readStream.text(_existing(spark, inbox), pathGlobFilter=pattern)
+    return with_file_position(text)
+
+
+def _existing(spark: SparkSession, inbox: PathLike) -> str:
+    if not Location(spark, inbox).exists():
+        raise FileNotFoundError(f"There is no folder to watch at {inbox}")
+    return str(inbox)
 
 
 @dataclass(frozen=True)

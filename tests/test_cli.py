@@ -36,6 +36,7 @@ def test_inspect_stream_and_query(run, data_dir, tmp_path):
     inbox = f"{data_dir}/player_totals.parquet"
     run("stream", "player-seasons", "--inbox", inbox, "--output", tmp_path)
     assert "2026" in run("search", ".", "--data", tmp_path, "--rows", 500)
+    assert "not a regular expression" in run("search", "(", "--data", tmp_path, status=1)
     saved = ("--output", tmp_path / "highlights", "--format", "csv")
     assert "highest_scoring" in run("query", "season_highlights", "--tables", data_dir, *saved)
 
@@ -44,5 +45,7 @@ def test_missing_input_is_explained(run, tmp_path):
     assert "Player Totals" in run("build", "--raw", tmp_path, "--data", tmp_path, status=1)
     complaint = run("profile", "--data", tmp_path, "--reports", tmp_path, status=1)
     assert "No complete table" in complaint
+    absent = ("--inbox", tmp_path / "absent", "--output", tmp_path)
+    assert "no folder to watch" in run("stream", "latest-lines", *absent, status=1)
     with pytest.raises(SystemExit):
         run("stream", "scoring", "--inbox", tmp_path, "--output", tmp_path)
