@@ -11,7 +11,7 @@ from panelstats.plans.build import FROM_RAW_TOTALS, DataFolder, load_or_build
 from panelstats.plans.raw import RawData, source_order
 from panelstats.session import concurrently
 from panelstats.sources.folders import Location, PathLike
-from panelstats.sources.scratch import as_lookup, materialize
+from panelstats.sources.scratch import materialize
 from panelstats.sources.store import KeyedTable, StoredTable
 
 
@@ -59,7 +59,8 @@ def refresh_seasons(totals: StoredTotals, seasons: KeyedTable, messages: DataFra
     """
     totals.merge(messages)
     named = in_league(messages).where(updates.has_line_key())
-    touched = as_lookup(named.select(*KEYS).distinct())
+    # Once stored, the keys have a known size, by which Spark decides whether to broadcast them.
+    touched = materialize(named.select(*KEYS).distinct())
     redone = player_seasons(totals.read(touched), updates.MERGED_ORDER)
     changes = materialize(updates.differences(seasons.read(touched), redone))
     # A removed player-season has no new values, not even a count of its lines.

@@ -9,7 +9,7 @@ from panelstats.operators.consolidate import detail_sums, keyed_lines
 from panelstats.operators.joins import with_group_summary
 from panelstats.operators.quality import mismatched_cells
 from panelstats.sources.folders import Location
-from panelstats.sources.scratch import as_lookup, materialize, scratch_scope
+from panelstats.sources.scratch import materialize, scratch_scope
 from panelstats.sources.store import KeyedTable
 from panelstats.streaming.runner import StreamRun
 
@@ -33,7 +33,7 @@ def monitor_subtotals(totals: DataFrame, run: StreamRun, statuses: KeyedTable) -
         with scratch_scope():
             changed = materialize(batch)
             tallies.upsert(changed)
-            touched = as_lookup(changed.select(*KEYS).distinct())
+            touched = materialize(changed.select(*KEYS).distinct())
             statuses.upsert(_statuses(tallies.read(touched)))
 
     return run.each_batch(running, update)
