@@ -33,6 +33,7 @@ class BinEdges:
         values = long_form(self._rows, [], self._features).where("value IS NOT NULL")
         ties = values.groupBy("feature", "value").agg(F.count("*").alias("ties"))
         middle_rank = F.col("running_total") - F.col("ties") / 2
+        # At most one row per feature and code comes back.
         bins = (
             with_running_total(ties, ["feature"], ["value"], F.col("ties"))
             .groupBy("feature", F.floor(middle_rank / F.col("group_total") * LAST_CODE))

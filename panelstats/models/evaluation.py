@@ -173,7 +173,7 @@ def bootstrap_intervals(
     """A 95% interval for each fit's test error, from the result of ``score_all``.
 
     Each row draws its own count for every resample, so no resample is ever gathered, and all fits
-    are judged on the same ones.
+    are judged on the same ones. The percentiles are taken over one figure per resample.
     """
     keys = [fit.key for fit in fits]
     errors = held_out_side(scored).select(

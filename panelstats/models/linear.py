@@ -154,5 +154,6 @@ def score_by_cell(
         for i, name in enumerate(features)
     )
     prediction = F.expr(" + ".join(["nanvl(_intercept, NULL)", *contributions]))
+    # One short row per fit, however many rows are scored.
     scored = rows.join(F.broadcast(models), cell).withColumn("residual", F.col(target) - prediction)
     return scored.drop("_intercept", "_terms")

@@ -52,7 +52,8 @@ def split_rows(
 def _among_smallest(rows: DataFrame, order: Sequence[str], share: Fraction) -> Column:
     """A test for being among the first rows by digest, found without sorting the table.
 
-    Counts per digest prefix show which prefix holds the last wanted row; only its rows are sorted.
+    Each pass counts the rows under 4,096 digest prefixes, which shows the one that holds the last
+    wanted row. Only that prefix's rows are sorted, once they are few enough.
     """
     digest, prefix, wanted, size = F.col(order[0]), "", None, math.inf
     while size > SORTABLE_ROWS and len(prefix) < _DIGEST_LENGTH:

@@ -80,6 +80,7 @@ def summarize_scopes(
         return {}
     columns = [*features, target]
     cells = sorted(set().union(*scopes.values()))
+    # Cells are folds or periods, so this table and the summaries do not grow with the rows.
     members = [(value, index) for index, own in enumerate(scopes.values()) for value in own]
     membership = small_table(rows.sparkSession, members, f"`{cell}` bigint, scope int")
     # Equal values are counted before they are handed to every scope that covers them.

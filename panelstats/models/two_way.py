@@ -26,12 +26,12 @@ def player_and_season_effects(
 ) -> DataFrame:
     """One row per player and per season, with the overall mean plus its effect."""
     rows = materialize(drop_missing(seasons, [target]).select(*KEYS, target))
+    # This bounds all that is held per season below: a career, the equations and their solution.
     years = periods(rows, "season")
     totals = sorted(rows.groupBy("season").agg(F.count("*"), F.sum(target)).collect())
     sizes, sums = np.array([row[1:] for row in totals], float).reshape(-1, 2).T
     mean = float(sums.sum() / max(sizes.sum(), 1))
 
-    # A career lists each season at most once, and ``periods`` has bounded their number.
     careers = rows.groupBy("player_id").agg(
         F.collect_set("season").alias("seasons"), F.sum(F.col(target) - mean).alias("excess")
     )
