@@ -1,10 +1,15 @@
 """Plans that must hold for tables far larger than a test can use."""
 
 import re
+import subprocess
+import sys
 
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from panelstats.columns import KEYS, TARGET
+from panelstats.models.examples import chunks
+from panelstats.models.tree_arrays import grow_branch
 from panelstats.operators.joins import with_group_summary
 from panelstats.queries import inputs, players
 from panelstats.sources import scratch
@@ -60,3 +65,9 @@ def test_reading_a_changed_table_splits_its_hot_key(spark, configure, tmp_path):
     current = table.read()
     assert len(current.collect()) == 40_000
     assert "skew=true" in physical_plan(current)
+
+
+def test_task_code_loads_where_the_package_is_not_installed():
+    program = "import pickle, sys; sys.modules['panelstats'] = None; pickle.load(sys.stdin.buffer)"
+    shipped = cloudpickle.dumps((chunks, grow_branch))
+    subprocess.run([sys.executable, "-c", program], input=shipped, check=True, timeout=60)

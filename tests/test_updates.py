@@ -13,7 +13,7 @@ from panelstats.operators.consolidate import player_seasons
 from panelstats.operators.csv_files import TOTALS_FILES
 from panelstats.operators.updates import MERGED_ORDER
 from panelstats.plans.build import DataFolder
-from panelstats.plans.refresh import StoredTotals, refresh_seasons
+from panelstats.plans.refresh import StoredTotals, refresh_dataset, refresh_seasons
 from panelstats.queries import streams
 from panelstats.queries.jobs import incremental_dataset_refresh
 from panelstats.sources.folders import Location
@@ -98,6 +98,21 @@ def test_a_refresh_can_be_resumed_and_repeated(spark, tmp_path):
     assert_same_rows(data.seasons.read(), player_seasons(totals.read(), MERGED_ORDER))
 
 
+def test_refreshes_add_up_until_the_next_build(spark, tmp_path):
+    raw, data = tmp_path / "raw", DataFolder(spark, tmp_path)
+    snapshot = totals_table(spark, [{"pts": 1}])
+    snapshot.write.parquet(str(raw / "player_totals.parquet"))
+
+    def points_after(update: tuple) -> list[tuple]:
+        refresh_dataset(spark, raw, tmp_path, messages(spark, update))
+        return rows_of(data.seasons.read(), "pts")
+
+    assert points_after(message(1, 0, team="BBB", pts=10)) == [(11,)]
+    assert points_after(message(2, 0, team="CCC", pts=100)) == [(111,)]
+    data.store_seasons(snapshot)
+    assert points_after(message(3, 0, team="DDD", pts=1000)) == [(1001,)]
+
+
 def test_a_refresh_reports_what_a_rebuild_would_change(spark, data_dir, by_sql):
     rebuilt = player_seasons(spark.createDataFrame(by_sql("totals_upsert")), MERGED_ORDER).toArrow()
     before, after = (
@@ -173,6 +188,25 @@ def test_seasons_follow_lines_in_any_order_despite_a_stop(spark, tmp_path, monke
     assert_same_rows(deliver(lines.where("row_ord = 1")), player_seasons(lines))
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
+    job, inbox = jobs.latest_lines(Location(spark, tmp_path)), tmp_path / "inbox"
+    inbox.mkdir()
+    run = StreamRun(tmp_path / "checkpoint", interval="200 milliseconds", state_partitions=2)
+    newer, older = message(1, hour=9, pts=90), message(2, hour=1, pts=10)
+    running = job.start(watch_tables(spark, inbox, FEED_SCHEMA), run)
+    try:
+        for number, batch in enumerate([[newer], [older, newer]]):
+            messages(spark, *batch).write.parquet(str(tmp_path / "staged"))
+            (tmp_path / "staged").rename(inbox / str(number))
+            # The first call may return on a look at the inbox that began before the delivery.
+            running.processAllAvailable()
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows_of(job.read(), "update_id", "pts", "versions") == [(1, 90, 2)]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_mismatch_clears_when_the_last_detail_arrives(spark, tmp_path):
     subtotal = {"team": "2TM", "g": 3, "pts": 30}
     lines = totals_table(spark, [subtotal, subtotal, {"g": 1, "pts": 10}, {"g": 2, "pts": 20}])
