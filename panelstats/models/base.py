@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from threading import Lock
 from typing import ClassVar, Protocol, Self
 
 from pyspark.sql import DataFrame
@@ -15,15 +16,19 @@ from panelstats.models.summary import TrainingSummary, summarize
 from panelstats.sources.folders import Location
 
 
-@dataclass(frozen=True)
+@dataclass
 class Training:
-    """Training rows with the statistics that all fits on them share."""
+    """Training rows with the statistics that their fits share, each computed when first needed."""
 
     rows: DataFrame
-    summary: TrainingSummary
+    features: Sequence[str]
     edges: BinEdges
     target: str = TARGET
     keys: Sequence[str] = KEYS
+    known_summary: TrainingSummary | None = None
+
+    def __post_init__(self):
+        self._summarizing = Lock()
 
     @classmethod
     def of(
@@ -33,7 +38,14 @@ class Training:
         target: str = TARGET,
         keys: Sequence[str] = KEYS,
     ) -> Self:
-        return cls(rows, summarize(rows, features, target), BinEdges(rows, features), target, keys)
+        return cls(rows, features, BinEdges(rows, features), target, keys)
+
+    @property
+    def summary(self) -> TrainingSummary:
+        with self._summarizing:
+            if self.known_summary is None:
+                self.known_summary = summarize(self.rows, self.features, self.target)
+        return self.known_summary
 
 
 @dataclass(frozen=True, eq=False)
@@ -41,10 +53,11 @@ class Regressor(ABC):
     """A fitted model. It carries its own fill values and scaling, so it scores raw features."""
 
     effect_type: ClassVar[str]
+    scores_streams: ClassVar[bool] = True
     scalings: dict[str, Scaling]
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
-        """The rows, batch or streaming, with the prediction in a new column."""
+        """The rows with the prediction in a new column. See ``scores_streams`` for a stream."""
         require_columns(rows, self.scalings, "the rows to score")
         return self._score(rows, output)
 

@@ -1,53 +1,67 @@
 """Cutting features into bins of equal frequency, which are the candidate splits of ensembles."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 from threading import Lock
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelstats.models.tree_arrays import LAST_CODE
+from panelstats.models.features import Scaling
 from panelstats.operators.quantiles import long_form
 from panelstats.operators.ranking import with_running_total
 
+BINS = 255
+
 
 class BinEdges:
     """Each feature's bin edges, computed from all the rows when a fit first asks for them.
 
     The edges come from exact ranks rather than a sample, so they do not depend on partitioning.
+    A feature with no more values than bins gets a bin for each, however rare.
     """
 
     def __init__(self, rows: DataFrame, features: Sequence[str]):
         self._rows, self._features = rows, features
-        self._edges: dict[str, np.ndarray] | None = None
+        self._edges: dict[str, list[float]] | None = None
         self._lock = Lock()
 
-    def __getitem__(self, feature: str) -> np.ndarray:
+    def __getitem__(self, feature: str) -> list[float]:
         with self._lock:
             if self._edges is None:
                 self._edges = self._compute()
         return self._edges[feature]
 
-    def _compute(self) -> dict[str, np.ndarray]:
+    def _compute(self) -> dict[str, list[float]]:
         values = long_form(self._rows, [], self._features).where("value IS NOT NULL")
         ties = values.groupBy("feature", "value").agg(F.count("*").alias("ties"))
+        few = [name for name, count in ties.groupBy("feature").count().collect() if count <= BINS]
+        ties = ties.withColumn("ties", F.when(F.col("feature").isin(few), 1).otherwise(ties.ties))
         middle_rank = F.col("running_total") - F.col("ties") / 2
         # At most one row per feature and code comes back.
         bins = (
             with_running_total(ties, ["feature"], ["value"], F.col("ties"))
-            .groupBy("feature", F.floor(middle_rank / F.col("group_total") * LAST_CODE))
+            .groupBy("feature", F.floor(middle_rank / F.col("group_total") * BINS))
             .agg(F.min("value").alias("low"), F.max("value").alias("high"))
             .collect()
         )
 
-        def halfway_between_bins(name: str) -> np.ndarray:
+        def halfway_between_bins(name: str) -> list[float]:
             own = sorted((row.low, row.high) for row in bins if row.feature == name)
-            return np.array([(lower[1] + upper[0]) / 2 for lower, upper in zip(own, own[1:])])
+            return [(lower[1] + upper[0]) / 2 for lower, upper in zip(own, own[1:])]
 
         return {name: halfway_between_bins(name) for name in self._features}
 
 
-def encode(edges: Sequence[np.ndarray], columns: Sequence) -> np.ndarray:
-    """The bin codes of filled feature columns, one array row per feature."""
-    return np.array([np.searchsorted(cuts, x) for cuts, x in zip(edges, columns)], np.uint8)
+def bin_codes(scalings: Mapping[str, Scaling], edges: Sequence[Sequence[float]]) -> Column:
+    """An array with the bin of each filled feature, found by binary search among its edges."""
+
+    def code(value: Column, cuts: Column) -> Column:
+        def advance(below: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, below + step - 1) < value, below + step).otherwise(below)
+
+        steps = [2**power for power in reversed(range(BINS.bit_length()))]
+        return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+    filled = F.array(*(F.expr(scaling.filled_sql(name)) for name, scaling in scalings.items()))
+    return F.zip_with(filled, F.from_json(F.lit(json.dumps(edges)), "array<array<double>>"), code)

@@ -1,160 +1,196 @@
 """Gradient-boosted trees on binned features, with squared error and an L2 penalty on leaves.
 
-Boosting is sequential, but a Spark job for every level of every tree would mean thousands of scans.
-Trees are therefore added in stages. A stage deals the rows out among its trees, and each tree takes
-its shape from the residuals of its share. One more scan then counts, over all rows, how the trees'
-leaves overlap. Those counts give every tree exactly the leaf values that it would get from the
-residuals left by all trees before it.
+Trees are added one at a time. For each level of each tree, one aggregation sums the current
+residuals of all fitted rows by node, feature and bin. That histogram and the model have a size
+that only the settings decide, so the best cuts are read off locally and the trees are literals.
 """
 
+import json
+import math
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from panelstats.models.array_sums import sum_arrays
 from panelstats.models.base import Regressor, Training
-from panelstats.models.ensemble import TreeEnsemble
-from panelstats.models.examples import SCHEMA, Chunk, binned_examples, chunks
+from panelstats.models.bins import BINS, bin_codes
+from panelstats.models.examples import BinnedModel, binned_examples, target_unit
+from panelstats.models.features import Scaling
 from panelstats.models.linear import MeanBaseline
 from panelstats.models.split import SEED
-from panelstats.models.tree_arrays import LAST_CODE, Tree, route, uniform_draws
-from panelstats.models.tree_growth import Growth, Sampler, grow_trees
+from panelstats.sources.folders import Location
 from panelstats.sources.scratch import ScratchFolder
 
-# Scans apply recent trees on the fly. The residuals are stored afresh after this many trees, or
-# once trees times rows makes that the cheaper way.
-TREES_BETWEEN_CHECKPOINTS = 60
-LOOKUPS_BETWEEN_CHECKPOINTS = 15_000_000
-EARLY_STOPPING_ABOVE_ROWS = 10_000
+# Node n has the children 2n + 1 and 2n + 2. A node that is not split cuts above all bins, so
+# every row reaches the last level, whose nodes have the values.
+TREE = "struct<feature: array<int>, cut: array<int>, value: array<bigint>>"
+MAX_DEPTH = 10
+FEWEST_ROWS_PER_TASK = 8_000
+MOST_ROWS_PER_TASK = 4_000_000
+MOST_REDUCERS = 64
 
-_VALIDATION_STREAM = -2
+Tree = dict[str, list[int]]
+
+
+@dataclass(frozen=True, eq=False)
+class BoostedModel(BinnedModel):
+    trees: list[Tree]
+    depth: int
+
+    def size(self) -> tuple[int, int, int]:
+        """The numbers of trees, splits and levels."""
+        splits = sum(cut < BINS for tree in self.trees for cut in tree["cut"])
+        return len(self.trees), splits, self.depth
+
+    def _score(self, rows: DataFrame, output: str) -> DataFrame:
+        # The lambda binds the bins, which Spark would otherwise find again at every node.
+        total = F.expr(f"transform(array(_bins), bins -> {_sum_sql(self.trees, self.depth)})[0]")
+        binned = rows.withColumn("_bins", bin_codes(self.scalings, self.edges))
+        return binned.withColumn(output, self.base + total * self.unit).drop("_bins")
+
+    def effects(self) -> dict[str, float]:
+        return {}
+
+    def save(self, folder: Location) -> None:
+        self._save_figures(folder)
+
+    @classmethod
+    def load(cls, folder: Location, scalings: dict[str, Scaling]) -> Self:
+        return cls(scalings, **cls._load_figures(folder))
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Adds up to ``trees`` trees. ``min_leaf_rows`` applies to the share that shapes a tree.
+    """Adds up to ``trees`` trees.
 
-    On larger data, ``validation_share`` of the training rows is held back, and boosting stops
-    when a stage no longer lowers their error.
+    Whatever their number, ``validation_share`` of the training rows is held back. Every
+    ``patience`` trees their error is measured, and if it has not fallen, boosting ends without
+    those trees. With a share of 0, all rows are fitted and nothing stops early.
     """
 
     trees: int = 300
     learning_rate: float = 0.05
     l2_penalty: float = 0.01
-    max_depth: int = 6
-    min_leaf_rows: int = 3
-    trees_per_stage: int = 20
+    max_depth: int = 4
+    min_leaf_rows: int = 10
     validation_share: float = 0.1
+    patience: int = 10
     seed: int = SEED
 
+    def __post_init__(self):
+        if not 1 <= self.max_depth <= MAX_DEPTH:
+            raise ValueError(f"Boosted trees have from 1 to {MAX_DEPTH} levels")
+
     def fit(self, training: Training, features: Sequence[str]) -> Regressor:
         summary, scalings = training.summary, training.summary.usable(features)
         if not scalings:
             return MeanBaseline().fit(training, features)
-        held_back = self.validation_share if summary.rows > EARLY_STOPPING_ABOVE_ROWS else 0.0
-        trees: list[Tree] = []
-        stored, least_error = 0, np.inf
-        interval = min(TREES_BETWEEN_CHECKPOINTS, LOOKUPS_BETWEEN_CHECKPOINTS / summary.rows)
-
-        with ScratchFolder(training.rows.sparkSession) as folder:
-            examples = folder.hold(binned_examples(training, scalings, self.seed))
+        spark, trees, least_error = training.rows.sparkSession, [], math.inf
+        tasks = _task_count(spark, summary.rows)
+        examples = binned_examples(training, scalings, self.seed).repartition(tasks, "seed")
+        held_back = f"pmod(seed, 1000000) < {self.validation_share * 1e6} AS held_back"
+        with ScratchFolder(_session_for_small_results(spark, tasks)) as scratch:
+            examples = scratch.hold(examples.selectExpr("bins", "target AS residual", held_back))
             while len(trees) < self.trees:
-                if len(trees) - stored >= interval:
-                    examples = folder.hold(_with_residuals(examples, trees[stored:]))
-                    stored = len(trees)
-                recent, count = trees[stored:], min(self.trees_per_stage, self.trees - len(trees))
-                growth = Growth(count, len(scalings), self.max_depth, self.min_leaf_rows, 1 / count)
-                shares = _deal(recent, count, len(trees), held_back)
-                shapes, _ = grow_trees(examples, summary, shares, growth)
-                overlaps, residuals, error = _leaf_totals(examples, recent, shapes, held_back)
-                if held_back and error >= least_error:
-                    del trees[-self.trees_per_stage :]
+                recent = []
+                with _cached(examples.where("NOT held_back").coalesce(tasks)) as fitted:
+                    for _ in range(min(self.patience, self.trees - len(trees))):
+                        recent.append(self._grow(fitted, recent))
+                advanced = examples.selectExpr("bins", self._residual(recent), "held_back")
+                examples = scratch.hold(advanced)
+                (error,) = examples.where("held_back").selectExpr("sum(pow(residual, 2))").first()
+                if error is not None and error >= least_error:
                     break
-                least_error = error
-                trees += self._with_leaf_values(shapes, overlaps, residuals)
+                trees, least_error = trees + recent, error
         edges = [training.edges[name] for name in scalings]
-        return TreeEnsemble(scalings, edges, trees, summary.target_mean)
-
-    def _with_leaf_values(
-        self, shapes: list[Tree], overlaps: np.ndarray, residuals: np.ndarray
-    ) -> list[Tree]:
-        """Fit the trees in turn, each to what the earlier ones leave of every leaf's residual."""
-        steps, fitted = np.zeros(len(residuals)), []
-        for shape, own in zip(shapes, _leaf_slots(shapes)):
-            remaining = residuals[own] - overlaps[own] @ steps
-            weight = np.diag(overlaps)[own] + self.l2_penalty
-            steps[own] = self.learning_rate * remaining / np.where(weight > 0, weight, 1)
-            value = np.zeros_like(shape.value)
-            value[shape.threshold == LAST_CODE] = steps[own]
-            fitted.append(shape._replace(value=value))
-        return fitted
-
-
-def _residuals(chunk: Chunk, trees: list[Tree]) -> np.ndarray:
-    residual = chunk.target.copy()
-    for tree in trees:
-        residual -= tree.value.take(route(tree, chunk.codes))
-    return residual
-
-
-def _with_residuals(examples: DataFrame, trees: list[Tree]) -> DataFrame:
-    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            yield chunk._replace(target=_residuals(chunk, trees)).to_batch()
-
-    return examples.mapInArrow(advance, SCHEMA)
-
-
-def _is_fitted(chunk: Chunk, held_back: float) -> np.ndarray:
-    return uniform_draws(chunk.seed, _VALIDATION_STREAM) >= held_back
-
-
-def _deal(recent: list[Tree], count: int, stream: int, held_back: float) -> Sampler:
-    """Give every fitted example, with its residual, to exactly one of the stage's trees."""
-
-    def sampler(chunk: Chunk):
-        residual = _residuals(chunk, recent)
-        owner = (uniform_draws(chunk.seed, stream) * count).astype(int)
-        owner[~_is_fitted(chunk, held_back)] = -1
-        for tree in range(count):
-            chosen = np.flatnonzero(owner == tree)
-            yield chosen, residual[chosen], 1
-
-    return sampler
-
-
-def _leaf_slots(shapes: list[Tree]) -> list[slice]:
-    """Where each tree's leaves stand when those of all the trees are numbered through."""
-    ends = np.cumsum([np.count_nonzero(shape.threshold == LAST_CODE) for shape in shapes]).tolist()
-    return [slice(start, end) for start, end in zip([0, *ends], ends)]
-
-
-def _leaf_totals(
-    examples: DataFrame, recent: list[Tree], shapes: list[Tree], held_back: float
-) -> tuple[np.ndarray, np.ndarray, float]:
-    """The rows each leaf shares with itself and earlier leaves, each leaf's residual sum, and
-    the squared error of the held-back rows."""
-    slots = _leaf_slots(shapes)
-    leaves = slots[-1].stop
-
-    def per_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for chunk in chunks(batches):
-            residual, fitted = _residuals(chunk, recent), _is_fitted(chunk, held_back)
-            totals = np.zeros((leaves + 1, leaves + 1))
-            totals[-1, -1] = np.square(residual[~fitted]).sum()
-            codes, residual, reached = chunk.codes.compress(fitted, axis=1), residual[fitted], []
-            for shape, own in zip(shapes, slots):
-                leaf = (np.cumsum(shape.threshold == LAST_CODE) - 1).take(route(shape, codes))
-                totals[own, -1] = np.bincount(leaf, residual, own.stop - own.start)
-                reached.append(leaf)
-                for other_leaf, other in zip(reached, slots):
-                    block = totals[own, other]
-                    pairs = np.bincount(leaf * block.shape[1] + other_leaf, minlength=block.size)
-                    block[:] = pairs.reshape(block.shape)
-            yield totals
-
-    totals = sum_arrays(examples, per_chunk, (leaves + 1, leaves + 1))
-    return totals[:-1, :-1], totals[:-1, -1], totals[-1, -1]
+        unit = target_unit(training)
+        return BoostedModel(scalings, edges, summary.target_mean, unit, trees, self.max_depth)
+
+    def _residual(self, recent: list[Tree]) -> str:
+        """What is left after the trees that the stored residuals do not yet reflect."""
+        return f"residual - {_sum_sql(recent, self.max_depth)} AS residual"
+
+    def _grow(self, fitted: DataFrame, recent: list[Tree]) -> Tree:
+        tree, residual = {"feature": [], "cut": []}, self._residual(recent)
+        for depth in range(self.max_depth):
+            place = _place_sql(f"from_json('{json.dumps(tree)}', '{TREE}')", depth)
+            placed = fitted.selectExpr("bins", residual, f"{place} AS place")
+            feature, cut, (rows, totals) = self._best_cuts(_histogram(placed, 2**depth))
+            tree["feature"] += feature.tolist()
+            tree["cut"] += cut.tolist()
+        values = self.learning_rate * totals / self._penalized(rows)
+        return tree | {"value": np.rint(values).astype(int).tolist()}
+
+    def _best_cuts(self, histogram: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each node's best feature and cut, and the rows and residual totals of the next level."""
+        left = histogram.cumsum(axis=-1)
+        whole = left[..., -1:]
+        sides = np.stack([left, whole - left], axis=-1)
+        gains = self._score(sides).sum(axis=-1) - self._score(whole)
+        gains[sides[0].min(axis=-1) < max(self.min_leaf_rows, 1)] = 0
+        nodes = np.arange(len(gains))
+        feature, cut = np.divmod(gains.reshape(len(nodes), -1).argmax(axis=1), BINS + 1)
+        cut[gains[nodes, feature, cut] <= 0] = BINS
+        return feature, cut, sides[:, nodes, feature, cut].reshape(2, -1)
+
+    def _score(self, sums: np.ndarray) -> np.ndarray:
+        rows, totals = sums
+        return np.square(totals, dtype=float) / self._penalized(rows)
+
+    def _penalized(self, rows: np.ndarray) -> np.ndarray:
+        return np.maximum(rows, 1) + self.l2_penalty
+
+
+def _histogram(placed: DataFrame, nodes: int) -> np.ndarray:
+    """Row counts and residual totals, each by node, feature and bin."""
+    cells = placed.selectExpr("place", "residual", "posexplode(bins) AS (feature, bin)")
+    number = F.expr(f"(feature * {nodes} + place) * {BINS + 1} + bin")
+    sums = cells.groupBy(number).agg(F.expr("count(*)"), F.expr("sum(residual)")).toArrow()
+    cell, rows, totals = (column.to_numpy() for column in sums.columns)
+    features = cell.max(initial=0) // (nodes * (BINS + 1)) + 1
+    histogram = np.zeros((2, features * nodes * (BINS + 1)), np.int64)
+    histogram[:, cell] = rows, totals
+    return histogram.reshape(2, features, nodes, BINS + 1).swapaxes(1, 2)
+
+
+def _place_sql(tree: str, depth: int) -> str:
+    """Which node of a level, counted from the left, the column ``bins`` reaches."""
+    step = f"2 * node + 1 + int(bins[{tree}.feature[node]] > {tree}.cut[node])"
+    return f"aggregate(array_repeat(0, {depth}), 0, (node, level) -> {step}) - {2**depth - 1}"
+
+
+def _sum_sql(trees: list[Tree], depth: int) -> str:
+    listed = f"from_json('{json.dumps(trees)}', 'array<{TREE}>')"
+    value = f"tree.value[{_place_sql('tree', depth)}]"
+    return f"aggregate({listed}, 0L, (total, tree) -> total + {value})"
+
+
+def _task_count(spark: SparkSession, rows: int) -> int:
+    busy = min(spark.sparkContext.defaultParallelism, rows // FEWEST_ROWS_PER_TASK)
+    return max(busy, math.ceil(rows / MOST_ROWS_PER_TASK))
+
+
+def _session_for_small_results(spark: SparkSession, tasks: int) -> SparkSession:
+    """Over a thousand aggregations follow, all alike and with small results: plan them lightly."""
+    session = spark.newSession()
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.constraintPropagation.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.shuffle.partitions": min(tasks, MOST_REDUCERS),
+    }
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -14,7 +14,8 @@ from panelstats.models.forest import Forest
 from panelstats.models.linear import LeastSquares, MeanBaseline
 from panelstats.models.split import training_side
 from panelstats.session import concurrently
-from panelstats.sources.tables import small_table
+from panelstats.sources.scratch import once_per_scope
+from panelstats.sources.tables import content_digest, small_table
 
 
 @dataclass(frozen=True)
@@ -89,13 +90,22 @@ def fit_models(
     """Fit every model on every feature set, on the training side of the split only."""
     training = Training.of(training_side(split), all_features(feature_sets))
     jobs = {
-        (chosen, kind): partial(kind.learner.fit, training, chosen.features)
+        (chosen, kind): partial(_fit, kind.learner, training, chosen.features)
         for chosen in feature_sets
         for kind in kinds
     }
     return [Fit(*cell, fitted) for cell, fitted in concurrently(split.sparkSession, jobs).items()]
 
 
+def _fit(learner: Learner, training: Training, features: tuple[str, ...]) -> Regressor:
+    """Ensembles take minutes and are reproducible, so a scratch scope grows each of them once."""
+    fit = partial(learner.fit, training, features)
+    if not isinstance(learner, Forest | Boosting):
+        return fit()
+    used = training.rows.select(*training.keys, training.target, *features)
+    return once_per_scope((used.sparkSession, learner, features, content_digest(used)), fit)
+
+
 def describe_fits(spark: SparkSession, fits: Sequence[Fit]) -> DataFrame:
     """One row per fit with its keys, labels, places in the reports and number of features."""
     return small_table(

@@ -1,75 +1,54 @@
-"""Training rows in the compact form that ensembles scan: a byte per feature, a target, a seed."""
+"""Training rows in the form that ensembles scan, and what their fitted models have in common."""
 
-import math
-from collections.abc import Iterator, Mapping
-from typing import NamedTuple
+import json
+from collections.abc import Mapping
+from dataclasses import dataclass, fields
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelstats.models.base import Training
-from panelstats.models.bins import encode
+from panelstats.models.base import Regressor, Training
+from panelstats.models.bins import bin_codes
 from panelstats.models.features import Scaling
+from panelstats.sources.folders import Location
 
-SCHEMA = "codes binary, target double, seed bigint"
-CHUNK_ROWS = 1_000_000
-SMALLEST_USEFUL_TASK = 8_000
+FINEST_BITS = 40
 
 
-class Chunk(NamedTuple):
-    """Some of a task's examples as arrays. ``seed`` drives every random draw about an example."""
+def target_unit(training: Training) -> float:
+    """The step in which targets are counted: as fine as sums of 64-bit integers allow.
 
-    codes: np.ndarray
-    target: np.ndarray
-    seed: np.ndarray
-
-    def to_batch(self) -> pa.RecordBatch:
-        buffer = pa.py_buffer(np.ascontiguousarray(self.codes.T))
-        codes = pa.Array.from_buffers(pa.binary(len(self.codes)), len(self.seed), [None, buffer])
-        return pa.record_batch([codes.cast(pa.binary()), self.target, self.seed], self._fields)
+    Integer sums do not depend on the order of rows, so equally good splits tie exactly, and the
+    same rows always grow the same trees.
+    """
+    low, high = training.summary.target_range
+    return (high - low or 1.0) / 2 ** min(FINEST_BITS, 60 - training.summary.rows.bit_length())
 
 
 def binned_examples(training: Training, scalings: Mapping[str, Scaling], seed: int) -> DataFrame:
-    """The training rows with features filled and binned, and the target's mean taken off."""
-    edges = [training.edges[name] for name in scalings]
-    rows = training.rows.select(
-        F.xxhash64(F.lit(seed), *training.keys).alias("_seed"),
-        (F.col(training.target) - training.summary.target_mean).alias("_target"),
-        *(F.expr(scaling.filled_sql(name)).alias(name) for name, scaling in scalings.items()),
+    """Each row's ``bins``, its ``target`` in units from the mean, and a ``seed`` for its draws."""
+    centred = F.col(training.target) - training.summary.target_mean
+    return training.rows.select(
+        bin_codes(scalings, [training.edges[name] for name in scalings]).alias("bins"),
+        F.rint(centred / target_unit(training)).cast("bigint").alias("target"),
+        F.xxhash64(F.lit(seed), *training.keys).alias("seed"),
     )
 
-    def to_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seeds, target, *features = (column.to_numpy() for column in batch.columns)
-            yield Chunk(encode(edges, features), target, seeds).to_batch()
-
-    tasks = task_count(rows, training.summary.rows, 4 * CHUNK_ROWS)
-    return rows.repartition(tasks, "_seed").mapInArrow(to_codes, SCHEMA)
-
-
-def task_count(rows: DataFrame, count: float, most_per_task: int) -> int:
-    """Enough tasks to bound each one's rows and use all cores, but none with too little to do."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(1, math.ceil(count / most_per_task), min(cores, int(count / SMALLEST_USEFUL_TASK)))
 
+@dataclass(frozen=True, eq=False)
+class BinnedModel(Regressor):
+    """Trees over the bins between ``edges``, whose values count ``unit`` steps from ``base``."""
 
-def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[Chunk]:
-    """A task's examples, a bounded number at a time."""
-    waiting, count = [], 0
-    for batch in batches:
-        waiting.append(batch)
-        count += batch.num_rows
-        if count >= CHUNK_ROWS:
-            yield _to_chunk(pa.concat_batches(waiting))
-            waiting, count = [], 0
-    if count:
-        yield _to_chunk(pa.concat_batches(waiting))
+    effect_type = "feature_importance"
+    edges: list[list[float]]
+    base: float
+    unit: float
 
+    def _save_figures(self, folder: Location, *left_out: str) -> None:
+        names = {field.name for field in fields(self)} - {"scalings", *left_out}
+        figures = {name: getattr(self, name) for name in sorted(names)}
+        (folder / "model.json").write_text(json.dumps(figures))
 
-def _to_chunk(batch: pa.RecordBatch) -> Chunk:
-    codes, target, seed = batch.columns
-    matrix = np.frombuffer(codes.buffers()[2], np.uint8, codes.total_values_length)
-    by_feature = np.ascontiguousarray(matrix.reshape(len(codes), -1).T)
-    return Chunk(by_feature, target.to_numpy(), seed.to_numpy())
+    @staticmethod
+    def _load_figures(folder: Location) -> dict:
+        return json.loads((folder / "model.json").read_text())

@@ -1,83 +1,260 @@
-"""A random forest: the mean of deep trees, each grown on its own resample with every feature."""
+"""A random forest: the mean of deep trees, each grown on its own resample with every feature.
 
-import logging
+All trees grow together, a level at a time. One query finds the best split of every node of the
+level, and a join hands the nodes' rows down to their children. A grown forest is larger than its
+training data, so its splits stay in a table, and rows are scored by joining them level by level.
+"""
+
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
-import numpy as np
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
-from panelstats.functions.draws import RESAMPLE_CUMULATIVE
+from panelstats.functions.draws import resample_count
 from panelstats.models.base import Regressor, Training
-from panelstats.models.ensemble import TreeEnsemble
-from panelstats.models.examples import Chunk, binned_examples
+from panelstats.models.bins import BINS, bin_codes
+from panelstats.models.examples import BinnedModel, binned_examples, target_unit
+from panelstats.models.features import Scaling
 from panelstats.models.linear import MeanBaseline
 from panelstats.models.split import SEED
-from panelstats.models.tree_arrays import uniform_draws
-from panelstats.models.tree_growth import Growth, Sampler, grow_trees
-from panelstats.sources.scratch import ScratchFolder
+from panelstats.operators.joins import SALTS
+from panelstats.sources.folders import Location
+from panelstats.sources.scratch import ScratchFolder, materialize
+
+# A split sends the bins up to ``cut`` to node ``child`` of the next level, and the others to
+# ``child + 1``. A side's step is its mean minus the node's.
+SPLITS = """tree int, node bigint, feature int, cut int, child bigint,
+    left_step bigint, right_step bigint, left_rows bigint, right_rows bigint, gain double"""
+# Up to this size a node's rows are fewer than its bin counts would be, so the rows are shuffled.
+SPARSE_NODE_ROWS = 16 * BINS
+ROWS_PER_TASK = 250_000
+LEVELS_PER_PASS = 8
+
+
+@dataclass(frozen=True, eq=False)
+class ForestModel(BinnedModel):
+    """``splits`` is a folder of Parquet tables, one per ``depth``."""
+
+    scores_streams = False
+    splits: Location
+    trees: int
+    level_sizes: list[int]
+    bounds: tuple[float, float]
+    importances: list[float]
+
+    def size(self) -> tuple[int, int, int]:
+        """The numbers of trees, splits and levels."""
+        return self.trees, sum(self.level_sizes), len(self.level_sizes)
+
+    def _score(self, rows: DataFrame, output: str) -> DataFrame:
+        plain = (f"`{each.name}`" for each in rows.schema if isinstance(each.dataType, AtomicType))
+        salt = F.pmod(F.hash(*plain), F.lit(SALTS))
+        binned = rows.withColumns({"_bins": bin_codes(self.scalings, self.edges), "_salt": salt})
+        binned = materialize(binned)
+        # Rows with equal bins walk the trees once, and get the result through their own salts.
+        salts = binned.groupBy("_bins").agg(F.explode(F.collect_set("_salt")).alias("_salt"))
+        walked = self._walk(binned.select(F.col("_bins").alias("bins")).distinct())
+        mean = self.base + F.col("_total") * (self.unit / self.trees)
+        low, high = map(F.lit, self.bounds)
+        return (
+            binned.join(walked.toDF("_bins", "_total").join(salts, "_bins"), ["_bins", "_salt"])
+            .withColumn(output, F.greatest(low, F.least(high, mean)))
+            .drop("_bins", "_salt", "_total")
+        )
 
-log = logging.getLogger(__name__)
+    def _walk(self, distinct: DataFrame) -> DataFrame:
+        """Each array of ``bins`` with the sum of the steps on its way down all the trees."""
+        spark = distinct.sparkSession
+        with ScratchFolder(spark) as scratch:
+            starts = scratch.hold(distinct)
+            tasks = _task_count(starts, starts.count() * self.trees)
+            roots = f"sequence(0L, {self.trees - 1}) AS nodes"
+            state = starts.selectExpr("bins", "0L AS total", roots)
+            for first in range(0, len(self.level_sizes), LEVELS_PER_PASS):
+                depths = range(len(self.level_sizes))[first : first + LEVELS_PER_PASS]
+                state = scratch.hold(self._descend(state.repartition(tasks, "bins"), depths))
+            return materialize(state.drop("nodes"))
+
+    def _descend(self, state: DataFrame, depths: range) -> DataFrame:
+        """Move some levels down. A walk that ends takes a negative node, which matches no split."""
+        walks = state.selectExpr("bins", "total", "explode_outer(nodes) AS node", "0L AS steps")
+        for depth in depths:
+            walks = walks.join(_level(self.splits, depth), "node", "left").selectExpr(
+                "bins",
+                "total",
+                "nvl(child + int(bins[feature] > cut), least(node, -1 - node)) AS node",
+                "steps + nvl(IF(bins[feature] > cut, right_step, left_step), 0) AS steps",
+            )
+        return walks.groupBy("bins").agg(
+            F.expr("first(total) + sum(steps) AS total"),
+            F.expr("collect_list(node) FILTER (WHERE node >= 0) AS nodes"),
+        )
+
+    def effects(self) -> dict[str, float]:
+        return dict(zip(self.scalings, self.importances))
+
+    def save(self, folder: Location) -> None:
+        _all_levels(self.splits).write.partitionBy("depth").parquet(str(folder / "splits"))
+        self._save_figures(folder, "splits")
+
+    @classmethod
+    def load(cls, folder: Location, scalings: dict[str, Scaling]) -> Self:
+        return cls(scalings, splits=folder / "splits", **cls._load_figures(folder))
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Depth is unlimited unless ``max_depth`` is set or the forest could outgrow ``max_nodes``.
-
-    A fully grown forest is larger than its training data, and scoring broadcasts it. The node
-    budget, at 11 bytes a node, is what bounds that broadcast.
-    """
+    """Every node tries every bin of every feature. Depth is unlimited unless it is set here."""
 
     trees: int = 300
     min_leaf_rows: int = 3
     max_depth: int | None = None
-    max_nodes: int = 2**24
     seed: int = SEED
 
-    def depth_cap(self, rows: int) -> int | None:
-        """The depth limit that the node budget forces for so many training rows, if any."""
-        per_tree = self.max_nodes // self.trees
-        if 2 * (rows // self.min_leaf_rows) - 1 <= per_tree:
-            return None
-        cap = max((per_tree + 1).bit_length() - 2, 1)
-        return cap if self.max_depth is None or cap < self.max_depth else None
-
     def fit(self, training: Training, features: Sequence[str]) -> Regressor:
         summary, scalings = training.summary, training.summary.usable(features)
         if not scalings:
             return MeanBaseline().fit(training, features)
-        cap = self.depth_cap(summary.rows)
-        if cap:
-            log.warning("%d training rows cap the forest's depth at %d", summary.rows, cap)
-        depth = cap or self.max_depth or summary.rows
-        drawn_at_all = 1 - RESAMPLE_CUMULATIVE[0]
-        growth = Growth(self.trees, len(scalings), depth, self.min_leaf_rows, drawn_at_all)
-
-        with ScratchFolder(training.rows.sparkSession) as folder:
-            examples = folder.hold(binned_examples(training, scalings, self.seed))
-            trees, gains = grow_trees(examples, summary, _resamples(self.trees), growth)
-        return TreeEnsemble(
+        spark, unit = training.rows.sparkSession, target_unit(training)
+        splits = ScratchFolder(spark, "forest")
+        with ScratchFolder(spark) as scratch:
+            examples = binned_examples(training, scalings, self.seed)
+            spread = examples.repartition(_task_count(examples, summary.rows * self.trees), "seed")
+            members = scratch.hold(resamples(spread, self.trees))
+            roots = members.groupBy("tree").agg(F.expr("sum(total) div sum(weight) AS mean"))
+            root_total = roots.agg(F.sum("mean")).first()[0] or 0
+            level_sizes = self._grow(members, summary.rows, splits, scratch)
+        return ForestModel(
             scalings,
             edges=[training.edges[name] for name in scalings],
-            trees=[tree._replace(value=tree.value / self.trees) for tree in trees],
-            base=summary.target_mean,
+            base=summary.target_mean + root_total * unit / self.trees,
+            unit=unit,
+            splits=splits,
+            trees=self.trees,
+            level_sizes=level_sizes,
             bounds=summary.target_range,
-            importances=_shares(_shares(gains).sum(axis=0)).tolist(),
-            depth_cap=cap,
+            importances=_importances(_all_levels(splits), len(scalings)),
         )
 
+    def _grow(
+        self, members: DataFrame, rows: int, splits: Location, scratch: ScratchFolder
+    ) -> list[int]:
+        """Write one table of splits per level until no node can be split; return their sizes."""
+        sizes, largest, held = [], rows, rows * self.trees
+        splits.create_folder()
+        while largest >= 2 * self.min_leaf_rows and len(sizes) != self.max_depth:
+            if sizes:
+                members = scratch.hold(self._hand_down(members, _level(splits, len(sizes) - 1)))
+            if largest > SPARSE_NODE_ROWS:
+                cells = _bin_counts(members)
+            else:
+                cells = _by_feature(members.repartition(_task_count(members, held), "node"))
+            found = best_splits(cells, self.min_leaf_rows)
+            found.write.parquet(str(splits / f"depth={len(sizes)}"))
+            figures = (
+                "count(*)",
+                "max(greatest(left_rows, right_rows))",
+                "sum(left_rows + right_rows)",
+            )
+            count, largest, held = _level(splits, len(sizes)).selectExpr(*figures).first()
+            if not count:
+                break
+            sizes.append(count)
+        return sizes
+
+    def _hand_down(self, members: DataFrame, splits: DataFrame) -> DataFrame:
+        """The rows of the children that are large enough to be split in turn."""
+        sided = members.join(splits.drop("tree"), "node")
+        sided = sided.withColumn("side", F.expr("int(bins[feature] > cut)"))
+        growing = sided.where(f"IF(side = 0, left_rows, right_rows) >= {2 * self.min_leaf_rows}")
+        return growing.selectExpr("tree", "child + side AS node", "bins", "weight", "total")
+
+
+def resamples(examples: DataFrame, trees: int) -> DataFrame:
+    """The rows of each tree's root, drawn with replacement as a Poisson ``weight`` per row."""
+    drawn = examples.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
+    weighted = drawn.withColumn("weight", resample_count(F.xxhash64("seed", "tree")))
+    return weighted.where("weight > 0").selectExpr(
+        "tree", "bigint(tree) AS node", "bins", "weight", "weight * target AS total"
+    )
+
+
+def best_splits(cells: DataFrame, min_leaf_rows: int) -> DataFrame:
+    """For each node, the cut that removes the most squared error, if any does.
+
+    ``cells`` gives ``rows``, ``weight`` and target ``total`` by node, feature and bin, in one row
+    or several. The cut lies midway between two occupied bins. A hash decides between equal gains,
+    so that no feature is favoured.
+    """
+    ordered = Window.partitionBy("node", "feature").orderBy("bin")
+    frames = {
+        "left": ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow),
+        "all": ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    sums = {
+        f"{part}_{name}": F.sum(name).over(frame)
+        for part, frame in frames.items()
+        for name in ("rows", "weight", "total")
+    }
+    cuts = (
+        cells.withColumns(sums | {"next_bin": F.lead("bin").over(ordered)})
+        .where(f"bin < next_bin AND least(left_rows, all_rows - left_rows) >= {min_leaf_rows}")
+        .selectExpr(
+            "*",
+            "all_weight - left_weight AS right_weight",
+            "all_total - left_total AS right_total",
+            "left_total / left_weight - right_total / right_weight AS gap",
+            "gap * gap * (double(left_weight) * right_weight / all_weight) AS gain",
+            "hash(tree, all_total, feature) AS draw",
+        )
+        .where("gain > 0")
+    )
+    ranked = F.struct("gain", "draw", "feature", "bin", "next_bin", "tree", *sums)
+    best = cuts.groupBy("node").agg(F.max(ranked).alias("best")).select("node", "best.*")
+    mean = "all_total div all_weight"
+    return best.selectExpr(
+        "tree",
+        "node",
+        "feature",
+        "int((bin + next_bin - 1) div 2) AS cut",
+        "2 * monotonically_increasing_id() AS child",
+        f"left_total div left_weight - {mean} AS left_step",
+        f"(all_total - left_total) div (all_weight - left_weight) - {mean} AS right_step",
+        "left_rows",
+        "all_rows - left_rows AS right_rows",
+        "gain",
+    )
+
+
+def _by_feature(members: DataFrame) -> DataFrame:
+    return members.selectExpr("* EXCEPT (bins)", "1 AS rows", "posexplode(bins) AS (feature, bin)")
+
+
+def _bin_counts(members: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("rows", "weight", "total"))
+    return _by_feature(members).groupBy("tree", "node", "feature", "bin").agg(*sums)
+
+
+def _task_count(rows: DataFrame, count: int) -> int:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(count / ROWS_PER_TASK), min(cores, 1 + count // SPARSE_NODE_ROWS))
+
 
-def _resamples(trees: int) -> Sampler:
-    """Resampling with replacement, as an independent Poisson count per example and tree."""
+def _level(splits: Location, depth: int) -> DataFrame:
+    return splits.spark.read.schema(SPLITS).parquet(str(splits / f"depth={depth}"))
 
-    def sampler(chunk: Chunk):
-        for tree in range(trees):
-            copies = np.searchsorted(RESAMPLE_CUMULATIVE, uniform_draws(chunk.seed, tree))
-            chosen = np.flatnonzero(copies)
-            yield chosen, chunk.target[chosen], copies[chosen]
 
-    return sampler
+def _all_levels(splits: Location) -> DataFrame:
+    return splits.spark.read.schema(f"{SPLITS}, depth int").parquet(str(splits))
 
 
-def _shares(amounts: np.ndarray) -> np.ndarray:
-    totals = amounts.sum(axis=-1, keepdims=True)
-    return amounts / np.where(totals > 0, totals, 1)
+def _importances(splits: DataFrame, features: int) -> list[float]:
+    """Each feature's share of the error that a tree removes, averaged over the trees."""
+    gains = splits.groupBy("tree", "feature").agg(F.sum("gain").alias("gain"))
+    share = F.col("gain") / F.sum("gain").over(Window.partitionBy("tree"))
+    totals = dict(gains.withColumn("share", share).groupBy("feature").sum("share").collect())
+    return [totals.get(feature, 0) / (sum(totals.values()) or 1) for feature in range(features)]

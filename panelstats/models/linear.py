@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelstats.columns import TARGET
+from panelstats.functions.aggregates import varies
 from panelstats.models.base import Regressor, Training
 from panelstats.models.features import Scaling, double_sql
 from panelstats.models.summary import TrainingSummary
@@ -111,7 +112,10 @@ class MeanBaseline:
     """Predicts the training mean, whatever the features."""
 
     def fit(self, training: Training, features: Sequence[str]) -> LinearModel:
-        return LinearModel({}, [], training.summary.target_mean)
+        target = training.target
+        exact = F.when(varies(target), F.avg(target)).otherwise(F.min(target))
+        (mean,) = training.rows.agg(exact).first()
+        return LinearModel({}, [], np.nan if mean is None else mean)
 
 
 @dataclass(frozen=True)

@@ -6,11 +6,13 @@ the loss of any executor, and lets each later pass read only the columns it need
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Hashable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass, field
 from functools import cache
-from typing import Self
+from threading import Lock
+from typing import Self, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,18 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 40 * 2**20
 
-_scope: ContextVar[list["ScratchFolder"]] = ContextVar("scratch_scope")
+Result = TypeVar("Result")
+
+
+@dataclass
+class _Scope:
+    folders: list["ScratchFolder"] = field(default_factory=list)
+    results: dict = field(default_factory=dict)
+    locks: dict = field(default_factory=dict)
+
+
+# Outside any ``scratch_scope`` lies one scope that never ends.
+_scope = ContextVar("scratch_scope", default=_Scope())
 
 
 class ScratchFolder(Location):
@@ -33,7 +46,7 @@ class ScratchFolder(Location):
     def __init__(self, spark: SparkSession, purpose: str = "table"):
         super().__init__(spark, f"{_shared_root(spark)}/panelstats-{purpose}-{uuid.uuid4().hex}")
         self._held = 0
-        _scope.get([]).append(self)
+        _scope.get().folders.append(self)
 
     def __enter__(self) -> Self:
         return self
@@ -88,16 +101,25 @@ def scratch_scope() -> Iterator[None]:
 
     DataFrames built inside may read from them, so store or collect results before leaving.
     """
-    made: list[ScratchFolder] = []
-    token = _scope.set(made)
+    scope = _Scope()
+    token = _scope.set(scope)
     try:
         yield
     finally:
         _scope.reset(token)
-        for folder in made:
+        for folder in scope.folders:
             folder.discard()
 
 
+def once_per_scope(key: Hashable, make: Callable[[], Result]) -> Result:
+    """What ``make`` returns, remembered under the key for as long as its scratch folders last."""
+    scope = _scope.get()
+    with scope.locks.setdefault(key, Lock()):
+        if key not in scope.results:
+            scope.results[key] = make()
+    return scope.results[key]
+
+
 def _shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:

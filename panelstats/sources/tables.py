@@ -4,6 +4,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,6 +26,13 @@ def read_table(spark: SparkSession, data_dir: PathLike, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name))
 
 
+def content_digest(rows: DataFrame) -> str:
+    """A short name for exactly these rows, whatever their order and partitioning."""
+    hashed = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)")
+    count, total = rows.agg(F.count("*"), F.sum(hashed)).first()
+    return f"{count} rows with hash {total}"
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Fitted figures, such as coefficients, as a DataFrame that needs no Python worker to scan."""
     fields = StructType.fromDDL(schema)

@@ -72,10 +72,13 @@ def scored_messages(feed: DataFrame, model: StoredModel) -> DataFrame:
 
 def sliding_error(feed: DataFrame, model: StoredModel, days: int = 7) -> DataFrame:
     """The model's error in windows that start at every UTC midnight, against its test error."""
+    return error_by_window(scored_messages(feed, model), model, days)
+
+
+def error_by_window(scored: DataFrame, model: StoredModel, days: int = 7) -> DataFrame:
     window = F.window("published_at", f"{days} days", "1 day")
     return (
-        scored_messages(feed, model)
-        .where("residual IS NOT NULL")
+        scored.where("residual IS NOT NULL")
         .groupBy(window)
         .agg(F.count("*").alias("messages"), *error_measures("mean_residual", "mae"))
         .select(utc_date("window.start").alias("window_start"), "messages", "mean_residual", "mae")

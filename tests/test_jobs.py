@@ -97,7 +97,8 @@ def test_tree_predictions_are_means_of_large_enough_leaves(predictions):
 
 def test_forests_are_whole_and_stay_in_range(reports, predictions):
     forests = reports["ensemble_sizes"].read().where("fitted_model_key LIKE '%forest'")
-    assert rows_of(forests, "trees", "depth_cap") == [(300, None)] * 2
+    assert rows_of(forests, "trees") == [(300,)] * 2
+    assert all(row.depth > 10 and row.splits > 300 * 50 for row in forests.collect())
     own = predictions[predictions.model_key == "random_forest"]
     assert own[PREDICTED].between(*sides(own)[0][ACTUAL].agg(["min", "max"])).all()
 

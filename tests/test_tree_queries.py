@@ -1,14 +1,10 @@
 """The queries that fit trees at full size, judged by held-out accuracy and by their invariants."""
 
-from threading import Lock
-
 import pandas as pd
 import pytest
 
 from panelstats.columns import KEYS, TARGET
-from panelstats.models.boosting import Boosting
 from panelstats.models.evaluation import ACTUAL, PREDICTED
-from panelstats.models.forest import Forest
 from panelstats.queries import jobs, models, studies
 from tests.brute_force import sides
 from tests.support import rows_of, runs
@@ -22,27 +18,6 @@ ERROR_LIMITS = {
 STRONGEST = [("full", "fga_per_game"), ("no_direct_scoring", "mp_per_game")]
 
 
-@pytest.fixture(scope="module", autouse=True)
-def ensembles_grown_once():
-    """All tests here train on the same rows, so each ensemble need only be grown once."""
-    grown, locks = {}, {}
-
-    def remembering(fit):
-        def fit_once(learner, training, features):
-            key = learner, features, training.summary.rows, round(training.summary.target_mean, 9)
-            with locks.setdefault(key, Lock()):
-                if key not in grown:
-                    grown[key] = fit(learner, training, features)
-            return grown[key]
-
-        return fit_once
-
-    with pytest.MonkeyPatch.context() as patch:
-        for learner in (Forest, Boosting):
-            patch.setattr(learner, "fit", remembering(learner.fit))
-        yield
-
-
 @pytest.fixture(scope="module")
 def baseline_error(labelled) -> float:
     train, test = sides(labelled)
@@ -66,6 +41,16 @@ def test_held_out_accuracy(result, labelled, baseline_error, board, query):
         assert error == pytest.approx(board.mae[f"{key}__{query.__name__}"])
 
 
+@runs(models.model_leaderboard)
+def test_the_leaderboard_runs_from_best_to_worst_within_each_feature_set(result, board):
+    rows = result.collect()
+    assert [row.feature_set_key for row in rows] == ["full"] * 6 + ["no_direct_scoring"] * 6
+    for own in (rows[:6], rows[6:]):
+        assert [row.mae for row in own] == sorted(row.mae for row in own)
+        assert own[-1].model_key == "dummy_mean"
+    assert {row.fitted_model_key: row.mae for row in rows} == pytest.approx(board.mae.to_dict())
+
+
 @runs(models.best_models)
 def test_best_models(result, board):
     expected = {"overall": board.mae.idxmin(), **board.groupby("feature_set_key").mae.idxmin()}
@@ -150,6 +135,6 @@ def test_tree_tuning(result, labelled, baseline_error):
 @runs(studies.ensemble_cv_tuning)
 def test_ensemble_tuning(result, baseline_error):
     rows = result.collect()
-    assert sum(row.trees_per_trial * row.folds for row in rows) <= 720
+    assert sum(row.trees * row.folds for row in rows) <= 720
     winners = {row.model_key: row.test_mae for row in rows if row.chosen}
     assert len(winners) == 2 and max(winners.values()) <= 0.5 * baseline_error

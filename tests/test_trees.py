@@ -1,26 +1,24 @@
-"""Distributed tree growth and staged boosting give what the textbook algorithms give."""
+"""The trees that Spark grows are those that the textbook algorithms give."""
 
 from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pytest
-from hypothesis import example, given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from panelstats.columns import TARGET
-from panelstats.models import boosting, tree_growth, tuning
+from panelstats.models import forest, tuning
 from panelstats.models.base import Training
-from panelstats.models.bins import encode
 from panelstats.models.boosting import Boosting
-from panelstats.models.catalog import FeatureSet, Fit, ModelKind
+from panelstats.models.catalog import FeatureSet, Fit, ModelKind, fit_models
 from panelstats.models.decision_tree import DecisionTree
-from panelstats.models.forest import Forest
+from panelstats.models.examples import binned_examples
+from panelstats.models.forest import Forest, resamples
 from panelstats.models.linear import LeastSquares, MeanBaseline
 from panelstats.models.split import split_rows
 from panelstats.models.store import ModelStore
-from panelstats.models.tree_arrays import LAST_CODE, Tree, grow_branch, route, uniform_draws
+from panelstats.sources.scratch import scratch_scope
 from tests.support import from_pandas, rows_of
 
 FEATURES = ("x", "z", "noise")
@@ -42,121 +40,123 @@ def training(spark, frame) -> Training:
 
 
 def codes_of(frame: pd.DataFrame, model) -> np.ndarray:
-    return encode(model.edges, [frame[name].fillna(s.median) for name, s in model.scalings.items()])
+    filled = (frame[name].fillna(scaling.median) for name, scaling in model.scalings.items())
+    return np.array(list(map(np.searchsorted, model.edges, filled)))
 
 
 def scores(model, training: Training) -> np.ndarray:
     return np.array([p for _, p in rows_of(model.score(training.rows, "p"), "player_id", "p")])
 
 
-def depth_of(tree: Tree, node: int = 0) -> int:
-    if tree.threshold[node] == LAST_CODE:
-        return 0
-    return 1 + max(depth_of(tree, tree.left[node] + side) for side in (0, 1))
-
-
-def greedy_fit(codes, target, weight, min_leaf_rows: int, levels: int) -> np.ndarray:
-    """Each example's leaf mean, from trying every cut at every node."""
-
-    def error(own):
-        return weight[own] @ (target[own] - np.average(target[own], weights=weight[own])) ** 2
-
-    cuts = [row <= code for row in codes for code in np.unique(row)] if levels else []
-    cuts = [left for left in cuts if min(left.sum(), (~left).sum()) >= min_leaf_rows]
-    fitted = np.full(len(target), np.average(target, weights=weight))
-    if cuts:
-        left = min(cuts, key=lambda left: error(left) + error(~left))
-        for own in (left, ~left):
-            child = codes[:, own], target[own], weight[own]
-            fitted[own] = greedy_fit(*child, min_leaf_rows, levels - 1)
-    return fitted
-
-
-@settings(max_examples=60, deadline=None, derandomize=True)
-@given(
-    seed=st.integers(0, 999),
-    rows=st.integers(1, 60),
-    min_leaf_rows=st.integers(1, 5),
-    levels=st.integers(1, 12),
-    distinct=st.integers(1, 255),
-)
-@example(seed=0, rows=2000, min_leaf_rows=200, levels=4, distinct=255)
-@example(seed=1, rows=2000, min_leaf_rows=3, levels=9, distinct=2)
-def test_a_branch_is_the_greedy_tree(seed, rows, min_leaf_rows, levels, distinct):
-    random = np.random.default_rng(seed)
-    codes = random.integers(0, distinct, (3, rows), np.uint8)
-    target, weight = random.integers(-(10**6), 10**6, rows), random.integers(1, 4, rows)
-    tree, gains = grow_branch(codes, target, weight, min_leaf_rows, levels)
-    expected = greedy_fit(codes, target, weight, min_leaf_rows, levels)
-    assert tree.value[route(tree, codes)] == pytest.approx(expected)
-    removed = weight @ (expected - np.average(target, weights=weight)) ** 2
-    assert gains.sum() == pytest.approx(removed)
-
-
-def test_draws_are_uniform_and_independent_between_streams():
-    first, second = (uniform_draws(np.arange(100_000), stream) for stream in (0, 1))
-    assert np.histogram(first, 10, (0, 1))[0] == pytest.approx([10_000] * 10, rel=0.04)
-    assert abs(np.corrcoef(first, second)[0, 1]) < 0.01
-
-
-@pytest.mark.parametrize("branch_rows", [100, 100_000])
-def test_forest_leaves_are_means_of_their_own_resample(frame, training, monkeypatch, branch_rows):
-    monkeypatch.setattr(tree_growth, "BRANCH_ROWS", branch_rows)
-    model = Forest(trees=8).fit(training, FEATURES)
-    hashed = training.rows.withColumn("seed", F.xxhash64(F.lit(42), "season", "player_id"))
-    seeds = np.array([seed for _, seed in rows_of(hashed, "player_id", "seed")])
-    cumulative = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 12)]))
-    for number, tree in enumerate(model.trees):
-        copies = np.searchsorted(cumulative, uniform_draws(seeds, number))
-        leaves, leaf = np.unique(route(tree, codes_of(frame, model)), return_inverse=True)
-        assert len(leaves) == np.count_nonzero(tree.threshold == LAST_CODE) > 100
-        assert np.bincount(leaf, copies > 0).min() >= 3
-        means = np.bincount(leaf, copies * frame[TARGET]) / np.bincount(leaf, copies)
-        assert model.base + 8 * tree.value[leaves] == pytest.approx(means, abs=1e-5)
+def splits_of(spark, model) -> pd.DataFrame:
+    return spark.read.parquet(str(model.splits)).toPandas()
+
+
+def best_cut(codes, target, weight, min_leaf_rows: int, penalty: float = 0) -> tuple:
+    """The greatest gain of any cut, and the rows that this cut sends left."""
+
+    def score(own):
+        return (weight[own] @ target[own]) ** 2 / (weight[own].sum() + penalty)
+
+    cuts = (row <= code for row in codes for code in np.unique(row))
+    allowed = (left for left in cuts if min(left.sum(), (~left).sum()) >= min_leaf_rows)
+    gains = ((score(left) + score(~left) - score(slice(None)), left) for left in allowed)
+    return max([(0, None), *gains], key=lambda pair: pair[0])
+
+
+def greedy_leaves(codes, residual, levels: int, penalty: float) -> np.ndarray:
+    left = best_cut(codes, residual, np.ones(len(residual)), 10, penalty)[1] if levels else None
+    values = np.full(len(residual), residual.sum() / (len(residual) + penalty))
+    for own in () if left is None else (left, ~left):
+        values[own] = greedy_leaves(codes[:, own], residual[own], levels - 1, penalty)
+    return values
+
+
+def test_every_node_of_a_forest_takes_its_best_cut(spark, frame, training, monkeypatch):
+    monkeypatch.setattr(forest, "SPARSE_NODE_ROWS", 100)
+    model = Forest(trees=3).fit(training, FEATURES)
+    splits = splits_of(spark, model).set_index(["depth", "node"]).to_dict("index")
+    drawn = resamples(binned_examples(training, model.scalings, 42), 3).toPandas()
+    assert drawn.weight.sum() == pytest.approx(2700, rel=0.1) and len(drawn) < 0.7 * 2700
+
+    def leaf_means(members: pd.DataFrame, depth: int, node: int) -> np.ndarray:
+        codes, weight = np.stack(members.bins).T, members.weight.to_numpy()
+        target = members.total.to_numpy() / weight
+        gain, _ = best_cut(codes, target, weight, 3)
+        if (depth, node) not in splits:
+            assert gain == 0
+            return np.full(len(frame), np.average(target, weights=weight) * model.unit)
+        split = splits[depth, node]
+        left = codes[split["feature"]] <= split["cut"]
+        assert best_cut([left], target, weight, 3)[0] == pytest.approx(gain) == split["gain"]
+        sides = (leaf_means(members[left != n], depth + 1, split["child"] + n) for n in (0, 1))
+        return np.where(codes_of(frame, model)[split["feature"]] <= split["cut"], *sides)
+
+    trees = [leaf_means(members, 0, tree) for tree, members in drawn.groupby("tree")]
+    assert scores(model, training) == pytest.approx(frame[TARGET].mean() + np.mean(trees, axis=0))
     importances = model.effects()
     assert sum(importances.values()) == pytest.approx(1)
     assert importances["x"] > importances["z"] > importances["noise"] >= 0
 
 
-def test_a_forest_does_not_depend_on_partitioning(training):
+@pytest.mark.parametrize("rows", [900, 90_000])
+def test_a_rare_flag_is_found_with_the_same_settings_at_any_size(spark, rows):
+    flagged = spark.range(rows).selectExpr(
+        "id", "double(hash(id)) AS noise", "double(id % 50 = 0) AS flag", f"10 * flag AS {TARGET}"
+    )
+    training = Training.of(flagged, ["noise", "flag"], keys=["id"])
+    grown = splits_of(spark, Forest(trees=8).fit(training, training.features))
+    assert sorted(zip(grown.tree, grown.depth, grown.feature)) == [(n, 0, 1) for n in range(8)]
+    boosted = Boosting(trees=2, max_depth=1).fit(training, training.features)
+    assert [tree["feature"] for tree in boosted.trees] == [[1], [1]]
+
+
+def test_a_large_table_does_not_limit_the_depth(spark):
+    # Each value outweighs all smaller ones together, so every level splits off just one.
+    steps = spark.range(90_000).selectExpr("id", "double(IF(id < 400, id % 20, 0)) AS x")
+    training = Training.of(steps.withColumn(TARGET, F.pow(F.lit(4), "x")), ["x"], keys=["id"])
+    assert Forest(trees=2, max_depth=16).fit(training, ["x"]).size() == (2, 32, 16)
+
+
+@pytest.mark.parametrize("learner", [Forest(trees=5, max_depth=6), Boosting(trees=3)])
+def test_separate_runs_agree_whatever_the_partitioning(training, learner):
     shuffled = Training.of(training.rows.repartition(3, "noise"), FEATURES)
-    first = scores(Forest(trees=5).fit(training, FEATURES), training)
-    second = scores(Forest(trees=5).fit(shuffled, FEATURES), training)
-    assert first == pytest.approx(second, abs=1e-6)
+    first, second = (scores(learner.fit(rows, FEATURES), training) for rows in (training, shuffled))
+    assert first == pytest.approx(second, abs=1e-9)
+
+
+def test_an_ensemble_is_grown_again_only_for_other_rows_or_another_scope(training):
+    kind, split = ModelKind("m", "M", 0, Boosting(1, max_depth=1)), split_rows(training.rows)
 
+    def fitted(rows):
+        return fit_models(rows, [kind], [SIGNAL])[0].regressor
 
-def test_a_forced_depth_cap_is_kept_and_reported(training, caplog):
-    assert Forest().depth_cap(50_000) is None and Forest().depth_cap(10**9) == 14
-    model = Forest(trees=4, max_nodes=200).fit(training, FEATURES)
-    assert model.depth_cap == max(map(depth_of, model.trees)) == 4
-    assert sum(len(tree.left) for tree in model.trees) <= 200
-    assert "cap the forest's depth at 4" in caplog.text
+    with scratch_scope():
+        first = fitted(split)
+        assert fitted(split.repartition(3)) is first
+        assert fitted(split.withColumn("z", F.col("z") + 1)) is not first
+    assert fitted(split) is not first
 
 
-@pytest.mark.parametrize("branch_rows", [100, 100_000])
-def test_staged_boosting_has_sequential_leaf_values(frame, training, monkeypatch, branch_rows):
-    monkeypatch.setattr(tree_growth, "BRANCH_ROWS", branch_rows)
-    monkeypatch.setattr(boosting, "TREES_BETWEEN_CHECKPOINTS", 10)
-    model = Boosting(trees=18, trees_per_stage=5, l2_penalty=2).fit(training, FEATURES)
-    assert len(model.trees) == 18 and model.effects() == {}
+def test_each_boosted_tree_is_the_greedy_tree_of_the_current_residuals(frame, training):
+    learner = Boosting(7, 0.3, l2_penalty=2, max_depth=3, validation_share=0, patience=3)
+    model = learner.fit(training, FEATURES)
+    assert len(model.trees) == 7 and model.effects() == {}
     predicted = np.full(len(frame), frame[TARGET].mean())
-    for tree in model.trees:
-        leaf = route(tree, codes_of(frame, model))
-        step = 0.05 * np.bincount(leaf, frame[TARGET] - predicted) / (np.bincount(leaf) + 2)
-        assert tree.value[leaf] == pytest.approx(step[leaf], abs=1e-6)
-        predicted += step[leaf]
-    assert scores(model, training) == pytest.approx(predicted, abs=1e-5)
+    for _ in range(7):
+        residual = frame[TARGET].to_numpy() - predicted
+        predicted += 0.3 * greedy_leaves(codes_of(frame, model), residual, 3, 2)
+    assert scores(model, training) == pytest.approx(predicted, abs=1e-8)
 
 
-def test_boosting_stops_when_held_back_rows_stop_improving(spark, frame, monkeypatch):
-    monkeypatch.setattr(boosting, "EARLY_STOPPING_ABOVE_ROWS", 0)
+def test_boosting_stops_when_held_back_rows_stop_improving(spark, frame):
     unrelated = frame.assign(**{TARGET: np.random.default_rng(0).normal(size=len(frame))})
     model = Boosting().fit(Training.of(from_pandas(spark, unrelated), FEATURES), FEATURES)
     assert len(model.trees) < 100
 
 
 def test_every_kind_of_model_reloads_unchanged(spark, training, tmp_path):
-    learners = [MeanBaseline(), LeastSquares(1), DecisionTree(), Forest(trees=3), Boosting(trees=4)]
+    learners = [MeanBaseline(), LeastSquares(1), DecisionTree(), Forest(3, 40), Boosting(trees=4)]
     fits = {
         type(each).__name__: Fit(SIGNAL, ModelKind("m", "M", 0, each), each.fit(training, FEATURES))
         for each in learners
@@ -190,13 +190,17 @@ def test_tree_tuning_tests_only_the_winner(training):
     assert deeper.chosen and max(deeper.cv_mae, deeper.test_mae) < stump.cv_mae
 
 
-def test_ensemble_tuning_keeps_to_its_budget(training):
+def test_ensemble_tuning_keeps_to_its_budget_and_refits_what_it_tried(training, monkeypatch):
     candidates = {
-        "forest": [Forest(trees=12, max_depth=1), Forest(trees=12, max_depth=7)],
-        "boosting": [Boosting(15, 0.2, max_depth=1), Boosting(15, 0.2, max_depth=5)],
+        "forest": [Forest(8, max_depth=1), Forest(8, max_depth=4), Forest(8, max_depth=9)],
+        "boosting": [Boosting(2, 0.1, max_depth=1), Boosting(6, 0.5, max_depth=3)],
     }
+    fitted, fit = [], Boosting.fit
+    monkeypatch.setattr(Boosting, "fit", lambda *given: fitted.append(given[0]) or fit(*given))
     split = split_rows(training.rows)
     rows = tuning.tune_ensembles(split, candidates, SIGNAL, tree_budget=50, folds=2).collect()
-    assert sum(row.trees_per_trial * row.folds for row in rows) <= 50
+    assert sum(row.trees * row.folds for row in rows) <= 50
     assert [(row.chosen, row.folds) for row in rows] == [(False, 1), (True, 2)] * 2
+    assert [row.learning_rate for row in rows] == [None, None, 0.1, 0.5]
+    assert fitted.count(candidates["boosting"][1]) == 3 and len(fitted) == 4
     assert all(row.test_mae < 1 if row.chosen else row.test_mae is None for row in rows)
