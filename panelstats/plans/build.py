@@ -1,5 +1,6 @@
 """The build: from raw totals to the stored player-season table and its audit record."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,13 @@ from panelstats.columns import KEYS
 from panelstats.guards import require_unique
 from panelstats.operators.consolidate import player_seasons, published_order
 from panelstats.operators.quality import build_summary
+from panelstats.operators.updates import MERGED_ORDER
 from panelstats.plans.raw import RawData, source_order
+from panelstats.plans.totals import StoredTotals
 from panelstats.session import concurrently
 from panelstats.sources.folders import Location, PathLike
-from panelstats.sources.store import KeyedTable, StoredTable
+from panelstats.sources.keyed import KeyedTable
+from panelstats.sources.store import StoredTable
 
 FROM_RAW_TOTALS = "raw totals"
 
@@ -25,6 +29,8 @@ class DataFolder:
         self.seasons_csv = StoredTable(spark, folder / "player_season_dataset_csv", "csv")
         self.summary = StoredTable(spark, folder / "preprocessing_summary", "json")
         self.quarantine = StoredTable(spark, folder / "refused_lines")
+        self.totals = StoredTotals(spark, folder)
+        self.changes = StoredTable(spark, folder / "latest_changes")
 
     def store_seasons(self, totals: DataFrame) -> None:
         """Consolidate the totals and replace the table, unless a key repeats in the result."""
@@ -32,6 +38,29 @@ class DataFolder:
         seasons = player_seasons(totals, source_order(totals))
         self.seasons.replace(seasons, audit=unique_keys, source=FROM_RAW_TOTALS)
 
+    def follows_updates(self) -> bool:
+        """Whether the table rests on the stored totals, rather than on the raw data alone."""
+        changed = self.seasons.exists() and self.seasons.source() != FROM_RAW_TOTALS
+        return changed and self.totals.versions.exists()
+
+    def is_current(self, output: StoredTable) -> bool:
+        """Whether the CSV or the summary was made from the table as it is now."""
+        return self.seasons.exists() and output.source() == self.seasons.version()
+
+    def publish(self, totals: DataFrame, order: Sequence[str]) -> None:
+        """Bring the CSV and the summary up to date with the table and the totals behind it."""
+        seasons, version = self.seasons.read(), self.seasons.version()
+        derived = {
+            self.seasons_csv: lambda: seasons.orderBy(*published_order()),
+            self.summary: lambda: build_summary(totals, seasons, order),
+        }
+
+        def write(output: StoredTable) -> None:
+            if not self.is_current(output):
+                output.replace(derived[output](), source=version)
+
+        concurrently(totals.sparkSession, {output: partial(write, output) for output in derived})
+
 
 def build_dataset(
     spark: SparkSession, raw_dir: PathLike, data_dir: PathLike, resume: bool = False
@@ -42,26 +71,15 @@ def build_dataset(
     stops the build. With ``resume``, a finished table and whatever was made from it are kept.
     """
     data = DataFolder(spark, data_dir)
-
-    def current(output: StoredTable) -> bool:
-        return data.seasons.exists() and output.source() == data.seasons.version()
-
-    if resume and current(data.seasons_csv) and current(data.summary):
+    if resume and data.is_current(data.seasons_csv) and data.is_current(data.summary):
+        return data
+    if resume and data.follows_updates():
+        data.publish(data.totals.read(), MERGED_ORDER)
         return data
     totals = RawData(spark, raw_dir).totals(data.quarantine)
     if not (resume and data.seasons.exists()):
         data.store_seasons(totals)
-    seasons = data.seasons.read()
-    derived = {
-        data.seasons_csv: seasons.orderBy(*published_order()),
-        data.summary: build_summary(totals, seasons, source_order(totals)),
-    }
-    writes = {
-        output: partial(output.replace, rows, source=data.seasons.version())
-        for output, rows in derived.items()
-        if not current(output)
-    }
-    concurrently(spark, writes)
+    data.publish(totals, source_order(totals))
     return data
 
 

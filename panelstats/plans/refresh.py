@@ -3,82 +3,56 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelstats.columns import KEYS, LINE_KEYS, ROW_ORDER
+from panelstats.columns import KEYS
 from panelstats.operators import updates
 from panelstats.operators.consolidate import in_league, player_seasons
-from panelstats.operators.ranking import with_running_total
-from panelstats.plans.build import FROM_RAW_TOTALS, DataFolder, load_or_build
-from panelstats.plans.raw import RawData, source_order
-from panelstats.session import concurrently
-from panelstats.sources.folders import Location, PathLike
-from panelstats.sources.scratch import materialize
-from panelstats.sources.store import KeyedTable, StoredTable
+from panelstats.plans.build import DataFolder, load_or_build
+from panelstats.plans.raw import RawData
+from panelstats.sources.folders import PathLike
+from panelstats.sources.scratch import materialize, scratch_scope
+from panelstats.sources.store import StoredTable
+from panelstats.sources.tables import content_digest
 
 
-class StoredTotals:
-    """The raw totals with all updates so far. A merge writes only the lines that it changes."""
+def refresh_seasons(data: DataFolder, messages: DataFrame) -> None:
+    """Merge the messages, store what they change, and only then change the player-season table.
 
-    def __init__(self, spark: SparkSession, data_dir: PathLike):
-        folder = Location(spark, data_dir)
-        self.versions = KeyedTable(spark, folder / "totals", LINE_KEYS)
-        self._keyless = KeyedTable(spark, folder / "updates_without_key", ["update_id"])
-
-    def start_from(self, snapshot: DataFrame) -> None:
-        """Replace the totals by a snapshot, forgetting earlier updates."""
-        if ROW_ORDER not in snapshot.columns:
-            numbered = with_running_total(snapshot, [], source_order(snapshot), F.lit(1))
-            snapshot = numbered.withColumnRenamed("running_total", ROW_ORDER)
-        self.versions.replace(updates.snapshot_versions(snapshot))
-
-    def merge(self, messages: DataFrame) -> None:
-        """Apply a batch of messages. Their order, batching and repetition make no difference."""
-        newer = updates.newer_than_stored(updates.winning_versions(messages), self.versions.read())
-        keyless = messages.where(~updates.has_line_key()).distinct()
-        concurrently(
-            self.versions.spark,
-            {
-                "merged": lambda: self.versions.upsert(newer),
-                "set aside": lambda: self._keyless.upsert(keyless),
-            },
-        )
-
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The standing lines, each with its ``origin`` and ``source_id``."""
-        return updates.standing_lines(self.versions.read(among))
-
-    def set_aside(self) -> DataFrame:
-        """The messages that name no whole line."""
-        return self._keyless.read()
-
-
-def refresh_seasons(totals: StoredTotals, seasons: KeyedTable, messages: DataFrame) -> DataFrame:
-    """Merge the messages, bring the player-season table up to date, and report what changed.
-
-    Every player-season that a message names is redone, even if the merge already knew the message.
-    That is what lets a refresh that stopped between the two tables be run again.
+    A refresh that stopped anywhere can be run again. Every player-season that a message names is
+    redone, even if the merge already knew the message; and if the table's last change came from
+    these very messages, their report is complete and stays.
     """
-    totals.merge(messages)
-    named = in_league(messages).where(updates.has_line_key())
-    # Once stored, the keys have a known size, by which Spark decides whether to broadcast them.
-    touched = materialize(named.select(*KEYS).distinct())
-    redone = player_seasons(totals.read(touched), updates.MERGED_ORDER)
-    changes = materialize(updates.differences(seasons.read(touched), redone))
-    # A removed player-season has no new values, not even a count of its lines.
-    seasons.upsert(changes.select(*KEYS, "new.*"), deleted=F.isnull("source_rows"))
-    return updates.change_report(changes)
+    delivery = content_digest(messages)
+    if data.seasons.source() == delivery:
+        return
+    data.totals.merge(messages)
+    with scratch_scope():
+        named = in_league(messages).where(updates.has_line_key())
+        touched = materialize(named.select(*KEYS).distinct())
+        redone = player_seasons(data.totals.read(touched), updates.MERGED_ORDER)
+        changes = materialize(updates.differences(data.seasons.read(touched), redone))
+        data.changes.replace(updates.change_report(changes), source=data.seasons.version())
+        # A removed player-season has no new values, not even a count of its lines.
+        data.seasons.upsert(changes.select(*KEYS, "new.*"), F.isnull("source_rows"), delivery)
 
 
 def refresh_dataset(
-    spark: SparkSession, raw_dir: PathLike, data_dir: PathLike, messages: DataFrame
+    spark: SparkSession,
+    raw_dir: PathLike,
+    data_dir: PathLike,
+    messages: DataFrame,
+    publish: bool = True,
 ) -> StoredTable:
-    """Apply messages to a data folder, and store the report of what they changed.
+    """Apply messages to a data folder, and return the stored report of what they changed.
 
-    The first refresh after a build starts the stored totals from the same raw data.
+    The first refresh after a build or a stream starts the stored totals from the raw data. If the
+    folder has a published CSV and summary, they are written anew, which takes the whole table.
+    Without ``publish`` they stay behind until a later refresh or a resumed build.
     """
     load_or_build(spark, data_dir, raw_dir)
-    seasons, totals = DataFolder(spark, data_dir).seasons, StoredTotals(spark, data_dir)
-    if seasons.source() == FROM_RAW_TOTALS:
-        totals.start_from(RawData(spark, raw_dir).totals())
-    report = StoredTable(spark, Location(spark, data_dir) / "latest_changes")
-    report.replace(refresh_seasons(totals, seasons, messages))
-    return report
+    data = DataFolder(spark, data_dir)
+    if not data.follows_updates():
+        data.totals.start_from(RawData(spark, raw_dir).totals())
+    refresh_seasons(data, messages)
+    if publish and (data.seasons_csv.exists() or data.summary.exists()):
+        data.publish(data.totals.read(), updates.MERGED_ORDER)
+    return data.changes

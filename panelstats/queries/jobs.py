@@ -11,8 +11,9 @@ from panelstats.plans.inspection import inspect_download
 from panelstats.plans.modeling import compare_models, store_best, train_models
 from panelstats.plans.profile import PROFILE_TABLES, profile_dataset
 from panelstats.plans.project import Project
-from panelstats.plans.refresh import StoredTotals, refresh_dataset
+from panelstats.plans.refresh import refresh_dataset
 from panelstats.plans.scoring import score_delivery, verify_store
+from panelstats.plans.totals import StoredTotals
 from panelstats.queries import inputs
 from panelstats.sources.scratch import ScratchFolder
 from panelstats.streaming.replay import DELIVERIES, by_arrival

@@ -13,18 +13,17 @@ Nothing is deleted; ``superseded`` lists the folders that a retention job may re
 import json
 import re
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from panelstats.sources.folders import Location, PathLike
 
 MARKER = "_COMMITTED"
-CHANGES_BEFORE_COMPACTION = 16
+CHANGES = "-changes"
 
-_CHANGES = "-changes"
-_VERSION = re.compile(rf"v(\d+)({_CHANGES})?")
+_VERSION = re.compile(rf"v(\d+)({CHANGES})?")
 _CSV_DIALECT = {
     "header": True,
     "escape": '"',
@@ -45,10 +44,17 @@ _READ_OPTIONS = {
 class StoredTable:
     """A table in Parquet, headered CSV or JSON lines that is never seen half-written."""
 
-    def __init__(self, spark: SparkSession, path: PathLike, file_format: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: PathLike,
+        file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.location = Location(spark, path)
         self.file_format = file_format
+        self.partition_by = partition_by
 
     def exists(self) -> bool:
         """Whether any write has finished. The remains of a stopped write do not count."""
@@ -70,7 +76,7 @@ class StoredTable:
     def append(self, rows: DataFrame, source: str) -> None:
         """Add rows. Repeating the latest ``source``, as a restarted stream does, adds nothing."""
         if self.source() != source:
-            self._commit(rows, f"v{self._next_number():06d}{_CHANGES}", source=source)
+            self._commit(rows, f"v{self._next_number():06d}{CHANGES}", source=source)
 
     def source(self) -> str | None:
         """What the latest write named as the origin of its rows."""
@@ -85,10 +91,10 @@ class StoredTable:
         return [str(self.location / name) for name in self._live()]
 
     def superseded(self) -> list[str]:
-        """Folders from before the latest whole table, which no new reader will open."""
+        """Folders from before the latest write that no new reader will open."""
         versions, live = self._versions(), self._live()
-        old = versions[: versions.index(live[0])] if live else []
-        return [str(self.location / name) for name in old]
+        old = versions[: versions.index(live[-1])] if live else []
+        return [str(self.location / name) for name in old if name not in live]
 
     def _versions(self) -> list[str]:
         return sorted(filter(_VERSION.fullmatch, self.location.names()), key=_number)
@@ -105,7 +111,7 @@ class StoredTable:
         live = []
         for name in self._finished():
             live.append(name)
-            if not name.endswith(_CHANGES):
+            if not name.endswith(CHANGES):
                 break
         return live[::-1]
 
@@ -121,63 +127,21 @@ class StoredTable:
     def _scan(self, names: Sequence[str], schema: StructType | None = None) -> DataFrame:
         schema = schema or StructType.fromJson(self._marker(names[-1])["schema"])
         paths = [str(self.location / name) for name in names]
-        return self.spark.read.load(
-            paths, self.file_format, schema, **_READ_OPTIONS[self.file_format]
-        )
+        reader = self.spark.read.schema(schema).options(**_READ_OPTIONS[self.file_format])
+        if not self.partition_by:
+            return reader.load(paths, self.file_format)
+        parts = (reader.load(path, self.file_format).select(schema.names) for path in paths)
+        return reduce(DataFrame.union, parts)
 
     def _commit(self, rows: DataFrame, name: str, audit=None, source: str | None = None) -> None:
-        folder = self.location / name
-        rows.write.save(str(folder), self.file_format, **_WRITE_OPTIONS[self.file_format])
+        writer = rows.write.partitionBy(*self.partition_by)
+        writer.save(str(self.location / name), self.file_format, **_WRITE_OPTIONS[self.file_format])
         if audit:
             audit(self._scan([name], rows.schema))
-        marker = {"schema": rows.schema.jsonValue(), "source": source}
-        (folder / MARKER).write_text(json.dumps(marker))
-
-
-class KeyedTable(StoredTable):
-    """A Parquet table whose rows are replaced by key, at the cost of writing only the changes."""
-
-    def __init__(self, spark: SparkSession, path: PathLike, keys: Sequence[str]):
-        super().__init__(spark, path)
-        self.keys = list(keys)
-
-    def upsert(self, rows: DataFrame, deleted: Column | bool = False) -> None:
-        """Let each row replace all stored rows of its key, or remove them where ``deleted``.
-
-        The rows must have distinct, non-null keys. Applying them twice changes nothing.
-        """
-        number = self._next_number()
-        stamps = {"_version": F.lit(number), "_deleted": F.lit(deleted)}
-        self._commit(rows.withColumns(stamps), f"v{number:06d}{_CHANGES}")
-        if len(self._live()) > CHANGES_BEFORE_COMPACTION:
-            self.replace(self.read())
-
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``among``, a table of some key columns, only those that match."""
-
-        def scan(names: Sequence[str]) -> DataFrame:
-            rows = self._scan(names)
-            if among is None:
-                return rows
-            return rows.join(among, among.columns, "left_semi").select(rows.columns)
-
-        live = self._required()
-        changed = [name for name in live if name.endswith(_CHANGES)]
-        if not changed:
-            return scan(live)
-        changes = scan(changed)
-        # Compaction bounds this window: a key has at most one row per folder of changes.
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
-        current = (
-            changes.withColumn("_age", F.row_number().over(newest_first))
-            .where("_age = 1 AND NOT _deleted")
-            .drop("_age", "_version", "_deleted")
-        )
-        if changed == live:
-            return current
-        # Neither side is aggregated, which lets adaptive execution split a hot key.
-        untouched = scan(live[:1]).join(changes, self.keys, "left_anti")
-        return current.unionByName(untouched)
+        self._mark(name, {"schema": rows.schema.jsonValue(), "source": source})
+
+    def _mark(self, name: str, marker: dict) -> None:
+        (self.location / name / MARKER).write_text(json.dumps(marker))
 
 
 def _number(name: str) -> int:

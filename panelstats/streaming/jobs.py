@@ -12,7 +12,9 @@ from panelstats.models.store import StoredModel
 from panelstats.operators import consolidate
 from panelstats.plans.build import DataFolder
 from panelstats.sources.folders import Location
-from panelstats.sources.store import KeyedTable, StoredTable
+from panelstats.sources.keyed import KeyedTable
+from panelstats.sources.scratch import scratch_scope
+from panelstats.sources.store import StoredTable
 from panelstats.sources.tables import read_parquet
 from panelstats.streaming import feed, ingest, subtotals
 from panelstats.streaming.runner import StreamRun
@@ -68,6 +70,9 @@ def update_activity(output: Location) -> StreamJob:
 
 def error_monitor(output: Location, model: StoredModel) -> StreamJob:
     """The update feed in; the model's error per sliding week out."""
+    if not model.regressor.scores_streams:
+        scored = _scoring_by_batch(output / "monitored_predictions", model)
+        return StreamJob(scored.start, lambda: feed.error_by_window(scored.read(), model))
     view = partial(feed.sliding_error, model=model)
     return _aggregation(view, _keyed(output, "weekly_error", ["window_start"]))
 
@@ -75,7 +80,23 @@ def error_monitor(output: Location, model: StoredModel) -> StreamJob:
 def scoring(output: Location, model: StoredModel) -> StreamJob:
     """The update feed in; one prediction per message out."""
     folder = output / "message_predictions"
+    if not model.regressor.scores_streams:
+        return _scoring_by_batch(folder, model)
     return StreamJob(
         lambda rows, run: run.append_to(feed.scored_messages(rows, model), folder),
         lambda: read_parquet(output.spark, folder),
     )
+
+
+def _scoring_by_batch(folder: Location, model: StoredModel) -> StreamJob:
+    """For a model that scores by joins: each batch of new messages is scored as a table."""
+    table = StoredTable(folder.spark, folder)
+
+    def append(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            table.append(feed.scored_messages(batch, model), f"batch {number}")
+
+    def start(messages: DataFrame, run: StreamRun) -> StreamingQuery:
+        return run.each_batch(feed.once_per_message(messages), append)
+
+    return StreamJob(start, table.read)

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from panelstats.sources.download import with_file_position
 from panelstats.sources.folders import Location, PathLike
-from panelstats.sources.store import KeyedTable
+from panelstats.sources.keyed import KeyedTable
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 

@@ -9,8 +9,8 @@ from panelstats.operators.consolidate import detail_sums, keyed_lines
 from panelstats.operators.joins import with_group_summary
 from panelstats.operators.quality import mismatched_cells
 from panelstats.sources.folders import Location
+from panelstats.sources.keyed import KeyedTable
 from panelstats.sources.scratch import materialize, scratch_scope
-from panelstats.sources.store import KeyedTable
 from panelstats.streaming.runner import StreamRun
 
 
@@ -21,7 +21,8 @@ def monitor_subtotals(totals: DataFrame, run: StreamRun, statuses: KeyedTable) -
     state grows with the number of repeats. Statuses are redone for the keys that a batch touches.
     """
     spark = statuses.spark
-    tallies = KeyedTable(spark, Location(spark, run.checkpoint) / "tallies", [*KEYS, "supplied"])
+    folder = Location(spark, run.checkpoint) / "tallies"
+    tallies = KeyedTable(spark, folder, [*KEYS, "supplied"], bucket_keys=KEYS)
     supplied = F.when(F.col("is_subtotal"), F.array(*COUNTS)).otherwise(F.array())
     running = (
         keyed_lines(totals)

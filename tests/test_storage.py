@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelstats.session import concurrently
-from panelstats.sources import scratch, store
+from panelstats.sources import keyed, scratch
+from panelstats.sources.keyed import KeyedTable
 from panelstats.sources.scratch import ScratchFolder, materialize, scratch_scope
-from panelstats.sources.store import KeyedTable, StoredTable
+from panelstats.sources.store import StoredTable
 from panelstats.sources.tables import read_table, small_table
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, physical_plan, rows_of
 
 AWKWARD_TEXT = [None, "", " pad ", 'a "b", c', '"', 'a\\"\\', "a\nb", "a\r\nb", "#", "NA", "Ć\xa0ж"]
 
@@ -71,10 +72,11 @@ def test_a_repeated_append_adds_nothing(spark, tmp_path):
     assert table.read().count() == 2
 
 
-@pytest.mark.parametrize("compact_after", [2, 16])
-def test_upserts_replace_and_delete_by_key(spark, tmp_path, monkeypatch, compact_after):
-    monkeypatch.setattr(store, "CHANGES_BEFORE_COMPACTION", compact_after)
-    table = KeyedTable(spark, tmp_path, ["key"])
+@pytest.mark.parametrize(("compact_after", "share"), [(2, 0.25), (2, 100), (16, 0.25)])
+def test_upserts_replace_and_delete_by_key(spark, tmp_path, monkeypatch, compact_after, share):
+    monkeypatch.setattr(keyed, "CHANGES_BEFORE_COMPACTION", compact_after)
+    monkeypatch.setattr(keyed, "FOLDING_SHARE", share)
+    table = KeyedTable(spark, tmp_path, ["key"], buckets=1)
     table.replace(pairs(spark, (1, "a"), (1, "again"), (2, "b"), (3, "c"), (None, "keyless")))
     table.upsert(pairs(spark, (1, "A"), (2, None), (4, None)), deleted=F.isnull("value"))
     table.upsert(pairs(spark, (4, "back"), (5, "e")))
@@ -83,6 +85,29 @@ def test_upserts_replace_and_delete_by_key(spark, tmp_path, monkeypatch, compact
     assert len(table.folders()) <= compact_after
 
 
+@pytest.mark.parametrize(("share", "rewritten"), [(0.25, 0), (0, 1)])
+def test_compaction_leaves_other_buckets_alone(spark, tmp_path, monkeypatch, share, rewritten):
+    monkeypatch.setattr(keyed, "CHANGES_BEFORE_COMPACTION", 2)
+    monkeypatch.setattr(keyed, "FOLDING_SHARE", share)
+    table = KeyedTable(spark, tmp_path, ["key"], buckets=4)
+    table.replace(pairs(spark, *((key, "old") for key in range(100))))
+    before = set(table.read().inputFiles())
+    for value in ("newer", "newest"):
+        table.upsert(pairs(spark, (7, value)))
+    after = set(table.read().inputFiles())
+    assert (len(before), len(before - after), len(after - before)) == (4, rewritten, 1)
+    assert rows_of(table.read()) == [(key, "newest" if key == 7 else "old") for key in range(100)]
+    assert table.superseded() == [str(tmp_path / f"v00000{n}-changes") for n in (2, 3)]
+
+
+def test_a_partitioned_table_is_pruned_and_keeps_its_columns(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, partition_by=["key"])
+    table.replace(pairs(spark, (1, "a"), (2, "b")))
+    chosen = table.read().where("key = 2")
+    assert rows_of(chosen) == [(2, "b")]
+    assert "PartitionFilters: [isnotnull(key" in physical_plan(chosen)
+
+
 def test_an_absent_raw_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="player_totals"):
         read_table(spark, tmp_path, "player_totals")

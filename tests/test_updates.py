@@ -9,20 +9,32 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from panelstats.columns import FEATURES, FEED_SCHEMA, KEYS, TARGET, TOTALS_COLUMNS, TOTALS_SCHEMA
+from panelstats.models.base import Training
+from panelstats.models.forest import Forest
+from panelstats.models.store import StoredModel
 from panelstats.operators.consolidate import player_seasons
 from panelstats.operators.csv_files import TOTALS_FILES
 from panelstats.operators.updates import MERGED_ORDER
-from panelstats.plans.build import DataFolder
-from panelstats.plans.refresh import StoredTotals, refresh_dataset, refresh_seasons
+from panelstats.plans.build import DataFolder, build_dataset
+from panelstats.plans.refresh import refresh_dataset, refresh_seasons
+from panelstats.plans.totals import StoredTotals
 from panelstats.queries import streams
 from panelstats.queries.jobs import incremental_dataset_refresh
 from panelstats.sources.folders import Location
-from panelstats.sources.store import KeyedTable, StoredTable
-from panelstats.sources.tables import small_table
+from panelstats.sources.keyed import KeyedTable
+from panelstats.sources.store import StoredTable
+from panelstats.sources.tables import read_table, small_table
 from panelstats.streaming import feed, jobs
 from panelstats.streaming.runner import StreamRun, watch_tables, watch_text_files
 from tests.brute_force import PlainRidge, plain_rows, read_totals_files, sides
-from tests.support import assert_close, assert_same_rows, line_values, rows_of, totals_table
+from tests.support import (
+    assert_close,
+    assert_same_rows,
+    line_values,
+    rows_of,
+    sample_dir,
+    totals_table,
+)
 
 MIDNIGHT = datetime(2026, 11, 1, tzinfo=UTC)
 
@@ -89,12 +101,15 @@ def test_a_refresh_can_be_resumed_and_repeated(spark, tmp_path):
     )
     totals.merge(batch)
     shown = ("player_id", "change", f"old_{TARGET}", f"new_{TARGET}", "new_teams")
-    assert rows_of(refresh_seasons(totals, data.seasons, batch), *shown) == [
+    for _ in range(2):
+        refresh_seasons(data, batch)
+    assert rows_of(data.changes.read(), *shown) == [
         ("a", "changed", 2, 5, "AAA|BBB"),
         ("b", "removed", 2, None, None),
         ("e", "added", None, 1, "AAA"),
     ]
-    assert refresh_seasons(totals, data.seasons, batch).isEmpty()
+    refresh_seasons(data, batch.union(batch))
+    assert data.changes.read().isEmpty()
     assert_same_rows(data.seasons.read(), player_seasons(totals.read(), MERGED_ORDER))
 
 
@@ -113,6 +128,77 @@ def test_refreshes_add_up_until_the_next_build(spark, tmp_path):
     assert points_after(message(3, 0, team="DDD", pts=1000)) == [(1001,)]
 
 
+@pytest.mark.parametrize("step", ["report", "table"])
+def test_a_stop_loses_none_of_the_reported_changes(spark, tmp_path, monkeypatch, step):
+    raw = sample_dir("sf0.001")
+    delivery = read_table(spark, raw, "totals_updates")
+    owner, method = (StoredTable, "replace") if step == "report" else (KeyedTable, "upsert")
+    original = getattr(owner, method)
+
+    def stopping(table, *arguments, **options):
+        if table.location.path.endswith("latest_changes"):
+            raise RuntimeError("stopped before the report")
+        original(table, *arguments, **options)
+        if table.location.path.endswith("player_season_dataset"):
+            raise RuntimeError("stopped after the table")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match=step):
+        patch.setattr(owner, method, stopping)
+        refresh_dataset(spark, raw, tmp_path, delivery)
+    assert refresh_dataset(spark, raw, tmp_path, delivery).read().count() == 43
+
+
+def test_one_message_opens_one_bucket(spark, tmp_path, monkeypatch):
+    snapshot = totals_table(spark, ({"player_id": f"p{n}", "pts": 1} for n in range(100)))
+    data, opened, read = DataFolder(spark, tmp_path), set(), KeyedTable.read
+    data.store_seasons(snapshot)
+    data.totals.start_from(snapshot)
+
+    def watching(table, among=None):
+        rows = read(table, among)
+        opened.update(Path(file).parent.name for file in rows.inputFiles() if "_bucket=" in file)
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "read", watching)
+    refresh_seasons(data, messages(spark, message(1, 0, player_id="p7", pts=5)))
+    assert len(opened) == 1 and rows_of(data.changes.read(), "player_id", "new_pts") == [("p7", 5)]
+    assert data.seasons.read().count() == 100 and len(opened) > 1
+
+
+@pytest.mark.parametrize("publish", [True, False])
+def test_the_csv_and_summary_follow_a_refresh(spark, tmp_path, publish):
+    raw = tmp_path / "raw"
+    totals_table(spark, [{"pts": 1}]).write.parquet(str(raw / "player_totals.parquet"))
+    data = build_dataset(spark, raw, tmp_path)
+    refresh_dataset(spark, raw, tmp_path, messages(spark, message(1, 0, season=2027)), publish)
+    assert data.is_current(data.summary) == data.is_current(data.seasons_csv) == publish
+    build_dataset(spark, raw, tmp_path, resume=True)
+    assert_same_rows(data.seasons_csv.read(), data.seasons.read())
+    summary = data.summary.read().first()
+    assert (summary.raw_rows, summary.processed_rows, summary.season_max) == (2, 2, 2027)
+
+
+def test_a_table_that_a_stream_wrote_can_be_refreshed(spark, tmp_path):
+    inbox = tmp_path / "raw" / "player_totals.parquet"
+    totals_table(spark, [{"pts": 1}]).write.parquet(str(inbox))
+    job = jobs.player_seasons(Location(spark, tmp_path))
+    run = StreamRun(tmp_path / "checkpoint")
+    job.start(watch_tables(spark, inbox, TOTALS_SCHEMA), run).awaitTermination()
+    refresh_dataset(spark, inbox.parent, tmp_path, messages(spark, message(1, 0, team="B", pts=10)))
+    assert rows_of(job.read(), "pts", "teams") == [(11, "AAA|B")]
+
+
+def test_a_forest_scores_a_stream_batch_by_batch(spark, tmp_path):
+    examples = spark.range(60).selectExpr("id", "double(id % 2) AS g", f"10 * g AS {TARGET}")
+    regressor = Forest(trees=2).fit(Training.of(examples, ["g"], keys=["id"]), ["g"])
+    job = jobs.error_monitor(Location(spark, tmp_path), StoredModel("forest", ["g"], 1, regressor))
+    for delivery in ([message(1, 0, g=1, pts=12)], [message(n, 0, g=1, pts=6 * n) for n in (1, 3)]):
+        messages(spark, *delivery).write.parquet(str(tmp_path / "inbox"), mode="append")
+        arriving = watch_tables(spark, tmp_path / "inbox", FEED_SCHEMA)
+        job.start(arriving, StreamRun(tmp_path / "checkpoint")).awaitTermination()
+    assert_close(rows_of(job.read(), "messages", "mae"), [(2, 5.0)] * 7)
+
+
 def test_a_refresh_reports_what_a_rebuild_would_change(spark, data_dir, by_sql):
     rebuilt = player_seasons(spark.createDataFrame(by_sql("totals_upsert")), MERGED_ORDER).toArrow()
     before, after = (
