@@ -15,7 +15,7 @@ from panelstats.sources.folders import PathLike
 def inspect_download(spark: SparkSession, raw_dir: PathLike, report_dir: PathLike) -> Reports:
     """Write ``csv_inventory``, ``csv_header_check`` and the one-row ``raw_summary``."""
     raw, reports = RawData(spark, raw_dir), Reports(spark, report_dir)
-    lines = raw.lines("*.csv")
+    lines = raw.lines("*.csv", numbered=False)
     files = lines.agg(F.count_distinct("file_name").alias("csv_files"))
     reports.publish(
         {

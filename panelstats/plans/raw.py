@@ -7,7 +7,7 @@ from panelstats.operators import csv_files
 from panelstats.operators.csv_files import FILE_ORDER, PER_GAME_FILES, TOTALS_FILES, CsvLayout
 from panelstats.sources.download import is_packed, read_download
 from panelstats.sources.folders import Location, PathLike
-from panelstats.sources.scratch import materialize
+from panelstats.sources.scratch import ScratchFolder, scratch_scope
 from panelstats.sources.store import StoredTable
 from panelstats.sources.tables import read_table, table_path
 
@@ -24,11 +24,11 @@ class RawData:
         self.spark = spark
         self.location = location
 
-    def lines(self, pattern: str = "*") -> DataFrame:
+    def lines(self, pattern: str = "*", numbered: bool = True) -> DataFrame:
         """The lines of the downloaded files whose names fit the pattern."""
         packed = self._has_table(PACKED_DOWNLOAD)
         source = table_path(self.location, PACKED_DOWNLOAD) if packed else self.location
-        return read_download(self.spark, source, pattern)
+        return read_download(self.spark, source, pattern, numbered)
 
     def csv_records(
         self,
@@ -40,15 +40,17 @@ class RawData:
 
         Without any such file this raises, or returns None if the read is optional.
         """
-        lines = self.lines(layout.pattern)
-        if lines.isEmpty():
+        if self.lines(layout.pattern, numbered=False).isEmpty():
             if optional:
                 return None
             raise FileNotFoundError(f"No file in {self.location} is named like {layout.pattern!r}")
-        judged = csv_files.judge_lines(lines, layout)
-        if quarantine:
-            judged = materialize(judged)
-            quarantine.replace(csv_files.refused_lines(judged))
+        if not quarantine:
+            return csv_files.accepted_records(self._judged(layout))
+        # Only the judged lines outlive this block, not the copy that numbering them takes.
+        kept = ScratchFolder(self.spark)
+        with scratch_scope():
+            judged = kept.hold(self._judged(layout))
+        quarantine.replace(csv_files.refused_lines(judged))
         return csv_files.accepted_records(judged)
 
     def totals(self, quarantine: StoredTable | None = None) -> DataFrame:
@@ -61,6 +63,9 @@ class RawData:
             return read_table(self.spark, self.location, "player_per_game")
         return self.csv_records(PER_GAME_FILES)
 
+    def _judged(self, layout: CsvLayout) -> DataFrame:
+        return csv_files.judge_lines(self.lines(layout.pattern), layout)
+
     def _has_table(self, name: str) -> bool:
         table = Location(self.spark, table_path(self.location, name))
         return not is_packed(self.location) and table.exists()

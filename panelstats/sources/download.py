@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelstats.functions.csv_text import name_matches
+from panelstats.guards import UnusableInputError
 from panelstats.sources.folders import Location, PathLike
 from panelstats.sources.scratch import as_lookup, materialize
 from panelstats.sources.tables import read_parquet, small_table
@@ -21,18 +22,40 @@ def is_packed(location: PathLike) -> bool:
     return str(location).rstrip("/").endswith(".parquet")
 
 
-def read_download(spark: SparkSession, location: PathLike, pattern: str = "*") -> DataFrame:
-    """The lines of the files whose names fit the pattern; none if there is no download."""
+def read_download(
+    spark: SparkSession, location: PathLike, pattern: str = "*", numbered: bool = True
+) -> DataFrame:
+    """The lines of the files whose names fit the pattern; none if there is no download.
+
+    Unless ``numbered``, only the least ``line_no`` of a file means anything: it marks the first
+    line. That is enough to count lines and read headers, and needs no scratch copy of a folder.
+    """
     folder = Location(spark, location)
     if is_packed(location) and folder.exists():
         return read_parquet(spark, location).where(name_matches(pattern))
-    names = [name for name in folder.names() if fnmatchcase(name, pattern) and name[0] not in "._"]
+    names = _readable_names(folder, pattern)
     # A scan yields nothing for an empty file, so every file is also listed by a null line.
     listing = small_table(spark, [(name, 0, None) for name in names], LINES_SCHEMA)
     if not names:
         return listing
-    text = spark.read.text(str(folder), pathGlobFilter=pattern)
-    return number_lines(with_file_position(text)).unionByName(listing)
+    positioned = with_file_position(spark.read.text(str(folder), pathGlobFilter=pattern))
+    return (number_lines if numbered else _mark_first_lines)(positioned).unionByName(listing)
+
+
+def _readable_names(folder: Location, pattern: str) -> list[str]:
+    """The names that fit. Spark skips some names in silence, so files with those are refused."""
+    fitting = (name for name in folder.names() if fnmatchcase(name, pattern))
+    names = [name for name in fitting if name != "_SUCCESS" and not fnmatchcase(name, ".*.crc")]
+    if hidden := [name for name in names if name[0] in "._"]:
+        raise UnusableInputError(
+            f"Spark cannot read files whose names start with . or _; rename {hidden} in {folder}"
+        )
+    return names
+
+
+def _mark_first_lines(positioned: DataFrame) -> DataFrame:
+    order = F.when(F.col("split_start") == 0, F.monotonically_increasing_id()).otherwise(2**63 - 1)
+    return positioned.select("file_name", order.alias("line_no"), "line")
 
 
 def with_file_position(text: DataFrame) -> DataFrame:
