@@ -17,8 +17,7 @@ from panelstats.columns import FEATURES, TARGET
 from panelstats.guards import UnusableInputError
 from panelstats.models.array_sums import as_matrix, sum_arrays
 from panelstats.models.features import Scaling
-from panelstats.operators.quantiles import exact_quantiles, long_form
-from panelstats.sources.scratch import materialize
+from panelstats.operators.quantiles import Membership, exact_quantiles, long_form
 from panelstats.sources.tables import small_table
 
 MAX_PERIODS = 1000
@@ -82,10 +81,9 @@ def summarize_scopes(
     cells = sorted(set().union(*scopes.values()))
     # Cells are folds or periods, so this table and the summaries do not grow with the rows.
     members = [(value, index) for index, own in enumerate(scopes.values()) for value in own]
-    membership = small_table(rows.sparkSession, members, f"`{cell}` bigint, scope int")
-    # Equal values are counted before they are handed to every scope that covers them.
-    ties = materialize(long_form(rows, [cell], columns).groupBy(cell, "feature", "value").count())
-    landmarks = _landmarks(ties.join(F.broadcast(membership), cell), columns, len(scopes), "count")
+    pairs = small_table(rows.sparkSession, members, f"`{cell}` bigint, scope int")
+    values = long_form(rows, [cell], columns)
+    landmarks = _landmarks(values, columns, len(scopes), Membership(pairs, cell, "scope"))
     centre = np.ma.median(np.ma.masked_invalid(landmarks[:, 1]), axis=0).filled(0)
     products = _cross_products(rows.select(F.col(cell).alias("_cell"), *columns), cells, centre)
     summaries = {
@@ -95,20 +93,20 @@ def summarize_scopes(
     return {scope: summary for scope, summary in summaries.items() if summary.rows}
 
 
-def periods(rows: DataFrame, column: str) -> list[int]:
+def periods(rows: DataFrame, column: str, max_periods: int = MAX_PERIODS) -> list[int]:
     """The sorted values of a calendar column, such as seasons, for fitting something to each."""
-    found = rows.select(column).distinct().take(MAX_PERIODS + 1)
-    if len(found) > MAX_PERIODS:
-        raise UnusableInputError(f"{column} has over {MAX_PERIODS} values, too many to be a period")
+    found = rows.select(column).distinct().take(max_periods + 1)
+    if len(found) > max_periods:
+        raise UnusableInputError(f"{column} has more values than max_periods, {max_periods}")
     return sorted(row[0] for row in found)
 
 
 def _landmarks(
-    values: DataFrame, columns: list[str], scopes: int = 1, weight: str | None = None
+    values: DataFrame, columns: list[str], scopes: int = 1, members: Membership | None = None
 ) -> np.ndarray:
     """Least value, median and greatest value by scope and column; NaN where there is none."""
     found = np.full((scopes, len(_LANDMARKS), len(columns)), np.nan)
-    quantiles = exact_quantiles(values, ["scope", "feature"], "value", _LANDMARKS, weight)
+    quantiles = exact_quantiles(values, ["scope", "feature"], "value", _LANDMARKS, members=members)
     for scope, name, *marks in quantiles.collect():
         found[scope, :, columns.index(name)] = marks
     return found

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelstats.columns import KEYS, TARGET
 from panelstats.models.array_sums import sum_arrays
-from panelstats.models.summary import periods
+from panelstats.models.summary import MAX_PERIODS, periods
 from panelstats.operators.consolidate import drop_missing
 from panelstats.operators.joins import labelled_union
 from panelstats.sources.scratch import materialize
@@ -22,12 +22,12 @@ from panelstats.sources.tables import small_table
 
 
 def player_and_season_effects(
-    seasons: DataFrame, target: str = TARGET, penalty: float = 1.0
+    seasons: DataFrame, target: str = TARGET, penalty: float = 1.0, max_periods: int = MAX_PERIODS
 ) -> DataFrame:
     """One row per player and per season, with the overall mean plus its effect."""
     rows = materialize(drop_missing(seasons, [target]).select(*KEYS, target))
     # This bounds all that is held per season below: a career, the equations and their solution.
-    years = periods(rows, "season")
+    years = periods(rows, "season", max_periods)
     totals = sorted(rows.groupBy("season").agg(F.count("*"), F.sum(target)).collect())
     sizes, sums = np.array([row[1:] for row in totals], float).reshape(-1, 2).T
     mean = float(sums.sum() / max(sizes.sum(), 1))

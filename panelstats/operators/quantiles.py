@@ -7,6 +7,7 @@ neither shuffles more than counts.
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,14 @@ _BUCKET = f"nvl(sign(_value) * rint((log2(abs(_value)) + 1100) * {BUCKETS_PER_DO
 _EVEN_SLICE = f"rint((_value - _low) / (_high - _low) * {SLICES_PER_BUCKET})"
 
 
+class Membership(NamedTuple):
+    """A small table of ``pairs`` that says which cells, such as seasons, each scope covers."""
+
+    pairs: DataFrame
+    cell: str
+    scope: str
+
+
 def long_form(rows: DataFrame, ids: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per input row and column, as ``feature`` and a double ``value``; nulls stay."""
     doubles = rows.selectExpr(*ids, *(f"double(`{name}`) AS `{name}`" for name in columns))
@@ -36,22 +45,28 @@ def exact_quantiles(
     value: str,
     quantiles: Mapping[str, float],
     weight: str | None = None,
+    members: Membership | None = None,
 ) -> DataFrame:
     """One row per group that has values, with a column for each named quantile.
 
     The quantile p lies at position p * (n - 1) of the n sorted non-null values, interpolated
     linearly. ``weight`` names a column that says how many times a row counts. Without groups
     there is always one row.
+
+    With ``members``, one of the groups is a scope, and the rows have its cell instead. Scopes
+    may overlap: they share bucket counts, and get only the values of the buckets that they search.
     """
     values = (
-        rows.selectExpr(*groups, f"double(`{value}`) AS _value", f"{weight or 1} AS _weight")
+        rows.selectExpr(
+            *_own_keys(groups, members), f"double(`{value}`) AS _value", f"{weight or 1} AS _weight"
+        )
         .dropna(subset="_value")
         .selectExpr("*", f"bigint({_BUCKET}) AS _bucket")
     )
-    searches = settle(_start_searches(values, groups, quantiles))
+    searches = settle(_start_searches(_buckets(values, groups, members), groups, quantiles))
     while not searches.where(f"_low < _high AND _rows > {SORTABLE_ROWS}").isEmpty():
-        searches = settle(_narrow(values, searches, groups, _EVEN_SLICE))
-    searches = _narrow(values, searches, groups, "_value")
+        searches = settle(_narrow(values, searches, groups, members, _EVEN_SLICE))
+    searches = _narrow(values, searches, groups, members, "_value")
 
     def interpolated(name: str) -> str:
         own = f"FILTER (WHERE _quantile = '{name}')"
@@ -61,8 +76,32 @@ def exact_quantiles(
     return searches.groupBy(*groups).agg(*(F.expr(interpolated(name)) for name in quantiles))
 
 
+class Spread(NamedTuple):
+    """A column's least value, exact median and greatest value; all None if it has no values."""
+
+    low: float | None
+    median: float | None
+    high: float | None
+
+
+def spread_of(rows: DataFrame, column: str) -> Spread:
+    return Spread(*exact_quantiles(rows, [], column, {"low": 0, "median": 0.5, "high": 1}).first())
+
+
+def _own_keys(groups: Sequence[str], members: Membership | None) -> list[str]:
+    return [members.cell if members and name == members.scope else name for name in groups]
+
+
+def _buckets(values: DataFrame, groups: Sequence[str], members: Membership | None) -> DataFrame:
+    counted = _tally(values, [*_own_keys(groups, members), "_bucket"])
+    if not members:
+        return counted
+    shared = counted.join(members.pairs, members.cell).groupBy(*groups, "_bucket")
+    return shared.agg(*map(F.expr, ("sum(_rows) _rows", "min(_low) _low", "max(_high) _high")))
+
+
 def _start_searches(
-    values: DataFrame, groups: Sequence[str], quantiles: Mapping[str, float]
+    buckets: DataFrame, groups: Sequence[str], quantiles: Mapping[str, float]
 ) -> DataFrame:
     """A search per group, quantile and rank: the quantile's position, or the two around it.
 
@@ -72,19 +111,25 @@ def _start_searches(
     wanted = [*groups, "_quantile"]
     position = f"_share * (sum(_rows) OVER (PARTITION BY {', '.join(wanted)}) - 1)"
     buckets = (
-        _tally(values, [*groups, "_bucket"])
-        .selectExpr("*", f"explode(map({shares})) AS (_quantile, _share)")
+        buckets.selectExpr("*", f"explode(map({shares})) AS (_quantile, _share)")
         .selectExpr("* EXCEPT (_share)", f"{position} AS _position", _rows_below(wanted))
         .selectExpr("*", "explode(sequence(floor(_position), ceil(_position))) AS _sought")
     )
     return _holding_rank(buckets.withColumn("_rank", F.col("_sought")))
 
 
-def _narrow(values: DataFrame, searches: DataFrame, groups: Sequence[str], piece: str) -> DataFrame:
+def _narrow(
+    values: DataFrame,
+    searches: DataFrame,
+    groups: Sequence[str],
+    members: Membership | None,
+    piece: str,
+) -> DataFrame:
     """Cut the interval of each unfinished search into pieces, and keep the one it lies in."""
-    unfinished = as_lookup(searches.where("_low < _high"))
+    unfinished = searches.where("_low < _high")
+    unfinished = as_lookup(unfinished.join(members.pairs, members.scope) if members else unfinished)
     candidates = (
-        join_null_safe(values, unfinished, [*groups, "_bucket"])
+        join_null_safe(values, unfinished, [*_own_keys(groups, members), "_bucket"])
         .where("_value BETWEEN _low AND _high")
         .selectExpr("*", f"{piece} AS _piece")
     )
