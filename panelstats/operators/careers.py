@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelstats.columns import KEYS, ROW_ORDER, TARGET
@@ -38,7 +38,15 @@ def career_totals(seasons: DataFrame, counts: Sequence[str] = CAREER_COUNTS) ->
 def scoring_leaders(seasons: DataFrame, k: int = 10) -> DataFrame:
     """Each season's k best scorers, and everyone who ties with one of them."""
     scorers = drop_missing(seasons, [TARGET]).select(*KEYS, "player", "teams", "g", TARGET)
-    return top_per_group(scorers, ["season"], [F.desc(TARGET)], k)
+
+    def ranked(levels: DataFrame) -> DataFrame:
+        # Distinct values are ranked, so that no task gathers all the players who tie.
+        best = top_per_group(levels, ["season"], [F.desc(TARGET)], k)
+        ahead = F.sum("ties").over(Window.partitionBy("season").orderBy("rank")) - F.col("ties")
+        return best.withColumn("rank", ahead + 1).where(F.col("rank") <= k).drop("ties")
+
+    ties = {"ties": F.count("*")}
+    return with_group_summary(materialize(scorers), ["season", TARGET], ties, ["player_id"], ranked)
 
 
 def relative_to_season(seasons: DataFrame, column: str = TARGET) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from panelstats.columns import BIOGRAPHY, KEYS, ROW_ORDER
 from panelstats.functions.lines import is_subtotal
-from panelstats.guards import require_columns, require_unique
+from panelstats.guards import require_columns
 from panelstats.operators.consolidate import drop_missing, in_league
+from panelstats.operators.joins import stored_unique
 from panelstats.session import concurrently
 
 
@@ -46,10 +47,10 @@ def _first_row(
 def attach(seasons: DataFrame, *sides: SideTable) -> DataFrame:
     """Left-join each side table, after checking that no table repeats its key."""
     tables = [SideTable("the player-seasons", seasons, KEYS), *sides]
-    checks = {t.name: partial(require_unique, t.rows, t.keys, t.name) for t in tables}
-    concurrently(seasons.sparkSession, checks)
-    for side in sides:
-        seasons = seasons.join(side.rows, list(side.keys), "left").select(
-            *seasons.columns, *(name for name in side.rows.columns if name not in side.keys)
+    checks = {at: partial(stored_unique, t.rows, t.keys, t.name) for at, t in enumerate(tables)}
+    seasons, *stored = concurrently(seasons.sparkSession, checks).values()
+    for side, rows in zip(sides, stored):
+        seasons = seasons.join(rows, list(side.keys), "left").select(
+            *seasons.columns, *(name for name in rows.columns if name not in side.keys)
         )
     return seasons

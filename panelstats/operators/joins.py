@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from panelstats.functions.aggregates import named
 from panelstats.guards import require_unique
 from panelstats.session import concurrently
+from panelstats.sources.scratch import materialize
 
 SALTS = 1024
 
@@ -45,17 +46,20 @@ def with_group_summary(
     return join_null_safe(salted, copies, [*keys, "_salt"]).drop("_salt")
 
 
+def stored_unique(rows: DataFrame, keys: Sequence[str], table: str) -> DataFrame:
+    """The rows, computed once and checked not to repeat a key. The check reads only the keys."""
+    stored = materialize(rows)
+    require_unique(stored, keys, table)
+    return stored
+
+
 def join_one_to_one(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join after checking that neither side repeats a key, matched or not."""
-    concurrently(
-        left.sparkSession,
-        {
-            "left": lambda: require_unique(left, keys, "the left side"),
-            "right": lambda: require_unique(right, keys, "the right side"),
-        },
-    )
+    sides = {"the left side": left, "the right side": right}
+    checks = {name: partial(stored_unique, rows, keys, name) for name, rows in sides.items()}
+    left, right = concurrently(left.sparkSession, checks).values()
     return left.join(right, list(keys), how)
 
 

@@ -13,16 +13,20 @@ from panelstats.columns import CORRELATED, FEATURES, PROFILED, TARGET
 from panelstats.functions.aggregates import correlation, named
 from panelstats.functions.lines import decade
 from panelstats.functions.rates import ratio
-from panelstats.operators.joins import labelled_union, side_by_side
-from panelstats.operators.quantiles import exact_quantiles, long_form
+from panelstats.operators.joins import labelled_union
+from panelstats.operators.quantiles import Spread, exact_quantiles, long_form, spread_of
 from panelstats.operators.ranking import first_rows, with_running_total
 from panelstats.sources.tables import small_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
-def overview(seasons: DataFrame, target: str = TARGET) -> DataFrame:
-    """Headline figures as ``(metric, value)`` rows: size, seasons, trades and scoring level."""
+def overview(seasons: DataFrame, target: str = TARGET, spread: Spread | None = None) -> DataFrame:
+    """Headline figures as ``(metric, value)`` rows: size, seasons, trades and scoring level.
+
+    ``spread`` saves the search for the target's median, where that is already known.
+    """
+    spread = spread or spread_of(seasons, target)
     figures = {
         "player_seasons": F.count("*"),
         "unique_players": F.count_distinct("player_id"),
@@ -33,9 +37,10 @@ def overview(seasons: DataFrame, target: str = TARGET) -> DataFrame:
         "traded_player_season_share": ratio(F.count_if("traded"), F.count("*")),
         "missing_target_rows": F.count_if(F.isnull(target)),
         f"mean_{target}": F.avg(target),
+        f"median_{target}": F.lit(spread.median),
+        f"max_{target}": F.lit(spread.high),
     }
-    quantiles = exact_quantiles(seasons, [], target, {f"median_{target}": 0.5, f"max_{target}": 1})
-    record = side_by_side(seasons.agg(*named(figures)), quantiles)
+    record = seasons.agg(*named(figures))
     return long_form(record, [], record.columns).toDF("metric", "value")
 
 
@@ -67,8 +72,13 @@ def missing_counts(rows: DataFrame, columns: Sequence[str] = PROFILED) -> DataFr
 
 def missing_values(seasons: DataFrame, columns: Sequence[str] = PROFILED) -> DataFrame:
     """The columns ranked by how often they are null."""
+    return rank_missing(missing_counts(seasons, columns), len(columns))
+
+
+def rank_missing(counts: DataFrame, columns: int = len(PROFILED)) -> DataFrame:
+    """``missing_values`` from a table that has the counts already, such as ``feature_summary``."""
     order = [F.desc("missing_count"), "feature"]
-    return first_rows(missing_counts(seasons, columns), order, len(columns))
+    return first_rows(counts.select("feature", *_MISSING), order, columns)
 
 
 def most_missing(ranked: DataFrame, k: int = 10) -> DataFrame:

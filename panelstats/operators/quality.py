@@ -19,7 +19,7 @@ from panelstats.functions.lines import is_subtotal
 from panelstats.functions.rates import era_zero_fill
 from panelstats.operators.consolidate import detail_sums, drop_missing, keyed_lines
 from panelstats.operators.joins import side_by_side, with_group_summary
-from panelstats.sources.scratch import materialize
+from panelstats.sources.scratch import materialize, settle
 
 # How far a supplied subtotal may lie from the sum of its details.
 ABSOLUTE_TOLERANCE = 1e-8
@@ -63,9 +63,12 @@ def compare_subtotals(
         "manual": F.array(*detail_sums(counts).values()),
         "comparable": F.bool_or("is_subtotal") & ~F.bool_and("is_subtotal"),
     }
-    lines = with_group_summary(
-        keyed_lines(totals), KEYS, figures, order, lambda groups: groups.where("comparable")
-    )
+    lines = keyed_lines(totals)
+    # Few keys have a subtotal. Where a lookup can drop the others in the scan, they are not summed.
+    supplied = settle(lines.where("is_subtotal").select(*KEYS).distinct())
+    if supplied.isLocal():
+        lines = lines.join(F.broadcast(supplied), list(KEYS), "left_semi")
+    lines = with_group_summary(lines, KEYS, figures, order, lambda keys: keys.where("comparable"))
     mismatches = mismatched_cells(F.array(*counts), F.col("manual"), counts)
     return lines.where("is_subtotal").select(*order, *KEYS, "team", mismatches.alias("mismatches"))
 

@@ -2,9 +2,12 @@
 
 from pyspark.sql import SparkSession
 
+from panelstats.columns import TARGET
 from panelstats.operators import binning, profile
+from panelstats.operators.quantiles import Spread
 from panelstats.plans.build import load_or_build
 from panelstats.plans.reports import Reports
+from panelstats.session import concurrently
 from panelstats.sources.folders import PathLike
 
 PROFILE_TABLES = (
@@ -22,24 +25,33 @@ def profile_dataset(
     """Write all reports from one version of the table, building it from ``raw_dir`` if absent."""
     seasons, _ = load_or_build(spark, data_dir, raw_dir)
     reports = Reports(spark, report_dir)
-    reports.publish(
-        {
-            "feature_summary": lambda: profile.feature_summary(seasons).orderBy("feature"),
-            "season_summary": lambda: profile.season_summary(seasons).orderBy("season"),
-            "dataset_overview": lambda: profile.overview(seasons),
-            "target_histogram": lambda: binning.histogram(seasons).orderBy("bin"),
-            "correlation_matrix": lambda: profile.correlation_matrix(seasons).orderBy(1, 2),
-            "target_correlations": lambda: profile.target_correlations(seasons),
-            "missing_values": lambda: profile.missing_values(seasons),
-            "hexbin_density": lambda: binning.hexagon_counts(seasons).orderBy("cell_x", "cell_y"),
-            "season_highlights": lambda: profile.season_highlights(seasons).orderBy("highlight"),
-        }
-    )
-    correlations, missing = reports["target_correlations"].read(), reports["missing_values"].read()
-    reports.publish(
-        {
-            "top_correlations": lambda: profile.strongest_correlations(correlations),
-            "top_missing": lambda: profile.most_missing(missing),
-        }
-    )
+
+    def summary_and_dependents() -> None:
+        reports["feature_summary"].replace(profile.feature_summary(seasons).orderBy("feature"))
+        summary = reports["feature_summary"].read()
+        of_target = summary.where(summary.feature == TARGET)
+        spread = Spread(*of_target.select("min", "p50", "max").first())
+        histogram = binning.histogram(seasons, spread=spread)
+        reports.publish(
+            {
+                "dataset_overview": lambda: profile.overview(seasons, spread=spread),
+                "target_histogram": lambda: histogram.orderBy("bin"),
+                "missing_values": lambda: profile.rank_missing(summary),
+                "top_missing": lambda: profile.most_missing(profile.rank_missing(summary)),
+            }
+        )
+
+    def correlations_and_strongest() -> None:
+        correlations = reports["target_correlations"]
+        correlations.replace(profile.target_correlations(seasons))
+        reports["top_correlations"].replace(profile.strongest_correlations(correlations.read()))
+
+    others = {
+        "season_summary": lambda: profile.season_summary(seasons).orderBy("season"),
+        "correlation_matrix": lambda: profile.correlation_matrix(seasons).orderBy(1, 2),
+        "hexbin_density": lambda: binning.hexagon_counts(seasons).orderBy("cell_x", "cell_y"),
+        "season_highlights": lambda: profile.season_highlights(seasons).orderBy("highlight"),
+    }
+    strands = summary_and_dependents, correlations_and_strongest, lambda: reports.publish(others)
+    concurrently(spark, dict(enumerate(strands)))
     return reports

@@ -4,18 +4,20 @@ import re
 import subprocess
 import sys
 
+import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from panelstats.columns import KEYS, TARGET
-from panelstats.models.examples import chunks
-from panelstats.models.tree_arrays import grow_branch
+from panelstats.models import base
+from panelstats.models.array_sums import as_matrix
+from panelstats.operators import profile, quantiles
 from panelstats.operators.joins import with_group_summary
-from panelstats.queries import inputs, players
-from panelstats.sources import scratch
+from panelstats.queries import inputs, jobs, models, players, preparation, quality
+from panelstats.sources import keyed, scratch
+from panelstats.sources.keyed import KeyedTable
 from panelstats.sources.scratch import as_lookup
-from panelstats.sources.store import KeyedTable
-from tests.support import physical_plan
+from tests.support import physical_plan, rows_of
 
 
 def test_consolidation_is_one_pruned_scan_and_one_shuffle(spark, data_dir, configure):
@@ -50,24 +52,63 @@ def test_only_a_small_lookup_is_broadcast(spark, configure, monkeypatch):
         assert joined.count() == size
 
 
-def test_reading_a_changed_table_splits_its_hot_key(spark, configure, tmp_path):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
+def test_reading_a_changed_table_spreads_its_hot_key(
+    spark, configure, monkeypatch, tmp_path, broadcast_bytes
+):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(keyed, "BROADCAST_KEY_BYTES", broadcast_bytes)
     rows = spark.range(40_000, numPartitions=8).selectExpr("IF(id % 9 > 0, -1, id) AS key", "id")
-    table = KeyedTable(spark, tmp_path, ["key"])
+    table = KeyedTable(spark, tmp_path, ["key"], buckets=1)
     table.replace(rows)
     table.upsert(rows.where("key BETWEEN 0 AND 900"))
-    current = table.read()
-    assert len(current.collect()) == 40_000
-    assert "skew=true" in physical_plan(current)
+    for current in (table.read(), table.read(among=rows.select("key").distinct())):
+        tasks = [n for _, n in current.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(tasks) == 40_000 and max(tasks) < 0.3 * 40_000
+        assert ("Broadcast" in physical_plan(current)) == bool(broadcast_bytes)
+
+
+def test_checked_joins_compute_each_side_once(spark, data_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    for query, sides in ((preparation.one_to_one_join, 2), (players.enriched_player_seasons, 4)):
+        plan = physical_plan(query(spark, data_dir))
+        assert plan.count("FileScan") == sides and data_dir not in plan and "Aggregate" not in plan
+
+
+def test_only_keys_with_a_subtotal_are_summed(spark, data_dir):
+    plan = physical_plan(quality.subtotal_reconciliation(spark, data_dir))
+    assert re.search(r"partial_sum.*BroadcastHashJoin[^\n]*LeftSemi", plan, re.DOTALL)
+
+
+def test_the_baseline_needs_no_medians(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(base, "summarize", None)
+    assert models.dummy_mean(spark, data_dir).select(f"predicted_{TARGET}").distinct().count() == 1
+
+
+def test_the_profile_searches_for_quantiles_twice(spark, data_dir, monkeypatch):
+    searched, search = [], quantiles.exact_quantiles
+
+    def counting(rows, groups, *rest):
+        searched.append(groups)
+        return search(rows, groups, *rest)
+
+    for module in (profile, quantiles):
+        monkeypatch.setattr(module, "exact_quantiles", counting)
+    jobs.profile_job(spark, data_dir)
+    assert sorted(searched) == [["feature"], ["season"]]
+
+
+def test_overlapping_scopes_get_only_the_values_near_their_medians(spark):
+    rows = spark.range(3000).selectExpr("id div 1000 AS cell", "id AS value")
+    pairs = spark.range(3).selectExpr("id AS scope", "explode(sequence(0, id)) AS cell")
+    members = quantiles.Membership(pairs, "cell", "scope")
+    medians = quantiles.exact_quantiles(rows, ["scope"], "value", {"median": 0.5}, members=members)
+    joins = re.findall(r"Join \[.*", physical_plan(medians))
+    assert joins and all("_bucket" in join for join in joins)
+    assert rows_of(medians) == [(0, 499.5), (1, 999.5), (2, 1499.5)]
 
 
 def test_task_code_loads_where_the_package_is_not_installed():
     program = "import pickle, sys; sys.modules['panelstats'] = None; pickle.load(sys.stdin.buffer)"
-    shipped = cloudpickle.dumps((chunks, grow_branch))
+    shipped = cloudpickle.dumps(as_matrix)
     subprocess.run([sys.executable, "-c", program], input=shipped, check=True, timeout=60)
