@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelstats.columns import FEED_SCHEMA, TOTALS_SCHEMA
-from panelstats.guards import UnusableInputError
-from panelstats.models.catalog import ALL_MODELS
+from panelstats.guards import UnusableInputError, require_columns
+from panelstats.models.catalog import ALL_MODELS, FEATURE_SETS
 from panelstats.models.evaluation import OVERALL, largest_misses
+from panelstats.models.explain import filter_effects
 from panelstats.models.store import ModelStore
 from panelstats.operators.csv_files import TOTALS_FILES
 from panelstats.operators.lookup import search_players
@@ -46,6 +47,7 @@ STREAMS = {
     "error-monitor": (jobs.error_monitor, FEED_SCHEMA),
 }
 STREAMS_WITH_MODEL = ("scoring", "error-monitor")
+SET_LABELS = {chosen.key: chosen.label for chosen in FEATURE_SETS}
 
 OPTIONS = {
     "--raw": {"help": "folder of CSV files or Parquet tables, or a packed download"},
@@ -62,6 +64,8 @@ OPTIONS = {
     "--only": {"help": "fit only these", "nargs": "+", "choices": [m.key for m in ALL_MODELS]},
     "--stages": {"help": "run only these", "nargs": "+", "choices": STAGES, "default": STAGES},
     "--fresh": {"help": "build again even if the table is there", "action": "store_true"},
+    "--defer": {"help": "leave the published CSV and summary stale", "action": "store_true"},
+    "--feature-set": {"help": "show only this set's rows", "choices": list(SET_LABELS)},
     "--format": {"choices": ["parquet", "csv", "json"], "default": "parquet"},
     "text": {"help": "regular expression to find in names, in any case"},
     "report": {"help": "name of a report, such as season_summary"},
@@ -110,7 +114,8 @@ def _score(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Apply update messages to the stored table, redoing only the player-seasons they touch."""
-    return refresh_dataset(spark, args.raw, args.data, read_parquet(spark, args.updates)).read()
+    messages = read_parquet(spark, args.updates)
+    return refresh_dataset(spark, args.raw, args.data, messages, publish=not args.defer).read()
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -130,7 +135,11 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 def _show(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show a stored report."""
-    return Reports(spark, args.reports)[args.report].read()
+    report = Reports(spark, args.reports)[args.report].read()
+    if not args.feature_set:
+        return report
+    require_columns(report, ["feature_set"], args.report)
+    return filter_effects(report, SET_LABELS[args.feature_set])
 
 
 def _search_text(spark: SparkSession, args: Namespace) -> str:
@@ -149,8 +158,11 @@ def _search(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _stored_predictions(spark: SparkSession, args: Namespace) -> DataFrame:
-    predictions = Reports(spark, args.reports)["all_season_predictions"].read()
-    return predictions.where(F.col("fitted_model_key") == args.fit)
+    reports = Reports(spark, args.reports)
+    stored = sorted(row.fitted_model_key for row in reports["model_performance"].read().collect())
+    if args.fit not in stored:
+        raise UnusableInputError(f"There is no fit {args.fit!r}; choose from {', '.join(stored)}")
+    return reports["all_season_predictions"].read().where(F.col("fitted_model_key") == args.fit)
 
 
 def _predictions(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -184,9 +196,9 @@ COMMANDS = {
     "run": (_run, "--raw --output", "--stages --fresh"),
     "status": (_status, "--output", ""),
     "score": (_score, "--raw --models --output", "--role"),
-    "refresh": (_refresh, "--raw --data --updates", ""),
+    "refresh": (_refresh, "--raw --data --updates", "--defer"),
     "stream": (_stream, "job --inbox --output", "--every --models --role"),
-    "show": (_show, "report --reports", ""),
+    "show": (_show, "report --reports", "--feature-set"),
     "search": (_search, "text --data", ""),
     "predictions": (_predictions, "text --reports --fit", ""),
     "misses": (_misses, "--reports --fit", ""),

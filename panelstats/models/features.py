@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +50,17 @@ def vectorizer(scalings: Mapping[str, Scaling], standardize: bool, output: str)
     )
 
 
+def with_preparation(
+    scalings: Mapping[str, Scaling], standardize: bool, estimator: Estimator
+) -> Pipeline:
+    """Filling, optional scaling and a copy of any MLlib estimator, as one pipeline.
+
+    All its stages are stock ones, so the fitted pipeline loads wherever Spark does.
+    """
+    preparation = vectorizer(scalings, standardize, estimator.getOrDefault("featuresCol"))
+    return Pipeline(stages=[*preparation.stages, estimator.copy()])
+
+
 def _prepared_sql(scalings: Mapping[str, Scaling], standardize: bool) -> dict[str, str]:
     to_sql = Scaling.standardized_sql if standardize else Scaling.filled_sql
     return {name: to_sql(scaling, name) for name, scaling in scalings.items()}

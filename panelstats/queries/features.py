@@ -2,17 +2,20 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from panelstats.columns import DIRECT_SCORING_FEATURES, FEATURES, KEYS, TARGET
 from panelstats.guards import require_columns
 from panelstats.models.catalog import NO_DIRECT_SCORING, FeatureSet
-from panelstats.models.features import prepare_features, vectorizer
+from panelstats.models.features import prepare_features, vectorizer, with_preparation
 from panelstats.models.split import held_out_side, labelled_rows, split_rows, training_side
 from panelstats.models.summary import summarize
 from panelstats.operators import joins
 from panelstats.queries import inputs
+from panelstats.sources.scratch import ScratchFolder
 from panelstats.sources.tables import small_table
 
 
@@ -85,3 +88,16 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = vectorizer(scalings, standardize=True, output="vector").transform(rows)
     entries = vectors.withColumn("vector", vector_to_array("vector"))
     return entries.selectExpr(*KEYS, "split", "posexplode(vector) AS (slot, value)")
+
+
+def feature_pipeline(
+    spark: SparkSession, data_dir: str, estimator: Estimator | None = None
+) -> DataFrame:
+    """Every row scored by a fitted, saved and reloaded pipeline: fill, scale and an estimator."""
+    rows = inputs.split(spark, data_dir)
+    estimator = estimator or LinearRegression(labelCol=TARGET)
+    pipeline = with_preparation(summarize(training_side(rows)).scalings, True, estimator)
+    folder = str(ScratchFolder(spark, "pipeline"))
+    pipeline.fit(training_side(rows)).save(folder)
+    scored = PipelineModel.load(folder).transform(rows)
+    return scored.select(*KEYS, "split", TARGET, estimator.getOrDefault("predictionCol"))

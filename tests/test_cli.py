@@ -24,6 +24,9 @@ def test_from_files_to_predictions(run, data_dir, download_dir, tmp_path):
     assert "2027" in run("search", ".", *data, "--rows", 500)
     assert fit[1] in run("train", *data, *reports, *models, "--only", "ridge_regression")
     assert "standardized_coefficient" in run("show", "feature_effects", *reports)
+    filtered = run("show", "feature_effects", *reports, "--feature-set", "no_direct_scoring")
+    assert (filtered.count("No Direct Scoring Components"), filtered.count("Full")) == (8, 0)
+    assert fit[1] in run("misses", *reports, "--fit", "full__rigde", status=1)
     assert "Ridge Regression" in run("predictions", ".", *reports, *fit)
     assert run("misses", *reports, *fit, "--rows", 3).count(fit[1]) == 3
     assert "filled_features" in run("score", *raw, *models, "--output", tmp_path / "scores")
