@@ -110,7 +110,9 @@ class PieceModel:
         # The model never sees a space, so a name that starts with one cannot be matched.
         prefixes = dict.fromkeys((Kind.UNKNOWN, Kind.CONTROL, Kind.UNUSED), " ")
         return [
-            text.replace(METASPACE, " ") if kind == Kind.USER_DEFINED else prefixes.get(kind, "") + text
+            text.replace(METASPACE, " ")
+            if kind == Kind.USER_DEFINED
+            else prefixes.get(kind, "") + text
             for text, _, kind in self.pieces
         ]
 
@@ -138,6 +140,12 @@ class PieceModel:
         )
 
 
+def without_normalisation(data: bytes) -> bytes:
+    """The model file with its normaliser switched off; in protobuf, later fields override."""
+    settings = bytes([CHARACTER_MAP << 3 | 2, 0, DUMMY_PREFIX << 3, 0, SQUEEZE_SPACES << 3, 0])
+    return data + bytes([NORMALISER << 3 | 2, len(settings)]) + settings
+
+
 def _piece(message: bytes) -> Piece:
     fields = dict(_fields(message))
     (score,) = struct.unpack("<f", fields.get(SCORE, bytes(4)))

@@ -1,9 +1,11 @@
 """SentencePiece encoding and decoding of a corpus, with the tokenizers library as the backend.
 
 Pieces usually keep within words. A task then hands the library only the distinct words of its
-batch, on several threads, and gathers each text's ids from theirs.
+batch, on several threads, and gathers each text's ids from theirs. Each of those words also goes
+through the SentencePiece library, so parity is verified for every text.
 """
 
+import operator
 import os
 from collections.abc import Sequence
 from pathlib import Path
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from panelstats.llm.batches import SLICE_SIZE, map_slices, strings
-from panelstats.llm.piece_model import METASPACE, PieceModel
+from panelstats.llm.piece_model import METASPACE, PieceModel, without_normalisation
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 THREADS = 2
@@ -56,18 +58,23 @@ class PieceCodec:
         file = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
         return cls(file.read_bytes(), threads)
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text; null for null."""
+    def encode(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
+        """Each text's ids, null for null, and whether SentencePiece agrees on all its words."""
         os.environ.setdefault("RAYON_NUM_THREADS", str(self._threads))
+        original = SentencePieceProcessor(model_proto=without_normalisation(self._model_file))
         words, bounds = self._words(strings(texts))
         coded = words.dictionary_encode()
-        parts = [pa.array([], pa.list_(pa.int32()))]
+        parts, differs = [pa.array([], pa.list_(pa.int32()))], []
         for low in range(0, len(coded.dictionary), WORDS_PER_CALL):
-            distinct = coded.dictionary.slice(low, WORDS_PER_CALL).to_numpy(zero_copy_only=False)
-            encoded = self._tokenizer.encode_batch_fast(distinct.tolist(), add_special_tokens=False)
-            parts.append(pa.array([word.ids for word in encoded], parts[0].type))
+            distinct = coded.dictionary.slice(low, WORDS_PER_CALL).to_numpy(False).tolist()
+            encoded = self._tokenizer.encode_batch_fast(distinct, add_special_tokens=False)
+            ours = [word.ids for word in encoded]
+            differs += map(operator.ne, ours, original.encode(distinct, num_threads=self._threads))
+            parts.append(pa.array(ours, parts[0].type))
         ids = pa.concat_arrays(parts).take(coded.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values, mask=texts.is_null())
+        disputed = np.flatnonzero(np.array(differs, bool)[coded.indices.to_numpy()])
+        lists = pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values, mask=texts.is_null())
+        return lists, np.diff(disputed.searchsorted(bounds)) == 0
 
     def decode(self, ids: pa.ListArray) -> list[str | None]:
         """The text of each list of ids; null for null. Malformed bytes become U+FFFD."""
@@ -85,9 +92,9 @@ class PieceCodec:
         ]
 
     def agrees(self, texts: pa.Array) -> list[bool]:
-        """For each text, whether the SentencePiece library gives the same ids and decoded text."""
+        """Whether SentencePiece, given each whole text, finds the same ids and decoded text."""
         original = SentencePieceProcessor(model_proto=self._model_file)
-        ids = self.encode(texts.fill_null(""))
+        ids, _ = self.encode(texts.fill_null(""))
         expected = original.encode(strings(texts), num_threads=self._threads)
         return [
             ours == theirs and text == original.decode(theirs)
@@ -95,7 +102,7 @@ class PieceCodec:
         ]
 
     def _words(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
-        """The normalised texts cut before each run of spaces, and the bounds of each one's parts."""
+        """The normalised texts cut before each run of spaces, and the bounds of each text."""
         if self._normaliser:
             texts = map(self._normaliser.normalize_str, texts)
         spaced = [(text and self._prefix + text).replace(METASPACE, " ").encode() for text in texts]
@@ -113,8 +120,9 @@ class PieceCodec:
 def encode_pieces(
     docs: DataFrame, codec: PieceCodec, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """Each row's ``keep`` columns, ``token_ids``, ``n_tokens`` and ``round_trips``.
+    """Each row's ``keep`` columns, ``token_ids``, ``n_tokens``, ``parity`` and ``round_trips``.
 
+    ``parity`` says that the SentencePiece library encodes each normalised word of the text alike.
     ``round_trips`` says that the ids decode to the very same text, which a model's normaliser or a
     literal ``▁`` can prevent. An empty text has no ids. A null text has null ids and 0 tokens.
     Texts are encoded whole, without start or end tokens, and each row on its own.
@@ -122,11 +130,12 @@ def encode_pieces(
 
     def work(batch: pa.RecordBatch) -> dict:
         texts = batch["text"]
-        ids = codec.encode(texts)
+        ids, parity = codec.encode(texts)
         same = pc.equal(pa.array(codec.decode(ids), texts.type), texts).fill_null(True)
-        return {"token_ids": ids, "n_tokens": ids.value_lengths().fill_null(0), "round_trips": same}
+        count = ids.value_lengths().fill_null(0)
+        return {"token_ids": ids, "n_tokens": count, "parity": parity, "round_trips": same}
 
-    schema = "token_ids array<int>, n_tokens long, round_trips boolean"
+    schema = "token_ids array<int>, n_tokens long, parity boolean, round_trips boolean"
     return map_slices(docs, work, schema, keep=keep, size=BATCH_SIZE)
 
 
@@ -148,7 +157,10 @@ def decode_pieces(
 def check_parity(
     docs: DataFrame, codec: PieceCodec, keep: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """Each row's ``keep`` columns, and whether the SentencePiece library ``agrees`` on its text."""
+    """Each row's ``keep`` columns, and whether the SentencePiece library ``agrees`` on its text.
+
+    This is the slower audit of whole texts, which also covers the normaliser and the decoder.
+    """
     return map_slices(
         docs, lambda batch: {"agrees": codec.agrees(batch["text"])}, "agrees boolean", keep=keep
     )

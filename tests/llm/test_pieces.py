@@ -70,11 +70,19 @@ def test_parity_on_runs_of_spaces(codec):
 
 
 @pytest.mark.parametrize("algorithm", [UNIGRAM, BPE])
-@pytest.mark.parametrize(("byte_fallback", "normalised"), [(True, True), (False, True), (True, False)])
+@pytest.mark.parametrize("byte_fallback", [True, False])
+@pytest.mark.parametrize("normalised", [True, False])
 def test_parity_of_other_kinds_of_model(algorithm, byte_fallback, normalised):
     other, draw = PieceCodec(made_up_model(algorithm, byte_fallback, normalised)), random.Random(6)
     texts = ["".join(draw.choices(PARTS, k=draw.randrange(12))) for _ in range(2000)]
     assert [text for text, same in zip(texts, other.agrees(pa.array(texts))) if not same] == []
+    assert other.encode(pa.array(texts))[1].all()
+
+
+def test_a_word_that_the_backend_gets_wrong_marks_its_texts():
+    faulty = PieceCodec(made_up_model(BPE, True, True))
+    faulty._tokenizer.add_tokens(["bc"])
+    assert faulty.encode(pa.array(["the a", "the abc", None]))[1].tolist() == [True, False, True]
 
 
 def test_odd_rows_make_the_round_trip(spark, codec):
@@ -82,24 +90,25 @@ def test_odd_rows_make_the_round_trip(spark, codec):
     encoded = encode_pieces(docs, codec)
     assert Counter(rows_of(decode_pieces(encoded, codec))) == Counter(odd_rows())
     rows = {row.doc_id: row[1:] for row in encoded.collect()}
-    assert (rows[9000], rows[9001]) == ((None, 0, True), ([], 0, True))
+    assert (rows[9000], rows[9001]) == ((None, 0, True, True), ([], 0, True, True))
     assert all(row.agrees for row in check_parity(docs, codec).collect())
 
 
 def test_a_literal_marker_is_reported_as_lost(spark, codec):
-    assert rows_of(encode_pieces(documents(spark, [(1, "a▁b")]), codec), "round_trips") == [(False,)]
+    assert not encode_pieces(documents(spark, [(1, "a▁b")]), codec).first().round_trips
 
 
 def test_control_and_null_ids_decode_to_nothing(spark, codec):
-    ids = codec.encode(pa.array(["two words"]))[0].as_py()
-    rows = small_table(spark, [(1, [1, None, *ids, 2]), (2, [2])], "doc_id long, token_ids array<int>")
+    ids = codec.encode(pa.array(["two words"]))[0][0].as_py()
+    lists = [(1, [1, None, *ids, 2]), (2, [2])]
+    rows = small_table(spark, lists, "doc_id long, token_ids array<int>")
     assert rows_of(decode_pieces(rows, codec)) == [(1, "two words"), (2, "")]
 
 
 def test_the_query_on_the_sample(spark, codec):
     rows = sample_rows("documents", "doc_id", "text")
     encoded = queries.sentencepiece_tokens(spark, sample_dir("sf0.001"))
-    assert rows_of(decode_pieces(encoded.where("round_trips"), codec)) == sorted(rows)
+    assert rows_of(decode_pieces(encoded.where("parity AND round_trips"), codec)) == sorted(rows)
     assert all(codec.agrees(pa.array([text for _, text in rows])))
 
 
