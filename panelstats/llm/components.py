@@ -51,7 +51,7 @@ def _only_stars(links: DataFrame) -> bool:
 
 
 def local_stars(left: np.ndarray, right: np.ndarray) -> dict[str, np.ndarray]:
-    """The links found within one task, reduced to one per node without changing what is connected."""
+    """One task's links, reduced to one per node without changing what is connected."""
     nodes, places = np.unique(np.concatenate([left, right]), return_inverse=True)
     ends, roots = places.reshape(2, -1), np.arange(len(nodes))
     while ends.size:

@@ -2,7 +2,7 @@
 
 A spaced seed hashes the words under the ones of a mask and ignores those under the zeros. Seeds of
 the documents are joined to seeds of the benchmark, and the words around each hit are then compared
-one by one. Words are runs of letters and digits in lower case, so case and punctuation never matter.
+one by one. Words are runs of letters and digits, so neither case nor punctuation matters.
 
 The scan shuffles no text. A Bloom filter of the benchmark's seeds, bounded in size, cuts out the
 few regions around possible hits, and equal regions are verified once. A filter that is too small
@@ -92,7 +92,11 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Over
     words are reported once, under their smallest id.
     """
     spark = docs.sparkSession
-    with ScratchFolder(spark) as known, ScratchFolder(spark) as cut, ScratchFolder(spark) as scratch:
+    with (
+        ScratchFolder(spark) as known,
+        ScratchFolder(spark) as cut,
+        ScratchFolder(spark) as scratch,
+    ):
         work = partial(_whole_passages, overlap=overlap)
         items = map_slices(benchmark, work, f"item binary, {PASSAGE}", keep=["item_id"])
         items = known.hold(_distinct(items, "item", F.min("item_id").alias("item_id")))
@@ -150,7 +154,7 @@ def _verify(
 
 
 def _bloom_filter(items: DataFrame) -> np.ndarray:
-    """Blocks of 64 bits, 32 MB at most. A seed's low bits pick its block, its high ones its bits."""
+    """Blocks of 64 bits, 32 MB at most. A seed's low bits pick a block, its high ones the bits."""
     seeds = items.select(F.explode("seeds.seed").alias("seed"))
     blocks = np.zeros(min(2 ** seeds.count().bit_length() * 2, MAX_FILTER_BLOCKS), np.uint64)
     bits = " | ".join(f"(1L << int(seed >>> {shift} & 63))" for shift in _filter_shifts())

@@ -35,9 +35,9 @@ ENDS_IMPLICITLY = {
 # Words in a class, id or role that mark what surrounds an article.
 FURNITURE_WORDS = set(
     """nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager masthead header
-    topbar banner footer contentinfo copyright sidebar aside complementary widget related recommended
+    topbar banner footer contentinfo copyright sidebar aside complementary widget related
     share sharing social cookie cookies consent gdpr notice popup modal dialog newsletter subscribe
-    signup login search ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored
+    signup login search ad ads advert adverts advertisement advertising sponsor sponsored
     promo comment comments reply replies discussion""".split()
 )
 
@@ -166,7 +166,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, int]:
 
 
 def _fold(element: _Element) -> tuple[Shape, int]:
-    """The element's shape and its number of nodes. Children are numbered relative to the element."""
+    """The element's shape and number of nodes. Its children are numbered relative to it."""
     shapes, run, size, in_prose = [], {}, 1, False
     for child in element.children:
         shape, child_size = _fold(child)

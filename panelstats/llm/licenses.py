@@ -49,9 +49,9 @@ def scan_licenses(
 
     A match has ``start`` and ``end`` in code points, the ``license``, the ``coverage`` of the
     template's words and the alignment's ``score``. Case and punctuation are ignored. Of matches
-    that mostly overlap, the best score stays; ties go to coverage, then to the first license by name.
+    that mostly overlap, the best score stays; ties go to coverage, then to the first name.
 
-    A null or empty text has no matches. Texts of any length are read whole, and each row on its own.
+    A null or empty text has no matches. Texts are read whole, and each row on its own.
     """
     index = TemplateIndex(templates)
 
@@ -159,7 +159,8 @@ def _runs(hits: list[tuple[int, int]], template_words: int) -> list[list[tuple[i
         unfinished = [run for run in unfinished if at - run[-1][0] <= template_words]
         for run in unfinished:
             in_text, in_template = at - run[-1][0], position - run[-1][1]
-            if min(in_text, in_template) > 0 and abs(in_text - in_template) <= _slack(template_words):
+            in_step = abs(in_text - in_template) <= _slack(template_words)
+            if in_text > 0 and in_template > 0 and in_step:
                 run.append((at, position))
                 break
         else:
@@ -170,7 +171,7 @@ def _runs(hits: list[tuple[int, int]], template_words: int) -> list[list[tuple[i
 
 def _decisive_words(template: Template, starts: np.ndarray) -> set[int]:
     text = " ".join(template.text.split())
-    bounds = ((text.index(phrase), text.index(phrase) + len(phrase)) for phrase in template.decisive)
+    bounds = ((text.index(words), text.index(words) + len(words)) for words in template.decisive)
     return {word for span in bounds for word in range(*np.searchsorted(starts, span))}
 
 

@@ -87,7 +87,7 @@ def sanitise(
     """Each row's ``keep`` columns, the ``spans`` found in its text, and the sanitised ``text``.
 
     Spans are ordered by kind (email, ip, card, phone, uncovered, name, term) and then by start.
-    An entity becomes its kind in brackets, and overlapping ones share one mask. A risky term becomes
+    An entity becomes its kind in brackets; overlapping ones share a mask. A risky term becomes
     its first generalisation that is not risky too, or else ``[REDACTED]``.
 
     A text without an entity is unchanged, and a null text stays null, with no spans. Texts of any

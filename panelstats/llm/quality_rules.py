@@ -78,7 +78,7 @@ def judge_quality(
     stop_words: Collection[str] = STOP_WORDS,
     keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """Each row's ``keep`` columns, counts, ``base_failed``, ``kept``, ``failed_rules``, ``measures``.
+    """``keep``, the counts, ``base_failed``, ``kept``, ``failed_rules`` and ``measures`` per row.
 
     A text fails the base test with fewer than 50 words, or with over half of them in three-word
     windows that it repeats. It is kept if it passes that test and every rule. A value exactly on a
@@ -94,7 +94,7 @@ def judge_quality(
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once. Spark would compute it again at each mention."""
+    """``use(value)``, with the value computed once rather than again at each mention."""
     return F.transform(F.array(value), use)[0]
 
 

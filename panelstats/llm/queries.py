@@ -60,7 +60,8 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page, its record as read back from WARC archives in which equal payloads are revisits."""
-    segments = warc.write_archives(read_table(spark, data_dir, "pages"), ScratchFolder(spark, "warc"))
+    pages = read_table(spark, data_dir, "pages")
+    segments = warc.write_archives(pages, ScratchFolder(spark, "warc"))
     records = warc.describe_records(warc.read_archives(segments))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 

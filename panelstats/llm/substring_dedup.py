@@ -83,7 +83,7 @@ def _merged_spans(spans: DataFrame) -> DataFrame:
 
 
 def _walk(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The node that starts at each word, and a hash of the edges by which it is entered and left."""
+    """The node that starts at each word, and a hash of the edges that enter and leave it there."""
     nodes = sliding(words.hashes, window - 1)
     edges = chain(nodes, ahead(nodes, 1)) * (words.left >= window)
     return nodes, chain(np.roll(edges, 1), edges)

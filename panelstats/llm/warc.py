@@ -114,7 +114,8 @@ def describe_records(chunks: DataFrame) -> DataFrame:
         "digest_so_far",
     )
     full = F.min(F.when(~is_revisit, F.struct("page_id", "bytes_so_far", "digest_so_far")))
-    return with_group_summary(materialize(records), ["source"], {"full": full}, ["record_id"]).select(
+    resolved = with_group_summary(materialize(records), ["source"], {"full": full}, ["record_id"])
+    return resolved.select(
         "page_id",
         F.col("full.bytes_so_far").alias("payload_bytes"),
         F.col("full.digest_so_far").alias("payload_digest"),
@@ -152,7 +153,7 @@ def _revisits(records: DataFrame, min_bytes: int) -> DataFrame:
     with ScratchFolder(records.sparkSession) as scratch:
         grouped = with_group_summary(scratch.hold(large), ["digest"], first, ["record_id"])
         later = grouped.where("NOT page_id <=> first.page_id")
-        links = later.selectExpr("record_id", "first.record_id AS first_id", "first.url AS first_url")
+        links = later.selectExpr("record_id", "first.record_id first_id", "first.url first_url")
         return materialize(links.distinct())
 
 

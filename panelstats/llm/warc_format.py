@@ -72,7 +72,8 @@ def _payload(stream: BinaryIO, headers: dict, size: int, chunk_size: int) -> Ite
             digest.update(data)
         if end == size and checked and declared.rstrip("=") not in _spellings(digests[algorithm]):
             raise ValueError(f"Record {record_id} does not match its payload digest")
-        yield Chunk(record_id, number, end == size, headers, data, end, digests["sha256"].hexdigest())
+        so_far = digests["sha256"].hexdigest()
+        yield Chunk(record_id, number, end == size, headers, data, end, so_far)
 
 
 def _spellings(digest) -> Iterator[str]:

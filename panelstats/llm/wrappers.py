@@ -79,14 +79,19 @@ def induce_wrappers(pages: DataFrame, induction: Induction = Induction()) -> Dat
     The template maps each content node to the digests of the constant texts to leave out there.
     """
     spark = pages.sparkSession
-    with ScratchFolder(spark) as scanned, ScratchFolder(spark) as known, ScratchFolder(spark) as tally:
+    with (
+        ScratchFolder(spark) as scanned,
+        ScratchFolder(spark) as known,
+        ScratchFolder(spark) as tally,
+    ):
         schema = """shape string, shape_hash long, story long,
             blocks array<struct<node:int, digest:long, chars:int, link_chars:int>>"""
         hosted = _with_host(pages)
         outlines = scanned.hold(map_slices(hosted, _outlines, schema, ["html"], ["host", "salt"]))
         layouts = _aligned_layouts(outlines, known)
         nodes = layouts.select(*LAYOUT, F.posexplode("slots").alias("node", "slot"))
-        filled = join_salted(nodes, _slot_evidence(outlines, layouts, induction, tally), ["slot"], LAYOUT)
+        slots = _slot_evidence(outlines, layouts, induction, tally)
+        filled = join_salted(nodes, slots, ["slot"], LAYOUT)
         evidence = F.collect_list(F.struct("node", "chars", "link_chars", "all_chars", "constants"))
         described = filled.groupBy(*LAYOUT).agg(evidence.alias("nodes")).join(layouts, list(LAYOUT))
         work = partial(_wrappers, induction=induction)
@@ -108,7 +113,9 @@ def _with_host(pages: DataFrame, keep: Sequence[str] = ("url",)) -> DataFrame:
 def _aligned_layouts(outlines: DataFrame, scratch: ScratchFolder) -> DataFrame:
     """Each host's distinct shapes, with the salts of their pages and the slot of each node."""
     layouts = outlines.groupBy(*LAYOUT).agg(
-        F.first("shape").alias("shape"), F.count("*").alias("n"), F.collect_set("salt").alias("salt")
+        F.first("shape").alias("shape"),
+        F.count("*").alias("n"),
+        F.collect_set("salt").alias("salt"),
     )
     commonest = {"reference": F.max_by("shape", F.struct("n", "shape_hash"))}
     paired = with_summary(scratch.hold(layouts), ["host"], commonest, ["shape_hash"])
@@ -120,7 +127,8 @@ def _slot_evidence(
     outlines: DataFrame, layouts: DataFrame, induction: Induction, scratch: ScratchFolder
 ) -> DataFrame:
     """Per slot, its constant texts and how much distinct text varies in it."""
-    stories = outlines.groupBy(*LAYOUT, "story").agg(F.min(F.struct("salt", "blocks")).alias("page"))
+    one_copy = F.min(F.struct("salt", "blocks")).alias("page")
+    stories = outlines.groupBy(*LAYOUT, "story").agg(one_copy)
     slots = layouts.select(*LAYOUT, "slots", F.explode("salt").alias("salt"))
     placed = attach(stories.select(*LAYOUT, "page.*"), slots, [*LAYOUT, "salt"])
     # Each page also notes every slot that it fills, in a row without a digest.
@@ -167,7 +175,8 @@ def _outlines(batch: pa.RecordBatch) -> dict:
         story = "\n".join(block.text for block in blocks if FURNITURE not in roles[block.node])
         found["shape"].append(encoded)
         found["story"].append(_digest(story))
-        found["blocks"].append([(b.node, _digest(b.text), len(b.text), b.link_chars) for b in blocks])
+        sized = [(node, _digest(text), len(text), links) for node, text, links in blocks]
+        found["blocks"].append(sized)
     return found | {"shape_hash": list(map(_digest, found["shape"]))}
 
 

@@ -44,7 +44,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 
 def pages(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
-    return with_clashes(small_table(spark, rows, "page_id long, url string, html string").repartition(3))
+    table = small_table(spark, rows, "page_id long, url string, html string")
+    return with_clashes(table.repartition(3))
 
 
 def sample_rows(table: str, *columns: str, scale: str = "sf0.001") -> list[tuple]:

@@ -41,7 +41,8 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, folder):
         assert docs.dtypes == types and set(docs.first()[5:]) == {"extra"}
     assert kept == [[None, 1, 1, 2, 5, 6, 7], [None, 1, 2, 6, 7], [None, 1, 2, 7], [None, 1, 2, 7]]
     masked = f"{passage(7, 40)} [EMAIL]"
-    assert rows_of(docs.where("doc_id = 7"), "text", "lang", "n_chars") == [(masked, "aa", len(masked))]
+    changed = rows_of(docs.where("doc_id = 7"), "text", "lang", "n_chars")
+    assert changed == [(masked, "aa", len(masked))]
     decoded = decode_pieces(corpus_pipeline.tokenize(spark, docs, folder), PieceCodec.load())
     assert rows_of(decoded) == [(None, long), (1, passage(1, 60)), (2, foreign), (7, masked)]
 

@@ -44,7 +44,8 @@ def items_found(flagged) -> Counter:
 
 def test_the_query_on_the_sample(spark):
     found = items_found(queries.benchmark_overlaps(spark, sample_dir("sf0.001")))
-    rows, items = sample_rows("documents", "doc_id", "text"), sample_rows("benchmark", "item_id", "text")
+    rows = sample_rows("documents", "doc_id", "text")
+    items = sample_rows("benchmark", "item_id", "text")
     assert found == by_brute_force(rows, items) and any(hits for _, hits in found)
 
 
@@ -80,5 +81,6 @@ def test_masks_that_could_miss_an_overlap_are_refused():
 
 def test_empty_tables(spark):
     text = [(1, passage(1, 30))]
-    assert rows_of(flag_contaminated(documents(spark, text), benchmark(spark, []))) == [(1, False, [])]
+    clean = flag_contaminated(documents(spark, text), benchmark(spark, []))
+    assert rows_of(clean) == [(1, False, [])]
     assert rows_of(flag_contaminated(documents(spark, []), benchmark(spark, text))) == []

@@ -57,7 +57,8 @@ def test_an_edited_license_is_found_with_its_coverage(spark):
     edited[70] = "changed"
     texts = "\n# ".join(edited).upper(), " ".join(words[:60]), " ".join(reversed(words))
     found = matches_of(spark, *texts, templates=[Template("Own", " ".join(words))])
-    assert [[match[:4] for match in own] for own in found] == [[(0, len(texts[0]), "Own", 0.93)], [], []]
+    assert [match[:4] for match in found[0]] == [(0, len(texts[0]), "Own", 0.93)]
+    assert found[1:] == [[], []]
 
 
 def test_versions_variants_and_repeats_are_told_apart(spark):
@@ -77,7 +78,7 @@ def test_the_query_finds_every_statement_without_a_shuffle(spark):
     texts = dict(sample_rows("documents", "doc_id", "text", scale="sf0.01"))
     assert "Exchange" not in physical_plan(result)
     for doc_id, licenses, matches in result.collect():
-        assert licenses == sorted(name for name, words in STATEMENTS.items() if words in texts[doc_id])
+        assert licenses == sorted(name for name in STATEMENTS if STATEMENTS[name] in texts[doc_id])
         assert all(texts[doc_id][m.start : m.end] == STATEMENTS[m.license] for m in matches)
 
 

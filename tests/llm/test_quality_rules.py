@@ -12,7 +12,7 @@ from panelstats.llm.quality_rules import Rule, judge_quality
 from tests.llm.corpora import documents, odd_rows, passage, prose, sample_rows
 from tests.support import physical_plan, rows_of, sample_dir
 
-BASE = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+BASE = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words base_failed".split()
 
 
 def by_brute_force(doc_id: int | None, text: str | None) -> tuple:
@@ -20,8 +20,10 @@ def by_brute_force(doc_id: int | None, text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if line.strip(" \t\x0b\x0c\r")]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeats = len({at + n for at, window in enumerate(windows) if seen[window] > 1 for n in range(3)})
-    counts = sum(map(len, words)), sum(c in "#*$%&|<>" for c in text or ""), len(lines) - len(set(lines))
+    starts = [at for at, window in enumerate(windows) if seen[window] > 1]
+    repeats = len({at + step for at in starts for step in range(3)})
+    symbols = sum(character in "#*$%&|<>" for character in text or "")
+    counts = sum(map(len, words)), symbols, len(lines) - len(set(lines))
     return doc_id, len(words), *counts, repeats, len(words) < 50 or 2 * repeats > len(words)
 
 

@@ -61,7 +61,9 @@ def test_edited_copies_and_odd_rows(spark):
     assert by_spark(spark, rows, 50) == by_brute_force(rows, 50)
 
 
-@pytest.mark.parametrize(("window", "vocabulary"), [(2, "abcdefghijklmno"), (7, "abc"), (16, "aaab")])
+@pytest.mark.parametrize(
+    ("window", "vocabulary"), [(2, "abcdefghijklmno"), (7, "abc"), (16, "aaab")]
+)
 def test_graphs_full_of_branches_and_cycles(spark, monkeypatch, window, vocabulary):
     monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
     draw = random.Random(window)

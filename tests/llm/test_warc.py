@@ -39,24 +39,27 @@ def test_revisits_and_odd_rows_over_many_segments_and_files(spark, tmp_path):
     segments = warc.write_archives(table, tmp_path / "a b", segment_size=1000, archive_size=4000)
     described = warc.describe_records(warc.read_archives(segments)).select(*COLUMNS).toArrow()
     connection = duckdb.connect().register("pages", table.toArrow())
-    assert_same_rows(described, connection.sql(queries.statement("warc_round_trip")).to_arrow_table())
+    expected = connection.sql(queries.statement("warc_round_trip")).to_arrow_table()
+    assert_same_rows(described, expected)
     assert Counter(described["refers_to"].drop_null().to_pylist()) == {20: 39, 3: 2, 9050: 1}
     assert segments.count() > len(list((tmp_path / "a b").glob("*.warc.gz"))) > 3
 
 
 def test_chunks_join_to_the_payload_and_carry_its_running_digest(spark, tmp_path):
     payload = f"é{passage(1, 500)}".encode()
-    segments = warc.write_archives(pages(spark, [(1, "http://a.example", payload.decode())]), tmp_path)
+    segments = warc.write_archives(pages(spark, [(1, None, payload.decode())]), tmp_path)
     chunks = sorted(warc.read_archives(segments, 1000).collect(), key=lambda chunk: chunk.chunk_no)
     assert b"".join(chunk.data for chunk in chunks) == payload and len(chunks) > 3
     assert [chunk.is_last for chunk in chunks] == [False] * (len(chunks) - 1) + [True]
     assert all(c.digest_so_far == sha256(payload[: c.bytes_so_far]).hexdigest() for c in chunks)
     head, block = gzip.decompress(next(tmp_path.glob("*.gz")).read_bytes()).split(b"\r\n\r\n", 1)
-    assert head.startswith(b"WARC/1.1\r\n") and head.endswith(b"Content-Length: %d" % (len(block) - 4))
+    assert head.startswith(b"WARC/1.1\r\n")
+    assert head.endswith(b"Content-Length: %d" % (len(block) - 4))
 
 
 def test_files_of_a_lost_attempt_are_not_read(spark, tmp_path):
-    (tmp_path / "part-00000-lost.warc.gz").write_bytes(gzip.compress(foreign_record(b"a", b"a"))[:-9])
+    unfinished = gzip.compress(foreign_record(b"a", b"a"))[:-9]
+    (tmp_path / "part-00000-lost.warc.gz").write_bytes(unfinished)
     warc.write_archives(pages(spark, [(1, None, "kept")]), tmp_path)
     assert rows_of(warc.read_archives(warc.read_manifest(spark, tmp_path)), "data") == [(b"kept",)]
 

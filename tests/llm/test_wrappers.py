@@ -16,7 +16,9 @@ from tests.support import rows_of, sample_dir
 
 SHAPES = st.recursive(
     st.tuples(st.sampled_from("ab"), st.just(0), st.just(())),
-    lambda inner: st.tuples(st.sampled_from("ab"), st.just(0), st.lists(inner, max_size=4).map(tuple)),
+    lambda inner: st.tuples(
+        st.sampled_from("ab"), st.just(0), st.lists(inner, max_size=4).map(tuple)
+    ),
     max_leaves=10,
 )
 
@@ -51,7 +53,8 @@ def test_tree_matching_is_the_largest(one, other):
 
 def test_messy_markup_becomes_clean_blocks():
     page = """<!DOCTYPE html><TITLE>t</TITLE><script>a = "</p>"</script><!-- <p>no --></div>
-        <p title="a>b">One <b>b</b>old &amp; &#233;&lt;i&gt;<br>1 < 2<p>  Two\n\twords<button>x</button>
+        <p title="a>b">One <b>b</b>old &amp; &#233;&lt;i&gt;<br>1 < 2
+        <p>  Two\n\twords<button>x</button>
         <span class="ad">buy <span>it</span> now</span><ul><li>a<li>b</ul>tail<p"""
     blocks = [block.text for block in parse(page)[1]]
     assert blocks == ["One bold & é<i> 1 < 2", "Two words", "a", "b", "tail"]
@@ -65,9 +68,11 @@ def test_a_template_is_learned_without_any_hint_in_the_markup(spark):
             <div class="b"><a href="/">{passage(-number, 9)}</a></div>
             <div class="c{number}"><h2>{title}</h2><p>{'<p>'.join(body)}<p>Thanks for reading</p>
               <div>Printed on recycled electrons</div></div>
-            <div class="d"><p>{passage(-50 - number % 3, 12)}</div><div class="e">{passage(-2, 40)}</div>"""
+            <div class="d"><p>{passage(-50 - number % 3, 12)}</div>
+            <div class="e">{passage(-2, 40)}</div>"""
 
-    assert extracted(spark, list(map(page, range(12)))) == ["\n\n".join(article(n)) for n in range(12)]
+    expected = ["\n\n".join(article(number)) for number in range(12)]
+    assert extracted(spark, list(map(page, range(12)))) == expected
 
 
 def test_varying_furniture_goes_and_lines_that_articles_share_stay(spark, monkeypatch):
@@ -76,9 +81,11 @@ def test_varying_furniture_goes_and_lines_that_articles_share_stay(spark, monkey
     def page(number: int, title: str, *body: str) -> str:
         chatter = passage(-number, 150)
         return f"""<body class="sidebar"><form><header><h1>Site</h1></header><nav>{chatter}</nav>
-            <div class="has-sidebar"><h1><a href="/">{title}</a></h1><main><article><p>{'<p>'.join(body)}
+            <div class="has-sidebar"><h1><a href="/">{title}</a></h1>
+            <main><article><p>{'<p>'.join(body)}
             <div class="ad-slot">{chatter}</div><p hidden>{chatter}</article></main>
-            <section id="comments"><article><p>{chatter}</article></section></div><footer>{chatter}"""
+            <section id="comments"><article><p>{chatter}</article></section></div>
+            <footer>{chatter}"""
 
     articles = [article(n) + ["A line that recurs."] * (n % 3) for n in range(9)]
     site = [page(number, *blocks) for number, blocks in enumerate(articles)]
