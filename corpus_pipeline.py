@@ -47,7 +47,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask identifiers and the terms that disclose them, and count ``n_chars`` anew. No row goes."""
+    """Mask identifiers and the terms that disclose them, and recount ``n_chars``. No row goes."""
     rows = _shielded(docs)
     masked = sanitise(rows, keep=rows.columns).withColumn("n_chars", F.length("text").cast("long"))
     return masked.select(rows.columns).toDF(*docs.columns)
