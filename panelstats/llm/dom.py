@@ -51,10 +51,13 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-# A class such as "has-sidebar" or "category-social" says nothing about the element itself.
-DESCRIPTIVE_NAME = re.compile(r"(?:^|\s)\S*?\b(?:has|with|no|category|tag)[-_]\S*")
+# Classes such as "has-sidebar", "category-social" or "post-header" do not mark furniture.
+MISLEADING_NAME = re.compile(
+    r"(?:^|\s)\S*?\b(?:(?:has|with|no|category|tag)[-_]|(?:article|entry|post|story)[-_]+header)\S*"
+)
 
 Shape = Sequence
+Path = tuple[int, ...]
 
 
 class Block(NamedTuple):
@@ -155,7 +158,7 @@ def _describe(tag: str, attributes: str) -> tuple[str, int]:
     values = {name: value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes.lower())}
     names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
     hidden = "hidden" in values or HIDDEN_STYLE.search(values.get("style", ""))
-    words = re.findall("[a-z]+", DESCRIPTIVE_NAME.sub("", names)) if names else ()
+    words = re.findall("[a-z]+", MISLEADING_NAME.sub("", names)) if names else ()
     if hidden or tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words):
         role = FURNITURE
     else:
@@ -170,7 +173,8 @@ def _fold(element: _Element) -> tuple[Shape, int]:
     shapes, run, size, in_prose = [], {}, 1, False
     for child in element.children:
         shape, child_size = _fold(child)
-        if shape not in run:
+        # Unnamed containers of one shape may play different parts, so only their place tells.
+        if shape not in run or child.children and child.label in ("div", "td"):
             run = run if in_prose and child.tag in PROSE_TAGS else {}
             run[shape] = size
             shapes.append(shape)
@@ -179,14 +183,14 @@ def _fold(element: _Element) -> tuple[Shape, int]:
     return (element.label, element.role, tuple(shapes)), size
 
 
-def walk(shape: Shape, path: tuple[int, ...] = ()) -> Iterator[tuple[tuple[int, ...], Shape]]:
+def walk(shape: Shape, path: Path = ()) -> Iterator[tuple[Path, Shape]]:
     """The nodes in document order, each with the child numbers that lead to it."""
     yield path, shape
     for number, child in enumerate(shape[2]):
         yield from walk(child, (*path, number))
 
 
-def match_trees(shape: Shape, other: Shape) -> dict[tuple[int, ...], tuple[int, ...]]:
+def match_trees(shape: Shape, other: Shape) -> dict[Path, Path]:
     """Simple tree matching (Yang, 1991): for each matched node's path, its partner's in ``other``.
 
     This is a largest matching of equally labelled nodes that keeps parents and sibling order.

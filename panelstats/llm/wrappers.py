@@ -23,13 +23,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelstats.llm.batches import map_slices, strings
-from panelstats.llm.dom import ARTICLE, FURNITURE, HEADLINE, Shape, match_trees, parse, walk
+from panelstats.llm.dom import (
+    ARTICLE,
+    FURNITURE,
+    HEADLINE,
+    PROSE_TAGS,
+    Path,
+    Shape,
+    match_trees,
+    parse,
+    walk,
+)
 from panelstats.llm.joins import attach, join_salted, with_summary
 from panelstats.operators.joins import SALTS
 from panelstats.sources.scratch import ScratchFolder, materialize
 
 HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 LAYOUT = ("host", "shape_hash")
+# Elements that are parts of an article rather than the whole of one.
+PART_TAGS = PROSE_TAGS | {"li", "tr", "section"}
 
 
 @dataclass(frozen=True)
@@ -39,15 +51,16 @@ class Induction:
     A text is constant if ``constant_share`` of the pages that fill its slot have it there, and at
     least ``min_pages`` do. Within an article element it takes ``min_article_pages``, since a few
     pages may be revisions of each other. A slot with more than ``max_link_share`` of its text in
-    links is navigation. Without an article element, the main region is the innermost around the
-    fullest slot that has ``region_share`` of the varying text.
+    links is navigation. Without an article element, the main region is the innermost that has
+    ``region_share`` of the varying text, or ``headed_share`` of it and the headline.
     """
 
     constant_share: float = 0.9
-    min_pages: int = 2
+    min_pages: int = 3
     min_article_pages: int = 5
     max_link_share: float = 0.5
     region_share: float = 0.6
+    headed_share: float = 0.2
 
 
 def extract_main_text(
@@ -130,13 +143,13 @@ def _slot_evidence(
     one_copy = F.min(F.struct("salt", "blocks")).alias("page")
     stories = outlines.groupBy(*LAYOUT, "story").agg(one_copy)
     slots = layouts.select(*LAYOUT, "slots", F.explode("salt").alias("salt"))
-    placed = attach(stories.select(*LAYOUT, "page.*"), slots, [*LAYOUT, "salt"])
+    placed = stories.select(*LAYOUT, "story", "page.*").join(slots, [*LAYOUT, "salt"])
     # Each page also notes every slot that it fills, in a row without a digest.
-    entries = """inline(array_distinct(flatten(transform(blocks, b -> array(
+    entries = """inline(flatten(transform(blocks, b -> array(
         struct(slots[b.node] AS slot, b.digest, b.chars, b.link_chars),
-        struct(slots[b.node] AS slot, NULL AS digest, 0 AS chars, 0 AS link_chars))))))"""
-    texts = placed.selectExpr(entries).groupBy("slot", "digest", "chars", "link_chars").count()
-    texts = scratch.hold(texts.withColumnRenamed("count", "pages"))
+        struct(slots[b.node] AS slot, NULL AS digest, 0 AS chars, 0 AS link_chars)))))"""
+    texts = placed.selectExpr("story", entries).groupBy("slot", "digest", "chars", "link_chars")
+    texts = scratch.hold(texts.agg(F.count_distinct("story").alias("pages")))
     filled = texts.where("digest IS NULL").selectExpr("slot", "pages AS slot_pages")
     recurring = texts.where(f"digest IS NOT NULL AND pages >= {induction.min_pages}")
     constants = join_salted(recurring, filled, ["slot"], ["digest"])
@@ -207,42 +220,62 @@ def _wrappers(batch: pa.RecordBatch, induction: Induction) -> dict:
 
 
 def _wrapper(shape: Shape, evidence: list[dict], induction: Induction) -> dict[int, list[int]]:
-    roles, paths = _inherited_roles(shape), [path for path, _ in walk(shape)]
-    template, varying = {}, {}
+    nodes, roles = dict(walk(shape)), _inherited_roles(shape)
+    paths, template, varying = list(nodes), {}, {}
     for slot in evidence:
         node = slot["node"]
-        constants = _constants(slot, roles[node], induction)
+        constants = _constants(slot, _tag(nodes[paths[node]]), roles[node], induction)
         chars, links = (slot[n] - sum(c[n] for c in constants) for n in ("chars", "link_chars"))
         is_prose = HEADLINE in roles[node] or links <= induction.max_link_share * chars
         if chars and is_prose and FURNITURE not in roles[node]:
             template[node], varying[paths[node]] = [c["digest"] for c in constants], chars
-    region = _main_region(shape, varying, induction)
-    within = {node for node in template if paths[node][: len(region)] == region}
+    region = _main_region(nodes, varying, induction) if varying else ()
+    within = {node for node in template if _encloses(region, paths[node])}
     headlines = {node for node in template if HEADLINE in roles[node]}
     if within and not headlines & within:
         within |= set(sorted(node for node in headlines if node < min(within))[-1:])
     return {node: template[node] for node in within}
 
 
-def _constants(slot: dict, roles: frozenset[int], induction: Induction) -> list[dict]:
-    """The slot's template texts. An article that is mostly but not wholly constant is revised."""
-    constants = slot["constants"] or []
-    if ARTICLE not in roles:
-        return constants
-    constants = [text for text in constants if text["pages"] >= induction.min_article_pages]
+def _constants(slot: dict, tag: str, roles: frozenset[int], induction: Induction) -> list[dict]:
+    """The slot's template texts. Paragraphs that are mostly, not wholly, constant are revisions."""
+    constants, in_article = slot["constants"] or [], ARTICLE in roles
+    if in_article:
+        constants = [text for text in constants if text["pages"] >= induction.min_article_pages]
     share = sum(text["chars"] * text["pages"] for text in constants) / slot["all_chars"]
-    return [] if HEADLINE in roles or 0.5 < share < 1 else constants
+    revised = (in_article or tag == "p") and 0.5 < share < 1
+    return [] if revised or in_article and HEADLINE in roles else constants
 
 
-def _main_region(shape: Shape, varying: dict[tuple, int], induction: Induction) -> tuple:
-    if not varying:
-        return ()
+def _main_region(nodes: dict[Path, Shape], varying: dict[Path, int], induction: Induction) -> Path:
     below = Counter()
     for path, chars in varying.items():
-        below.update({path[:depth]: chars for depth in range(len(path) + 1)})
-    articles = [path for path, node in walk(shape) if node[1] == ARTICLE and below[path]]
-    fullest = max(sorted(varying), key=varying.get)
-    around = [fullest[:depth] for depth in reversed(range(max(len(fullest), 1)))]
-    enclosing = [path for path in articles if fullest[: len(path)] == path]
-    large = [path for path in around if below[path] >= induction.region_share * below[()]]
-    return (enclosing or large)[0]
+        below.update(dict.fromkeys(_outwards(path), chars))
+
+    def around(slot: Path, share: float) -> Path:
+        """The article element that holds the slot, or else the first container that is enough."""
+        containers = (path for path in _outwards(slot) if nodes[path][2])
+        wholes = (path for path in containers if _tag(nodes[path]) not in PART_TAGS)
+        articles = (path for path in _outwards(slot) if nodes[path][1] == ARTICLE)
+        return next(articles, next((p for p in wholes if below[p] >= share * below[()]), ()))
+
+    region = around(max(sorted(varying), key=varying.get), induction.region_share)
+    headline = min((path for path in varying if nodes[path][1] == HEADLINE), default=None)
+    if headline is None:
+        return region
+    headed = around(headline, induction.headed_share + varying[headline] / below[()])
+    has_paragraphs = any(path[:-1] == headed and _tag(nodes[path]) == "p" for path in varying)
+    only_wider = _encloses(headed, region) and (nodes[region][1] == ARTICLE or not has_paragraphs)
+    return region if only_wider else headed
+
+
+def _outwards(path: Path) -> list[Path]:
+    return [path[:depth] for depth in range(len(path), -1, -1)]
+
+
+def _encloses(outer: Path, inner: Path) -> bool:
+    return inner[: len(outer)] == outer
+
+
+def _tag(node: Shape) -> str:
+    return node[0].partition(".")[0]

@@ -92,9 +92,29 @@ def test_varying_furniture_goes_and_lines_that_articles_share_stay(spark, monkey
     assert extracted(spark, site) == ["\n\n".join(blocks) for blocks in articles]
 
 
+def test_lone_pages_of_many_designs(spark):
+    title, first, second = passage(1, 5), passage(2, 30), passage(3, 70)
+    story, chatter = f"<h1>{title}</h1><p>{first}<p>{second}</p>", passage(4, 25)
+    links = f'<a href="/">{chatter}</a>'
+    designs = [
+        f"<div><p>{chatter}</div><div>{story}</div><div><p>{passage(5, 250)}</div>",
+        f"<table><tr><td>{links}<td>{story}<td><p>{chatter}</table><div>{chatter}</div>",
+        f"<div><h1>{title}</h1><p>{first}<ul><li>{second}</ul></div><div>{chatter}</div>",
+        f"<div class='post-header'><h1>{title}</h1></div><div><p>{first}<p>{second}</div>"
+        f"<div><p>{chatter}</div>",
+        f"<main><h1>{title}</h1><section><p>{first}</section><section><div>{second}</div></section>",
+        f"<p>{chatter}</p><article>{story}<aside>{chatter}</aside><ul><li>{links}</ul></article>"
+        f"<article><p>{passage(6, 400)}</article>",
+        f"<div>{links}</div>{story}<form><p>{chatter}</form>",
+    ]
+    table = pages(spark, [(at, f"//site{at}.example", page) for at, page in enumerate(designs)])
+    expected = [(at, f"{title}\n\n{first}\n\n{second}") for at in range(len(designs))]
+    assert rows_of(extract_main_text(table), "page_id", "text") == expected
+
+
 def test_copies_and_revisions_of_one_article_are_no_template(spark):
     body = "<p>".join(article(3))
-    copies = [f"<nav>{number}</nav><div><p>{body}</div>" for number in range(6)]
+    copies = [f"<nav>{'<ul>' * number}</nav><div><p>{body}</div>" for number in range(6)]
     assert extracted(spark, copies) == ["\n\n".join(article(3))] * 6
     revisions = [f"<article><h1>Title</h1><p>{body}<p>Edit {number}" for number in range(6)]
     expected = ["\n\n".join(["Title", *article(3), f"Edit {number}"]) for number in range(6)]
