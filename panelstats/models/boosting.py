@@ -93,15 +93,17 @@ class Boosting:
         tasks = _task_count(spark, summary.rows)
         examples = binned_examples(training, scalings, self.seed).repartition(tasks, "seed")
         held_back = f"pmod(seed, 1000000) < {self.validation_share * 1e6} AS held_back"
-        with ScratchFolder(_session_for_small_results(spark, tasks)) as scratch:
-            examples = scratch.hold(examples.selectExpr("bins", "target AS residual", held_back))
+        examples = examples.selectExpr("bins", "target AS residual", held_back)
+        session = _session_for_small_results(spark, tasks)
+        with ScratchFolder(spark) as scratch:
+            examples = scratch.hold(examples, session)
             while len(trees) < self.trees:
                 recent = []
                 with _cached(examples.where("NOT held_back").coalesce(tasks)) as fitted:
                     for _ in range(min(self.patience, self.trees - len(trees))):
                         recent.append(self._grow(fitted, recent))
                 advanced = examples.selectExpr("bins", self._residual(recent), "held_back")
-                examples = scratch.hold(advanced)
+                examples = scratch.hold(advanced, session)
                 (error,) = examples.where("held_back").selectExpr("sum(pow(residual, 2))").first()
                 if error is not None and error >= least_error:
                     break

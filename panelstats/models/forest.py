@@ -8,6 +8,7 @@ training data, so its splits stay in a table, and rows are scored by joining the
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import Self
 
 from pyspark.sql import DataFrame, Window
@@ -29,10 +30,12 @@ from panelstats.sources.scratch import ScratchFolder, materialize
 # ``child + 1``. A side's step is its mean minus the node's.
 SPLITS = """tree int, node bigint, feature int, cut int, child bigint,
     left_step bigint, right_step bigint, left_rows bigint, right_rows bigint, gain double"""
-# Up to this size a node's rows are fewer than its bin counts would be, so the rows are shuffled.
+# These choose between plans with one result. While no node has more than SPARSE_NODE_ROWS, its
+# rows are shuffled rather than its bin counts. Below COUNTED_NODE_ROWS, few rows share a bin.
 SPARSE_NODE_ROWS = 16 * BINS
+COUNTED_NODE_ROWS = BINS // 2
 ROWS_PER_TASK = 250_000
-LEVELS_PER_PASS = 8
+LEVELS_PER_PASS = 16
 
 
 @dataclass(frozen=True, eq=False)
@@ -68,31 +71,26 @@ class ForestModel(BinnedModel):
 
     def _walk(self, distinct: DataFrame) -> DataFrame:
         """Each array of ``bins`` with the sum of the steps on its way down all the trees."""
-        spark = distinct.sparkSession
-        with ScratchFolder(spark) as scratch:
+        with ScratchFolder(distinct.sparkSession) as scratch:
             starts = scratch.hold(distinct)
-            tasks = _task_count(starts, starts.count() * self.trees)
-            roots = f"sequence(0L, {self.trees - 1}) AS nodes"
-            state = starts.selectExpr("bins", "0L AS total", roots)
-            for first in range(0, len(self.level_sizes), LEVELS_PER_PASS):
-                depths = range(len(self.level_sizes))[first : first + LEVELS_PER_PASS]
-                state = scratch.hold(self._descend(state.repartition(tasks, "bins"), depths))
-            return materialize(state.drop("nodes"))
-
-    def _descend(self, state: DataFrame, depths: range) -> DataFrame:
-        """Move some levels down. A walk that ends takes a negative node, which matches no split."""
-        walks = state.selectExpr("bins", "total", "explode_outer(nodes) AS node", "0L AS steps")
+            spread = starts.repartition(_task_count(starts, starts.count() * self.trees), "bins")
+            roots = f"explode(sequence(0L, {self.trees - 1})) AS node"
+            walks = spread.selectExpr("bins", roots, "0L AS steps")
+            for depths in batched(range(len(self.level_sizes)), LEVELS_PER_PASS):
+                moved = self._descend(walks.where("node >= 0"), depths)
+                walks = scratch.hold(moved.union(walks.where("node < 0")))
+            return materialize(walks.groupBy("bins").agg(F.sum("steps").alias("total")))
+
+    def _descend(self, walks: DataFrame, depths: Sequence[int]) -> DataFrame:
+        """Move some levels down. Walks that end take a negative node, and are then added up."""
         for depth in depths:
             walks = walks.join(_level(self.splits, depth), "node", "left").selectExpr(
                 "bins",
-                "total",
                 "nvl(child + int(bins[feature] > cut), least(node, -1 - node)) AS node",
                 "steps + nvl(IF(bins[feature] > cut, right_step, left_step), 0) AS steps",
             )
-        return walks.groupBy("bins").agg(
-            F.expr("first(total) + sum(steps) AS total"),
-            F.expr("collect_list(node) FILTER (WHERE node >= 0) AS nodes"),
-        )
+        merged = walks.groupBy("bins", F.expr("greatest(node, -1) AS node"))
+        return merged.agg(F.sum("steps").alias("steps"))
 
     def effects(self) -> dict[str, float]:
         return dict(zip(self.scalings, self.importances))
@@ -124,10 +122,10 @@ class Forest:
         with ScratchFolder(spark) as scratch:
             examples = binned_examples(training, scalings, self.seed)
             spread = examples.repartition(_task_count(examples, summary.rows * self.trees), "seed")
-            members = scratch.hold(resamples(spread, self.trees))
+            members = _stored(resamples(spread, self.trees), len(scalings), scratch)
             roots = members.groupBy("tree").agg(F.expr("sum(total) div sum(weight) AS mean"))
             root_total = roots.agg(F.sum("mean")).first()[0] or 0
-            level_sizes = self._grow(members, summary.rows, splits, scratch)
+            level_sizes = self._grow(members, summary.rows, len(scalings), splits, scratch)
         return ForestModel(
             scalings,
             edges=[training.edges[name] for name in scalings],
@@ -141,19 +139,17 @@ class Forest:
         )
 
     def _grow(
-        self, members: DataFrame, rows: int, splits: Location, scratch: ScratchFolder
+        self, members: DataFrame, rows: int, width: int, splits: Location, scratch: ScratchFolder
     ) -> list[int]:
         """Write one table of splits per level until no node can be split; return their sizes."""
         sizes, largest, held = [], rows, rows * self.trees
         splits.create_folder()
         while largest >= 2 * self.min_leaf_rows and len(sizes) != self.max_depth:
             if sizes:
-                members = scratch.hold(self._hand_down(members, _level(splits, len(sizes) - 1)))
-            if largest > SPARSE_NODE_ROWS:
-                cells = _bin_counts(members)
-            else:
-                cells = _by_feature(members.repartition(_task_count(members, held), "node"))
-            found = best_splits(cells, self.min_leaf_rows)
+                children = self._hand_down(members, _level(splits, len(sizes) - 1))
+                members = _stored(children, width, scratch)
+            nodes = 2 * sizes[-1] if sizes else self.trees
+            found = best_splits(_cells(members, held, nodes, largest), width, self.min_leaf_rows)
             found.write.parquet(str(splits / f"depth={len(sizes)}"))
             figures = (
                 "count(*)",
@@ -183,14 +179,16 @@ def resamples(examples: DataFrame, trees: int) -> DataFrame:
     )
 
 
-def best_splits(cells: DataFrame, min_leaf_rows: int) -> DataFrame:
+def best_splits(cells: DataFrame, features: int, min_leaf_rows: int) -> DataFrame:
     """For each node, the cut that removes the most squared error, if any does.
 
     ``cells`` gives ``rows``, ``weight`` and target ``total`` by node, feature and bin, in one row
-    or several. The cut lies midway between two occupied bins. A hash decides between equal gains,
-    so that no feature is favoured.
+    or several. The cut lies midway between two occupied bins. Between gains that agree to nine
+    digits a hash decides, so that no feature is favoured.
     """
-    ordered = Window.partitionBy("node", "feature").orderBy("bin")
+    # Spark sorts fastest if the first key settles most comparisons.
+    lanes = cells.withColumn("lane", F.col("node") * features + F.col("feature"))
+    ordered = Window.partitionBy("lane", "node").orderBy("bin")
     frames = {
         "left": ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow),
         "all": ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
@@ -201,26 +199,27 @@ def best_splits(cells: DataFrame, min_leaf_rows: int) -> DataFrame:
         for name in ("rows", "weight", "total")
     }
     cuts = (
-        cells.withColumns(sums | {"next_bin": F.lead("bin").over(ordered)})
+        lanes.withColumns(sums | {"next_bin": F.lead("bin").over(ordered)})
         .where(f"bin < next_bin AND least(left_rows, all_rows - left_rows) >= {min_leaf_rows}")
         .selectExpr(
             "*",
+            "int((bin + next_bin - 1) div 2) AS cut",
             "all_weight - left_weight AS right_weight",
-            "all_total - left_total AS right_total",
-            "left_total / left_weight - right_total / right_weight AS gap",
+            "left_total / left_weight - (all_total - left_total) / right_weight AS gap",
             "gap * gap * (double(left_weight) * right_weight / all_weight) AS gain",
-            "hash(tree, all_total, feature) AS draw",
+            f"pmod(feature + bigint(hash(tree, all_total)), {features}) AS turn",
+            f"(floor(ln(gain) * 1e9) * {features} + turn) * {BINS} + cut AS merit",
         )
         .where("gain > 0")
     )
-    ranked = F.struct("gain", "draw", "feature", "bin", "next_bin", "tree", *sums)
-    best = cuts.groupBy("node").agg(F.max(ranked).alias("best")).select("node", "best.*")
+    chosen = (F.max_by(name, "merit").alias(name) for name in ("feature", "cut", "gain", *sums))
     mean = "all_total div all_weight"
+    best = cuts.groupBy("tree", "node").agg(*chosen)
     return best.selectExpr(
         "tree",
         "node",
         "feature",
-        "int((bin + next_bin - 1) div 2) AS cut",
+        "cut",
         "2 * monotonically_increasing_id() AS child",
         f"left_total div left_weight - {mean} AS left_step",
         f"(all_total - left_total) div (all_weight - left_weight) - {mean} AS right_step",
@@ -230,13 +229,22 @@ def best_splits(cells: DataFrame, min_leaf_rows: int) -> DataFrame:
     )
 
 
-def _by_feature(members: DataFrame) -> DataFrame:
-    return members.selectExpr("* EXCEPT (bins)", "1 AS rows", "posexplode(bins) AS (feature, bin)")
+def _cells(members: DataFrame, rows: int, nodes: int, largest_node: int) -> DataFrame:
+    if largest_node <= SPARSE_NODE_ROWS:
+        tasks = _task_count(members, rows)
+        members = members.repartition(tasks, "node").sortWithinPartitions("node")
+    cells = members.selectExpr("* EXCEPT (bins)", "1 AS rows", "posexplode(bins) AS (feature, bin)")
+    if rows < nodes * COUNTED_NODE_ROWS and largest_node <= SPARSE_NODE_ROWS:
+        return cells
+    sums = (F.sum(name).alias(name) for name in ("rows", "weight", "total"))
+    return cells.groupBy("tree", "node", "feature", "bin").agg(*sums)
 
 
-def _bin_counts(members: DataFrame) -> DataFrame:
-    sums = (F.sum(name).alias(name) for name in ("rows", "weight", "total"))
-    return _by_feature(members).groupBy("tree", "node", "feature", "bin").agg(*sums)
+def _stored(members: DataFrame, width: int, scratch: ScratchFolder) -> DataFrame:
+    """The members as read back. Parquet handles their bins faster as columns than as an array."""
+    columns = {f"bin_{at}": F.col("bins")[at] for at in range(width)}
+    flat = scratch.hold(members.withColumns(columns).drop("bins"))
+    return flat.withColumn("bins", F.array(*columns)).drop(*columns)
 
 
 def _task_count(rows: DataFrame, count: int) -> int:

@@ -97,7 +97,7 @@ def periods(rows: DataFrame, column: str, max_periods: int = MAX_PERIODS) -> lis
     """The sorted values of a calendar column, such as seasons, for fitting something to each."""
     found = rows.select(column).distinct().take(max_periods + 1)
     if len(found) > max_periods:
-        raise UnusableInputError(f"{column} has more values than max_periods, {max_periods}")
+        raise UnusableInputError(f"{column} has too many values: max_periods is {max_periods}")
     return sorted(row[0] for row in found)
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from panelstats.sources.folders import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+HANDFUL_ROWS = 10_000
 BROADCAST_ROWS = 1_000_000
 BROADCAST_BYTES = 40 * 2**20
 
@@ -54,14 +55,17 @@ class ScratchFolder(Location):
     def __exit__(self, *error) -> None:
         self.discard()
 
-    def hold(self, rows: DataFrame) -> DataFrame:
-        """Write the rows here and return them as read back. Rows held earlier are given up."""
+    def hold(self, rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+        """Write the rows here and return them as read back, by another session if one is given.
+
+        Rows held earlier are given up.
+        """
         self._held += 1
         path = str(self / f"rows-{self._held}")
         rows.write.parquet(path)
         if self._held > 1:
             _remove(self / f"rows-{self._held - 1}")
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return (reader or self.spark).read.schema(rows.schema).parquet(path)
 
     def discard(self) -> None:
         _remove(self)
@@ -77,12 +81,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return ScratchFolder(rows.sparkSession).hold(rows)
 
 
+def measures_within(stored: DataFrame, rows: int, size: int) -> bool:
+    """Whether a stored table has at most so many rows and, written out as text, bytes."""
+    if stored.count() > rows:
+        return False
+    return (stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= size
+
+
 def settle(summary: DataFrame) -> DataFrame:
-    """Compute a summary once: into memory if it measures small, else into the shared folder."""
-    head = summary.limit(BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows <= BROADCAST_ROWS and head.nbytes <= BROADCAST_BYTES:
-        return summary.sparkSession.createDataFrame(head, summary.schema)
-    return materialize(summary)
+    """Fix a summary's rows: in memory if they measure small, else in the shared folder.
+
+    Only a handful is fetched unmeasured. A longer summary is stored and measured first.
+    """
+    handful = min(HANDFUL_ROWS, BROADCAST_ROWS)
+    rows = summary.limit(handful + 1).toArrow()
+    if rows.num_rows > handful or rows.nbytes > BROADCAST_BYTES:
+        folder = ScratchFolder(summary.sparkSession)
+        stored = folder.hold(summary)
+        if not measures_within(stored, BROADCAST_ROWS, BROADCAST_BYTES):
+            return stored
+        with folder:
+            rows = stored.toArrow()
+    return summary.sparkSession.createDataFrame(rows, summary.schema)
 
 
 def as_lookup(summary: DataFrame) -> DataFrame:

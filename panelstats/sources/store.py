@@ -36,7 +36,7 @@ _WRITE_OPTIONS = {"parquet": {}, "csv": _CSV_DIALECT, "json": {"ignoreNullFields
 # its token for null is something else.
 _READ_OPTIONS = {
     "parquet": {},
-    "csv": {**_CSV_DIALECT, "multiLine": True, "nullValue": "\0"},
+    "csv": {**_CSV_DIALECT, "nullValue": "\0"},
     "json": {},
 }
 
@@ -124,10 +124,14 @@ class StoredTable:
     def _marker(self, name: str) -> dict:
         return json.loads((self.location / name / MARKER).read_text())
 
-    def _scan(self, names: Sequence[str], schema: StructType | None = None) -> DataFrame:
-        schema = schema or StructType.fromJson(self._marker(names[-1])["schema"])
+    def _scan(self, names: Sequence[str], marker: dict | None = None) -> DataFrame:
+        marker = marker or self._marker(names[-1])
+        schema = StructType.fromJson(marker["schema"])
         paths = [str(self.location / name) for name in names]
         reader = self.spark.read.schema(schema).options(**_READ_OPTIONS[self.file_format])
+        if self.file_format == "csv":
+            # A file whose records may span lines cannot be split among tasks.
+            reader = reader.option("multiLine", len(names) > 1 or marker.get("multi_line", True))
         if not self.partition_by:
             return reader.load(paths, self.file_format)
         parts = (reader.load(path, self.file_format).select(schema.names) for path in paths)
@@ -136,9 +140,13 @@ class StoredTable:
     def _commit(self, rows: DataFrame, name: str, audit=None, source: str | None = None) -> None:
         writer = rows.write.partitionBy(*self.partition_by)
         writer.save(str(self.location / name), self.file_format, **_WRITE_OPTIONS[self.file_format])
+        marker = {"schema": rows.schema.jsonValue(), "source": source}
+        if self.file_format == "csv":
+            lines = self.spark.read.text(str(self.location / name))
+            marker["multi_line"] = lines.where("regexp_count(value, '\"') % 2 = 1").count() > 0
         if audit:
-            audit(self._scan([name], rows.schema))
-        self._mark(name, {"schema": rows.schema.jsonValue(), "source": source})
+            audit(self._scan([name], marker))
+        self._mark(name, marker)
 
     def _mark(self, name: str, marker: dict) -> None:
         (self.location / name / MARKER).write_text(json.dumps(marker))

@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from panelstats.models.catalog import BOOSTING, FOREST, fit_models
+from panelstats.queries import inputs
 from panelstats.queries.statements import statement
 from panelstats.session import start_session
 from tests.brute_force import downloaded_files
@@ -26,6 +28,7 @@ RAW_TABLES = (
     "totals_updates",
     "snapshot_lines",
 )
+NEED_ENSEMBLES = {"test_jobs.py", "test_tree_queries.py"}
 NEVER_NULL = {"row_ord", "update_id", "published_at", "received_at", "op", "file_name", "line_no"}
 
 
@@ -71,6 +74,16 @@ def data_dir(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session", autouse=True)
+def ensembles_grown_meanwhile(request):
+    """Full ensembles take minutes, so they grow beside the tests that come before their own."""
+    with ThreadPoolExecutor(1) as pool:
+        if NEED_ENSEMBLES & {item.path.name for item in request.session.items}:
+            spark, data_dir = map(request.getfixturevalue, ("spark", "data_dir"))
+            pool.submit(lambda: fit_models(inputs.split(spark, data_dir), [FOREST, BOOSTING]))
+        yield
+
+
 def _with_more_nulls(table: pa.Table, random: np.random.Generator) -> pa.Table:
     # Copies of a message must stay copies, so they share their draws.
     ids = table["update_id"] if "update_id" in table.column_names else np.arange(len(table))

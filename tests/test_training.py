@@ -146,3 +146,4 @@ def test_donors_are_a_permutation(spark):
 def test_a_column_with_too_many_values_is_no_period(spark):
     with pytest.raises(ValueError, match="too many"):
         summary.periods(spark.range(summary.MAX_PERIODS + 1), "id")
+    assert len(summary.periods(spark.range(1500), "id", max_periods=1500)) == 1500
