@@ -5,6 +5,8 @@ the last return their input's columns, extra ones included, whatever they are ca
 hold nulls, rows may repeat, texts are read whole, and an empty table gives an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from panelstats.llm.language_id import fit_languages, identify_languages
 from panelstats.llm.pieces import PieceCodec, encode_pieces
 from panelstats.llm.pii import sanitise
 from panelstats.llm.simhash import drop_near_duplicates
-from panelstats.sources.scratch import ScratchFolder
+from panelstats.session import start_session
+from panelstats.sources.scratch import ScratchFolder, scratch_scope
 from panelstats.sources.tables import read_table
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -71,7 +74,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, passing each result on as stored Parquet."""
     docs, stored = read_table(spark, sf_dir, "documents"), ScratchFolder(spark, "corpus")
     for _, stage in STAGES:
-        docs = stored.hold(stage(spark, docs, sf_dir))
+        with scratch_scope():
+            docs = stored.hold(stage(spark, docs, sf_dir))
     return docs
 
 
@@ -79,3 +83,16 @@ def _shielded(docs: DataFrame) -> DataFrame:
     """The documents with their extra columns renamed, so that none meets an operator's result."""
     names = (n if n in DOCUMENT_COLUMNS else f"extra_{at}" for at, n in enumerate(docs.columns))
     return docs.toDF(*names)
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the tokens, as Parquet")
+    paths = parser.parse_args(arguments)
+    with scratch_scope():
+        run(start_session(), paths.tables).write.parquet(paths.output)
+
+
+if __name__ == "__main__":
+    main()
