@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelstats.functions.aggregates import named
 from panelstats.operators.joins import join_null_safe
+from panelstats.sources.scratch import measures_within
 
 # An id may be null or be used twice, so a document is known by its id and a hash of its text.
 DOCUMENT_KEY = ("doc_id", "text_hash")
@@ -58,11 +59,5 @@ def attach(
     Findings that measure within ``BROADCAST_ROWS`` and ``BROADCAST_BYTES`` are broadcast, so that
     no text moves. Larger ones are joined by a shuffle, with the same result.
     """
-    return join_null_safe(rows, F.broadcast(stored) if _is_small(stored) else stored, keys, how)
-
-
-def _is_small(stored: DataFrame) -> bool:
-    if stored.count() > BROADCAST_ROWS:
-        return False
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= BROADCAST_BYTES
+    small = measures_within(stored, BROADCAST_ROWS, BROADCAST_BYTES)
+    return join_null_safe(rows, F.broadcast(stored) if small else stored, keys, how)

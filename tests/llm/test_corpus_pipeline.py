@@ -49,5 +49,6 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, folder):
 
 def test_an_empty_table_runs_through(spark, folder):
     small_table(spark, [], SCHEMA).write.parquet(f"{folder}/documents.parquet")
-    result = corpus_pipeline.run(spark, folder)
+    corpus_pipeline.main([folder, f"{folder}/tokens"])
+    result = spark.read.parquet(f"{folder}/tokens")
     assert result.collect() == [] and "token_ids" in result.columns
