@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 KINDS = ("email", "ip", "card", "phone")
 # A text without this has no identifier of any kind.
-CLUE = "[@0-9]"
+CLUE = r"@|\+[0-9]|[0-9](?:\.[0-9]+\.[0-9]+\.[0-9]|(?:[ -]?[0-9]){15})"
 
 MAILBOX_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")

@@ -52,12 +52,21 @@ def join_salted(
 
 
 def attach(
-    rows: DataFrame, stored: DataFrame, keys: Sequence[str] = DOCUMENT_KEY, how: str = "left"
+    rows: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str] = DOCUMENT_KEY,
+    how: str = "left",
+    may_match: Column | None = None,
 ) -> DataFrame:
     """Join wide rows to a stored table of findings. Null keys are equal.
 
     Findings that measure within ``BROADCAST_ROWS`` and ``BROADCAST_BYTES`` are broadcast, so that
-    no text moves. Larger ones are joined by a shuffle, with the same result.
+    no text moves. Larger ones are joined by a shuffle, with the same result. For a left join,
+    ``may_match`` is a test that every row with findings passes; the other rows skip the shuffle.
     """
-    small = measures_within(stored, BROADCAST_ROWS, BROADCAST_BYTES)
-    return join_null_safe(rows, F.broadcast(stored) if small else stored, keys, how)
+    if measures_within(stored, BROADCAST_ROWS, BROADCAST_BYTES):
+        return join_null_safe(rows, F.broadcast(stored), keys, how)
+    if may_match is None:
+        return join_null_safe(rows, stored, keys, how)
+    joined = join_null_safe(rows.where(may_match), stored, keys, how)
+    return joined.unionByName(rows.where(~may_match.eqNullSafe(True)), allowMissingColumns=True)

@@ -17,7 +17,7 @@ from hashlib import sha256
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelstats.llm.batches import SLICE_SIZE, SOURCE_ROW, map_slices, strings
@@ -63,6 +63,10 @@ class Policy:
         longest_first = sorted(self.protected, key=len, reverse=True)
         return re.compile(rf"(?<!\w)(?:{'|'.join(map(re.escape, longest_first))})(?!\w)", re.I)
 
+    def may_mention(self) -> Column | None:
+        """A quick test that every text with a protected entity passes, if there is one."""
+        return None if self.protected else F.col("text").rlike(CLUE)
+
     def mentions(self, texts: pa.Array) -> list[tuple[str, list[Span]]]:
         """Each text with its protected entities.
 
@@ -94,7 +98,8 @@ def sanitise(
     length are read whole. Ids may be null or repeated, and each repeated row counts as a document.
     """
     risky = disclosures(docs, policy).groupBy(*DOCUMENT_KEY)
-    found = attach(keyed(docs, keep), materialize(risky.agg(F.collect_set("term").alias("risky"))))
+    risky = materialize(risky.agg(F.collect_set("term").alias("risky")))
+    found = attach(keyed(docs, keep), risky, may_match=policy.may_mention())
     schema = "spans array<struct<kind:string, start:int, end:int>>, text string"
     return map_slices(found, partial(_rewrite, policy=policy), schema, ["text", "risky"], keep)
 
