@@ -12,7 +12,7 @@ Only digests and counts are shuffled to learn the wrappers, and no task gathers
 
 import json
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -28,6 +28,7 @@ from panelstats.llm.dom import (
     FURNITURE,
     HEADLINE,
     PROSE_TAGS,
+    Block,
     Path,
     Shape,
     match_trees,
@@ -167,10 +168,6 @@ def _digest(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode()) - 2**63
 
 
-def _encoded(shape: Shape) -> str:
-    return json.dumps(shape, separators=(",", ":"))
-
-
 def _inherited_roles(shape: Shape) -> list[frozenset[int]]:
     """For each node, its own role and those of its ancestors."""
     roles = {}
@@ -179,25 +176,32 @@ def _inherited_roles(shape: Shape) -> list[frozenset[int]]:
     return list(roles.values())
 
 
-def _outlines(batch: pa.RecordBatch) -> dict:
-    found, seen = {"shape": [], "story": [], "blocks": []}, {}
+def _parsed(batch: pa.RecordBatch) -> Iterator[tuple[str, list[Block], list[Block]]]:
+    """Each page's shape as JSON, all its blocks, and those that lie outside its furniture."""
+    seen = {}
     for shape, blocks in map(parse, strings(batch["html"])):
         if shape not in seen:
-            seen[shape] = _encoded(shape), _inherited_roles(shape)
+            seen[shape] = json.dumps(shape, separators=(",", ":")), _inherited_roles(shape)
         encoded, roles = seen[shape]
-        story = "\n".join(block.text for block in blocks if FURNITURE not in roles[block.node])
-        found["shape"].append(encoded)
-        found["story"].append(_digest(story))
+        yield encoded, blocks, [block for block in blocks if FURNITURE not in roles[block.node]]
+
+
+def _outlines(batch: pa.RecordBatch) -> dict:
+    found = {"shape": [], "shape_hash": [], "story": [], "blocks": []}
+    for shape, blocks, candidates in _parsed(batch):
         sized = [(node, _digest(text), len(text), links) for node, text, links in blocks]
+        found["shape"].append(shape)
+        found["shape_hash"].append(_digest(shape))
+        found["story"].append(_digest("\n".join(block.text for block in candidates)))
         found["blocks"].append(sized)
-    return found | {"shape_hash": list(map(_digest, found["shape"]))}
+    return found
 
 
 def _blocks(batch: pa.RecordBatch) -> dict:
     found = {"shape_hash": [], "blocks": []}
-    for shape, blocks in map(parse, strings(batch["html"])):
-        found["shape_hash"].append(_digest(_encoded(shape)))
-        found["blocks"].append([(block.node, _digest(block.text), block.text) for block in blocks])
+    for shape, _, candidates in _parsed(batch):
+        found["shape_hash"].append(_digest(shape))
+        found["blocks"].append([(node, _digest(text), text) for node, text, _ in candidates])
     return found
 
 
