@@ -61,6 +61,10 @@ class Regressor(ABC):
         require_columns(rows, self.scalings, "the rows to score")
         return self._score(rows, output)
 
+    def is_intact(self) -> bool:
+        """Whether the tables that the model keeps outside memory, if any, are still there."""
+        return True
+
     @abstractmethod
     def _score(self, rows: DataFrame, output: str) -> DataFrame: ...
 

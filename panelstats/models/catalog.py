@@ -103,7 +103,8 @@ def _fit(learner: Learner, training: Training, features: tuple[str, ...]) -> Reg
     if not isinstance(learner, Forest | Boosting):
         return fit()
     used = training.rows.select(*training.keys, training.target, *features)
-    return once_per_scope((used.sparkSession, learner, features, content_digest(used)), fit)
+    key = used.sparkSession, learner, tuple(features), content_digest(used)
+    return once_per_scope(key, fit, lambda regressor: regressor.is_intact())
 
 
 def describe_fits(spark: SparkSession, fits: Sequence[Fit]) -> DataFrame:

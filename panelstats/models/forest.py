@@ -53,6 +53,9 @@ class ForestModel(BinnedModel):
         """The numbers of trees, splits and levels."""
         return self.trees, sum(self.level_sizes), len(self.level_sizes)
 
+    def is_intact(self) -> bool:
+        return self.splits.exists()
+
     def _score(self, rows: DataFrame, output: str) -> DataFrame:
         plain = (f"`{each.name}`" for each in rows.schema if isinstance(each.dataType, AtomicType))
         salt = F.pmod(F.hash(*plain), F.lit(SALTS))

@@ -131,11 +131,13 @@ def scratch_scope() -> Iterator[None]:
             folder.discard()
 
 
-def once_per_scope(key: Hashable, make: Callable[[], Result]) -> Result:
-    """What ``make`` returns, remembered under the key for as long as its scratch folders last."""
+def once_per_scope(
+    key: Hashable, make: Callable[[], Result], is_intact: Callable[[Result], bool]
+) -> Result:
+    """What ``make`` returns, remembered under the key while the scope lasts and it is intact."""
     scope = _scope.get()
     with scope.locks.setdefault(key, Lock()):
-        if key not in scope.results:
+        if key not in scope.results or not is_intact(scope.results[key]):
             scope.results[key] = make()
     return scope.results[key]
 

@@ -138,6 +138,12 @@ def test_an_ensemble_is_grown_again_only_for_other_rows_or_another_scope(trainin
     assert fitted(split) is not first
 
 
+def test_a_forest_whose_table_was_cleared_away_is_grown_again(training):
+    kind, split = ModelKind("m", "M", 0, Forest(1, max_depth=1)), split_rows(training.rows)
+    fit_models(split, [kind], [SIGNAL])[0].regressor.splits.discard()
+    assert fit_models(split, [kind], [SIGNAL])[0].regressor.is_intact()
+
+
 def test_each_boosted_tree_is_the_greedy_tree_of_the_current_residuals(frame, training):
     learner = Boosting(7, 0.3, l2_penalty=2, max_depth=3, validation_share=0, patience=3)
     model = learner.fit(training, FEATURES)
