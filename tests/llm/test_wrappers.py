@@ -102,7 +102,7 @@ def test_lone_pages_of_many_designs(spark):
         f"<div><h1>{title}</h1><p>{first}<ul><li>{second}</ul></div><div>{chatter}</div>",
         f"<div class='post-header'><h1>{title}</h1></div><div><p>{first}<p>{second}</div>"
         f"<div><p>{chatter}</div>",
-        f"<main><h1>{title}</h1><section><p>{first}</section><section><div>{second}</div></section>",
+        f"<main><h1>{title}</h1><section><p>{first}</section><section><div>{second}</div>",
         f"<p>{chatter}</p><article>{story}<aside>{chatter}</aside><ul><li>{links}</ul></article>"
         f"<article><p>{passage(6, 400)}</article>",
         f"<div>{links}</div>{story}<form><p>{chatter}</form>",
