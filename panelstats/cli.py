@@ -8,31 +8,33 @@ from collections.abc import Sequence
 
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelstats.columns import FEED_SCHEMA, TOTALS_SCHEMA
 from panelstats.guards import UnusableInputError, require_columns
 from panelstats.models.catalog import ALL_MODELS, FEATURE_SETS
-from panelstats.models.evaluation import OVERALL, largest_misses
+from panelstats.models.evaluation import OVERALL
 from panelstats.models.explain import filter_effects
 from panelstats.models.store import ModelStore
 from panelstats.operators.csv_files import TOTALS_FILES
 from panelstats.operators.lookup import search_players
 from panelstats.operators.quality import flatten_summary
 from panelstats.plans.build import build_dataset, load_or_build
+from panelstats.plans.cleaning import clean_totals
+from panelstats.plans.explore import StoredResults
 from panelstats.plans.inspection import inspect_download
 from panelstats.plans.modeling import train_models
 from panelstats.plans.profile import profile_dataset
 from panelstats.plans.project import STAGES, Project
 from panelstats.plans.refresh import refresh_dataset
 from panelstats.plans.reports import Reports
+from panelstats.plans.retraining import retrain
 from panelstats.plans.scoring import score_delivery
 from panelstats.queries.index import all_queries
 from panelstats.session import start_session
 from panelstats.sources.folders import Location
 from panelstats.sources.scratch import scratch_scope
 from panelstats.sources.store import StoredTable
-from panelstats.sources.tables import read_parquet
+from panelstats.sources.tables import read_parquet, read_table
 from panelstats.streaming import jobs
 from panelstats.streaming.runner import StreamRun, watch_tables, watch_text_files
 
@@ -157,24 +159,25 @@ def _search(spark: SparkSession, args: Namespace) -> DataFrame:
     return search_players(seasons, _search_text(spark, args))
 
 
-def _stored_predictions(spark: SparkSession, args: Namespace) -> DataFrame:
-    reports = Reports(spark, args.reports)
-    stored = sorted(row.fitted_model_key for row in reports["model_performance"].read().collect())
-    if args.fit not in stored:
-        raise UnusableInputError(f"There is no fit {args.fit!r}; choose from {', '.join(stored)}")
-    return reports["all_season_predictions"].read().where(F.col("fitted_model_key") == args.fit)
-
-
 def _predictions(spark: SparkSession, args: Namespace) -> DataFrame:
     """Look up one fit's stored predictions for players by name."""
-    predictions = _stored_predictions(spark, args)
-    shown = [name for name in predictions.columns if not name.endswith("_key")]
-    return search_players(predictions, _search_text(spark, args), shown)
+    return StoredResults(spark, args.reports).search(args.fit, _search_text(spark, args))
 
 
 def _misses(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the held-out player-seasons that one fit gets most wrong."""
-    return largest_misses(_stored_predictions(spark, args), args.rows).orderBy("rank")
+    return StoredResults(spark, args.reports).misses(args.fit, args.rows)
+
+
+def _clean(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Set aside keyless, repeated and contradictory raw totals, and build from the others."""
+    clean = clean_totals(read_table(spark, args.tables, "player_totals"), args.output)
+    return clean.quarantine.read().groupBy("reason").count()
+
+
+def _retrain(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fit the stored models again to the current table, and keep whichever is better."""
+    return retrain(spark, args.data, args.models)
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -197,6 +200,8 @@ COMMANDS = {
     "status": (_status, "--output", ""),
     "score": (_score, "--raw --models --output", "--role"),
     "refresh": (_refresh, "--raw --data --updates", "--defer"),
+    "retrain": (_retrain, "--data --models", ""),
+    "clean": (_clean, "--tables --output", ""),
     "stream": (_stream, "job --inbox --output", "--every --models --role"),
     "show": (_show, "report --reports", "--feature-set"),
     "search": (_search, "text --data", ""),

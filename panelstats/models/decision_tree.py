@@ -44,19 +44,21 @@ class DecisionTree:
     bins: int = 255
     seed: int = SEED
 
-    def fit(self, training: Training, features: Sequence[str]) -> Regressor:
-        scalings = training.summary.usable(features)
-        if not scalings:
-            return MeanBaseline().fit(training, features)
-        estimator = DecisionTreeRegressor(
-            featuresCol=_VECTOR,
-            labelCol=training.target,
-            predictionCol=_PREDICTION,
+    def estimator(self) -> DecisionTreeRegressor:
+        return DecisionTreeRegressor(
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
             maxBins=self.bins,
             seed=self.seed,
         )
+
+    def fit(self, training: Training, features: Sequence[str]) -> Regressor:
+        scalings = training.summary.usable(features)
+        if not scalings:
+            return MeanBaseline().fit(training, features)
+        estimator = self.estimator().setParams(
+            featuresCol=_VECTOR, labelCol=training.target, predictionCol=_PREDICTION
+        )
         return TreeModel(scalings, estimator.fit(_vectors(training.rows, scalings)))
 
 

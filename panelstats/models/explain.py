@@ -3,7 +3,7 @@
 from collections.abc import Hashable, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelstats.columns import FEATURES, KEYS, TARGET
@@ -36,7 +36,11 @@ def feature_effects(spark: SparkSession, fits: Sequence[Fit]) -> DataFrame:
     ]
     text = ", ".join(f"{name} string" for name in (*FIT_LABELS, "feature", "effect_type"))
     effects = small_table(spark, rows, f"{text}, value double, rank_value double")
-    return effects.orderBy("feature_set_key", "model", F.desc("rank_value"), "feature")
+    return effects.orderBy(*effect_order())
+
+
+def effect_order() -> list[Column | str]:
+    return ["feature_set_key", "model", F.desc("rank_value"), "feature"]
 
 
 def rank_effects(effects: DataFrame) -> DataFrame:

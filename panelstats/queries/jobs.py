@@ -1,21 +1,37 @@
 """Queries that run a whole batch job and return what it wrote."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelstats.columns import FEATURES, KEYS, TARGET
+from panelstats.models import evaluation, explain
+from panelstats.models.catalog import LINEAR_MODELS, NO_DIRECT_SCORING, RIDGE, fit_models
+from panelstats.models.custom import CustomModel, Ridge
+from panelstats.models.decision_tree import DecisionTree
+from panelstats.models.split import training_side
 from panelstats.models.store import ModelStore
 from panelstats.operators.joins import labelled_union
 from panelstats.operators.quantiles import long_form
+from panelstats.operators.ranking import first_rows, with_running_total
 from panelstats.plans.build import build_dataset
+from panelstats.plans.cleaning import clean_totals, effect_on_scoring
+from panelstats.plans.explore import explore_results
 from panelstats.plans.inspection import inspect_download
-from panelstats.plans.modeling import compare_models, store_best, train_models
+from panelstats.plans.modeling import compare_models, store_best, train_models, write_predictions
 from panelstats.plans.profile import PROFILE_TABLES, profile_dataset
 from panelstats.plans.project import Project
 from panelstats.plans.refresh import refresh_dataset
+from panelstats.plans.reports import Reports
+from panelstats.plans.retraining import retrain
 from panelstats.plans.scoring import score_delivery, verify_store
 from panelstats.plans.totals import StoredTotals
 from panelstats.queries import inputs
+from panelstats.queries.players import DEFAULT_SEARCH
 from panelstats.sources.scratch import ScratchFolder
+from panelstats.sources.tables import small_table
 from panelstats.streaming.replay import DELIVERIES, by_arrival
 
 
@@ -103,3 +119,73 @@ def incremental_dataset_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     """Build, then apply the update feed, and return the player-seasons that it changed."""
     messages = inputs.feed(spark, data_dir)
     return refresh_dataset(spark, data_dir, ScratchFolder(spark, "data"), messages).read()
+
+
+def quarantine_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set doubtful raw lines aside, rebuild without them, and show what that does to scoring."""
+    clean = clean_totals(inputs.totals(spark, data_dir), ScratchFolder(spark, "data"))
+    return effect_on_scoring(clean, inputs.seasons(spark, data_dir))
+
+
+def retrain_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store ridge models, apply the update feed, train again, and keep the better of each pair."""
+    rows, store = inputs.split(spark, data_dir), ModelStore(spark, ScratchFolder(spark, "models"))
+    fits = fit_models(rows, [RIDGE])
+    errors = evaluation.metrics(evaluation.predict(rows, fits), by=["feature_set_key"]).collect()
+    store.split.replace(rows.select(*KEYS, "split"))
+    store.save({fit.feature_set.key: fit for fit in fits}, {row[0]: row.mae for row in errors})
+    data = ScratchFolder(spark, "data")
+    refresh_dataset(spark, data_dir, data, inputs.feed(spark, data_dir))
+    return retrain(spark, data, store.location, RIDGE).drop("role")
+
+
+def custom_regressor_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row scored by three stored and reloaded models of filling, scaling and a regressor."""
+    split, ridge = inputs.split(spark, data_dir), Ridge(alpha=1.0)
+    calls = {
+        "scaled_ridge_prediction": (True, ridge),
+        "unscaled_ridge_prediction": (False, ridge),
+        "tree_prediction": (False, DecisionTree().estimator()),
+    }
+    scored = split.withColumn(evaluation.ACTUAL, F.col(TARGET))
+    for output, (standardize, regressor) in calls.items():
+        folder = ScratchFolder(spark, "models")
+        CustomModel.fit(training_side(split), FEATURES, standardize, regressor).save(spark, folder)
+        scored = CustomModel.load(spark, folder).score(scored, output)
+    return scored.select(*KEYS, "split", evaluation.ACTUAL, *calls)
+
+
+def explore_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the linear fits' results, and answer seven look-ups from those tables alone."""
+    rows = inputs.split(spark, data_dir, keep=["player"])
+    fits, reports = fit_models(rows, LINEAR_MODELS), Reports(spark, ScratchFolder(spark, "reports"))
+    write_predictions(evaluation.predict(rows, fits), reports)
+    reports["feature_effects"].replace(explain.feature_effects(spark, fits))
+    ask = partial(explore_results, spark, reports.folder, text=DEFAULT_SEARCH)
+    found, _ = ask("full__ridge_regression", explain.EVERY_FEATURE_SET)
+    restricted, refused = ask("full__random_forest", NO_DIRECT_SCORING.label)
+
+    def choices(items: list[str]) -> DataFrame:
+        numbered = [(item, position, None) for position, item in enumerate(items, start=1)]
+        return small_table(spark, numbered, "item string, position bigint, value double")
+
+    def listed(table: DataFrame, keys: Sequence[str], position: str, value: str) -> DataFrame:
+        shown = table.select(F.concat_ws("|", *keys), position, value)
+        return shown.toDF("item", "position", "value")
+
+    def effects(table: DataFrame) -> DataFrame:
+        ranked = first_rows(table, explain.effect_order(), table.count())
+        return listed(ranked, ["fitted_model_key", "feature"], "rank", "value")
+
+    matches = found["search"].withColumn("age_of_season", -F.col("season"))
+    matches = with_running_total(matches, [], ["player", "age_of_season", "player_id"], F.lit(1))
+    answers = {
+        "fits": choices(found["fits"]),
+        "feature_sets": choices(found["feature_sets"]),
+        "effects_all": effects(found["effects"]),
+        "effects_restricted": effects(restricted["effects"]),
+        "search": listed(matches, KEYS, "running_total", "residual"),
+        "misses": listed(found["misses"], KEYS, "rank", "residual"),
+        "unknown_fit": choices(refused["misses"].offered),
+    }
+    return labelled_union(answers, "request").select("request", "item", "position", "value")
