@@ -11,6 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_SIZE = 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * SLICE_SIZE
 SOURCE_ROW = "source_row"
 
 Work = Callable[[pa.RecordBatch], Mapping[str, Sequence]]
@@ -30,7 +32,11 @@ def map_slices(
     row is never cut. It returns one value per row and column. To return more or fewer rows, it
     adds ``SOURCE_ROW``: the row of the slice that each comes from. A column that is both kept and
     made is replaced.
+
+    Unless the session has a size for the batches sent to Python, this sets a small one.
     """
+    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     made = StructType.fromDDL(schema)
     kept = [name for name in keep if name.lower() not in made.names]
     fields = to_arrow_schema(made)
@@ -44,6 +50,8 @@ def map_slices(
                 carried = [column.take(source) for column in carried]
             values = [_as_arrow(columns[field.name], field.type) for field in fields]
             yield pa.record_batch([*carried, *values], names=[*kept, *fields.names])
+        # The worker outlives the task, and would keep its freed memory.
+        pa.default_memory_pool().release_unused()
 
     needed = rows.select(*dict.fromkeys([*read, *kept]))
     return needed.mapInArrow(run, StructType([*(needed.schema[name] for name in kept), *made]))

@@ -1,13 +1,14 @@
 """SentencePiece encoding and decoding of a corpus, with the tokenizers library as the backend.
 
-Pieces usually keep within words. A task then hands the library only the distinct words of its
-batch, on several threads, and gathers each text's ids from theirs. Each of those words also goes
-through the SentencePiece library, so parity is verified for every text.
+Pieces usually keep within words. A task then remembers a bounded number of words, hands the library
+only the new ones of each batch, on several threads, and gathers each text's ids from theirs. Those
+words also go through the SentencePiece library, so parity is verified for every text.
 """
 
 import operator
 import os
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import cached_property
 from pathlib import Path
 from typing import Self
 
@@ -17,13 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from panelstats.llm.batches import SLICE_SIZE, map_slices, strings
+from panelstats.llm.batches import map_slices, strings
 from panelstats.llm.piece_model import METASPACE, PieceModel, without_normalisation
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 THREADS = 2
-WORDS_PER_CALL = 2**14
-BATCH_SIZE = 8 * SLICE_SIZE
+WORDS_PER_CALL = 2**12
+KNOWN_WORD_BYTES = 8 * 2**20
+WORDS = pa.schema({"word": pa.large_string(), "ids": pa.list_(pa.int32()), "disputed": pa.bool_()})
 # Texts on which a rebuilt tokenizer must agree with the SentencePiece library before it is used.
 PARITY_PROBES = (
     "",
@@ -44,6 +46,7 @@ class PieceCodec:
         self._model_file, self._threads = model_file, threads
         self._normaliser, self._tokenizer = model.normaliser(), model.tokenizer()
         self._by_word = model.keeps_within_words()
+        self._known = pa.RecordBatch.from_pylist([], WORDS)
         self._prefix = " " * model.dummy_prefix
         self._surfaces = pa.array(model.surfaces(), pa.large_binary())
         strips = model.dummy_prefix or model.squeeze_spaces
@@ -60,22 +63,35 @@ class PieceCodec:
 
     def encode(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
         """Each text's ids, null for null, and whether SentencePiece agrees on all its words."""
-        os.environ.setdefault("RAYON_NUM_THREADS", str(self._threads))
-        original = SentencePieceProcessor(model_proto=without_normalisation(self._model_file))
         words, bounds = self._words(strings(texts))
         coded = words.dictionary_encode()
-        parts, differs = [pa.array([], pa.list_(pa.int32()))], []
-        for low in range(0, len(coded.dictionary), WORDS_PER_CALL):
-            distinct = coded.dictionary.slice(low, WORDS_PER_CALL).to_numpy(False).tolist()
-            encoded = self._tokenizer.encode_batch_fast(distinct, add_special_tokens=False)
-            ours = [word.ids for word in encoded]
-            differs += map(operator.ne, ours, original.encode(distinct, num_threads=self._threads))
-            parts.append(pa.array(ours, parts[0].type))
-        ids = pa.concat_arrays(parts).take(coded.indices)
-        disputed = np.flatnonzero(np.array(differs, bool)[coded.indices.to_numpy()])
+        places = pc.index_in(coded.dictionary, self._known["word"])
+        is_new = places.is_null()
+        learned = self._encode_words(coded.dictionary.filter(is_new))
+        known = pa.concat_batches([self._known, *learned])
+        added = pa.array(np.arange(self._known.num_rows, known.num_rows, dtype=np.int32))
+        places = pc.replace_with_mask(places, is_new, added).take(coded.indices)
+        if known.nbytes <= KNOWN_WORD_BYTES:
+            self._known = known
+        ids = known["ids"].take(places)
+        disputed = pc.indices_nonzero(known["disputed"].take(places)).to_numpy()
         lists = pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values, mask=texts.is_null())
         return lists, np.diff(disputed.searchsorted(bounds)) == 0
 
+    @cached_property
+    def _original(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=without_normalisation(self._model_file))
+
+    def _encode_words(self, words: pa.Array) -> Iterator[pa.RecordBatch]:
+        os.environ.setdefault("RAYON_NUM_THREADS", str(self._threads))
+        for low in range(0, len(words), WORDS_PER_CALL):
+            part = words.slice(low, WORDS_PER_CALL)
+            listed = part.to_numpy(zero_copy_only=False).tolist()
+            encoded = self._tokenizer.encode_batch_fast(listed, add_special_tokens=False)
+            ours = [word.ids for word in encoded]
+            theirs = self._original.encode(listed, num_threads=self._threads)
+            yield pa.record_batch([part, ours, list(map(operator.ne, ours, theirs))], schema=WORDS)
+
     def decode(self, ids: pa.ListArray) -> list[str | None]:
         """The text of each list of ids; null for null. Malformed bytes become U+FFFD."""
         flat = ids.flatten()
@@ -136,7 +152,7 @@ def encode_pieces(
         return {"token_ids": ids, "n_tokens": count, "parity": parity, "round_trips": same}
 
     schema = "token_ids array<int>, n_tokens long, parity boolean, round_trips boolean"
-    return map_slices(docs, work, schema, keep=keep, size=BATCH_SIZE)
+    return map_slices(docs, work, schema, keep=keep)
 
 
 def decode_pieces(
