@@ -42,6 +42,8 @@ def map_slices(
     fields = to_arrow_schema(made)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The worker outlives the task, and only this pool gives all its freed memory back.
+        pa.set_memory_pool(pa.system_memory_pool())
         for part in slices(batches, read[0], size):
             columns = work(part)
             carried = [part[name] for name in kept]
@@ -50,8 +52,7 @@ def map_slices(
                 carried = [column.take(source) for column in carried]
             values = [_as_arrow(columns[field.name], field.type) for field in fields]
             yield pa.record_batch([*carried, *values], names=[*kept, *fields.names])
-        # The worker outlives the task, and would keep its freed memory.
-        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
 
     needed = rows.select(*dict.fromkeys([*read, *kept]))
     return needed.mapInArrow(run, StructType([*(needed.schema[name] for name in kept), *made]))

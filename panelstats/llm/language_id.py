@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelstats.guards import UnusableInputError
-from panelstats.llm.batches import SLICE_SIZE, map_slices, strings
+from panelstats.llm.batches import map_slices, strings
 from panelstats.llm.words import letters, spell
 from panelstats.sources.scratch import ScratchFolder
 
@@ -89,7 +89,7 @@ def fit_languages(docs: DataFrame, calibration_docs: int = CALIBRATION_DOCS) ->
         raise UnusableInputError(f"There are more than {MAX_LANGUAGES} distinct language labels")
     with ScratchFolder(docs.sparkSession) as scratch:
         schema = "lang string, bucket int, n long"
-        tallies = map_slices(labelled, _tally, schema, ["text", "lang"], size=2 * SLICE_SIZE)
+        tallies = map_slices(labelled, _tally, schema, ["text", "lang"])
         counts = scratch.hold(tallies.groupBy("lang", "bucket").agg(F.sum("n").alias("n")))
         totals = dict(sorted(counts.groupBy("lang").agg(F.sum("n")).collect()))
         code = codewords(len(totals))

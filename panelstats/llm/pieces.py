@@ -84,6 +84,8 @@ class PieceCodec:
 
     def _encode_words(self, words: pa.Array) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("RAYON_NUM_THREADS", str(self._threads))
+        # The library's threads keep their own word cache after the task ends, one for every task.
+        self._tokenizer.model._resize_cache(0)
         for low in range(0, len(words), WORDS_PER_CALL):
             part = words.slice(low, WORDS_PER_CALL)
             listed = part.to_numpy(zero_copy_only=False).tolist()
