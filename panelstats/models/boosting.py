@@ -3,6 +3,9 @@
 Trees are added one at a time. For each level of each tree, one aggregation sums the current
 residuals of all fitted rows by node, feature and bin. That histogram and the model have a size
 that only the settings decide, so the best cuts are read off locally and the trees are literals.
+
+Below the root, only the smaller child of each node is aggregated. The sums are integers, so its
+sibling's are exactly the parent's minus its own.
 """
 
 import json
@@ -99,9 +102,9 @@ class Boosting:
             examples = scratch.hold(examples, session)
             while len(trees) < self.trees:
                 recent = []
-                with _cached(examples.where("NOT held_back").coalesce(tasks)) as fitted:
+                with _cached_view(examples.where("NOT held_back").coalesce(tasks), "fitted"):
                     for _ in range(min(self.patience, self.trees - len(trees))):
-                        recent.append(self._grow(fitted, recent))
+                        recent.append(self._grow(session, len(scalings), recent))
                 advanced = examples.selectExpr("bins", self._residual(recent), "held_back")
                 examples = scratch.hold(advanced, session)
                 (error,) = examples.where("held_back").selectExpr("sum(pow(residual, 2))").first()
@@ -116,12 +119,19 @@ class Boosting:
         """What is left after the trees that the stored residuals do not yet reflect."""
         return f"residual - {_sum_sql(recent, self.max_depth)} AS residual"
 
-    def _grow(self, fitted: DataFrame, recent: list[Tree]) -> Tree:
+    def _grow(self, session: SparkSession, features: int, recent: list[Tree]) -> Tree:
         tree, residual = {"feature": [], "cut": []}, self._residual(recent)
+        counted, parents = np.zeros(1, int), None
         for depth in range(self.max_depth):
             place = _place_sql(f"from_json('{json.dumps(tree)}', '{TREE}')", depth)
-            placed = fitted.selectExpr("bins", residual, f"{place} AS place")
-            feature, cut, (rows, totals) = self._best_cuts(_histogram(placed, 2**depth))
+            cells, *sums = _cell_sums(session, residual, place, counted, features)
+            histogram = np.zeros((2, 2**depth, features, BINS + 1), np.int64)
+            histogram.reshape(2, -1)[:, cells] = sums
+            if depth:
+                histogram[:, counted ^ 1] = parents - histogram[:, counted]
+            feature, cut, (rows, totals) = self._best_cuts(histogram)
+            counted = 2 * np.arange(2**depth) + rows.reshape(-1, 2).argmin(axis=1)
+            parents = histogram
             tree["feature"] += feature.tolist()
             tree["cut"] += cut.tolist()
         values = self.learning_rate * totals / self._penalized(rows)
@@ -147,20 +157,23 @@ class Boosting:
         return np.maximum(rows, 1) + self.l2_penalty
 
 
-def _histogram(placed: DataFrame, nodes: int) -> np.ndarray:
-    """Row counts and residual totals, each by node, feature and bin."""
-    cells = placed.selectExpr("place", "residual", "posexplode(bins) AS (feature, bin)")
-    number = F.expr(f"(feature * {nodes} + place) * {BINS + 1} + bin")
-    sums = cells.groupBy(number).agg(F.expr("count(*)"), F.expr("sum(residual)")).toArrow()
-    cell, rows, totals = (column.to_numpy() for column in sums.columns)
-    features = cell.max(initial=0) // (nodes * (BINS + 1)) + 1
-    histogram = np.zeros((2, features * nodes * (BINS + 1)), np.int64)
-    histogram[:, cell] = rows, totals
-    return histogram.reshape(2, features, nodes, BINS + 1).swapaxes(1, 2)
+def _cell_sums(
+    session: SparkSession, residual: str, place: str, nodes: np.ndarray, features: int
+) -> list[np.ndarray]:
+    """The occupied histogram cells of some nodes, with their row counts and residual totals."""
+    statement = f"""
+        SELECT (place * {features} + feature) * {BINS + 1} + bin, count(*), sum(residual)
+        FROM (SELECT bins, {residual}, {place} AS place FROM fitted)
+        LATERAL VIEW posexplode(bins) AS feature, bin
+        WHERE array_contains(array({", ".join(map(str, nodes))}), place)
+        GROUP BY 1"""
+    return [column.to_numpy() for column in session.sql(statement).toArrow().columns]
 
 
 def _place_sql(tree: str, depth: int) -> str:
     """Which node of a level, counted from the left, the column ``bins`` reaches."""
+    if not depth:
+        return "0"
     step = f"2 * node + 1 + int(bins[{tree}.feature[node]] > {tree}.cut[node])"
     return f"aggregate(array_repeat(0, {depth}), 0, (node, level) -> {step}) - {2**depth - 1}"
 
@@ -191,8 +204,10 @@ def _session_for_small_results(spark: SparkSession, tasks: int) -> SparkSession:
 
 
 @contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+def _cached_view(rows: DataFrame, name: str) -> Iterator[None]:
+    rows.createOrReplaceTempView(name)
+    rows.persist()
     try:
-        yield rows.persist()
+        yield
     finally:
         rows.unpersist()
