@@ -77,7 +77,7 @@ def flag_contaminated(
     """
     carried = [name for name in keep if name.lower() not in ("contaminated", "overlaps")]
     rows = keyed(docs, carried).select(*dict.fromkeys([*DOCUMENT_KEY, *carried]))
-    return attach(rows, find_overlaps(docs, benchmark, overlap)).select(
+    return attach(rows, find_overlaps(docs, benchmark, overlap), sparse=True).select(
         *carried,
         F.col("overlaps").isNotNull().alias("contaminated"),
         F.coalesce("overlaps", F.array()).alias("overlaps"),

@@ -14,6 +14,9 @@ DOCUMENT_KEY = ("doc_id", "text_hash")
 SALTS = 64
 BROADCAST_ROWS = 500_000
 BROADCAST_BYTES = 24 * 2**20
+# A Bloom filter has at most so many blocks of 64 bits. With more keys per block, most rows pass.
+SIEVE_BLOCKS = 2**20
+SIEVE_KEYS_PER_BLOCK = 32
 
 
 def keyed(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -57,16 +60,39 @@ def attach(
     keys: Sequence[str] = DOCUMENT_KEY,
     how: str = "left",
     may_match: Column | None = None,
+    sparse: bool = False,
 ) -> DataFrame:
     """Join wide rows to a stored table of findings. Null keys are equal.
 
     Findings that measure within ``BROADCAST_ROWS`` and ``BROADCAST_BYTES`` are broadcast, so that
-    no text moves. Larger ones are joined by a shuffle, with the same result. For a left join,
-    ``may_match`` is a test that every row with findings passes; the other rows skip the shuffle.
+    no text moves. Larger ones are joined by a shuffle, with the same result.
+
+    Rows that cannot have findings skip that shuffle, at the price of a second scan if they are
+    kept. ``may_match`` is a test that every row with findings passes. Where there is none, but
+    findings are ``sparse``, a Bloom filter of their keys serves as the test.
     """
     if measures_within(stored, BROADCAST_ROWS, BROADCAST_BYTES):
         return join_null_safe(rows, F.broadcast(stored), keys, how)
+    if sparse and stored.count() <= SIEVE_BLOCKS * SIEVE_KEYS_PER_BLOCK:
+        rows, may_match = _sieved(rows, stored.select(*keys)), F.col("_passes")
     if may_match is None:
         return join_null_safe(rows, stored, keys, how)
     joined = join_null_safe(rows.where(may_match), stored, keys, how)
-    return joined.unionByName(rows.where(~may_match.eqNullSafe(True)), allowMissingColumns=True)
+    if how in ("left", "left_anti"):
+        others = rows.where(~may_match.eqNullSafe(True))
+        joined = joined.unionByName(others, allowMissingColumns=True)
+    return joined.drop("_passes")
+
+
+def _sieved(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows with ``_passes``, which is true for all that have a wanted key and few others."""
+    hashed = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in wanted.schema))
+    bits = " | ".join(f"1L << int(_hash >>> {shift} & 63)" for shift in (46, 52, 58))
+    place = {"_block": F.pmod("_hash", F.lit(SIEVE_BLOCKS)), "_mask": F.expr(bits)}
+    rows, wanted = (side.withColumn("_hash", hashed).withColumns(place) for side in (rows, wanted))
+    blocks = wanted.groupBy("_block").agg(F.bit_or("_mask").alias("_bits"))
+    return (
+        rows.join(F.broadcast(blocks), "_block", "left")
+        .withColumn("_passes", F.expr("(_bits & _mask) = _mask"))
+        .drop("_hash", "_bits", *place)
+    )

@@ -76,10 +76,10 @@ def drop_near_duplicates(
     counted = groups.groupBy(*DOCUMENT_KEY, "is_first").count()
     surplus = materialize(counted.where("NOT is_first OR count > 1").drop("count"))
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
-    kept = attach(rows, surplus.drop("is_first"), how="left_anti").select("row")
+    kept = attach(rows, surplus.drop("is_first"), how="left_anti", sparse=True).select("row")
     repeated_firsts = surplus.where("is_first").drop("is_first")
     if not repeated_firsts.isEmpty():
-        copies = attach(rows, repeated_firsts, how="left_semi").groupBy(*DOCUMENT_KEY)
+        copies = attach(rows, repeated_firsts, how="left_semi", sparse=True).groupBy(*DOCUMENT_KEY)
         kept = kept.union(copies.agg(F.min_by("row", F.to_json("row")).alias("row")).select("row"))
     return kept.select("row.*")
 

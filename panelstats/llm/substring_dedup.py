@@ -43,7 +43,7 @@ def remove_repeats(
     A null or empty text has no words. Rows that share an id take nothing from each other, and nor
     does a text from itself. A row with a null id neither loses words nor costs others any.
     """
-    found = attach(keyed(docs, keep), repeated_spans(docs, window))
+    found = attach(keyed(docs, keep), repeated_spans(docs, window), sparse=True)
     schema = "n_words long, n_removed long, removed array<struct<start:int, end:int>>, text string"
     work = partial(_without_spans, window=window)
     return map_slices(found, work, schema, ["text", "starts", "ends"], keep)
@@ -56,7 +56,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     ranked = keyed(docs).where(F.col("doc_id").isNotNull())
     with ScratchFolder(docs.sparkSession) as marks, ScratchFolder(docs.sparkSession) as scratch:
         runs = scratch.hold(_runs(ranked, window))
-        suspects = attach(ranked, marks.hold(_branching_spans(runs)), how="inner")
+        suspects = attach(ranked, marks.hold(_branching_spans(runs)), how="inner", sparse=True)
         cuts = scratch.hold(_junctions(scratch.hold(_visits(suspects, window))))
         pieces = scratch.hold(_pieces(suspects.join(cuts, list(DOCUMENT_KEY), "left"), window))
         later = _shared(pieces, "digest").where(F.col("doc_id") > F.col("owner"))

@@ -63,7 +63,7 @@ def write_archives(
     spark = pages.sparkSession
     target = _qualified(spark, folder)
     records = _records(pages)
-    records = attach(records, _revisits(records, min_revisit_bytes), ["record_id"])
+    records = attach(records, _revisits(records, min_revisit_bytes), ["record_id"], sparse=True)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(
         _write_partition, folder=target, date=date, segment=segment_size, archive=archive_size

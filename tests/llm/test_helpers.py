@@ -5,15 +5,17 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from panelstats.llm import joins
+from panelstats.llm import joins, queries
 from panelstats.llm.batches import slices
+from panelstats.llm.simhash import drop_near_duplicates
 from panelstats.llm.words import Words, alphanumeric, sliding, verbatim
 from panelstats.sources.tables import small_table
-from tests.support import physical_plan, rows_of
+from tests.support import physical_plan, rows_of, sample_dir
 
 NO_ADAPTING = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -64,3 +66,50 @@ def test_findings_are_broadcast_only_if_they_measure_small(spark, configure, mon
     large = joins.attach(rows, findings, ["key"])
     assert "Broadcast" in physical_plan(small) and "Broadcast" not in physical_plan(large)
     assert rows_of(small) == rows_of(large) == [(None, "none"), (1, "one"), (2, None)]
+
+
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_crowded_bloom_filter_changes_no_result(spark, monkeypatch, how):
+    rows = spark.range(900).selectExpr("string(id) AS text", "int(nullif(id % 600, 7)) AS key")
+    findings = spark.range(60).selectExpr("nullif(id * 7, 0) AS key", "id AS note")
+    broadcast = joins.attach(rows, findings, ["key"], how)
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "SIEVE_BLOCKS", 2)
+    sieved = joins.attach(rows, findings, ["key"], how, sparse=True)
+    assert "bit_or" in physical_plan(sieved)
+    assert sieved.columns == broadcast.columns and rows_of(sieved) == rows_of(broadcast)
+
+
+def test_rows_without_findings_skip_the_shuffle(spark, configure, monkeypatch):
+    configure(NO_ADAPTING | {"spark.sql.shuffle.partitions": "3"})
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    findings = spark.range(0, 5000, 100).withColumn("note", F.lit("found"))
+    joined = joins.attach(spark.range(5000), findings, ["id"], sparse=True)
+    placed = rows_of(joined.select("note", F.spark_partition_id().alias("task")))
+    assert Counter((note, task < 3) for note, task in placed) == {
+        ("found", True): 50,
+        (None, False): 4950,
+    }
+
+
+def test_leaks_are_the_same_beyond_the_broadcast_size(spark, monkeypatch):
+    expected = rows_of(queries.benchmark_overlaps(spark, sample_dir("sf0.001")))
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    assert any(contaminated for _, contaminated, _ in expected)
+    assert rows_of(queries.benchmark_overlaps(spark, sample_dir("sf0.001"))) == expected
+
+
+def test_copies_go_beyond_the_broadcast_size(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    rows = [(1, "a b c"), (1, "a b c"), (2, "a b c"), (None, "a b c"), (3, "x y z"), (4, None)]
+    kept = drop_near_duplicates(small_table(spark, rows, "doc_id long, text string"))
+    assert rows_of(kept) == [(1, "a b c"), (3, "x y z"), (4, None)]
+
+
+def test_revisits_are_written_beyond_the_broadcast_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    rows = [(1, None, "a" * 100), (2, None, "b" * 100), (3, None, "a" * 100)]
+    pages = small_table(spark, rows, "page_id long, url string, html string")
+    pages.write.parquet(str(tmp_path / "pages.parquet"))
+    records = queries.warc_round_trip(spark, str(tmp_path))
+    assert rows_of(records, "page_id", "refers_to") == [(1, None), (2, None), (3, 1)]
