@@ -36,7 +36,7 @@ class DataFolder:
         """Consolidate the totals and replace the table, unless a key repeats in the result."""
         unique_keys = partial(require_unique, keys=KEYS, table="the player-season table")
         seasons = player_seasons(totals, source_order(totals))
-        self.seasons.replace(seasons, audit=unique_keys, source=FROM_RAW_TOTALS)
+        self.seasons.replace(seasons, audit=unique_keys, source=FROM_RAW_TOTALS, grouped=True)
 
     def follows_updates(self) -> bool:
         """Whether the table rests on the stored totals, rather than on the raw data alone."""

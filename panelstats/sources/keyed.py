@@ -7,6 +7,7 @@ for which buckets, so a look-up opens only its own buckets and each bucket is co
     totals/v000007-changes/_bucket=3/  rows that replace or remove some of them
 """
 
+import math
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 
@@ -24,6 +25,7 @@ CHANGES_BEFORE_COMPACTION = 16
 FOLDING_SHARE = 0.25
 BROADCAST_KEY_BYTES = 16 * 2**20
 BYTES_BESIDE_A_KEY = 32
+MOST_BUCKETS_PER_TASK = 4
 SALTS = 1024
 
 _STAMPS = "_version int, _deleted boolean"
@@ -53,8 +55,16 @@ class KeyedTable(StoredTable):
         rows: DataFrame,
         audit: Callable[[DataFrame], None] | None = None,
         source: str | None = None,
+        grouped: bool = False,
     ) -> None:
-        self._add(rows, "", self._new_state(rows) | {"source": source}, audit)
+        """Write the whole table anew.
+
+        Buckets use the hash of Spark's own shuffle. Rows that were just ``grouped`` by the bucket
+        keys need no second shuffle if each of their partitions falls into only a few buckets.
+        """
+        state = self._new_state(rows) | {"source": source}
+        per_task = state["buckets"] // math.gcd(state["buckets"], self._shuffle_partitions())
+        self._add(rows, "", state, audit, in_place=grouped and per_task <= MOST_BUCKETS_PER_TASK)
 
     def append(self, rows: DataFrame, source: str) -> None:
         self.upsert(rows, source=source)
@@ -84,16 +94,20 @@ class KeyedTable(StoredTable):
         """The newest marker. Its ``parts`` give the bytes of keys by live folder and bucket."""
         return self._marker(self.version())
 
+    def _shuffle_partitions(self) -> int:
+        return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
     def _new_state(self, rows: DataFrame) -> dict:
-        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        buckets = self._buckets or min(partitions, self.spark.sparkContext.defaultParallelism)
+        cores = self.spark.sparkContext.defaultParallelism
+        buckets = self._buckets or min(self._shuffle_partitions(), cores)
         return {"schema": rows.schema.jsonValue(), "buckets": buckets, "parts": {}}
 
     def _live(self) -> list[str]:
         return next((list(self._marker(name)["parts"]) for name in self._finished()), [])
 
     def _bucketed(self, rows: DataFrame, state: dict) -> DataFrame:
-        hashed = F.xxhash64(*(F.col(key).cast("string") for key in self.bucket_keys))
+        stored = StructType.fromJson(state["schema"]).toNullable()
+        hashed = F.hash(*(F.col(key).cast(stored[key].dataType) for key in self.bucket_keys))
         return rows.withColumn("_bucket", F.pmod(hashed, F.lit(state["buckets"])))
 
     @staticmethod
@@ -101,11 +115,12 @@ class KeyedTable(StoredTable):
         size = F.sum(F.octet_length(F.struct(*keys).cast("string")) + BYTES_BESIDE_A_KEY)
         return dict(bucketed.groupBy(F.col("_bucket").cast("string")).agg(size).collect())
 
-    def _add(self, rows: DataFrame, suffix: str, state: dict, audit=None) -> None:
+    def _add(self, rows: DataFrame, suffix: str, state: dict, audit=None, in_place=False) -> None:
         """Write a folder, and commit it beside the parts that ``state`` lists."""
         name, bucketed = f"v{self._next_number():06d}{suffix}", self._bucketed(rows, state)
         folder = str(self.location / name)
-        bucketed.hint("rebalance", "_bucket").write.partitionBy("_bucket").parquet(folder)
+        placed = bucketed if in_place else bucketed.hint("rebalance", "_bucket")
+        placed.write.partitionBy("_bucket").parquet(folder)
         written = self.spark.read.schema(bucketed.schema).parquet(folder)
         if audit:
             audit(written.drop("_bucket"))

@@ -6,6 +6,7 @@ import sys
 
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from panelstats.columns import KEYS, TARGET
@@ -29,6 +30,23 @@ def test_consolidation_is_one_pruned_scan_and_one_shuffle(spark, data_dir, confi
     assert read == ["season", "lg", "player_id", "team", "g", "pts"]
 
 
+@pytest.mark.parametrize(("buckets", "shuffles"), [(4, 1), (7, 2)])
+def test_grouped_rows_reach_fitting_buckets_without_another_shuffle(
+    spark, tmp_path, monkeypatch, buckets, shuffles
+):
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_the_plan(writer, path):
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+    table = KeyedTable(spark, tmp_path, ["key"], buckets=buckets)
+    table.replace(spark.range(90).groupBy(F.expr("id % 30 AS key")).count(), grouped=True)
+    assert [plan.count("Exchange") for plan in plans] == [shuffles]
+    assert rows_of(table.read(among=spark.sql("SELECT int(17) AS key"))) == [(17, 3)]
+
+
 def test_leaders_are_cut_before_the_shuffle(spark, data_dir):
     plan = physical_plan(players.season_scoring_leaders(spark, data_dir))
     assert re.search(r"WindowGroupLimit .* Partial", plan)
