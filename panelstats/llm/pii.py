@@ -35,16 +35,16 @@ class Policy:
 
     ``protected`` names words or phrases to protect besides the identifiers. A term is near an
     entity within ``reach`` terms of it. It is risky if it reveals at least ``max_disclosure`` of
-    the entity's information, and does so in ``min_contexts`` different surroundings, so that
-    neither chance nor copies of one text count as evidence. ``broader`` maps a lower-case term to
-    a more general one, which may have a broader one in turn.
+    the entity's information. To guard against chance, it is judged as if it stood in ``smoothing``
+    more documents drawn at random, which weighs most on the rarest terms. ``broader`` maps a
+    lower-case term to a more general one, which may have a broader one in turn.
     """
 
     protected: Collection[str] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
     reach: int = 10
     max_disclosure: float = 0.9
-    min_contexts: int = 3
+    smoothing: float = 0.5
 
     def generalisations(self, term: str) -> list[str]:
         """Ever broader terms for this one."""
@@ -108,39 +108,38 @@ def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """A stored table of each document's risky terms: ``entity``, ``term`` and ``disclosure``.
 
     ``entity`` is a digest, and ``disclosure`` the share of its information that the term reveals.
-    An entity that every document mentions carries no information, so nothing discloses it.
+    That share is given as observed, before smoothing. Every entity is scored, however rare, but
+    one that every document mentions carries no information, so nothing discloses it.
     """
     total = docs.count()
     tallies = map_slices(
         docs, partial(_tally, policy=policy), "term string, n long", size=4 * SLICE_SIZE
     )
     term_counts = tallies.groupBy("term").agg(F.sum("n").alias("with_term"))
-    information = F.log(total / F.max("with_entity"))
-    revealed = information + F.log(F.count("*") / F.max("with_term"))
-    evidence = {
-        "disclosure": F.try_divide(revealed, information),
-        "contexts": F.count_distinct("context"),
-    }
-
-    def recurring(entities: DataFrame) -> DataFrame:
-        return entities.where(F.col("with_entity") >= policy.min_contexts)
+    counts = F.count("*"), F.max("with_term"), F.max("with_entity") / total
+    evidence = {"disclosure": _share(*counts), "smoothed": _share(*counts, policy.smoothing)}
 
     def risky(pairs: DataFrame) -> DataFrame:
-        supported = pairs.where(F.col("contexts") >= policy.min_contexts)
-        return supported.where(F.col("disclosure") >= policy.max_disclosure)
+        return pairs.where(F.col("smoothed") >= policy.max_disclosure)
 
     with ScratchFolder(docs.sparkSession) as scratch:
-        schema = "entity string, context string, terms array<string>"
+        schema = "entity string, terms array<string>"
         work = partial(_sightings, policy=policy)
         seen = scratch.hold(map_slices(keyed(docs), work, schema, keep=DOCUMENT_KEY))
         count = {"with_entity": F.count("*")}
-        seen = scratch.hold(with_summary(seen, ["entity"], count, DOCUMENT_KEY, recurring))
+        seen = scratch.hold(with_summary(seen, ["entity"], count, DOCUMENT_KEY))
         pairs = seen.withColumn("term", F.explode("terms")).drop("terms")
         pairs = scratch.hold(join_salted(pairs, term_counts, ["term"], DOCUMENT_KEY))
         judged = with_summary(pairs, ["entity", "term"], evidence, DOCUMENT_KEY, risky)
         return materialize(judged.select(*DOCUMENT_KEY, "entity", "term", "disclosure"))
 
 
+def _share(together: Column, with_term: Column, prior: Column, smoothing: float = 0) -> Column:
+    """The share of an entity's information that a term reveals; ``prior`` is the entity's p(c)."""
+    given_term = (together + smoothing * prior) / (with_term + smoothing)
+    return 1 - F.try_divide(F.log(given_term), F.log(prior))
+
+
 def _tally(batch: pa.RecordBatch, policy: Policy) -> dict:
     counts = Counter()
     for text in strings(batch["text"]):
@@ -150,7 +149,7 @@ def _tally(batch: pa.RecordBatch, policy: Policy) -> dict:
 
 def _sightings(batch: pa.RecordBatch, policy: Policy) -> dict:
     """One row per document and entity, with the terms near any of its mentions."""
-    found = {SOURCE_ROW: [], "entity": [], "context": [], "terms": []}
+    found = {SOURCE_ROW: [], "entity": [], "terms": []}
     for row, (text, spans) in enumerate(policy.mentions(batch["text"])):
         words = list(TERM.finditer(_blanked(text, spans))) if spans else []
         near = defaultdict(set)
@@ -162,7 +161,6 @@ def _sightings(batch: pa.RecordBatch, policy: Policy) -> dict:
             terms = sorted(policy.concepts(neighbours))
             found[SOURCE_ROW].append(row)
             found["entity"].append(_digest(entity))
-            found["context"].append(_digest(" ".join(terms)))
             found["terms"].append(terms)
     return found
 
