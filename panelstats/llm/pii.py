@@ -2,15 +2,15 @@
 
 Masking an identifier is not enough if the words beside it give it away. Following Sánchez and
 Batet, "C-sanitized" (2016), the corpus itself measures that risk. An entity c carries the
-information -log p(c), of which a nearby term t reveals log(p(c, t) / (p(c) p(t))), their pointwise
-mutual information. A term that reveals too large a share is generalised or removed, throughout
-each document in which it stands near the entity. All probabilities are shares of all documents.
+information -log p(c), of which a term t reveals log(p(c, t) / (p(c) p(t))), their pointwise mutual
+information. A term that reveals too large a share is generalised or removed in each document that
+it shares with the entity. All probabilities are shares of all documents, each taken whole.
 """
 
 import re
-from bisect import bisect_left
-from collections import Counter, defaultdict
-from collections.abc import Collection, Mapping, Sequence
+from collections import Counter
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import cached_property, partial
 from hashlib import sha256
@@ -27,22 +27,23 @@ from panelstats.sources.scratch import ScratchFolder, materialize
 
 TERM = re.compile(r"\w+")
 REMOVED = "[REDACTED]"
+# Entities that stand in exactly the same documents: a hash of those documents, and their number.
+COHORT = ("cohort", "with_entity")
 
 
 @dataclass(frozen=True)
 class Policy:
     """What to protect, and how strictly.
 
-    ``protected`` names words or phrases to protect besides the identifiers. A term is near an
-    entity within ``reach`` terms of it. It is risky if it reveals at least ``max_disclosure`` of
-    the entity's information. To guard against chance, it is judged as if it stood in ``smoothing``
-    more documents drawn at random, which weighs most on the rarest terms. ``broader`` maps a
-    lower-case term to a more general one, which may have a broader one in turn.
+    ``protected`` names words or phrases to protect besides the identifiers. A term is risky if it
+    reveals at least ``max_disclosure`` of an entity's information. To guard against chance, it is
+    judged as if it stood in ``smoothing`` more documents drawn at random, which weighs most on the
+    rarest terms. ``broader`` maps a lower-case term to a more general one, which may have a broader
+    one in turn.
     """
 
     protected: Collection[str] = ()
     broader: Mapping[str, str] = field(default_factory=dict)
-    reach: int = 10
     max_disclosure: float = 0.9
     smoothing: float = 0.5
 
@@ -97,8 +98,8 @@ def sanitise(
     A text without an entity is unchanged, and a null text stays null, with no spans. Texts of any
     length are read whole. Ids may be null or repeated, and each repeated row counts as a document.
     """
-    risky = disclosures(docs, policy).groupBy(*DOCUMENT_KEY)
-    risky = materialize(risky.agg(F.collect_set("term").alias("risky")))
+    with _judged(docs, policy) as (_, terms):
+        risky = materialize(terms.groupBy(*DOCUMENT_KEY).agg(F.collect_set("term").alias("risky")))
     found = attach(keyed(docs, keep), risky, may_match=policy.may_mention())
     schema = "spans array<struct<kind:string, start:int, end:int>>, text string"
     return map_slices(found, partial(_rewrite, policy=policy), schema, ["text", "risky"], keep)
@@ -111,27 +112,52 @@ def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     That share is given as observed, before smoothing. Every entity is scored, however rare, but
     one that every document mentions carries no information, so nothing discloses it.
     """
-    total = docs.count()
+    with _judged(docs, policy) as (entities, terms):
+        pairs = attach(terms, entities, [*DOCUMENT_KEY, *COHORT], "inner")
+        return materialize(pairs.select(*DOCUMENT_KEY, "entity", "term", "disclosure"))
+
+
+@contextmanager
+def _judged(docs: DataFrame, policy: Policy) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Each document's entities and its risky terms, both by ``COHORT``, readable within the block.
+
+    A cohort is scored once, so a long list of addresses does not multiply its document's terms.
+    """
+    spark, prior = docs.sparkSession, F.col("with_entity") / docs.count()
     tallies = map_slices(
         docs, partial(_tally, policy=policy), "term string, n long", size=4 * SLICE_SIZE
     )
     term_counts = tallies.groupBy("term").agg(F.sum("n").alias("with_term"))
-    counts = F.count("*"), F.max("with_term"), F.max("with_entity") / total
-    evidence = {"disclosure": _share(*counts), "smoothed": _share(*counts, policy.smoothing)}
+
+    def is_risky(together: Column) -> Column:
+        smoothed = _share(together, F.col("with_term"), prior, policy.smoothing)
+        return smoothed >= policy.max_disclosure
 
     def risky(pairs: DataFrame) -> DataFrame:
-        return pairs.where(F.col("smoothed") >= policy.max_disclosure)
+        observed = _share(F.col("together"), F.col("with_term"), prior)
+        return pairs.where(is_risky(F.col("together"))).withColumn("disclosure", observed)
 
-    with ScratchFolder(docs.sparkSession) as scratch:
-        schema = "entity string, terms array<string>"
+    with ScratchFolder(spark) as scratch, ScratchFolder(spark) as own, ScratchFolder(spark) as few:
+        schema = "entities array<string>, terms array<string>"
         work = partial(_sightings, policy=policy)
         seen = scratch.hold(map_slices(keyed(docs), work, schema, keep=DOCUMENT_KEY))
-        count = {"with_entity": F.count("*")}
-        seen = scratch.hold(with_summary(seen, ["entity"], count, DOCUMENT_KEY))
-        pairs = seen.withColumn("term", F.explode("terms")).drop("terms")
-        pairs = scratch.hold(join_salted(pairs, term_counts, ["term"], DOCUMENT_KEY))
-        judged = with_summary(pairs, ["entity", "term"], evidence, DOCUMENT_KEY, risky)
-        return materialize(judged.select(*DOCUMENT_KEY, "entity", "term", "disclosure"))
+        entities = own.hold(_entities(seen))
+        cohorts = few.hold(entities.drop("entity").distinct())
+        terms = seen.select(*DOCUMENT_KEY, F.explode("terms").alias("term"))
+        terms = join_salted(terms, term_counts, ["term"], DOCUMENT_KEY)
+        # A pair shares no more documents than its rarer side has, so this loses no risky one.
+        at_best = is_risky(F.least("with_term", "with_entity"))
+        pairs = scratch.hold(attach(terms, cohorts, how="inner").where(at_best))
+        keys, count = [*COHORT, "term", "with_term"], {"together": F.count("*")}
+        yield entities, with_summary(pairs, keys, count, DOCUMENT_KEY, risky)
+
+
+def _entities(seen: DataFrame) -> DataFrame:
+    """One row per distinct document and entity, with the entity's ``COHORT``."""
+    mentions = seen.select(*DOCUMENT_KEY, F.explode("entities").alias("entity"))
+    documents = F.sum(F.xxhash64(*DOCUMENT_KEY).cast("decimal(28)"))
+    cohort = {"cohort": F.xxhash64(documents), "with_entity": F.count("*")}
+    return with_summary(mentions, ["entity"], cohort, DOCUMENT_KEY).distinct()
 
 
 def _share(together: Column, with_term: Column, prior: Column, smoothing: float = 0) -> Column:
@@ -142,29 +168,27 @@ def _share(together: Column, with_term: Column, prior: Column, smoothing: float
 
 def _tally(batch: pa.RecordBatch, policy: Policy) -> dict:
     counts = Counter()
-    for text in strings(batch["text"]):
-        counts.update(policy.concepts(TERM.findall(text)))
+    for text, spans in policy.mentions(batch["text"]):
+        counts.update(_terms(text, spans, policy))
     return {"term": list(counts), "n": list(counts.values())}
 
 
 def _sightings(batch: pa.RecordBatch, policy: Policy) -> dict:
-    """One row per document and entity, with the terms near any of its mentions."""
-    found = {SOURCE_ROW: [], "entity": [], "terms": []}
+    """One row per document that mentions an entity, with all its entities and terms."""
+    found = {SOURCE_ROW: [], "entities": [], "terms": []}
     for row, (text, spans) in enumerate(policy.mentions(batch["text"])):
-        words = list(TERM.finditer(_blanked(text, spans))) if spans else []
-        near = defaultdict(set)
-        for span in spans:
-            at = bisect_left(words, span.start, key=lambda word: word.start())
-            around = words[max(at - policy.reach, 0) : at + policy.reach]
-            near[canonical(text, span)].update(word[0] for word in around)
-        for entity, neighbours in near.items():
-            terms = sorted(policy.concepts(neighbours))
+        if spans:
             found[SOURCE_ROW].append(row)
-            found["entity"].append(_digest(entity))
-            found["terms"].append(terms)
+            found["entities"].append(sorted({_digest(canonical(text, span)) for span in spans}))
+            found["terms"].append(sorted(_terms(text, spans, policy)))
     return found
 
 
+def _terms(text: str, spans: Sequence[Span], policy: Policy) -> set[str]:
+    """The terms that a text still shows once its entities are masked."""
+    return policy.concepts(TERM.findall(_blanked(text, spans)))
+
+
 def _rewrite(batch: pa.RecordBatch, policy: Policy) -> dict:
     found = {"spans": [], "text": []}
     for (text, spans), terms in zip(policy.mentions(batch["text"]), batch["risky"].to_pylist()):
