@@ -4,11 +4,15 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a license. A match must hold every word of the ``decisive`` phrases."""
+    """One wording of a license. A match must hold every word of the ``decisive`` phrases.
+
+    The ``grant`` is a part of the text that is enough to name the license if the rest is missing.
+    """
 
     license: str
     text: str
     decisive: tuple[str, ...] = ()
+    grant: str = ""
 
 
 GNU_NAMES = {
@@ -79,19 +83,56 @@ GNU = """is free software: you can redistribute it and/or modify it under the te
 published by the Free Software Foundation, either version {} of the License, or (at your option) any
 later version."""
 
+# What follows the grants.
+NO_WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED,
+INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE {} BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY,
+WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+ISC_WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH
+REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT
+SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY
+DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
+NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+THIS SOFTWARE."""
+BSD_WARRANTY = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF
+MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT
+HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
+LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH
+DAMAGE."""
+DEDICATION = """In jurisdictions that recognize copyright laws, the author or authors of this
+software dedicate any and all copyright interest in the software to the public domain. We make this
+dedication for the benefit of the public at large and to the detriment of our heirs and successors.
+We intend this dedication to be an overt act of relinquishment in perpetuity of all present and
+future rights to this software under copyright law."""
+UNLICENSE_LINK = "For more information, please refer to https://unlicense.org"
+
 
 def _exactly(license: str, phrase: str) -> Template:
     return Template(license, phrase, (phrase,))
 
 
+def _whole(license: str, grant: str, *rest: str, decisive: tuple[str, ...] = ()) -> Template:
+    return Template(license, " ".join([grant, *rest]), decisive, grant)
+
+
 TEMPLATES = (
-    Template("MIT", MIT),
-    Template("ISC", ISC),
-    Template("BSD-2-Clause", BSD_TWO_CLAUSES),
-    Template("BSD-3-Clause", f"{BSD_TWO_CLAUSES} {BSD_THIRD_CLAUSE}", ("endorse or promote",)),
+    _whole("MIT", MIT, NO_WARRANTY.format("AUTHORS OR COPYRIGHT HOLDERS")),
+    _whole("ISC", ISC, ISC_WARRANTY),
+    _whole("BSD-2-Clause", BSD_TWO_CLAUSES, BSD_WARRANTY),
+    _whole(
+        "BSD-3-Clause",
+        f"{BSD_TWO_CLAUSES} {BSD_THIRD_CLAUSE}",
+        BSD_WARRANTY,
+        decisive=("endorse or promote",),
+    ),
     Template("Apache-2.0", APACHE, ("Apache License", "2.0")),
     Template("MPL-2.0", MOZILLA, ("Mozilla Public License", "2.0")),
-    Template("Unlicense", UNLICENSE),
+    _whole("Unlicense", UNLICENSE, DEDICATION, NO_WARRANTY.format("AUTHORS"), UNLICENSE_LINK),
     *(
         Template(key, GNU.format(name, version), (name, f"version {version}"))
         for key, (name, version) in GNU_NAMES.items()

@@ -50,6 +50,8 @@ def scan_licenses(
     A match has ``start`` and ``end`` in code points, the ``license``, the ``coverage`` of the
     template's words and the alignment's ``score``. Case and punctuation are ignored. Of matches
     that mostly overlap, the best score stays; ties go to coverage, then to the first name.
+    ``min_coverage`` must be reached in the template or in its grant, so a license that is cut off
+    is still named, with the coverage of what is left.
 
     A null or empty text has no matches. Texts are read whole, and each row on its own.
     """
@@ -75,7 +77,7 @@ class TemplateIndex:
         if len(words.hashes) > MAX_TEMPLATE_WORDS or np.diff(words.bounds).min(initial=GRAM) < GRAM:
             raise ValueError(f"Templates need {GRAM} words each, and at most {MAX_TEMPLATE_WORDS}")
         self.licenses = [template.license for template in templates]
-        self.words, self.decisive, self.fingerprints = [], [], []
+        self.words, self.decisive, self.grants, self.fingerprints = [], [], [], []
         self.postings = defaultdict(list)
         for number, template in enumerate(templates):
             own = slice(*words.bounds[number : number + 2])
@@ -83,8 +85,10 @@ class TemplateIndex:
             for fingerprint, position in chosen:
                 self.postings[fingerprint].append((number, position))
             self.words.append(words.hashes[own].tolist())
-            self.decisive.append(_decisive_words(template, words.start[own]))
-            self.fingerprints.append(len(chosen))
+            self.decisive.append(_words_of(template.decisive, template, words.start[own]))
+            grant = _words_of([template.grant or template.text], template, words.start[own])
+            self.grants.append(grant)
+            self.fingerprints.append(sum(position in grant for _, position in chosen))
         self.sieve = np.zeros(SIEVE_SIZE, bool)
         self.sieve[[fingerprint % SIEVE_SIZE for fingerprint in self.postings]] = True
 
@@ -98,7 +102,8 @@ class TemplateIndex:
             text = words.hashes[first : min(high + len(template), words.bounds[row + 1])].tolist()
             score, equal = align(template, text, low - first, high - first)
             coverage = len(equal) / len(template)
-            if coverage >= min_coverage and self.decisive[number] <= equal.keys():
+            granted = len(self.grants[number] & equal.keys()) / len(self.grants[number])
+            if max(coverage, granted) >= min_coverage and self.decisive[number] <= equal.keys():
                 start, end = first + min(equal.values()), first + max(equal.values())
                 span = int(words.start[start]), int(words.end[end])
                 yield row, Match(*span, self.licenses[number], coverage, score)
@@ -169,9 +174,9 @@ def _runs(hits: list[tuple[int, int]], template_words: int) -> list[list[tuple[i
     return runs
 
 
-def _decisive_words(template: Template, starts: np.ndarray) -> set[int]:
-    text = " ".join(template.text.split())
-    bounds = ((text.index(words), text.index(words) + len(words)) for words in template.decisive)
+def _words_of(phrases: Sequence[str], template: Template, starts: np.ndarray) -> set[int]:
+    text, *phrases = (" ".join(part.split()) for part in (template.text, *phrases))
+    bounds = ((text.index(words), text.index(words) + len(words)) for words in phrases)
     return {word for span in bounds for word in range(*np.searchsorted(starts, span))}
 
 

@@ -51,6 +51,30 @@ def test_every_template_is_found_as_itself_alone(spark):
         assert text[found[0].start : found[0].end] == template.text.rstrip(".")
 
 
+def test_span_and_coverage_refer_to_the_whole_license(spark):
+    begun = f"""{wording.MIT} THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND,"""
+    whole = f"""{begun} EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF
+    MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+    AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN
+    ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE
+    OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+    texts = wording.MIT, begun, whole
+    for text, (match,) in zip(texts, matches_of(spark, *texts), strict=True):
+        share = pytest.approx(len(text.split()) / len(whole.split()), abs=0.005)
+        assert match[:4] == (0, len(text) - 1, "MIT", share)
+
+
+def test_a_grant_alone_names_its_license_but_does_not_cover_it(spark):
+    grants = {
+        "ISC": wording.ISC,
+        "BSD-2-Clause": wording.BSD_TWO_CLAUSES,
+        "BSD-3-Clause": f"{wording.BSD_TWO_CLAUSES} {wording.BSD_THIRD_CLAUSE}",
+        "Unlicense": wording.UNLICENSE,
+    }
+    for name, (match,) in zip(grants, matches_of(spark, *grants.values()), strict=True):
+        assert match[:3] == (0, len(grants[name]) - 1, name) and match.coverage < 0.5
+
+
 def test_an_edited_license_is_found_with_its_coverage(spark):
     words = passage(3, 100).split()
     edited = [*words[:20], "five", "new", "words", "go", "here", *words[20:50], *words[56:]]
