@@ -196,6 +196,12 @@ def test_tree_tuning_tests_only_the_winner(training):
     assert deeper.chosen and max(deeper.cv_mae, deeper.test_mae) < stump.cv_mae
 
 
+def test_ensemble_tuning_can_afford_the_depths_that_the_models_use():
+    for own, usual in zip(tuning.ENSEMBLE_CANDIDATES.values(), (Forest(), Boosting()), strict=True):
+        assert tuning._affordable(own, trees=720 // 2, folds=3) == own
+        assert usual.max_depth in {setting.max_depth for setting in own}
+
+
 def test_ensemble_tuning_keeps_to_its_budget_and_refits_what_it_tried(training, monkeypatch):
     candidates = {
         "forest": [Forest(8, max_depth=1), Forest(8, max_depth=4), Forest(8, max_depth=9)],
