@@ -1,35 +1,29 @@
-"""A stored table whose rows are replaced by key, at a cost that follows what is touched.
+"""A Parquet table, partitioned by hash bucket, whose rows are replaced by key.
 
-Rows lie in hash buckets, a folder for each. Every write's marker lists which folders still count
-for which buckets, so a look-up opens only its own buckets and each bucket is compacted on its own.
+A change rewrites the buckets that it touches into a new version, so that a stop leaves the last
+one readable. The version's marker says where each bucket lies.
 
-    totals/v000001/_bucket=3/          the bucket's base rows
-    totals/v000007-changes/_bucket=3/  rows that replace or remove some of them
+    totals/v000001/_bucket=2/  a bucket that has not changed
+    totals/v000007/_bucket=3/  all rows of a bucket that has
 """
 
 import math
-from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelstats.sources.folders import PathLike
-from panelstats.sources.store import CHANGES, StoredTable
+from panelstats.sources.scratch import ScratchFolder
+from panelstats.sources.store import StoredTable
 from panelstats.sources.tables import small_table
 
-CHANGES_BEFORE_COMPACTION = 16
-# A bucket's base is rewritten only once its changes reach this share of it. Until then, compaction
-# merges the changes with each other.
-FOLDING_SHARE = 0.25
 BROADCAST_KEY_BYTES = 16 * 2**20
 BYTES_BESIDE_A_KEY = 32
 MOST_BUCKETS_PER_TASK = 4
 SALTS = 1024
 
-_STAMPS = "_version int, _deleted boolean"
-
 
 class KeyedTable(StoredTable):
     """``bucket_keys`` are the keys by which rows are looked up; by default, all of them.
@@ -64,7 +58,7 @@ class KeyedTable(StoredTable):
         """
         state = self._new_state(rows) | {"source": source}
         per_task = state["buckets"] // math.gcd(state["buckets"], self._shuffle_partitions())
-        self._add(rows, "", state, audit, in_place=grouped and per_task <= MOST_BUCKETS_PER_TASK)
+        self._write(rows, state, audit, in_place=grouped and per_task <= MOST_BUCKETS_PER_TASK)
 
     def append(self, rows: DataFrame, source: str) -> None:
         self.upsert(rows, source=source)
@@ -77,21 +71,25 @@ class KeyedTable(StoredTable):
         The rows must have distinct, non-null keys. Applying them twice changes nothing.
         """
         state = self._state() if self.exists() else self._new_state(rows)
-        stamps = {"_version": F.lit(self._next_number()), "_deleted": F.lit(deleted)}
-        self._add(rows.withColumns(stamps), CHANGES, state | {"source": source})
-        self._compact()
+        with ScratchFolder(self.spark) as scratch:
+            changes = scratch.hold(rows.withColumn("_deleted", F.lit(deleted)))
+            touched = self._key_bytes(self._bucketed(changes, state), self.keys)
+            stored, size = self._rows(state, touched), sum(touched.values())
+            kept = _match(stored, changes.select(self.keys), size, "anti")
+            merged = kept.unionByName(changes.where("NOT _deleted").select(kept.columns))
+            others = {b: name for b, name in state["folders"].items() if b not in touched}
+            self._write(merged, state | {"source": source, "folders": others})
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
         """The current rows, or those that match the stored keys ``among``; see ``bucket_keys``."""
         state = self._state()
         if among is None:
-            return self._current(state)
+            return self._rows(state, state["folders"])
         wanted = self._key_bytes(self._bucketed(among, state), among.columns)
-        size = sum(wanted.values())
-        return self._current(_only(state, wanted), lambda rows: _match(rows, among, size, "semi"))
+        return _match(self._rows(state, wanted), among, sum(wanted.values()), "semi")
 
     def _state(self) -> dict:
-        """The newest marker. Its ``parts`` give the bytes of keys by live folder and bucket."""
+        """The newest marker. Its ``folders`` name the version that holds each bucket."""
         return self._marker(self.version())
 
     def _shuffle_partitions(self) -> int:
@@ -100,10 +98,12 @@ class KeyedTable(StoredTable):
     def _new_state(self, rows: DataFrame) -> dict:
         cores = self.spark.sparkContext.defaultParallelism
         buckets = self._buckets or min(self._shuffle_partitions(), cores)
-        return {"schema": rows.schema.jsonValue(), "buckets": buckets, "parts": {}}
+        return {"schema": rows.schema.jsonValue(), "buckets": buckets, "folders": {}}
 
     def _live(self) -> list[str]:
-        return next((list(self._marker(name)["parts"]) for name in self._finished()), [])
+        if not (newest := next(self._finished(), None)):
+            return []
+        return list(dict.fromkeys([*self._marker(newest)["folders"].values(), newest]))
 
     def _bucketed(self, rows: DataFrame, state: dict) -> DataFrame:
         stored = StructType.fromJson(state["schema"]).toNullable()
@@ -115,81 +115,29 @@ class KeyedTable(StoredTable):
         size = F.sum(F.octet_length(F.struct(*keys).cast("string")) + BYTES_BESIDE_A_KEY)
         return dict(bucketed.groupBy(F.col("_bucket").cast("string")).agg(size).collect())
 
-    def _add(self, rows: DataFrame, suffix: str, state: dict, audit=None, in_place=False) -> None:
-        """Write a folder, and commit it beside the parts that ``state`` lists."""
-        name, bucketed = f"v{self._next_number():06d}{suffix}", self._bucketed(rows, state)
+    def _write(self, rows: DataFrame, state: dict, audit=None, in_place=False) -> None:
+        """Write whole buckets, and commit them beside those that ``state`` lists."""
+        name, bucketed = f"v{self._next_number():06d}", self._bucketed(rows, state)
         folder = str(self.location / name)
         placed = bucketed if in_place else bucketed.hint("rebalance", "_bucket")
         placed.write.partitionBy("_bucket").parquet(folder)
-        written = self.spark.read.schema(bucketed.schema).parquet(folder)
         if audit:
-            audit(written.drop("_bucket"))
-        parts = {older: sizes for older, sizes in state["parts"].items() if sizes}
-        self._mark(name, state | {"parts": parts | {name: self._key_bytes(written, self.keys)}})
-
-    def _compact(self) -> None:
-        parts = self._state()["parts"]
-        layers = Counter(b for name in parts if name.endswith(CHANGES) for b in parts[name])
-        crowded = {b for b, count in layers.items() if count >= CHANGES_BEFORE_COMPACTION}
-        changed, base = _sizes(parts, changes=True), _sizes(parts, changes=False)
-        if folded := {b for b in crowded if changed[b] >= FOLDING_SHARE * base[b]}:
-            state = self._state()
-            self._add(self._current(_only(state, folded)), "", _without(state, folded, ""))
-        if merged := crowded - folded:
-            state = self._state()
-            newest = self._newest(self._part(_only(state, merged), changes=True))
-            self._add(newest, CHANGES, _without(state, merged, CHANGES))
-
-    def _part(self, state: dict, changes: bool) -> DataFrame:
-        """The base rows or the changes that ``state`` lists."""
+            audit(self.spark.read.schema(bucketed.schema).parquet(folder).drop("_bucket"))
+        entries = (entry.partition("=") for entry in (self.location / name).names())
+        written = {bucket: name for column, _, bucket in entries if column == "_bucket"}
+        self._mark(name, state | {"folders": state["folders"] | written})
+
+    def _rows(self, state: dict, buckets: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(state["schema"]).toNullable().toDDL()
-        schema += f", {_STAMPS}" if changes else ""
         paths = [
             str(self.location / name / f"_bucket={bucket}")
-            for name, buckets in state["parts"].items()
-            for bucket in buckets
-            if name.endswith(CHANGES) == changes
+            for bucket, name in state["folders"].items()
+            if bucket in buckets
         ]
         if not paths:
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        # Compaction bounds this window: a key has at most one row per folder of changes.
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
-        aged = changes.withColumn("_age", F.row_number().over(newest_first))
-        return aged.where("_age = 1").drop("_age")
-
-    def _current(self, state: dict, narrow=lambda rows: rows) -> DataFrame:
-        base = narrow(self._part(state, changes=False))
-        if not (size := _sizes(state["parts"], changes=True).total()):
-            return base
-        changes = narrow(self._part(state, changes=True))
-        standing = self._newest(changes).where("NOT _deleted").drop("_version", "_deleted")
-        return standing.unionByName(_match(base, changes.select(self.keys), size, "anti"))
-
-
-def _sizes(parts: dict[str, dict], changes: bool) -> Counter:
-    chosen = (sizes for name, sizes in parts.items() if name.endswith(CHANGES) == changes)
-    return sum(map(Counter, chosen), Counter())
-
-
-def _filtered(state: dict, keep: Callable[[str, str], bool]) -> dict:
-    parts = {
-        name: {bucket: size for bucket, size in sizes.items() if keep(name, bucket)}
-        for name, sizes in state["parts"].items()
-    }
-    return state | {"parts": parts}
-
-
-def _only(state: dict, buckets: Collection[str]) -> dict:
-    return _filtered(state, lambda _, bucket: bucket in buckets)
-
-
-def _without(state: dict, buckets: Collection[str], suffix: str) -> dict:
-    """The state without these buckets in the folders whose names end like this."""
-    return _filtered(state, lambda name, bucket: not (bucket in buckets and name.endswith(suffix)))
-
 
 def _match(rows: DataFrame, keys: DataFrame, key_bytes: int, how: str) -> DataFrame:
     """A semi or anti join that spreads a hot key: few keys are broadcast, many are salted."""

@@ -30,10 +30,9 @@ def test_consolidation_is_one_pruned_scan_and_one_shuffle(spark, data_dir, confi
     assert read == ["season", "lg", "player_id", "team", "g", "pts"]
 
 
-@pytest.mark.parametrize(("buckets", "shuffles"), [(4, 1), (7, 2)])
-def test_grouped_rows_reach_fitting_buckets_without_another_shuffle(
-    spark, tmp_path, monkeypatch, buckets, shuffles
-):
+@pytest.fixture
+def plans(monkeypatch) -> list[str]:
+    """The plans of all Parquet writes so far."""
     plans, write = [], DataFrameWriter.parquet
 
     def noting_the_plan(writer, path):
@@ -41,6 +40,13 @@ def test_grouped_rows_reach_fitting_buckets_without_another_shuffle(
         write(writer, path)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", noting_the_plan)
+    return plans
+
+
+@pytest.mark.parametrize(("buckets", "shuffles"), [(4, 1), (7, 2)])
+def test_grouped_rows_reach_fitting_buckets_without_another_shuffle(
+    spark, tmp_path, plans, buckets, shuffles
+):
     table = KeyedTable(spark, tmp_path, ["key"], buckets=buckets)
     table.replace(spark.range(90).groupBy(F.expr("id % 30 AS key")).count(), grouped=True)
     assert [plan.count("Exchange") for plan in plans] == [shuffles]
@@ -71,8 +77,8 @@ def test_only_a_small_lookup_is_broadcast(spark, configure, monkeypatch):
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 2**20])
-def test_reading_a_changed_table_spreads_its_hot_key(
-    spark, configure, monkeypatch, tmp_path, broadcast_bytes
+def test_changing_and_reading_a_table_spreads_its_hot_key(
+    spark, configure, monkeypatch, tmp_path, plans, broadcast_bytes
 ):
     configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     monkeypatch.setattr(keyed, "BROADCAST_KEY_BYTES", broadcast_bytes)
@@ -80,10 +86,13 @@ def test_reading_a_changed_table_spreads_its_hot_key(
     table = KeyedTable(spark, tmp_path, ["key"], buckets=1)
     table.replace(rows)
     table.upsert(rows.where("key BETWEEN 0 AND 900"))
-    for current in (table.read(), table.read(among=rows.select("key").distinct())):
+    looked_up = table.read(among=rows.select("key").distinct())
+    for current in (table.read(), looked_up):
         tasks = [n for _, n in current.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(tasks) == 40_000 and max(tasks) < 0.3 * 40_000
-        assert ("Broadcast" in physical_plan(current)) == bool(broadcast_bytes)
+    for plan in (plans[-1], physical_plan(looked_up)):
+        assert ("Broadcast" in plan) == bool(broadcast_bytes)
+    assert "Join" not in physical_plan(table.read())
 
 
 def test_checked_joins_compute_each_side_once(spark, data_dir, configure):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelstats.session import concurrently
-from panelstats.sources import keyed, scratch
+from panelstats.sources import scratch
 from panelstats.sources.keyed import KeyedTable
 from panelstats.sources.scratch import ScratchFolder, materialize, scratch_scope
 from panelstats.sources.store import StoredTable
@@ -72,32 +72,35 @@ def test_a_repeated_append_adds_nothing(spark, tmp_path):
     assert table.read().count() == 2
 
 
-@pytest.mark.parametrize(("compact_after", "share"), [(2, 0.25), (2, 100), (16, 0.25)])
-def test_upserts_replace_and_delete_by_key(spark, tmp_path, monkeypatch, compact_after, share):
-    monkeypatch.setattr(keyed, "CHANGES_BEFORE_COMPACTION", compact_after)
-    monkeypatch.setattr(keyed, "FOLDING_SHARE", share)
+def test_upserts_replace_and_delete_by_key(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["key"], buckets=1)
     table.replace(pairs(spark, (1, "a"), (1, "again"), (2, "b"), (3, "c"), (None, "keyless")))
     table.upsert(pairs(spark, (1, "A"), (2, None), (4, None)), deleted=F.isnull("value"))
     table.upsert(pairs(spark, (4, "back"), (5, "e")))
     table.upsert(pairs(spark, (5, "E")))
     assert rows_of(table.read()) == [(None, "keyless"), (1, "A"), (3, "c"), (4, "back"), (5, "E")]
-    assert len(table.folders()) <= compact_after
+    assert len(table.folders()) == 1
 
 
-@pytest.mark.parametrize(("share", "rewritten"), [(0.25, 0), (0, 1)])
-def test_compaction_leaves_other_buckets_alone(spark, tmp_path, monkeypatch, share, rewritten):
-    monkeypatch.setattr(keyed, "CHANGES_BEFORE_COMPACTION", 2)
-    monkeypatch.setattr(keyed, "FOLDING_SHARE", share)
+def test_an_upsert_leaves_other_buckets_alone(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["key"], buckets=4)
     table.replace(pairs(spark, *((key, "old") for key in range(100))))
     before = set(table.read().inputFiles())
     for value in ("newer", "newest"):
         table.upsert(pairs(spark, (7, value)))
     after = set(table.read().inputFiles())
-    assert (len(before), len(before - after), len(after - before)) == (4, rewritten, 1)
+    assert (len(before), len(before - after), len(after - before)) == (4, 1, 1)
     assert rows_of(table.read()) == [(key, "newest" if key == 7 else "old") for key in range(100)]
-    assert table.superseded() == [str(tmp_path / f"v00000{n}-changes") for n in (2, 3)]
+    assert table.superseded() == [str(tmp_path / "v000002")]
+
+
+def test_the_files_of_a_changed_table_hold_just_its_rows(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["key"], buckets=2)
+    table.replace(pairs(spark, (1, "a"), (2, "b"), (3, "c")))
+    table.upsert(pairs(spark, (1, "A"), (2, None)), deleted=F.isnull("value"))
+    assert rows_of(spark.read.parquet(*table.read().inputFiles())) == [(1, "A"), (3, "c")]
+    table.upsert(table.read(), deleted=True)
+    assert rows_of(table.read()) == [] and table.folders() == [str(tmp_path / "v000003")]
 
 
 def test_a_partitioned_table_is_pruned_and_keeps_its_columns(spark, tmp_path):
