@@ -25,6 +25,24 @@ def keyed(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return docs.select(*columns).withColumn("text_hash", F.xxhash64("text"))
 
 
+def with_salt(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    return rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
+
+
+def salts_present() -> Column:
+    """An aggregate that notes a group's salts as the bits of one number.
+
+    That keeps the aggregation in Spark's fixed-width hash table even with a group for every row.
+    """
+    return F.expr("bit_or(shiftleft(1L, _salt))").alias("_salt")
+
+
+def copied_to_salts(summary: DataFrame) -> DataFrame:
+    """Each row once for each of its ``salts_present``."""
+    present = F.filter(F.lit(list(range(SALTS))), lambda salt: F.getbit("_salt", salt) == 1)
+    return summary.withColumn("_salt", F.explode(present))
+
+
 def with_summary(
     rows: DataFrame,
     keys: Sequence[str],
@@ -35,16 +53,12 @@ def with_summary(
     """Give each row the aggregates of its group, spreading a hot group over many tasks.
 
     Rows are salted by ``spread_by``, and a summary is copied only to the salts that its group has.
-    These are noted as the bits of one number, which keeps the aggregation in Spark's fixed-width
-    hash table even with a group for every few rows. ``refine`` may extend or filter the summaries.
-    Rows whose summary it drops, and rows with a null key, are dropped. ``rows`` is read twice.
+    ``refine`` may extend or filter the summaries. Rows whose summary it drops, and rows with a null
+    key, are dropped. ``rows`` is read twice.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-    salts = F.expr("bit_or(shiftleft(1L, _salt))").alias("_salt")
-    summary = refine(salted.groupBy(*keys).agg(*named(aggregates), salts))
-    present = F.filter(F.lit(list(range(SALTS))), lambda salt: F.getbit("_salt", salt) == 1)
-    copies = summary.withColumn("_salt", F.explode(present))
-    return salted.join(copies, [*keys, "_salt"]).drop("_salt")
+    salted = with_salt(rows, spread_by)
+    summary = refine(salted.groupBy(*keys).agg(*named(aggregates), salts_present()))
+    return salted.join(copied_to_salts(summary), [*keys, "_salt"]).drop("_salt")
 
 
 def join_salted(

@@ -1,5 +1,6 @@
 """Small made-up corpora, and the odd rows that every operator must take."""
 
+import math
 import random
 from collections.abc import Iterable
 
@@ -12,7 +13,8 @@ from tests.support import sample_dir
 
 # Names that operators use for their own columns.
 CLASHING = """text_hash _salt salt score Rejected fingerprint root node start end spans row count
-    kept verdict carried contaminated digest term risky host record_id payload token_ids""".split()
+    kept verdict carried contaminated digest term risky host record_id payload token_ids starts ends
+    point weight leaves serial draws form whitened rank _kept_0 _passes""".split()
 
 
 def prose(seed: int, count: int, syllables: str = "ka lo mi ren tus vo del pra") -> list[str]:
@@ -48,6 +50,17 @@ def pages(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return with_clashes(table.repartition(3))
 
 
+def embeddings(spark: SparkSession, rows: Iterable[tuple], entry: str = "float") -> DataFrame:
+    table = small_table(spark, rows, f"vec_id long, embedding array<{entry}>")
+    return with_clashes(table.repartition(3))
+
+
+def unusable_vectors(width: int, first_id: int = 9000) -> list[tuple[int, list | None]]:
+    """Vectors that are null, empty or of another length, or have a null or non-finite entry."""
+    flawed = ([entry] + [1.0] * (width - 1) for entry in (None, math.nan, math.inf, -math.inf))
+    return list(enumerate([None, [], *flawed, [1.0] * (width + 1)], first_id))
+
+
 def sample_rows(table: str, *columns: str, scale: str = "sf0.001") -> list[tuple]:
     read = pq.read_table(f"{sample_dir(scale)}/{table}.parquet", columns=list(columns))
     return list(zip(*(column.to_pylist() for column in read.columns)))
