@@ -8,19 +8,23 @@ from pyspark.sql import functions as F
 from panelstats.llm import warc
 from panelstats.llm.decontamination import flag_contaminated
 from panelstats.llm.identifiers import KINDS
+from panelstats.llm.infilling import move_middles, restore_middles
 from panelstats.llm.language_id import fit_languages, identify_languages
 from panelstats.llm.licenses import scan_licenses
+from panelstats.llm.neighbours import build_index
 from panelstats.llm.pieces import PieceCodec, encode_pieces
 from panelstats.llm.pii import sanitise
 from panelstats.llm.quality_rules import judge_quality
 from panelstats.llm.simhash import near_duplicate_groups
 from panelstats.llm.substring_dedup import remove_repeats
+from panelstats.llm.whitening import whiten
 from panelstats.llm.wrappers import extract_main_text
 from panelstats.sources.scratch import ScratchFolder
 from panelstats.sources.tables import read_table
 
 FOLDS = 4
 HELD_OUT_FOLD = 2
+QUERY_EVERY = 50
 
 
 def statement(name: str) -> str:
@@ -104,3 +108,32 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its counts of words, symbols and repeats, and whether the rules keep it."""
     judged = judge_quality(read_table(spark, data_dir, "documents")).drop("measures")
     return judged.withColumn("failed_rules", F.array_join("failed_rules", ","))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per usable vector and principal component, its whitened value, with figures on the fit."""
+    rows, whitening, identity_error = whiten(read_table(spark, data_dir, "embeddings"))
+    values = rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return values.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(whitening.size).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(whitening.explained).cast("array<double>"), "at").alias("explained"),
+        F.lit(identity_error).alias("identity_error"),
+    )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five nearest that the index of all vectors finds."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return build_index(vectors).search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how it is cut, with digests of its rearranged and its restored text."""
+    moved = move_middles(read_table(spark, data_dir, "documents")).withColumnRenamed("n_units", "n")
+    moved = moved.withColumn("output_sha256", F.sha2("text", 256))
+    restored = restore_middles(moved, keep=moved.columns)
+    return restored.withColumn("restored_sha256", F.sha2("text", 256)).drop("text")
