@@ -1,4 +1,4 @@
-"""A page as a tree of block elements, and the alignment of two such trees.
+"""A page as a tree of block elements.
 
 A page's *shape* is its tree without the text, with runs of equal siblings folded into one node, so
 that articles of any length share it. A shape is ``(label, role, children)``, and its nodes are
@@ -11,12 +11,19 @@ from collections.abc import Iterator, Sequence
 from html import unescape
 from typing import NamedTuple
 
-PLAIN, FURNITURE, ARTICLE, HEADLINE = range(4)
-# Deeper elements are treated as siblings, as browsers do; their text is kept.
+# The tag or ARIA role says that an element is FURNITURE. A class or id only hints at it, strongly
+# if it has no other words.
+PLAIN, FURNITURE, ARTICLE, HEADLINE, WEAK_HINT, STRONG_HINT = range(6)
+HINTS = {WEAK_HINT, STRONG_HINT}
+# Deeper elements are treated as siblings, as browsers do; they keep their text and their role.
 MAX_DEPTH = 128
 
 PROSE_TAGS = set("p h2 h3 h4 h5 h6 ul ol dl dt dd pre blockquote table figure".split())
 FURNITURE_TAGS = set("nav menu aside header footer form dialog template".split())
+HEADING_TAGS = set("h1 h2 h3 h4 h5 h6".split())
+# Elements that name what follows them, and those that are part of a text whatever their class.
+TITLE_TAGS = HEADING_TAGS | set("dt th caption summary".split())
+UNHINTED_TAGS = TITLE_TAGS | {"pre", "main"}
 ROOT_TAGS = {"main", "article"}
 BLOCK_TAGS = {*PROSE_TAGS, *FURNITURE_TAGS, *ROOT_TAGS} | set(
     "h1 li div section center address details summary figcaption fieldset caption tr td th".split()
@@ -32,13 +39,18 @@ ENDS_IMPLICITLY = {
     "th": {"p", "td", "th"},
     "tr": {"p", "td", "th", "tr"},
 }
-# Words in a class, id or role that mark what surrounds an article.
-FURNITURE_WORDS = set(
+# ARIA roles of what surrounds an article.
+FURNITURE_ROLES = set(
+    "navigation menu menubar banner contentinfo complementary search dialog alertdialog".split()
+)
+# Words in a class or id that hint at adverts, at reader comments, and at any furniture.
+ADVERT_WORDS = set("ad ads advert adverts advertisement advertising sponsor sponsored".split())
+COMMENT_WORDS = set("comment comments reply replies".split())
+FURNITURE_WORDS = {*ADVERT_WORDS, *COMMENT_WORDS} | set(
     """nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager masthead header
-    topbar banner footer contentinfo copyright sidebar aside complementary widget related
-    share sharing social cookie cookies consent gdpr notice popup modal dialog newsletter subscribe
-    signup login search ad ads advert adverts advertisement advertising sponsor sponsored
-    promo comment comments reply replies discussion""".split()
+    topbar banner footer copyright sidebar aside widget related share sharing social cookie cookies
+    consent gdpr notice popup modal dialog newsletter subscribe signup login search promo
+    discussion""".split()
 )
 
 MARKUP = re.compile(
@@ -51,6 +63,8 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Python refuses to read very long numbers, and eight digits already lie beyond all characters.
+LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # Classes such as "has-sidebar", "category-social" or "post-header" do not mark furniture.
 MISLEADING_NAME = re.compile(
     r"(?:^|\s)\S*?\b(?:(?:has|with|no|category|tag)[-_]|(?:article|entry|post|story)[-_]+header)\S*"
@@ -66,6 +80,7 @@ class Block(NamedTuple):
     node: int
     text: str
     link_chars: int
+    is_title: bool
 
 
 class _Element:
@@ -87,12 +102,13 @@ class _TreeBuilder:
 
     def text(self, raw: str) -> None:
         if not self.muted_depth:
-            self.parts.append(unescape(raw))
+            self.parts.append(unescape(LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw)
             self.link_chars += len(self.parts[-1].strip()) if self.in_link else 0
 
     def inline(self, tag: str, closing: bool, attributes: str) -> None:
         if tag == "a":
-            self.in_link = not closing and "href" in attributes.lower()
+            is_anchor = self.open[-1].tag in HEADING_TAGS and "#" in attributes
+            self.in_link = not closing and not is_anchor and "href" in attributes.lower()
         if tag == "hr":
             self.end_block()
         elif tag == "br":
@@ -100,7 +116,7 @@ class _TreeBuilder:
         elif self.muted_depth:
             self.muted_depth += (tag == self.muting) * (-1 if closing else 1)
         elif not (closing or tag in VOID_TAGS or tag in ("html", "body") or attributes[-1:] == "/"):
-            if tag in CONTROL_TAGS or attributes and _describe(tag, attributes)[1] == FURNITURE:
+            if tag in CONTROL_TAGS or attributes and _interrupts_text(attributes):
                 self.muting, self.muted_depth = tag, 1
 
     def block(self, tag: str, closing: bool, attributes: str) -> None:
@@ -111,18 +127,25 @@ class _TreeBuilder:
                 pass
             self.in_link = False
             return
-        while self.open[-1].tag in ENDS_IMPLICITLY.get(tag, ("p",)) or len(self.open) > MAX_DEPTH:
+        while self.open[-1].tag in ENDS_IMPLICITLY.get(tag, ("p",)):
             self._pop()
             self.in_link = False
-        element = _Element(tag, *_describe(tag, attributes), self.open[-1])
-        self.open[-1].children.append(element)
+        outer, depth = self.open[-1], min(len(self.open), MAX_DEPTH)
+        element = _Element(tag, *_describe(tag, attributes), self.open[depth - 1])
+        if outer is not element.parent and (element.role == PLAIN or outer.role == FURNITURE):
+            element.role = outer.role
+        element.parent.children.append(element)
         self.elements.append(element)
         self.open.append(element)
         self.open_tags[tag] += 1
         if tag == "main" or tag == "h1" and (self.open_tags["article"] or self.open_tags["main"]):
-            # Whatever encloses the main element or its headline is not furniture, despite its name.
-            for outer in self.open[:-1]:
+            # Whatever encloses the main element or its headline is not furniture, despite its tag.
+            for outer in self.open[:depth]:
                 outer.role = PLAIN if outer.role == FURNITURE else outer.role
+        elif tag in ("h1", "article") and self.open_tags["form"]:
+            # Some sites wrap the whole page in a form.
+            for outer in self.open[:depth]:
+                outer.role = STRONG_HINT if outer.tag == "form" and outer.role else outer.role
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.parts).split()):
@@ -150,22 +173,47 @@ def parse(html: str) -> tuple[Shape, list[Block]]:
     shape, _ = _fold(builder.elements[0])
     for element in builder.elements[1:]:
         element.number += element.parent.number
-    return shape, [Block(element.number, *rest) for element, *rest in builder.blocks]
+    return shape, [Block(own.number, *rest, own.tag in TITLE_TAGS) for own, *rest in builder.blocks]
 
 
 def _describe(tag: str, attributes: str) -> tuple[str, int]:
     """An element's label, which is its tag and first class or id without digits, and its role."""
-    values = {name: value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes.lower())}
-    names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
-    hidden = "hidden" in values or HIDDEN_STYLE.search(values.get("style", ""))
-    words = re.findall("[a-z]+", MISLEADING_NAME.sub("", names)) if names else ()
-    if hidden or tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(words):
+    values = _values(attributes)
+    names = " ".join(values[name] for name in ("class", "id", "role") if name in values).split()
+    if _is_hidden(values) or tag in FURNITURE_TAGS or values.get("role") in FURNITURE_ROLES:
         role = FURNITURE
     else:
-        role = {"article": ARTICLE, "h1": HEADLINE}.get(tag, PLAIN)
-    if tag in ROOT_TAGS or not names.strip():
+        role = names and _hint(tag, values) or (HEADLINE if tag == "h1" else PLAIN)
+    if tag in ROOT_TAGS or not names:
         return tag, role
-    return f"{tag}.{re.sub('[0-9]+', '', names.split()[0])}", role
+    return f"{tag}.{re.sub('[0-9]+', '', names[0])}", role
+
+
+def _hint(tag: str, values: dict[str, str]) -> int:
+    """A section's id is usually an anchor that spells its title, such as ``related-work``."""
+    anchor = values.get("id", "")
+    if tag == "section" and anchor not in ADVERT_WORDS | COMMENT_WORDS:
+        anchor = ""
+    names = MISLEADING_NAME.sub("", f"{values.get('class', '')} {anchor}").split()
+    worded = (set(re.findall("[a-z]+", name)) for name in names)
+    hints = [words for words in worded if words & FURNITURE_WORDS]
+    if not hints or tag in UNHINTED_TAGS:
+        return PLAIN
+    return STRONG_HINT if any(words <= FURNITURE_WORDS for words in hints) else WEAK_HINT
+
+
+def _interrupts_text(attributes: str) -> bool:
+    """Whether an element within a block is hidden or is called an advert."""
+    values = _values(attributes)
+    return _is_hidden(values) or not ADVERT_WORDS.isdisjoint(values.get("class", "").split())
+
+
+def _values(attributes: str) -> dict[str, str]:
+    return {name: value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes.lower())}
+
+
+def _is_hidden(values: dict[str, str]) -> bool:
+    return "hidden" in values or bool(HIDDEN_STYLE.search(values.get("style", "")))
 
 
 def _fold(element: _Element) -> tuple[Shape, int]:
@@ -190,26 +238,10 @@ def walk(shape: Shape, path: Path = ()) -> Iterator[tuple[Path, Shape]]:
         yield from walk(child, (*path, number))
 
 
-def match_trees(shape: Shape, other: Shape) -> dict[Path, Path]:
-    """Simple tree matching (Yang, 1991): for each matched node's path, its partner's in ``other``.
-
-    This is a largest matching of equally labelled nodes that keeps parents and sibling order.
-    """
-    if shape[0] != other[0]:
-        return {}
-    if shape == other:
-        return {path: path for path, _ in walk(shape)}
-    ours, theirs = shape[2], other[2]
-    pairs = [[match_trees(child, partner) for partner in theirs] for child in ours]
-    best = [[0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
-    for i in reversed(range(len(ours))):
-        for j in reversed(range(len(theirs))):
-            best[i][j] = max(best[i + 1][j], best[i][j + 1], best[i + 1][j + 1] + len(pairs[i][j]))
-    matched, i, j = {(): ()}, 0, 0
-    while best[i][j]:
-        if pairs[i][j] and best[i][j] == best[i + 1][j + 1] + len(pairs[i][j]):
-            matched |= {(i, *path): (j, *partner) for path, partner in pairs[i][j].items()}
-            i, j = i + 1, j + 1
-        else:
-            i, j = (i + 1, j) if best[i][j] == best[i + 1][j] else (i, j + 1)
-    return matched
+def inherited_roles(shape: Shape) -> list[frozenset[int]]:
+    """For each node, its own role and its ancestors', and ``ARTICLE`` within that element."""
+    roles = {}
+    for path, (label, role, _) in walk(shape):
+        own = {role, ARTICLE} if label == "article" else {role}
+        roles[path] = roles.get(path[:-1], frozenset()) | own
+    return list(roles.values())

@@ -3,65 +3,34 @@
 1. Each distinct shape of a host is aligned to that host's commonest one by simple tree matching.
    Nodes that are aligned with each other form a *slot*.
 2. Text is counted per slot over all the host's pages. What is constant is the template.
-3. The slots that vary are content if they lie in the region that holds most of the varying text,
-   are not mainly links, and are not marked up as furniture: adverts and comments vary too.
-4. The resulting wrapper, one per host and shape, filters the blocks of each page.
+3. The slots that vary are content if they lie in the region that holds most of the varying text;
+   see ``slots``.
+4. The resulting wrapper, one per host and shape, filters the blocks of each page. A constant
+   heading stays if it leads from one of the article's blocks to the next.
 
 Only digests and counts are shuffled to learn the wrappers, and no task gathers a host's pages.
 """
 
 import json
-from collections import Counter
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelstats.llm.batches import map_slices, strings
-from panelstats.llm.dom import (
-    ARTICLE,
-    FURNITURE,
-    HEADLINE,
-    PROSE_TAGS,
-    Block,
-    Path,
-    Shape,
-    match_trees,
-    parse,
-    walk,
-)
+from panelstats.llm.dom import ARTICLE, FURNITURE, HINTS, Block, inherited_roles, parse, walk
 from panelstats.llm.joins import attach, join_salted, with_summary
+from panelstats.llm.slots import Induction, wrapper
+from panelstats.llm.tree_matching import match_trees
 from panelstats.operators.joins import SALTS
 from panelstats.sources.scratch import ScratchFolder, materialize
 
 HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 LAYOUT = ("host", "shape_hash")
-# Elements that are parts of an article rather than the whole of one.
-PART_TAGS = PROSE_TAGS | {"li", "tr", "section"}
-
-
-@dataclass(frozen=True)
-class Induction:
-    """The evidence that wrappers need.
-
-    A text is constant if ``constant_share`` of the pages that fill its slot have it there, and at
-    least ``min_pages`` do. Within an article element it takes ``min_article_pages``, since a few
-    pages may be revisions of each other. A slot with more than ``max_link_share`` of its text in
-    links is navigation. Without an article element, the main region is the innermost that has
-    ``region_share`` of the varying text, or ``headed_share`` of it and the headline.
-    """
-
-    constant_share: float = 0.9
-    min_pages: int = 3
-    min_article_pages: int = 5
-    max_link_share: float = 0.5
-    region_share: float = 0.6
-    headed_share: float = 0.2
 
 
 def extract_main_text(
@@ -73,16 +42,22 @@ def extract_main_text(
     joined by a blank line in page order. Null or empty html gives an empty text, and pages of any
     length are read whole. Copies of a page count once as evidence. A page that is alone on its
     host, or whose ``url`` is null or names no host, has no template; the other tests still apply.
+    Repeated rows stay repeated, and an empty table stays empty.
     """
     hosted = _with_host(pages, keep)
-    schema = "shape_hash long, blocks array<struct<node:int, digest:long, text:string>>"
+    schema = "shape_hash long, blocks array<struct<node:int, digest:long, text:string, titles:int>>"
     parsed = map_slices(hosted, _blocks, schema, ["html"], ["host", "salt", "carried"])
     wrapped = attach(parsed, induce_wrappers(pages, induction), [*LAYOUT, "salt"])
 
-    def is_content(block):
-        return ~F.array_contains(F.try_element_at("template", block.node), block.digest)
+    def is_content(block: Column) -> Column:
+        return ~F.array_contains(F.get("template", block.node), block.digest)
 
-    text = F.array_join(F.filter("blocks", is_content).text, "\n\n")
+    def is_kept(block: Column, at: Column) -> Column:
+        leads_on = (at >= F.array_position("content", True)) & F.get("content", block.titles)
+        return F.get("content", at) | leads_on
+
+    wrapped = wrapped.withColumn("content", F.transform("blocks", is_content))
+    text = F.array_join(F.filter("blocks", is_kept).text, "\n\n")
     carried = (wrapped.carried[name].alias(name) for name in keep if name.lower() != "text")
     return wrapped.select(*carried, text.alias("text"))
 
@@ -90,7 +65,8 @@ def extract_main_text(
 def induce_wrappers(pages: DataFrame, induction: Induction = Induction()) -> DataFrame:
     """A stored table with each layout's ``template``, copied to the salts that its pages have.
 
-    The template maps each content node to the digests of the constant texts to leave out there.
+    The template has an entry per node: the digests of the constant texts to leave out there, or
+    null if the node holds no content.
     """
     spark = pages.sparkSession
     with (
@@ -100,16 +76,16 @@ def induce_wrappers(pages: DataFrame, induction: Induction = Induction()) -> Dat
     ):
         schema = """shape string, shape_hash long, story long,
             blocks array<struct<node:int, digest:long, chars:int, link_chars:int>>"""
-        hosted = _with_host(pages)
-        outlines = scanned.hold(map_slices(hosted, _outlines, schema, ["html"], ["host", "salt"]))
+        hosted, work = _with_host(pages), partial(_outlines, induction=induction)
+        outlines = scanned.hold(map_slices(hosted, work, schema, ["html"], ["host", "salt"]))
         layouts = _aligned_layouts(outlines, known)
         nodes = layouts.select(*LAYOUT, F.posexplode("slots").alias("node", "slot"))
         slots = _slot_evidence(outlines, layouts, induction, tally)
         filled = join_salted(nodes, slots, ["slot"], LAYOUT)
-        evidence = F.collect_list(F.struct("node", "chars", "link_chars", "all_chars", "constants"))
+        evidence = F.collect_list(F.struct("node", *slots.drop("slot").columns))
         described = filled.groupBy(*LAYOUT).agg(evidence.alias("nodes")).join(layouts, list(LAYOUT))
         work = partial(_wrappers, induction=induction)
-        schema = "template map<int, array<long>>"
+        schema = "template array<array<long>>"
         wrappers = map_slices(described, work, schema, ["shape", "nodes"], [*LAYOUT, "salt"])
         return materialize(wrappers.withColumn("salt", F.explode("salt")))
 
@@ -160,6 +136,7 @@ def _slot_evidence(
         F.sum("chars").alias("chars"),
         F.sum("link_chars").alias("link_chars"),
         F.sum(F.col("chars") * F.col("pages")).alias("all_chars"),
+        F.max("pages").alias("pages"),
     )
     return sizes.join(constants.groupBy("slot").agg(listed), "slot", "left")
 
@@ -168,40 +145,46 @@ def _digest(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode()) - 2**63
 
 
-def _inherited_roles(shape: Shape) -> list[frozenset[int]]:
-    """For each node, its own role and those of its ancestors."""
-    roles = {}
-    for path, (_, role, _) in walk(shape):
-        roles[path] = roles.get(path[:-1], frozenset()) | {role}
-    return list(roles.values())
-
-
-def _parsed(batch: pa.RecordBatch) -> Iterator[tuple[str, list[Block], list[Block]]]:
-    """Each page's shape as JSON, all its blocks, and those that lie outside its furniture."""
+def _parsed(batch: pa.RecordBatch) -> Iterator[tuple[str, list[Block], list[frozenset[int]]]]:
+    """Each page's shape as JSON, its blocks outside menus and the like, and its nodes' roles."""
     seen = {}
     for shape, blocks in map(parse, strings(batch["html"])):
         if shape not in seen:
-            seen[shape] = json.dumps(shape, separators=(",", ":")), _inherited_roles(shape)
+            seen[shape] = json.dumps(shape, separators=(",", ":")), inherited_roles(shape)
         encoded, roles = seen[shape]
-        yield encoded, blocks, [block for block in blocks if FURNITURE not in roles[block.node]]
+        yield encoded, [block for block in blocks if FURNITURE not in roles[block.node]], roles
 
 
-def _outlines(batch: pa.RecordBatch) -> dict:
+def _outlines(batch: pa.RecordBatch, induction: Induction) -> dict:
     found = {"shape": [], "shape_hash": [], "story": [], "blocks": []}
-    for shape, blocks, candidates in _parsed(batch):
-        sized = [(node, _digest(text), len(text), links) for node, text, links in blocks]
+    for shape, blocks, roles in _parsed(batch):
+        sized = [(node, _digest(text), len(text), links) for node, text, links, _ in blocks]
         found["shape"].append(shape)
         found["shape_hash"].append(_digest(shape))
-        found["story"].append(_digest("\n".join(block.text for block in candidates)))
+        found["story"].append(_story(blocks, roles, induction))
         found["blocks"].append(sized)
     return found
 
 
+def _story(blocks: list[Block], roles: list[frozenset[int]], induction: Induction) -> int:
+    """A digest that copies of a page share. Hinted text counts only if it may be the article."""
+    plain = [block for block in blocks if HINTS.isdisjoint(roles[block.node])]
+    whole, unhinted = ("\n".join(block.text for block in some) for some in (blocks, plain))
+    has_article = any(ARTICLE in roles[block.node] for block in plain)
+    is_short = len(whole) - len(unhinted) < induction.story_chars
+    return _digest(unhinted if has_article or plain and is_short else whole)
+
+
 def _blocks(batch: pa.RecordBatch) -> dict:
+    """A heading ``titles`` the next block that is none, which is given by its number."""
     found = {"shape_hash": [], "blocks": []}
-    for shape, _, candidates in _parsed(batch):
+    for shape, blocks, _ in _parsed(batch):
+        described, following = [], None
+        for at, (node, text, _, is_title) in reversed(list(enumerate(blocks))):
+            described.append((node, _digest(text), text, following if is_title else None))
+            following = following if is_title else at
         found["shape_hash"].append(_digest(shape))
-        found["blocks"].append([(node, _digest(text), text) for node, text, _ in candidates])
+        found["blocks"].append(described[::-1])
     return found
 
 
@@ -220,66 +203,4 @@ def _slots(batch: pa.RecordBatch) -> dict:
 
 def _wrappers(batch: pa.RecordBatch, induction: Induction) -> dict:
     rows = zip(map(json.loads, batch["shape"].to_pylist()), batch["nodes"].to_pylist())
-    return {"template": [_wrapper(shape, nodes, induction) for shape, nodes in rows]}
-
-
-def _wrapper(shape: Shape, evidence: list[dict], induction: Induction) -> dict[int, list[int]]:
-    nodes, roles = dict(walk(shape)), _inherited_roles(shape)
-    paths, template, varying = list(nodes), {}, {}
-    for slot in evidence:
-        node = slot["node"]
-        constants = _constants(slot, _tag(nodes[paths[node]]), roles[node], induction)
-        chars, links = (slot[n] - sum(c[n] for c in constants) for n in ("chars", "link_chars"))
-        is_prose = HEADLINE in roles[node] or links <= induction.max_link_share * chars
-        if chars and is_prose and FURNITURE not in roles[node]:
-            template[node], varying[paths[node]] = [c["digest"] for c in constants], chars
-    region = _main_region(nodes, varying, induction) if varying else ()
-    within = {node for node in template if _encloses(region, paths[node])}
-    headlines = {node for node in template if HEADLINE in roles[node]}
-    if within and not headlines & within:
-        within |= set(sorted(node for node in headlines if node < min(within))[-1:])
-    return {node: template[node] for node in within}
-
-
-def _constants(slot: dict, tag: str, roles: frozenset[int], induction: Induction) -> list[dict]:
-    """The slot's template texts. Paragraphs that are mostly, not wholly, constant are revisions."""
-    constants, in_article = slot["constants"] or [], ARTICLE in roles
-    if in_article:
-        constants = [text for text in constants if text["pages"] >= induction.min_article_pages]
-    share = sum(text["chars"] * text["pages"] for text in constants) / slot["all_chars"]
-    revised = (in_article or tag == "p") and 0.5 < share < 1
-    return [] if revised or in_article and HEADLINE in roles else constants
-
-
-def _main_region(nodes: dict[Path, Shape], varying: dict[Path, int], induction: Induction) -> Path:
-    below = Counter()
-    for path, chars in varying.items():
-        below.update(dict.fromkeys(_outwards(path), chars))
-
-    def around(slot: Path, share: float) -> Path:
-        """The article element that holds the slot, or else the first container that is enough."""
-        containers = (path for path in _outwards(slot) if nodes[path][2])
-        wholes = (path for path in containers if _tag(nodes[path]) not in PART_TAGS)
-        articles = (path for path in _outwards(slot) if nodes[path][1] == ARTICLE)
-        return next(articles, next((p for p in wholes if below[p] >= share * below[()]), ()))
-
-    region = around(max(sorted(varying), key=varying.get), induction.region_share)
-    headline = min((path for path in varying if nodes[path][1] == HEADLINE), default=None)
-    if headline is None:
-        return region
-    headed = around(headline, induction.headed_share + varying[headline] / below[()])
-    has_paragraphs = any(path[:-1] == headed and _tag(nodes[path]) == "p" for path in varying)
-    only_wider = _encloses(headed, region) and (nodes[region][1] == ARTICLE or not has_paragraphs)
-    return region if only_wider else headed
-
-
-def _outwards(path: Path) -> list[Path]:
-    return [path[:depth] for depth in range(len(path), -1, -1)]
-
-
-def _encloses(outer: Path, inner: Path) -> bool:
-    return inner[: len(outer)] == outer
-
-
-def _tag(node: Shape) -> str:
-    return node[0].partition(".")[0]
+    return {"template": [wrapper(shape, nodes, induction) for shape, nodes in rows]}

@@ -1,7 +1,9 @@
 """Main text by wrapper induction, on made-up sites whose articles are known."""
 
 import html
+import random
 import re
+import tracemalloc
 from collections import Counter
 from itertools import combinations
 
@@ -9,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from panelstats.llm import joins, queries
-from panelstats.llm.dom import match_trees, parse
+from panelstats.llm.dom import parse
+from panelstats.llm.tree_matching import match_trees
 from panelstats.llm.wrappers import extract_main_text
 from tests.llm.corpora import odd_rows, pages, passage, sample_rows
 from tests.support import rows_of, sample_dir
@@ -51,6 +54,24 @@ def test_tree_matching_is_the_largest(one, other):
     assert [matched[path] for path in sorted(matched)] == sorted(matched.values())
 
 
+def test_thousands_of_siblings_are_aligned_in_little_memory():
+    def shape(period: int):
+        blocks = ("<div><ul></div>" if n % period else "<div><p></div>" for n in range(1, 5001))
+        return parse("".join(blocks))[0]
+
+    one, other = shape(3), shape(5)
+    tracemalloc.start()
+    matched = match_trees(one, other)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(matched) > 8000 and peak < 8 * 2**20
+
+
+def test_overlong_character_references_are_decoded():
+    page = f"&#{'0' * 5000}65; &#{'9' * 5000}; &#{'0' * 5000} &#x{'f' * 5000};"
+    assert parse(page)[1][0].text == "A \ufffd \ufffd \ufffd"
+
+
 def test_messy_markup_becomes_clean_blocks():
     page = """<!DOCTYPE html><TITLE>t</TITLE><script>a = "</p>"</script><!-- <p>no --></div>
         <p title="a>b">One <b>b</b>old &amp; &#233;&lt;i&gt;<br>1 < 2
@@ -112,6 +133,74 @@ def test_lone_pages_of_many_designs(spark):
     assert rows_of(extract_main_text(table), "page_id", "text") == expected
 
 
+def test_no_class_or_id_costs_a_lone_page_part_of_its_article(spark):
+    title, first, second = passage(1, 5), passage(2, 8), passage(3, 8)
+    story, chatter = f"<h2>{title}</h2><p>{first}<p>{second}</p>", passage(4, 25)
+    designs = [
+        f'<div class="content-sidebar-wrap">{story}<div class="sidebar">{chatter}</div></div>',
+        f'<article class="post comments-open">{story}</article><div>Contact us</div>',
+        f'<article><h2 id="search-methods">{title}</h2><section id="discussion"><p>{first}'
+        f'</section><section id="related-work"><p>{second}</section>'
+        f'<section id="comments"><h2>Comments</h2><p>{chatter}</section></article>',
+        f'<article><h2><a href="#s">{title}</a></h2><p>{first}'
+        f'<pre><code><span class="hljs-comment">{second}</span></code></pre></article>',
+        f'<div><h2><a class="header" href="#s">{title}</a></h2><p>{first}<p>{second}</div>',
+        f"<form><nav>{chatter}</nav><article>{story}</article></form>",
+        f"{'<div>' * 200}<nav><ul><li>{chatter}</ul></nav>{story}",
+    ]
+    table = pages(spark, [(at, f"//site{at}.example", page) for at, page in enumerate(designs)])
+    expected = [(at, f"{title}\n\n{first}\n\n{second}") for at in range(len(designs))]
+    assert rows_of(extract_main_text(table), "page_id", "text") == expected
+
+
+def test_what_varies_on_a_host_overrules_a_class(spark):
+    def page(number: int) -> str:
+        return f'<div><p>{passage(-1, 90)}</div><div class="ad"><p>{passage(number, 40)}</div>'
+
+    assert extracted(spark, [page(0)]) == [passage(-1, 90)]
+    assert extracted(spark, list(map(page, range(6)))) == [passage(n, 40) for n in range(6)]
+
+
+def test_constant_headings_stay_only_between_the_blocks_of_an_article(spark):
+    def parts(number: int) -> list[str]:
+        title, needed, steps = (passage(10 * number + part, 12) for part in range(3))
+        return [title, "Ingredients", needed, "Method", steps]
+
+    design = """<article><h3>Recipes</h3><h1>{}</h1><h2>{}</h2><ul><li>{}</ul><h2>{}</h2><p>{}
+        <h2>See also</h2><ol><li><a href="/">Other dishes</a></ol></article>"""
+    site = [design.format(*parts(number)) for number in range(7)]
+    assert extracted(spark, site) == ["\n\n".join(parts(number)) for number in range(7)]
+
+
+def test_the_query_equals_a_plain_induction_on_sites_without_hints(spark, tmp_path):
+    rows, expected = [], []
+    for host, size in enumerate((2, 4, 5, 9, 20)):
+        draw = random.Random(host)
+        tags = draw.choices(["div", "p", "blockquote", "li"], k=9)
+        varies = [True, *(draw.random() < 0.5 for _ in tags[1:])]
+        site = [
+            [passage(1000 * host + 10 * page * own + slot, 20) for slot, own in enumerate(varies)]
+            for page in range(size)
+        ]
+        template = {texts[0] for texts in zip(*site) if len(set(texts)) == 1 and size >= 5}
+        for texts in site:
+            boxes = (f"<div><{tag}>{text}</{tag}></div>" for tag, text in zip(tags, texts))
+            rows.append((len(rows), f"//site{host}.example", f"<article>{''.join(boxes)}"))
+            expected.append("\n\n".join(text for text in texts if text not in template))
+    pages(spark, rows).write.parquet(str(tmp_path / "pages.parquet"))
+    found = rows_of(queries.main_text(spark, str(tmp_path)), "page_id", "text")
+    assert found == list(enumerate(expected))
+
+
+def test_the_sample_needs_neither_its_classes_nor_the_tags_of_its_furniture(spark):
+    rows = sample_rows("pages", "page_id", "url", "html", scale="sf0.01")
+    telling = re.compile(r'(?<=[</])(nav|footer|div class="ad")>')
+    plain = [(page_id, url, telling.sub("div>", page)) for page_id, url, page in rows]
+    assert not any("<nav>" in page or '"ad"' in page for *_, page in plain)
+    found, expected = (rows_of(extract_main_text(pages(spark, some))) for some in (plain, rows))
+    assert found == expected
+
+
 def test_copies_and_revisions_of_one_article_are_no_template(spark):
     body = "<p>".join(article(3))
     copies = [f"<nav>{'<ul>' * number}</nav><div><p>{body}</div>" for number in range(6)]
