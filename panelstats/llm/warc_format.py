@@ -3,13 +3,12 @@
 import base64
 import hashlib
 import zlib
-from collections.abc import Iterator, Mapping
-from itertools import count
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import count, takewhile
 from typing import BinaryIO, NamedTuple
 
 CRLF = b"\r\n"
-MAX_HEADER_BYTES = 2**20
-WRITE_SIZE = 2**20
+PIECE_SIZE = 2**20
 GZIP_FORMAT = 16 + zlib.MAX_WBITS
 
 
@@ -31,8 +30,8 @@ def write_record(file: BinaryIO, headers: Mapping[str, str], *block: bytes | mem
     head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {sum(map(len, block))}", "", ""])
     packer = zlib.compressobj(zlib.Z_BEST_SPEED, wbits=GZIP_FORMAT)
     for part in (head.encode(), *block, CRLF * 2):
-        for start in range(0, len(part), WRITE_SIZE):
-            if packed := packer.compress(part[start : start + WRITE_SIZE]):
+        for start in range(0, len(part), PIECE_SIZE):
+            if packed := packer.compress(part[start : start + PIECE_SIZE]):
                 file.write(packed)
     file.write(packer.flush())
 
@@ -40,20 +39,21 @@ def write_record(file: BinaryIO, headers: Mapping[str, str], *block: bytes | mem
 def read_chunks(stream: BinaryIO, chunk_size: int) -> Iterator[Chunk]:
     """The payloads of all records, never more than ``chunk_size`` bytes at once.
 
-    The payload of an HTTP record is its body as stored. Header names are in lower case. A record
-    that is malformed, cut short or at odds with its own digest raises ``ValueError``.
+    The payload of an HTTP record is its body as stored. Headers are read whole, however long, and
+    their names are in lower case. A record that is malformed, cut short or at odds with its own
+    digest raises ``ValueError``.
     """
-    while line := stream.readline(MAX_HEADER_BYTES):
+    while line := stream.readline(PIECE_SIZE):
         if not line.strip():
             continue
         if not line.startswith(b"WARC/"):
             raise ValueError(f"A record starts with {line[:40]!r}")
-        headers = _fields(_head(stream, MAX_HEADER_BYTES))
+        headers = _fields(takewhile(bytes.strip, iter(stream.readline, b"")))
         if not headers.get("content-length", "").isdecimal():
             raise ValueError("A record does not state its length")
         size = int(headers["content-length"])
         if headers.get("content-type", "").startswith("application/http"):
-            size -= sum(map(len, _head(stream, min(size, MAX_HEADER_BYTES))))
+            size -= _skip_http_head(stream, size)
         yield from _payload(stream, headers, size, chunk_size)
 
 
@@ -81,16 +81,18 @@ def _spellings(digest) -> Iterator[str]:
     yield base64.b32encode(digest.digest()).decode().lower().rstrip("=")
 
 
-def _head(stream: BinaryIO, limit: int) -> list[bytes]:
-    """The lines up to and including the first blank one, within ``limit`` bytes."""
-    lines = []
-    while limit and (line := stream.readline(limit)):
-        lines.append(line)
-        limit = limit - len(line) if line.strip() else 0
-    return lines
+def _skip_http_head(stream: BinaryIO, block_size: int) -> int:
+    """Read, piece by piece, past the block's first blank line; return the bytes read."""
+    skipped, at_line_start = 0, True
+    while piece := stream.readline(min(block_size - skipped, PIECE_SIZE)):
+        skipped += len(piece)
+        if at_line_start and piece in (CRLF, b"\n"):
+            break
+        at_line_start = piece.endswith(b"\n")
+    return skipped
 
 
-def _fields(lines: list[bytes]) -> dict[str, str]:
+def _fields(lines: Iterable[bytes]) -> dict[str, str]:
     unfolded = b"".join(lines).replace(CRLF + b" ", b" ").replace(CRLF + b"\t", b" ")
     parts = (line.partition(":") for line in unfolded.decode(errors="replace").split("\n"))
     return {name.strip().lower(): value.strip() for name, colon, value in parts if colon}

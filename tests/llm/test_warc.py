@@ -45,6 +45,28 @@ def test_revisits_and_odd_rows_over_many_segments_and_files(spark, tmp_path):
     assert segments.count() > len(list((tmp_path / "a b").glob("*.warc.gz"))) > 3
 
 
+def test_the_query_equals_plain_python_whatever_the_length_of_a_url(spark, tmp_path):
+    htmls = [None, "short", "short", *(passage(number % 4, 30) for number in range(12))]
+    rows = [(90 - at, f"http://a.example/{at}", html) for at, html in enumerate(htmls)]
+    rows.append((1, "http://a.example/" + "x" * 1_200_000, htmls[-1]))
+    pages(spark, rows).write.parquet(str(tmp_path / "pages.parquet"))
+    firsts, expected = {}, []
+    for page_id, _, html in sorted(rows):
+        payload = (html or "").encode()
+        first = firsts.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), sha256(payload).hexdigest(), *kind))
+    assert rows_of(queries.warc_round_trip(spark, str(tmp_path))) == expected
+
+
+@pytest.mark.parametrize("line_bytes", [2**20 - 1, 2**20, 3 * 2**20 + 5])
+def test_an_overlong_http_header_stays_out_of_the_payload(line_bytes):
+    packed, head = io.BytesIO(), b"HTTP/1.1 200 OK\r\n" + b"X: ".ljust(line_bytes) + b"\r\n\r\n"
+    write_record(packed, {"Content-Type": "application/http"}, head, b"body")
+    (chunk,) = read_chunks(gzip.open(io.BytesIO(packed.getvalue())), 2**16)
+    assert chunk.data == b"body"
+
+
 def test_chunks_join_to_the_payload_and_carry_its_running_digest(spark, tmp_path):
     payload = f"é{passage(1, 500)}".encode()
     segments = warc.write_archives(pages(spark, [(1, None, payload.decode())]), tmp_path)
