@@ -1,10 +1,11 @@
 """The wording by which common licenses are recognised, under their SPDX identifiers."""
 
+from importlib.resources import files
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a license. A match must hold every word of the ``decisive`` phrases.
+    """One wording of a license. A match must hold each ``decisive`` phrase word for word.
 
     The ``grant`` is a part of the text that is enough to name the license if the rest is missing.
     """
@@ -18,10 +19,23 @@ class Template(NamedTuple):
 GNU_NAMES = {
     "GPL-2.0": ("GNU General Public License", "2"),
     "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
     "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
     "LGPL-3.0": ("GNU Lesser General Public License", "3"),
     "AGPL-3.0": ("GNU Affero General Public License", "3"),
 }
+# The licenses whose full texts lie in ``license_texts``, with the titles that tell them apart.
+FULL_TEXT_TITLES = {
+    "Apache-2.0": "Apache License Version 2.0",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "GPL-2.0": "GNU GENERAL PUBLIC LICENSE Version 2",
+    "GPL-3.0": "GNU GENERAL PUBLIC LICENSE Version 3",
+    "LGPL-2.0": "GNU LIBRARY GENERAL PUBLIC LICENSE Version 2",
+    "LGPL-2.1": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1",
+    "LGPL-3.0": "GNU LESSER GENERAL PUBLIC LICENSE Version 3",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+}
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 COMMONS_TERMS = {
     "BY": "Attribution",
     "NC": "NonCommercial",
@@ -120,7 +134,15 @@ def _whole(license: str, grant: str, *rest: str, decisive: tuple[str, ...] = ())
     return Template(license, " ".join([grant, *rest]), decisive, grant)
 
 
+def _full_text(license: str, title: str) -> Template:
+    """Copies often leave out the appendix that follows the terms, so those are the grant."""
+    text = (files(__package__) / "license_texts" / f"{license}.txt").read_text(encoding="utf-8")
+    text = text.strip().rstrip(".!>")
+    return Template(license, text, (title,), text.partition(END_OF_TERMS)[0])
+
+
 TEMPLATES = (
+    *(_full_text(license, title) for license, title in FULL_TEXT_TITLES.items()),
     _whole("MIT", MIT, NO_WARRANTY.format("AUTHORS OR COPYRIGHT HOLDERS")),
     _whole("ISC", ISC, ISC_WARRANTY),
     _whole("BSD-2-Clause", BSD_TWO_CLAUSES, BSD_WARRANTY),

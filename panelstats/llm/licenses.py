@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from panelstats.llm.batches import map_slices, strings
 from panelstats.llm.license_templates import TEMPLATES, Template
-from panelstats.llm.words import Words, alphanumeric, sliding
+from panelstats.llm.words import Words, alphanumeric, counting_up, sliding
 
 GRAM = 3
 WINNOW_WINDOW = 4
@@ -29,6 +29,7 @@ MIN_FINGERPRINT_SHARE = 0.2
 MAX_TEMPLATE_WORDS = 1_000_000
 MATCH, MISMATCH, GAP = 2, -1, -1
 SIEVE_SIZE = 2**20
+POSTING = np.dtype([("fingerprint", np.uint64), ("template", int), ("position", int)])
 
 
 class Match(NamedTuple):
@@ -53,7 +54,8 @@ def scan_licenses(
     ``min_coverage`` must be reached in the template or in its grant, so a license that is cut off
     is still named, with the coverage of what is left.
 
-    A null or empty text has no matches. Texts are read whole, and each row on its own.
+    A null or empty text has no matches. Texts are read whole, and each row on its own. An empty
+    table stays empty.
     """
     index = TemplateIndex(templates)
 
@@ -78,48 +80,63 @@ class TemplateIndex:
             raise ValueError(f"Templates need {GRAM} words each, and at most {MAX_TEMPLATE_WORDS}")
         self.licenses = [template.license for template in templates]
         self.words, self.decisive, self.grants, self.fingerprints = [], [], [], []
-        self.postings = defaultdict(list)
+        postings = []
         for number, template in enumerate(templates):
             own = slice(*words.bounds[number : number + 2])
             chosen = winnow(sliding(words.hashes[own], GRAM)[: 1 - GRAM])
-            for fingerprint, position in chosen:
-                self.postings[fingerprint].append((number, position))
-            self.words.append(words.hashes[own].tolist())
-            self.decisive.append(_words_of(template.decisive, template, words.start[own]))
-            grant = _words_of([template.grant or template.text], template, words.start[own])
+            postings += ((fingerprint, number, position) for fingerprint, position in chosen)
+            phrases = [template.grant or template.text, *template.decisive]
+            grant, *decisive = (_words_of(part, template, words.start[own]) for part in phrases)
+            self.words.append(words.hashes[own])
+            self.decisive.append(decisive)
             self.grants.append(grant)
             self.fingerprints.append(sum(position in grant for _, position in chosen))
+        self.postings = np.array(sorted(postings), POSTING)
         self.sieve = np.zeros(SIEVE_SIZE, bool)
-        self.sieve[[fingerprint % SIEVE_SIZE for fingerprint in self.postings]] = True
+        self.sieve[self.postings["fingerprint"] % SIEVE_SIZE] = True
 
     def matches(self, words: Words, min_coverage: float) -> Iterator[tuple[int, Match]]:
         """The candidates that align well enough, each with the number of its text."""
         for row, number, hits in self._candidates(words):
-            template, diagonals = self.words[number], [at - position for at, position in hits]
-            slack = _slack(len(template))
-            low, high = min(diagonals) - slack, max(diagonals) + slack
-            first = max(low, words.bounds[row])
-            text = words.hashes[first : min(high + len(template), words.bounds[row + 1])].tolist()
-            score, equal = align(template, text, low - first, high - first)
-            coverage = len(equal) / len(template)
-            granted = len(self.grants[number] & equal.keys()) / len(self.grants[number])
-            if max(coverage, granted) >= min_coverage and self.decisive[number] <= equal.keys():
-                start, end = first + min(equal.values()), first + max(equal.values())
-                span = int(words.start[start]), int(words.end[end])
-                yield row, Match(*span, self.licenses[number], coverage, score)
+            diagonals, slack = [at - place for at, place in hits], _slack(len(self.words[number]))
+            band = min(diagonals) - slack, max(diagonals) + slack
+            if match := self.judge(words, row, number, band, min_coverage):
+                yield row, match
+
+    def judge(
+        self, words: Words, row: int, number: int, band: tuple[int, int], min_coverage: float
+    ) -> Match | None:
+        """Align a template with a text, its first word facing one of the words in the band."""
+        template, grant, (low, high) = self.words[number], self.grants[number], band
+        first = max(low, words.bounds[row])
+        text = words.hashes[first : min(high + len(template), words.bounds[row + 1])]
+        score, equal = align(template, text, low - first, high - first)
+        coverage, granted = len(equal) / len(template), len(equal.keys() & grant) / len(grant)
+        if max(coverage, granted) < min_coverage:
+            return None
+        if not all(_is_unbroken(phrase, equal) for phrase in self.decisive[number]):
+            return None
+        start, end = first + min(equal.values()), first + max(equal.values())
+        span = int(words.start[start]), int(words.end[end])
+        return Match(*span, self.licenses[number], coverage, score)
 
     def _candidates(self, words: Words) -> Iterator[tuple[int, int, list[tuple[int, int]]]]:
         grams = sliding(words.hashes, GRAM)
         sieved = self.sieve.take((grams & SIEVE_SIZE - 1).view(np.int64))
-        places = np.flatnonzero(sieved & (words.left >= GRAM))
-        hits = sorted(
-            (row, number, at, position)
-            for row, at, gram in zip(words.row[places].tolist(), places.tolist(), grams[places])
-            for number, position in self.postings.get(int(gram), ())
-        )
-        for (row, number), own in groupby(hits, key=lambda hit: hit[:2]):
-            for run in _runs([hit[2:] for hit in own], len(self.words[number])):
-                if len(run) >= MIN_FINGERPRINT_SHARE * self.fingerprints[number]:
+        at = np.flatnonzero(sieved & (words.left >= GRAM))
+        known = self.postings["fingerprint"]
+        low, high = (known.searchsorted(grams[at], side) for side in ("left", "right"))
+        found = self.postings[np.repeat(low, high - low) + counting_up(high - low)]
+        at, needed = np.repeat(at, high - low), MIN_FINGERPRINT_SHARE * np.array(self.fingerprints)
+        # Most texts share a few phrases with a long license, too few to be worth grouping.
+        pairs = words.row[at] * len(self.words) + found["template"]
+        _, own, counts = np.unique(pairs, return_inverse=True, return_counts=True)
+        enough = counts[own] >= needed[found["template"]]
+        hits = sorted(np.column_stack([pairs, at, found["position"]])[enough].tolist())
+        for pair, own in groupby(hits, key=lambda hit: hit[0]):
+            row, number = divmod(pair, len(self.words))
+            for run in _runs([hit[1:] for hit in own], len(self.words[number])):
+                if len(run) >= needed[number]:
                     yield row, number, run
 
 
@@ -130,26 +147,38 @@ def winnow(grams: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(grams[positions].tolist(), positions.tolist()))
 
 
-def align(template: list, text: list, low: int, high: int) -> tuple[int, dict[int, int]]:
+def align(template: Sequence, text: Sequence, low: int, high: int) -> tuple[int, dict[int, int]]:
     """The best local alignment in which word i of the template faces words i + low to i + high.
 
     Returns its score, and for each matched word of the template its place in the text.
     """
-    scores, best = defaultdict(int), (0, -1, -1)
+    text, width = np.asarray(text), high - low + 1
+    # Word i of the template against word j of the text is cell [i + 1, j - i - low + 1].
+    scores, gaps = np.zeros((len(template) + 1, width + 2), np.int32), GAP * np.arange(width)
     for i, word in enumerate(template):
-        for j in range(max(i + low, 0), min(i + high + 1, len(text))):
-            faced = scores[i - 1, j - 1] + (MATCH if word == text[j] else MISMATCH)
-            scores[i, j] = score = max(faced, scores[i - 1, j] + GAP, scores[i, j - 1] + GAP, 0)
-            if score > best[0]:
-                best = score, i, j
-    (score, i, j), equal = best, {}
-    while scores[i, j]:
-        if scores[i, j] == scores[i - 1, j - 1] + (MATCH if template[i] == text[j] else MISMATCH):
+        first, last = max(-i - low, 0), min(len(text) - i - low, width)
+        if first < last:
+            faced = np.where(text[i + low + first : i + low + last] == word, MATCH, MISMATCH)
+            above = scores[i, first + 1 : last + 2]
+            entered, ramp = np.maximum(above[:-1] + faced, above[1:] + GAP), gaps[first:last]
+            onward = np.maximum.accumulate(np.maximum(entered, 0) - ramp) + ramp
+            scores[i + 1, first + 1 : last + 1] = onward
+    (row, column), equal = divmod(int(scores.argmax()), width + 2), {}
+    while score := scores.item(row, column):
+        i, j = row - 1, row + column + low - 2
+        if score == scores.item(i, column) + (MATCH if template[i] == text[j] else MISMATCH):
             equal |= {i: j} if template[i] == text[j] else {}
-            i, j = i - 1, j - 1
+            row = i
+        elif score == scores.item(i, column + 1) + GAP:
+            row, column = i, column + 1
         else:
-            i, j = (i - 1, j) if scores[i, j] == scores[i - 1, j] + GAP else (i, j - 1)
-    return score, equal
+            column -= 1
+    return int(scores.max()), equal
+
+
+def _is_unbroken(phrase: range, equal: dict[int, int]) -> bool:
+    """Whether all these words of the template are matched, with nothing inserted among them."""
+    return equal.keys() >= set(phrase) and equal[phrase[-1]] - equal[phrase[0]] < len(phrase)
 
 
 def _slack(template_words: int) -> int:
@@ -158,26 +187,32 @@ def _slack(template_words: int) -> int:
 
 
 def _runs(hits: list[tuple[int, int]], template_words: int) -> list[list[tuple[int, int]]]:
-    """Group (text position, template position) hits into runs that advance through both."""
-    runs, unfinished = [], []
+    """Group (text position, template position) hits into runs that advance through both.
+
+    A hit joins the longest run that it fits. Runs are filed by the diagonal of their last hit.
+    """
+    runs, lanes, slack = [], defaultdict(set), _slack(template_words)
+
+    def fits(run: int) -> bool:
+        in_text, in_template = at - runs[run][-1][0], position - runs[run][-1][1]
+        return in_text > 0 and in_template > 0 and abs(in_text - in_template) <= slack
+
     for at, position in hits:
-        unfinished = [run for run in unfinished if at - run[-1][0] <= template_words]
-        for run in unfinished:
-            in_text, in_template = at - run[-1][0], position - run[-1][1]
-            in_step = abs(in_text - in_template) <= _slack(template_words)
-            if in_text > 0 and in_template > 0 and in_step:
-                run.append((at, position))
-                break
+        lane = (at - position) // (slack + 1)
+        near = {run: other for other in (lane - 1, lane, lane + 1) for run in lanes[other]}
+        chosen = max(filter(fits, near), key=lambda run: len(runs[run]), default=len(runs))
+        if chosen in near:
+            lanes[near[chosen]].remove(chosen)
         else:
-            runs.append([(at, position)])
-            unfinished.append(runs[-1])
+            runs.append([])
+        runs[chosen].append((at, position))
+        lanes[lane].add(chosen)
     return runs
 
 
-def _words_of(phrases: Sequence[str], template: Template, starts: np.ndarray) -> set[int]:
-    text, *phrases = (" ".join(part.split()) for part in (template.text, *phrases))
-    bounds = ((text.index(words), text.index(words) + len(words)) for words in phrases)
-    return {word for span in bounds for word in range(*np.searchsorted(starts, span))}
+def _words_of(phrase: str, template: Template, starts: np.ndarray) -> range:
+    text, phrase = (" ".join(part.split()) for part in (template.text, phrase))
+    return range(*np.searchsorted(starts, [text.index(phrase), text.index(phrase) + len(phrase)]))
 
 
 def _without_rivals(matches: list[Match]) -> list[Match]:

@@ -1,5 +1,6 @@
 """License scans, against a full alignment and against known statements."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,8 @@ from hypothesis import strategies as st
 from panelstats.llm import license_templates as wording
 from panelstats.llm import queries
 from panelstats.llm.license_templates import TEMPLATES, Template
-from panelstats.llm.licenses import WINNOW_WINDOW, align, scan_licenses, winnow
+from panelstats.llm.licenses import WINNOW_WINDOW, TemplateIndex, align, scan_licenses, winnow
+from panelstats.llm.words import Words, alphanumeric
 from tests.llm.corpora import documents, odd_rows, passage, sample_rows
 from tests.support import physical_plan, rows_of, sample_dir
 
@@ -22,6 +24,7 @@ STATEMENTS = {
     "Apache-2.0": "under the Apache License, Version 2.0",
 }
 WORDS = st.lists(st.integers(0, 3), max_size=15)
+FULL_TEXTS = {each.license: each.text for each in TEMPLATES[: len(wording.FULL_TEXT_TITLES)]}
 
 
 def matches_of(spark, *texts: str, **settings) -> list[list]:
@@ -97,6 +100,47 @@ def test_versions_variants_and_repeats_are_told_apart(spark):
     assert [[match.license for match in own] for own in found] == list(texts.values())
 
 
+def test_full_texts_are_named_without_their_appendix_and_within_comments(spark):
+    commented = [text.replace("\n", "\n * ") for text in FULL_TEXTS.values()]
+    texts = [text.partition(wording.END_OF_TERMS)[0] for text in commented]
+    for name, text, (match,) in zip(FULL_TEXTS, texts, matches_of(spark, *texts), strict=True):
+        assert match.license == name and match.end - match.start > 0.99 * len(text)
+
+
+def test_a_word_inserted_in_a_name_makes_it_another_license(spark):
+    notices = (f"GNU {kind} General Public License" for kind in ("Library", "Greater"))
+    texts = [wording.GNU.format(name, "2") for name in notices]
+    texts.append(FULL_TEXTS["GPL-3.0"].upper().replace("GNU GENERAL", "GNU AFFERO GENERAL"))
+    found = [[match.license for match in own] for own in matches_of(spark, *texts)]
+    assert found == [["LGPL-2.0"], [], ["AGPL-3.0"]]
+
+
+def test_of_equal_matches_the_first_name_stays(spark):
+    twins = [Template(name, passage(1, 30)) for name in ("B", "A")]
+    ((match,),) = matches_of(spark, passage(1, 30), templates=twins)
+    assert match.license == "A"
+
+
+def test_the_query_against_aligning_every_template_without_a_band(spark, tmp_path):
+    draw, index, texts = random.Random(4), TemplateIndex(TEMPLATES), []
+    for template in draw.choices([each for each in TEMPLATES if 99 < len(each.text) < 9999], k=120):
+        edits = ([[word], [], ["other"], [word, "more"]] for word in template.text.split())
+        kept = (draw.choices(choices, [92, 2, 4, 2])[0] for choices in edits)
+        texts.append(" ".join([passage(len(texts), 9), *(word for some in kept for word in some)]))
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    agreed = []
+    for doc_id, licenses, _ in queries.license_scan(spark, str(tmp_path)).collect():
+        words = Words([texts[doc_id]], alphanumeric)
+        size = len(words.hashes)
+        fitting = (number for number, grant in enumerate(index.grants) if 0.8 * len(grant) <= size)
+        judged = (index.judge(words, 0, n, (-len(index.words[n]), size), 0.8) for n in fitting)
+        accepted = sorted(filter(None, judged), key=lambda match: -match.score)
+        assert set(licenses) <= {match.license for match in accepted}
+        agreed += [best.license in licenses for best in accepted[:1]]
+    print("RECALL", sum(agreed), len(agreed))
+    assert len(agreed) > 80 and np.mean(agreed) >= 0.97
+
+
 def test_the_query_finds_every_statement_without_a_shuffle(spark):
     result = queries.license_scan(spark, sample_dir("sf0.01"))
     texts = dict(sample_rows("documents", "doc_id", "text", scale="sf0.01"))
