@@ -28,6 +28,7 @@ BUCKETS = 2**BUCKET_BITS
 SMOOTHING = 0.1 / BUCKETS
 MAX_LANGUAGES = 256
 CALIBRATION_DOCS = 2_000
+MOST_CALIBRATION_SHARE = 0.25
 MIN_GAP = 0.5
 
 
@@ -76,30 +77,39 @@ def codewords(count: int) -> np.ndarray:
     return np.where(np.bitwise_count(rows[:, None] & splits) % 2, 1, -1)
 
 
-def fit_languages(docs: DataFrame, calibration_docs: int = CALIBRATION_DOCS) -> LanguageModel:
+def fit_languages(
+    docs: DataFrame, calibration_docs: int = CALIBRATION_DOCS, max_languages: int = MAX_LANGUAGES
+) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows without a label or without a letter teach nothing.
 
     N-grams are counted over all rows, and languages weigh the same however much text they have.
     Only the classifiers' reliability is measured on a sample, drawn by hash, of about
-    ``calibration_docs`` rows per language. More than ``MAX_LANGUAGES`` labels are refused.
+    ``calibration_docs`` rows per language and a quarter of them at most. For that trial they are
+    fitted without the sample. More than ``max_languages`` labels are refused, as the model grows
+    with their number. An empty table gives a model of no language.
     """
     labelled = docs.select("text", F.col("lang").cast("string")).dropna()
-    sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise UnusableInputError(f"There are more than {MAX_LANGUAGES} distinct language labels")
+    sizes = dict(labelled.groupBy("lang").count().limit(max_languages + 1).collect())
+    if len(sizes) > max_languages:
+        raise UnusableInputError(f"There are more than {max_languages} distinct language labels")
+    rates = {lang: min(calibration_docs / n, MOST_CALIBRATION_SHARE) for lang, n in sizes.items()}
+    draw = F.pmod(F.xxhash64("text"), F.lit(2**40)) / 2**40
+    labelled = labelled.withColumn("sampled", draw < (_by_language(rates) if rates else 0))
     with ScratchFolder(docs.sparkSession) as scratch:
-        schema = "lang string, bucket int, n long"
-        tallies = map_slices(labelled, _tally, schema, ["text", "lang"])
-        counts = scratch.hold(tallies.groupBy("lang", "bucket").agg(F.sum("n").alias("n")))
-        totals = dict(sorted(counts.groupBy("lang").agg(F.sum("n")).collect()))
-        code = codewords(len(totals))
-        weights = _log_odds(counts, totals, code)
-    model = LanguageModel(tuple(totals), code, weights, np.ones(code.shape))
-    if len(totals) < 2:
-        return model
-    rate = _by_language({lang: calibration_docs / sizes[lang] for lang in totals})
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(2**40)) < rate * 2**40)
-    return replace(model, reliability=_reliability(sample, model))
+        schema = "lang string, bucket int, n long, unsampled long"
+        tallies = map_slices(labelled, _tally, schema, ["text", "lang", "sampled"])
+        sums = (F.sum(name).alias(name) for name in ("n", "unsampled"))
+        counts = scratch.hold(tallies.groupBy("lang", "bucket").agg(*sums))
+        totals = sorted(counts.groupBy("lang").sum("n", "unsampled").collect())
+        languages, code = tuple(row.lang for row in totals), codewords(len(totals))
+        weights = _log_odds(counts, {lang: n for lang, n, _ in totals}, code)
+        model = LanguageModel(languages, code, weights, np.ones(code.shape))
+        if len(languages) < 2:
+            return model
+        others = counts.withColumn("n", F.col("unsampled"))
+        trial_weights = _log_odds(others, {lang: n or 1 for lang, _, n in totals}, code)
+    reliability = _reliability(labelled.where("sampled"), replace(model, weights=trial_weights))
+    return replace(model, reliability=reliability)
 
 
 def identify_languages(
@@ -114,7 +124,7 @@ def identify_languages(
     distances. A text is ambiguous if the runner-up is less than ``min_gap`` further away; exact
     ties go to the first label in sort order. A text that is null or has no letter is ``und`` with
     score 0. Both kinds are rejected. A model that learned no language calls every text ``und``,
-    but rejects only those without a letter.
+    but rejects only those without a letter. An empty table stays empty.
     """
 
     def work(batch: pa.RecordBatch) -> dict:
@@ -151,12 +161,18 @@ def _gram_buckets(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
 def _tally(batch: pa.RecordBatch) -> dict:
     labels, buckets, counts = batch["lang"].unique(), [], []
     for label in labels:
-        texts = strings(batch["text"].filter(pc.equal(batch["lang"], label)))
-        tally = np.bincount(_gram_buckets(texts)[0])
-        buckets.append(np.flatnonzero(tally))
-        counts.append(tally[buckets[-1]])
-    owners = labels.take(np.repeat(np.arange(len(labels)), [len(found) for found in buckets]))
-    return {"lang": owners, "bucket": np.concatenate(buckets), "n": np.concatenate(counts)}
+        own = batch.filter(pc.equal(batch["lang"], label))
+        sides = (own["text"].filter(pc.equal(own["sampled"], side)) for side in (False, True))
+        tallies = [np.bincount(_gram_buckets(strings(s))[0], minlength=BUCKETS) for s in sides]
+        buckets.append(np.flatnonzero(sum(tallies)))
+        counts.append([tally[buckets[-1]] for tally in tallies])
+    unsampled, sampled = np.hstack(counts)
+    return {
+        "lang": labels.take(np.repeat(np.arange(len(labels)), [len(found) for found in buckets])),
+        "bucket": np.concatenate(buckets),
+        "n": unsampled + sampled,
+        "unsampled": unsampled,
+    }
 
 
 def _by_language(values: dict):
