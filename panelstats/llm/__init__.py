@@ -1,8 +1,8 @@
 """Operators that prepare a text corpus for training language models.
 
-Each takes a DataFrame, reads only the columns that it names and ignores all others, so extra
-columns never clash with its own. Functions of this package travel to executors by value, which
-therefore need no copy of the library.
+Each takes a DataFrame and reads only the columns that it names. Those listed in ``keep`` come back
+unchanged, whatever they are called, unless a result has the same name and replaces them. Functions
+of this package travel to executors by value, which therefore need no copy of the library.
 """
 
 import sys

@@ -7,12 +7,19 @@ one by one. Words are runs of letters and digits, so neither case nor punctuatio
 The scan shuffles no text. A Bloom filter of the benchmark's seeds, bounded in size, cuts out the
 few regions around possible hits, and equal regions are verified once. A filter that is too small
 for its benchmark lets more regions through, but changes no result.
+
+Items often share words, such as a prompt. The items that have a seed in common form one *passage*,
+whose wording is the words on which they all agree. A hit is compared with that wording once, so a
+document that quotes a prompt is not paired with each of its items. Only where the wording falls
+short are single items compared: those that have one more word of the document in the right place.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +28,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelstats.llm.batches import SOURCE_ROW, map_slices, strings
-from panelstats.llm.joins import DOCUMENT_KEY, attach, join_salted, keyed
+from panelstats.llm.carried import Carried
+from panelstats.llm.joins import DOCUMENT_KEY, attach, join_salted, keyed, with_summary
 from panelstats.llm.words import Words, alphanumeric, mix
 from panelstats.sources.scratch import ScratchFolder, materialize
 
 MAX_FILTER_BLOCKS = 2**22
 FILTER_BITS_PER_SEED = 5
-PASSAGE = "words array<long>, seeds array<struct<seed:long, at:int>>"
+STRETCH = "words array<long>, seeds array<struct<seed:long, at:int>>"
+
+Hold = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -64,91 +74,160 @@ class Overlap:
             yield at, mix(hashes[at])
 
 
+class Findings(NamedTuple):
+    """Two stored tables: the documents with ``overlaps``, and the items of their passages.
+
+    An overlap has the word numbers ``start`` and ``end`` in the document, the number of ``matched``
+    words, and the ``passage``, with the smallest ``item_id`` among its ``n_items`` rows of the
+    benchmark. ``members`` has a row for each ``passage`` and ``item_id``.
+    """
+
+    documents: DataFrame
+    members: DataFrame
+
+
 def flag_contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
     overlap: Overlap = Overlap(),
     keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """Each row's ``keep`` columns, ``contaminated`` and ``overlaps``, as in ``find_overlaps``.
+    """Each row's ``keep`` columns, ``contaminated`` and ``overlaps``, as in ``Findings``.
 
     Null and empty texts, on either side, overlap nothing. Ids may be null or repeated, repeated
-    rows get equal results, and with an empty benchmark all rows are clean. Texts are read whole.
+    rows get equal results, and with an empty benchmark all rows are clean. Texts are read whole,
+    and an empty table stays empty.
     """
-    carried = [name for name in keep if name.lower() not in ("contaminated", "overlaps")]
-    rows = keyed(docs, carried).select(*dict.fromkeys([*DOCUMENT_KEY, *carried]))
-    return attach(rows, find_overlaps(docs, benchmark, overlap), sparse=True).select(
-        *carried,
-        F.col("overlaps").isNotNull().alias("contaminated"),
-        F.coalesce("overlaps", F.array()).alias("overlaps"),
-    )
+    carried = Carried(keep, made=["contaminated", "overlaps"])
+    rows = keyed(docs, carried.columns()).drop("text")
+    found = attach(rows, find_overlaps(docs, benchmark, overlap).documents, sparse=True)
+    found = found.withColumn("overlaps", F.coalesce("overlaps", F.array()))
+    return carried.result(found.withColumn("contaminated", F.size("overlaps") > 0))
 
 
-def find_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """A stored table of the documents that overlap a row of ``benchmark`` (``item_id``, ``text``).
+def find_overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> Findings:
+    """Which documents overlap which rows of ``benchmark`` (``item_id``, ``text``), and where."""
+    with ExitStack() as folders:
 
-    ``overlaps`` has an entry for each alignment with an item: the word numbers ``start`` and
-    ``end`` in the document, ``item_id``, and the number of ``matched`` words. Items with equal
-    words are reported once, under their smallest id.
-    """
-    spark = docs.sparkSession
-    with (
-        ScratchFolder(spark) as known,
-        ScratchFolder(spark) as cut,
-        ScratchFolder(spark) as scratch,
-    ):
-        work = partial(_whole_passages, overlap=overlap)
-        items = map_slices(benchmark, work, f"item binary, {PASSAGE}", keep=["item_id"])
-        items = known.hold(_distinct(items, "item", F.min("item_id").alias("item_id")))
+        def hold(rows: DataFrame) -> DataFrame:
+            return folders.enter_context(ScratchFolder(docs.sparkSession)).hold(rows)
+
+        work = partial(_whole_items, overlap=overlap)
+        listed = hold(map_slices(benchmark, work, f"item binary, {STRETCH}", keep=["item_id"]))
+        copies = F.min("item_id").alias("item_id"), F.count("*").alias("n_items")
+        items = hold(_distinct(listed, "item", *copies))
         work = partial(_regions, overlap=overlap, bloom=_bloom_filter(items))
-        schema = f"region binary, origin int, {PASSAGE}"
-        regions = cut.hold(map_slices(keyed(docs), work, schema, keep=DOCUMENT_KEY))
-        verified = _verify(_distinct(regions, "region"), items, overlap, scratch)
+        schema = f"region binary, origin int, {STRETCH}"
+        regions = hold(map_slices(keyed(docs), work, schema, keep=DOCUMENT_KEY))
+        verified, members = _verify(hold(_distinct(regions, "region")), items, overlap, hold)
         placed = join_salted(regions.drop("words", "seeds"), verified, ["region"], DOCUMENT_KEY)
         bounds = ((F.col("origin") + F.col(name)).alias(name) for name in ("start", "end"))
-        entries = F.sort_array(F.collect_set(F.struct(*bounds, "item_id", "matched")))
-        return materialize(placed.groupBy(*DOCUMENT_KEY).agg(entries.alias("overlaps")))
+        entries = F.collect_set(F.struct(*bounds, "item_id", "matched", "n_items", "passage"))
+        return Findings(
+            materialize(placed.groupBy(*DOCUMENT_KEY).agg(F.sort_array(entries).alias("overlaps"))),
+            materialize(members.join(listed, "item").select("passage", "item_id")),
+        )
 
 
-def _distinct(passages: DataFrame, digest: str, *more: Column) -> DataFrame:
+def _distinct(stretches: DataFrame, digest: str, *more: Column) -> DataFrame:
     content = (F.first(name).alias(name) for name in ("words", "seeds"))
-    return passages.groupBy(digest).agg(*content, *more)
+    return stretches.groupBy(digest).agg(*content, *more)
 
 
 def _verify(
-    regions: DataFrame, items: DataFrame, overlap: Overlap, scratch: ScratchFolder
+    regions: DataFrame, items: DataFrame, overlap: Overlap, hold: Hold
+) -> tuple[DataFrame, DataFrame]:
+    """The overlaps of regions with passages, and the items of each passage."""
+    own_seeds = regions.select("region", F.inline("seeds"))
+    places = hold(_seed_places(items, own_seeds, hold))
+    passages, members, disputed = _passages(places, items, hold)
+    anchors = places.select("seed", "passage", "anchor").distinct()
+    hits = join_salted(own_seeds, anchors, ["seed"], ["region"])
+    aligned = hits.groupBy("region", "passage", F.expr("at - anchor AS shift")).agg(
+        F.greatest(F.min("at") - overlap.window, F.lit(0)).alias("low"),
+        (F.max("at") + overlap.window).alias("high"),
+    )
+    aligned = hold(aligned)
+    verified = hold(_compare(aligned, passages, regions, overlap))
+
+    fell_short = aligned.join(verified, ["region", "passage", "shift"], "left_anti")
+    near_hits = F.posexplode(F.slice("words", F.col("low") + 1, F.col("high") - F.col("low")))
+    nearby = fell_short.join(regions, "region").select("*", near_hits.alias("step", "word"))
+    nearby = nearby.selectExpr("region", "passage", "shift", "low + step - shift AS at", "word")
+    singled = join_salted(nearby, disputed, ["passage", "at", "word"], ["region"]).select(
+        "region", _sole_passage().alias("passage"), F.expr("shift - offset AS shift")
+    )
+    more = _compare(hold(singled.distinct()), passages, regions, overlap)
+    return verified.union(more).drop("shift"), members.select("passage", "item")
+
+
+def _sole_passage() -> Column:
+    """The passage that ``item`` forms alone, as ``_seed_places`` would name it."""
+    return F.xxhash64("item", F.lit(0))
+
+
+def _seed_places(items: DataFrame, wanted: DataFrame, hold: Hold) -> DataFrame:
+    """Where the items have the wanted seeds, with the ``passage`` that each seed's ``places`` form.
+
+    A passage's words are numbered as in the item that has the seed earliest, at ``anchor``. In the
+    other items they stand ``offset`` words later.
+    """
+    seeds = items.select("item", F.inline("seeds"))
+    seeds = seeds.join(wanted.select("seed").distinct(), "seed", "left_semi")
+    spread = {"anchor": F.min("at"), "places": F.count("*")}
+    places = hold(with_summary(seeds, ["seed"], spread, ["item"]))
+    places = places.withColumn("offset", F.col("at") - F.col("anchor"))
+    passage = {"passage": F.bit_xor(F.xxhash64("item", "offset"))}
+    return with_summary(places, ["seed"], passage, ["item"])
+
+
+def _passages(places: DataFrame, items: DataFrame, hold: Hold) -> tuple[DataFrame, ...]:
+    """Each passage with its ``wording``; its items; and their words on which they disagree."""
+    shared = places.where("places > 1").select("passage", "places", "item", "offset").distinct()
+    shared = hold(shared.join(items.drop("seeds"), "item"))
+    words = shared.select("*", F.posexplode("words").alias("position", "word"))
+    words = words.withColumn("at", F.col("position") - F.col("offset"))
+    agreed = words.groupBy("passage", "places", "at", "word").count().where("count = places")
+    disputed = words.join(agreed, ["passage", "at"], "left_anti")
+
+    sole = items.withColumn("passage", _sole_passage())
+    whole = F.transform("words", lambda word, at: F.struct(at.alias("at"), word.alias("word")))
+    wording = F.sort_array(F.collect_list(F.struct("at", "word"))).alias("wording")
+    wordings = agreed.groupBy("passage").agg(wording).union(sole.select("passage", whole))
+    listed = ["passage", "item", "item_id", "n_items"]
+    members = shared.select(listed).distinct().union(sole.select(listed))
+    sizes = members.groupBy("passage").agg(
+        F.min("item_id").alias("item_id"), F.sum("n_items").alias("n_items")
+    )
+    passages = hold(wordings.join(sizes, "passage"))
+    return passages, members, disputed.select("passage", "at", "word", "item", "offset")
+
+
+def _compare(
+    aligned: DataFrame, passages: DataFrame, regions: DataFrame, overlap: Overlap
 ) -> DataFrame:
-    """Join the seeds, and compare the words of each region and item that a seed aligns."""
-    own_seeds = scratch.hold(regions.select("region", F.inline("seeds")))
-    item_seeds = items.select("item", F.inline("seeds")).withColumnRenamed("at", "item_at")
-    hits = join_salted(own_seeds, item_seeds, ["seed"], ["region"])
-    aligned = hits.select("region", "item", F.expr("at - item_at AS shift")).distinct()
-    pairs = scratch.hold(aligned.groupBy("region", "item").agg(F.collect_list("shift").alias("by")))
-    item_words = items.select("item", "item_id", F.col("words").alias("item_words"))
-    pairs = join_salted(pairs, item_words, ["item"], ["region"])
-    pairs = pairs.join(regions.select("region", "words"), "region")
+    """The alignments of a region and a passage, at a ``shift``, in which enough words are equal."""
+    pairs = aligned.groupBy("region", "passage").agg(F.collect_list("shift").alias("shifts"))
+    pairs = join_salted(pairs, passages, ["passage"], ["region"]).join(regions, "region")
 
     def equal_positions(shift: Column) -> Column:
-        def if_equal(word: Column, at: Column) -> Column:
-            return F.when(F.get("words", at + shift) == word, at + shift)
-
-        return F.array_compact(F.transform("item_words", if_equal))
+        equal = F.filter("wording", lambda own: F.get("words", own.at + shift) == own.word)
+        return F.struct(shift.alias("shift"), equal.at.alias("equal"))
 
     equal, last = F.col("equal"), overlap.matches - 1
 
     def if_dense(position: Column, rank: Column) -> Column:
         return F.when(F.get(equal, rank + last) - position < overlap.window, rank)
 
-    compared = pairs.select(
-        "region", "item_id", F.explode(F.transform("by", equal_positions)).alias("equal")
-    )
+    described = ["region", "passage", "item_id", "n_items"]
+    compared = pairs.select(*described, F.inline(F.transform("shifts", equal_positions)))
     dense = compared.withColumn("ranks", F.array_compact(F.transform(equal, if_dense)))
     low, high = F.array_min("ranks"), F.array_max("ranks") + last
     return dense.where(F.size("ranks") > 0).select(
-        "region",
-        "item_id",
-        equal[low].alias("start"),
-        (equal[high] + 1).alias("end"),
+        *described,
+        "shift",
+        (equal[low] + F.col("shift")).alias("start"),
+        (equal[high] + F.col("shift") + 1).alias("end"),
         (high - low + 1).alias("matched"),
     )
 
@@ -176,10 +255,10 @@ def _passing(seeds: np.ndarray, bloom: np.ndarray) -> np.ndarray:
     return at
 
 
-def _whole_passages(batch: pa.RecordBatch, overlap: Overlap) -> dict:
+def _whole_items(batch: pa.RecordBatch, overlap: Overlap) -> dict:
     words = Words(strings(batch["text"]), alphanumeric)
     at, seeds = _by_position(list(overlap.seeds(words)))
-    return _passages("item", words, words.bounds[:-1], words.bounds[1:], at, seeds)
+    return _stretches("item", words, words.bounds[:-1], words.bounds[1:], at, seeds)
 
 
 def _regions(batch: pa.RecordBatch, overlap: Overlap, bloom: np.ndarray) -> dict:
@@ -194,7 +273,7 @@ def _regions(batch: pa.RecordBatch, overlap: Overlap, bloom: np.ndarray) -> dict
     opens = low >= np.r_[0, high][:-1]
     low, high = low[opens], high[np.roll(opens, -1)]
     place = {SOURCE_ROW: words.row[low], "origin": words.position[low]}
-    return place | _passages("region", words, low, high, at, seeds)
+    return place | _stretches("region", words, low, high, at, seeds)
 
 
 def _by_position(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -203,7 +282,7 @@ def _by_position(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray
     return at[order], seeds[order]
 
 
-def _passages(
+def _stretches(
     digest: str, words: Words, low: np.ndarray, high: np.ndarray, at: np.ndarray, seeds: np.ndarray
 ) -> dict:
     """The words from each ``low`` up to its ``high``, their digest, and the seeds among them."""

@@ -19,10 +19,9 @@ SIEVE_BLOCKS = 2**20
 SIEVE_KEYS_PER_BLOCK = 32
 
 
-def keyed(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The ``DOCUMENT_KEY``, the text and the ``keep`` columns."""
-    columns = dict.fromkeys(["doc_id", "text", *keep])
-    return docs.select(*columns).withColumn("text_hash", F.xxhash64("text"))
+def keyed(docs: DataFrame, carried: Sequence[Column] = ()) -> DataFrame:
+    """The ``DOCUMENT_KEY``, the text and the ``carried`` columns."""
+    return docs.select("doc_id", "text", *carried).withColumn("text_hash", F.xxhash64("text"))
 
 
 def with_salt(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:

@@ -143,7 +143,8 @@ def encode_pieces(
     ``parity`` says that the SentencePiece library encodes each normalised word of the text alike.
     ``round_trips`` says that the ids decode to the very same text, which a model's normaliser or a
     literal ``▁`` can prevent. An empty text has no ids. A null text has null ids and 0 tokens.
-    Texts are encoded whole, without start or end tokens, and each row on its own.
+    Texts are encoded whole, without start or end tokens, and each row on its own. An empty table
+    stays empty.
     """
 
     def work(batch: pa.RecordBatch) -> dict:

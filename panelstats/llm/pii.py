@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelstats.llm.batches import SLICE_SIZE, SOURCE_ROW, map_slices, strings
+from panelstats.llm.carried import Carried
 from panelstats.llm.identifiers import CLUE, Span, canonical, find_identifiers
 from panelstats.llm.joins import DOCUMENT_KEY, attach, join_salted, keyed, with_summary
 from panelstats.sources.scratch import ScratchFolder, materialize
@@ -97,12 +98,15 @@ def sanitise(
 
     A text without an entity is unchanged, and a null text stays null, with no spans. Texts of any
     length are read whole. Ids may be null or repeated, and each repeated row counts as a document.
+    An empty table stays empty.
     """
     with _judged(docs, policy) as (_, terms):
         risky = materialize(terms.groupBy(*DOCUMENT_KEY).agg(F.collect_set("term").alias("risky")))
-    found = attach(keyed(docs, keep), risky, may_match=policy.may_mention())
+    carried = Carried(keep, made=["spans", "text"])
+    found = attach(keyed(docs, carried.columns()), risky, may_match=policy.may_mention())
     schema = "spans array<struct<kind:string, start:int, end:int>>, text string"
-    return map_slices(found, partial(_rewrite, policy=policy), schema, ["text", "risky"], keep)
+    work = partial(_rewrite, policy=policy)
+    return carried.result(map_slices(found, work, schema, ["text", "risky"], carried.aliases))
 
 
 def disclosures(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:

@@ -83,7 +83,7 @@ def judge_quality(
     A text fails the base test with fewer than 50 words, or with over half of them in three-word
     windows that it repeats. It is kept if it passes that test and every rule. A value exactly on a
     threshold passes. A null or empty text has counts and ratios of 0, and so fails. Rows are judged
-    whole and one by one, so repeated rows get equal verdicts.
+    whole and one by one, so repeated rows get equal verdicts. An empty table stays empty.
     """
     counts = _counts(F.coalesce(F.col("text"), F.lit("")), stop_words)
     verdict = _let(counts, lambda known: _verdict(known, rules))

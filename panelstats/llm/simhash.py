@@ -45,7 +45,7 @@ def near_duplicate_groups(
     Fingerprints link at up to ``max_distance`` differing bits, and ``component_id`` is the smallest
     id that links reach; it is null only if all those ids are. ``is_first`` marks that document, the
     text's hash breaking ties. Null and empty texts have fingerprint 0 and link like any other.
-    Repeated rows stay repeated, and texts of any length are read whole.
+    Repeated rows stay repeated, texts of any length are read whole, and an empty table stays empty.
     """
     spark = docs.sparkSession
     signed = materialize(fingerprints(keyed(docs), shingle, DOCUMENT_KEY))

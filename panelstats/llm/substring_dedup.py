@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelstats.llm.batches import SOURCE_ROW, map_slices, strings, utf8_values
+from panelstats.llm.carried import Carried
 from panelstats.llm.joins import DOCUMENT_KEY, attach, keyed, with_summary
 from panelstats.llm.words import Words, ahead, chain, counting_up, sliding, verbatim
 from panelstats.sources.scratch import ScratchFolder, materialize
@@ -41,12 +42,14 @@ def remove_repeats(
     compared unchanged. Windows are judged on the input, and texts of any length are read whole.
 
     A null or empty text has no words. Rows that share an id take nothing from each other, and nor
-    does a text from itself. A row with a null id neither loses words nor costs others any.
+    does a text from itself. A row with a null id neither loses words nor costs others any. An
+    empty table stays empty.
     """
-    found = attach(keyed(docs, keep), repeated_spans(docs, window), sparse=True)
+    carried = Carried(keep, made=["n_words", "n_removed", "removed", "text"])
+    found = attach(keyed(docs, carried.columns()), repeated_spans(docs, window), sparse=True)
     schema = "n_words long, n_removed long, removed array<struct<start:int, end:int>>, text string"
-    work = partial(_without_spans, window=window)
-    return map_slices(found, work, schema, ["text", "starts", "ends"], keep)
+    work, read = partial(_without_spans, window=window), ["text", "starts", "ends"]
+    return carried.result(map_slices(found, work, schema, read, carried.aliases))
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:

@@ -1,13 +1,15 @@
 """The five stages together. The personal data here is made up."""
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
 from panelstats.llm.pieces import PieceCodec, decode_pieces
 from panelstats.sources.scratch import materialize
 from panelstats.sources.tables import small_table
-from tests.llm.corpora import passage, prose, with_clashes
-from tests.support import rows_of
+from tests.llm.corpora import odd_rows, passage, prose, sample_rows, with_clashes
+from tests.support import rows_of, sample_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 ITEM = passage(99, 20)
@@ -47,6 +49,30 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, folder):
     assert rows_of(decoded) == [(None, long), (1, passage(1, 60)), (2, foreign), (7, masked)]
 
 
+def test_each_stage_alone_takes_the_odd_rows(spark, folder):
+    rows = odd_rows()
+    docs = with_clashes(small_table(spark, [(*row, None, None, None) for row in rows], SCHEMA))
+    *filters, tokens = (stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES)
+    identified, unique, clean, masked = (Counter(rows_of(t, "doc_id", "text")) for t in filters)
+    assert identified == Counter(row for row in rows if any(map(str.isalpha, row[1] or "")))
+    firsts = {tuple((row[1] or "").split()): row for row in reversed(rows)}
+    assert unique == Counter(firsts.values())
+    assert clean == masked == Counter(rows)
+    assert Counter(rows_of(decode_pieces(tokens, PieceCodec.load()))) == Counter(rows)
+
+
+def test_the_sample_comes_out_without_copies_leaks_or_addresses(spark):
+    texts = dict(sample_rows("documents", "doc_id", "text"))
+    tokens = corpus_pipeline.run(spark, sample_dir("sf0.001"))
+    kept = dict(rows_of(decode_pieces(tokens, PieceCodec.load())))
+    assert 0.8 * len(texts) < len(kept) == len(set(kept.values())) < len(texts)
+    assert all(text == texts[doc_id] or "[" in text for doc_id, text in kept.items())
+    before, after = ("\n".join(some.values()) for some in (texts, kept))
+    for unwanted in (["@"], [text for (text,) in sample_rows("benchmark", "text")]):
+        assert any(part in before for part in unwanted)
+        assert not any(part in after for part in unwanted)
+
+
 def test_an_empty_table_runs_through(spark, folder):
     small_table(spark, [], SCHEMA).write.parquet(f"{folder}/documents.parquet")
     corpus_pipeline.main([folder, f"{folder}/tokens"])

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from panelstats.llm import decontamination, queries
-from panelstats.llm.decontamination import Overlap, flag_contaminated
+from panelstats.llm.decontamination import Overlap, find_overlaps, flag_contaminated
 from panelstats.sources.tables import small_table
 from tests.llm.corpora import documents, odd_rows, passage, prose, sample_rows, with_clashes
 from tests.support import rows_of, sample_dir
@@ -36,22 +36,41 @@ def by_brute_force(rows: list[tuple], items: list[tuple]) -> Counter:
     return results
 
 
-def items_found(flagged) -> Counter:
-    rows = flagged.collect()
-    assert all(row.contaminated == bool(row.overlaps) for row in rows)
-    return Counter((row.doc_id, frozenset(hit.item_id for hit in row.overlaps)) for row in rows)
+@pytest.fixture
+def items_found(monkeypatch):
+    """Each flagged row's items, read through the members of the search that flagged it."""
+    searches = []
 
+    def remembering(*arguments):
+        searches.append(find_overlaps(*arguments))
+        return searches[-1]
 
-def test_the_query_on_the_sample(spark):
+    def items_of(flagged) -> Counter:
+        members, rows = defaultdict(list), flagged.collect()
+        for passage_key, item_id in rows_of(searches[-1].members):
+            members[passage_key].append(item_id)
+        assert all(row.contaminated == bool(row.overlaps) for row in rows)
+        for hit in (hit for row in rows for hit in row.overlaps):
+            assert hit.item_id in members[hit.passage] and hit.n_items == len(members[hit.passage])
+        return Counter(
+            (row.doc_id, frozenset(item for hit in row.overlaps for item in members[hit.passage]))
+            for row in rows
+        )
+
+    monkeypatch.setattr(decontamination, "find_overlaps", remembering)
+    return items_of
+
+
+def test_the_query_on_the_sample(spark, items_found):
     found = items_found(queries.benchmark_overlaps(spark, sample_dir("sf0.001")))
     rows = sample_rows("documents", "doc_id", "text")
     items = sample_rows("benchmark", "item_id", "text")
     assert found == by_brute_force(rows, items) and any(hits for _, hits in found)
 
 
-@pytest.mark.parametrize("filter_blocks", [2**22, 1])
-def test_replaced_words_and_odd_rows_with_any_filter(spark, monkeypatch, filter_blocks):
-    monkeypatch.setattr(decontamination, "MAX_FILTER_BLOCKS", filter_blocks)
+@pytest.mark.parametrize("blocks", [2**22, 1])
+def test_replaced_words_and_odd_rows_with_any_filter(spark, monkeypatch, items_found, blocks):
+    monkeypatch.setattr(decontamination, "MAX_FILTER_BLOCKS", blocks)
     draw, rows = random.Random(2), odd_rows()
     items = [(size, passage(100 + size, size)) for size in (9, 10, 13, 14, 25, 40)]
     for doc_id in range(300):
@@ -71,7 +90,33 @@ def test_an_overlap_is_located_despite_case_and_punctuation(spark):
     copy = ", ".join([*item[:6], "changed", *item[7:]]).upper()
     items = benchmark(spark, [(4, " ".join(item)), (3, " ".join(item))])
     flagged = flag_contaminated(documents(spark, [(1, f"two words: {copy}! more")]), items)
-    assert rows_of(flagged) == [(1, True, [(2, 22, 3, 19)])]
+    ((doc_id, contaminated, (hit,)),) = rows_of(flagged)
+    assert (doc_id, contaminated, hit[:4], hit.n_items) == (1, True, (2, 22, 3, 19), 2)
+
+
+def test_a_prompt_that_all_items_share_is_one_entry_per_document(spark, items_found):
+    prompt = passage(1, 12)
+    items = [(n, f"{prompt} {passage(1000 + n, 15)}") for n in range(400)]
+    rows = [(n, f"{passage(2000 + n, 5)} {prompt} {passage(3000 + n, 15)}") for n in range(400)]
+    flagged = flag_contaminated(documents(spark, rows), benchmark(spark, items))
+    assert items_found(flagged) == by_brute_force(rows, items)
+    entries = [[hit[:5] for hit in row.overlaps] for row in flagged.collect()]
+    assert entries.count([(5, 17, 0, 12, 400)]) > 200 and sum(map(len, entries)) < 800
+
+
+def test_partial_quotes_of_nested_and_repetitive_wordings(spark, items_found):
+    draw, prompts = random.Random(5), [prose(1, 9), prose(1, 12), prose(2, 3) * 4]
+
+    def filler(most: int) -> list[str]:
+        return draw.choices("abc", k=draw.randint(0, most))
+
+    def quote() -> str:
+        words = [word if draw.random() < 0.9 else "x" for word in draw.choice(prompts)]
+        return " ".join(filler(4) + words + filler(6))
+
+    items, rows = ([(number, quote()) for number in range(count)] for count in (60, 150))
+    found = items_found(flag_contaminated(documents(spark, rows), benchmark(spark, items)))
+    assert found == by_brute_force(rows, items) and len({hits for _, hits in found}) > 50
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():
