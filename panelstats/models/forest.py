@@ -1,23 +1,26 @@
 """A random forest: the mean of deep trees, each grown on its own resample with every feature.
 
-All trees grow together, a level at a time. One query finds the best split of every node of the
-level, and a join hands the nodes' rows down to their children. A grown forest is larger than its
-training data, so its splits stay in a table, and rows are scored by joining them level by level.
+All trees grow together, a level at a time. The training rows are stored once, each with its node in
+every tree (see ``descent``), and one query finds the best split of every node of the level (see
+``cuts``). A grown forest is larger than its training data, so its splits stay in a table, and rows
+are scored by descending through it in the same way.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import batched
-from typing import Self
+from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from panelstats.functions.aggregates import named
 from panelstats.functions.draws import resample_count
 from panelstats.models.base import Regressor, Training
-from panelstats.models.bins import BINS, bin_codes
+from panelstats.models.bins import bin_codes
+from panelstats.models.cuts import SPLITS, best_splits
+from panelstats.models.descent import WEIGHT, Descent, Seating
 from panelstats.models.examples import BinnedModel, binned_examples, target_unit
 from panelstats.models.features import Scaling
 from panelstats.models.linear import MeanBaseline
@@ -26,16 +29,19 @@ from panelstats.operators.joins import SALTS
 from panelstats.sources.folders import Location
 from panelstats.sources.scratch import ScratchFolder, materialize
 
-# A split sends the bins up to ``cut`` to node ``child`` of the next level, and the others to
-# ``child + 1``. A side's step is its mean minus the node's.
-SPLITS = """tree int, node bigint, feature int, cut int, child bigint,
-    left_step bigint, right_step bigint, left_rows bigint, right_rows bigint, gain double"""
-# These choose between plans with one result. While no node has more than SPARSE_NODE_ROWS, its
-# rows are shuffled rather than its bin counts. Below COUNTED_NODE_ROWS, few rows share a bin.
-SPARSE_NODE_ROWS = 16 * BINS
-COUNTED_NODE_ROWS = BINS // 2
-ROWS_PER_TASK = 250_000
-LEVELS_PER_PASS = 16
+# These choose between plans with one result. Up to SPARSE_NODE_ROWS, a node's rows are shuffled
+# rather than its sums per bin.
+SPARSE_NODE_ROWS = 2**16
+MOST_SEATS_PER_TASK = 1_500_000
+FEWEST_SEATS_PER_TASK = 200_000
+LEVELS_PER_REWRITE = 4
+
+
+class Level(NamedTuple):
+    """How many splits a level has, and the bound below which its nodes are numbered."""
+
+    splits: int
+    nodes: int
 
 
 @dataclass(frozen=True, eq=False)
@@ -45,13 +51,13 @@ class ForestModel(BinnedModel):
     scores_streams = False
     splits: Location
     trees: int
-    level_sizes: list[int]
+    levels: list[Level]
     bounds: tuple[float, float]
     importances: list[float]
 
     def size(self) -> tuple[int, int, int]:
         """The numbers of trees, splits and levels."""
-        return self.trees, sum(self.level_sizes), len(self.level_sizes)
+        return self.trees, sum(splits for splits, _ in self.levels), len(self.levels)
 
     def is_intact(self) -> bool:
         return self.splits.exists()
@@ -74,26 +80,18 @@ class ForestModel(BinnedModel):
 
     def _walk(self, distinct: DataFrame) -> DataFrame:
         """Each array of ``bins`` with the sum of the steps on its way down all the trees."""
-        with ScratchFolder(distinct.sparkSession) as scratch:
+        spark, seating = distinct.sparkSession, Seating(self.trees, SPARSE_NODE_ROWS)
+        with ScratchFolder(spark) as scratch:
             starts = scratch.hold(distinct)
-            spread = starts.repartition(_task_count(starts, starts.count() * self.trees), "bins")
-            roots = f"explode(sequence(0L, {self.trees - 1})) AS node"
-            walks = spread.selectExpr("bins", roots, "0L AS steps")
-            for depths in batched(range(len(self.level_sizes)), LEVELS_PER_PASS):
-                moved = self._descend(walks.where("node >= 0"), depths)
-                walks = scratch.hold(moved.union(walks.where("node < 0")))
-            return materialize(walks.groupBy("bins").agg(F.sum("steps").alias("total")))
-
-    def _descend(self, walks: DataFrame, depths: Sequence[int]) -> DataFrame:
-        """Move some levels down. Walks that end take a negative node, and are then added up."""
-        for depth in depths:
-            walks = walks.join(_level(self.splits, depth), "node", "left").selectExpr(
-                "bins",
-                "nvl(child + int(bins[feature] > cut), least(node, -1 - node)) AS node",
-                "steps + nvl(IF(bins[feature] > cut, right_step, left_step), 0) AS steps",
+            count = starts.count()
+            spread = starts.repartition(_task_count(spark, count * self.trees), "bins")
+            walkers = spread.withColumns(
+                {"seed": F.hash("bins"), "seats": _roots(seating, count), "steps": F.expr("0L")}
             )
-        merged = walks.groupBy("bins", F.expr("greatest(node, -1) AS node"))
-        return merged.agg(F.sum("steps").alias("steps"))
+            with Descent(walkers, seating) as descent:
+                for depth, (_, nodes) in enumerate(self.levels):
+                    descent.advance(_level(self.splits, depth), nodes)
+                return materialize(descent.rows().groupBy("bins").agg(F.sum("steps").alias("sum")))
 
     def effects(self) -> dict[str, float]:
         return dict(zip(self.scalings, self.importances))
@@ -122,13 +120,12 @@ class Forest:
             return MeanBaseline().fit(training, features)
         spark, unit = training.rows.sparkSession, target_unit(training)
         splits = ScratchFolder(spark, "forest")
-        with ScratchFolder(spark) as scratch:
-            examples = binned_examples(training, scalings, self.seed)
-            spread = examples.repartition(_task_count(examples, summary.rows * self.trees), "seed")
-            members = _stored(resamples(spread, self.trees), len(scalings), scratch)
-            roots = members.groupBy("tree").agg(F.expr("sum(total) div sum(weight) AS mean"))
-            root_total = roots.agg(F.sum("mean")).first()[0] or 0
-            level_sizes = self._grow(members, summary.rows, len(scalings), splits, scratch)
+        examples = binned_examples(training, scalings, self.seed)
+        examples = examples.repartition(_task_count(spark, summary.rows * self.trees), "seed")
+        roots = resamples(examples, self.trees).groupBy("tree")
+        means = roots.agg(F.expr("sum(total) div sum(weight) AS mean"))
+        root_total = means.agg(F.sum("mean")).first()[0] or 0
+        levels = self._grow(examples, summary.rows, len(scalings), splits)
         return ForestModel(
             scalings,
             edges=[training.edges[name] for name in scalings],
@@ -136,123 +133,78 @@ class Forest:
             unit=unit,
             splits=splits,
             trees=self.trees,
-            level_sizes=level_sizes,
+            levels=levels,
             bounds=summary.target_range,
             importances=_importances(_all_levels(splits), len(scalings)),
         )
 
-    def _grow(
-        self, members: DataFrame, rows: int, width: int, splits: Location, scratch: ScratchFolder
-    ) -> list[int]:
-        """Write one table of splits per level until no node can be split; return their sizes."""
-        sizes, largest, held = [], rows, rows * self.trees
+    def _grow(self, examples: DataFrame, rows: int, width: int, splits: Location) -> list[Level]:
+        """Write one table of splits per level until no node can be split."""
+        seating, min_rows = Seating(self.trees, SPARSE_NODE_ROWS), 2 * self.min_leaf_rows
+        drawn = F.transform(_roots(seating, rows), lambda seat, tree: seat + _weight(tree))
+        seats = F.filter(drawn, lambda seat: seat.bitwiseAND(WEIGHT) > 0)
+        large_roots = self.trees * (rows > SPARSE_NODE_ROWS)
+        levels, front = [], _Front(self.trees, large_roots, rows * (self.trees - large_roots))
+        with Descent(examples.withColumn("seats", seats), seating, min_rows) as members:
+            while (front.large_nodes or front.small_seats) and len(levels) != self.max_depth:
+                if levels:
+                    members.advance(_level(splits, len(levels) - 1), levels[-1].nodes)
+                if len(levels) % LEVELS_PER_REWRITE == 0:
+                    members.store()
+                shards = _task_count(splits.spark, front.small_seats) if front.small_seats else 0
+                found = best_splits(members, width, self.min_leaf_rows, shards, front.large_nodes)
+                count, below = _write_level(found, splits / f"depth={len(levels)}", min_rows)
+                levels += [Level(count, front.nodes)] if count else []
+                front = below
         splits.create_folder()
-        while largest >= 2 * self.min_leaf_rows and len(sizes) != self.max_depth:
-            if sizes:
-                children = self._hand_down(members, _level(splits, len(sizes) - 1))
-                members = _stored(children, width, scratch)
-            nodes = 2 * sizes[-1] if sizes else self.trees
-            found = best_splits(_cells(members, held, nodes, largest), width, self.min_leaf_rows)
-            found.write.parquet(str(splits / f"depth={len(sizes)}"))
-            figures = (
-                "count(*)",
-                "max(greatest(left_rows, right_rows))",
-                "sum(left_rows + right_rows)",
-            )
-            count, largest, held = _level(splits, len(sizes)).selectExpr(*figures).first()
-            if not count:
-                break
-            sizes.append(count)
-        return sizes
+        return levels
 
-    def _hand_down(self, members: DataFrame, splits: DataFrame) -> DataFrame:
-        """The rows of the children that are large enough to be split in turn."""
-        sided = members.join(splits.drop("tree"), "node")
-        sided = sided.withColumn("side", F.expr("int(bins[feature] > cut)"))
-        growing = sided.where(f"IF(side = 0, left_rows, right_rows) >= {2 * self.min_leaf_rows}")
-        return growing.selectExpr("tree", "child + side AS node", "bins", "weight", "total")
 
+class _Front(NamedTuple):
+    """The level to be split next: the bound on its node numbers, and the work that it holds."""
 
-def resamples(examples: DataFrame, trees: int) -> DataFrame:
-    """The rows of each tree's root, drawn with replacement as a Poisson ``weight`` per row."""
-    drawn = examples.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
-    weighted = drawn.withColumn("weight", resample_count(F.xxhash64("seed", "tree")))
-    return weighted.where("weight > 0").selectExpr(
-        "tree", "bigint(tree) AS node", "bins", "weight", "weight * target AS total"
-    )
-
+    nodes: int
+    large_nodes: int
+    small_seats: int
 
-def best_splits(cells: DataFrame, features: int, min_leaf_rows: int) -> DataFrame:
-    """For each node, the cut that removes the most squared error, if any does.
 
-    ``cells`` gives ``rows``, ``weight`` and target ``total`` by node, feature and bin, in one row
-    or several. The cut lies midway between two occupied bins. Between gains that agree to nine
-    digits a hash decides, so that no feature is favoured.
-    """
-    # Spark sorts fastest if the first key settles most comparisons.
-    lanes = cells.withColumn("lane", F.col("node") * features + F.col("feature"))
-    ordered = Window.partitionBy("lane", "node").orderBy("bin")
-    frames = {
-        "left": ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow),
-        "all": ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+def _write_level(found: DataFrame, folder: Location, min_rows: int) -> tuple[int, _Front]:
+    """Store the splits, and count them and their children on the way."""
+    sides, written = [F.col("left_rows"), F.col("right_rows")], Observation()
+    small = (F.when(rows.between(min_rows, SPARSE_NODE_ROWS), rows).otherwise(0) for rows in sides)
+    figures = {
+        "splits": F.count("*"),
+        "nodes": F.max("child") + 2,
+        "large_nodes": sum(F.count_if(rows > SPARSE_NODE_ROWS) for rows in sides),
+        "small_seats": F.sum(sum(small)),
     }
-    sums = {
-        f"{part}_{name}": F.sum(name).over(frame)
-        for part, frame in frames.items()
-        for name in ("rows", "weight", "total")
-    }
-    cuts = (
-        lanes.withColumns(sums | {"next_bin": F.lead("bin").over(ordered)})
-        .where(f"bin < next_bin AND least(left_rows, all_rows - left_rows) >= {min_leaf_rows}")
-        .selectExpr(
-            "*",
-            "int((bin + next_bin - 1) div 2) AS cut",
-            "all_weight - left_weight AS right_weight",
-            "left_total / left_weight - (all_total - left_total) / right_weight AS gap",
-            "gap * gap * (double(left_weight) * right_weight / all_weight) AS gain",
-            f"pmod(feature + bigint(hash(tree, all_total)), {features}) AS turn",
-            f"(floor(ln(gain) * 1e9) * {features} + turn) * {BINS} + cut AS merit",
-        )
-        .where("gain > 0")
-    )
-    chosen = (F.max_by(name, "merit").alias(name) for name in ("feature", "cut", "gain", *sums))
-    mean = "all_total div all_weight"
-    best = cuts.groupBy("tree", "node").agg(*chosen)
-    return best.selectExpr(
-        "tree",
-        "node",
-        "feature",
-        "cut",
-        "2 * monotonically_increasing_id() AS child",
-        f"left_total div left_weight - {mean} AS left_step",
-        f"(all_total - left_total) div (all_weight - left_weight) - {mean} AS right_step",
-        "left_rows",
-        "all_rows - left_rows AS right_rows",
-        "gain",
-    )
+    found.observe(written, *named(figures)).write.parquet(str(folder))
+    count, *front = (value or 0 for value in map(written.get.get, figures))
+    return count, _Front(*front)
+
 
+def resamples(examples: DataFrame, trees: int) -> DataFrame:
+    """The rows of each tree's root, drawn with replacement as a Poisson ``weight`` per row."""
+    drawn = examples.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
+    weighted = drawn.withColumn("weight", _weight(F.col("tree"))).where("weight > 0")
+    return weighted.selectExpr("tree", "bins", "weight", "weight * target AS total")
 
-def _cells(members: DataFrame, rows: int, nodes: int, largest_node: int) -> DataFrame:
-    if largest_node <= SPARSE_NODE_ROWS:
-        tasks = _task_count(members, rows)
-        members = members.repartition(tasks, "node").sortWithinPartitions("node")
-    cells = members.selectExpr("* EXCEPT (bins)", "1 AS rows", "posexplode(bins) AS (feature, bin)")
-    if rows < nodes * COUNTED_NODE_ROWS and largest_node <= SPARSE_NODE_ROWS:
-        return cells
-    sums = (F.sum(name).alias(name) for name in ("rows", "weight", "total"))
-    return cells.groupBy("tree", "node", "feature", "bin").agg(*sums)
 
+def _weight(tree: Column) -> Column:
+    return resample_count(F.xxhash64("seed", tree))
 
-def _stored(members: DataFrame, width: int, scratch: ScratchFolder) -> DataFrame:
-    """The members as read back. Parquet handles their bins faster as columns than as an array."""
-    columns = {f"bin_{at}": F.col("bins")[at] for at in range(width)}
-    flat = scratch.hold(members.withColumns(columns).drop("bins"))
-    return flat.withColumn("bins", F.array(*columns)).drop(*columns)
+
+def _roots(seating: Seating, rows: int) -> Column:
+    """The seats at the roots of all trees. Each root is numbered like its tree."""
+    first, second, last = (
+        seating.seat(F.lit(tree), F.lit(tree), F.lit(rows)) for tree in (0, 1, seating.trees - 1)
+    )
+    return F.sequence(first, last, second - first)
 
 
-def _task_count(rows: DataFrame, count: int) -> int:
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(math.ceil(count / ROWS_PER_TASK), min(cores, 1 + count // SPARSE_NODE_ROWS))
+def _task_count(spark: SparkSession, seats: int) -> int:
+    busy = min(spark.sparkContext.defaultParallelism, 1 + seats // FEWEST_SEATS_PER_TASK)
+    return max(busy, math.ceil(seats / MOST_SEATS_PER_TASK))
 
 
 def _level(splits: Location, depth: int) -> DataFrame:
