@@ -2,41 +2,33 @@
 
 Trees are added one at a time. For each level of each tree, one aggregation sums the current
 residuals of all fitted rows by node, feature and bin. That histogram and the model have a size
-that only the settings decide, so the best cuts are read off locally and the trees are literals.
+that only the settings decide, so the best cuts are read off locally. A finished tree is taken off
+the stored residuals once, and no later level walks it again.
 
 Below the root, only the smaller child of each node is aggregated. The sums are integers, so its
 sibling's are exactly the parent's minus its own.
 """
 
-import json
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelstats.models.base import Regressor, Training
-from panelstats.models.bins import BINS, bin_codes
+from panelstats.models.bins import BINS
 from panelstats.models.examples import BinnedModel, binned_examples, target_unit
 from panelstats.models.features import Scaling
 from panelstats.models.linear import MeanBaseline
+from panelstats.models.residuals import Residuals, Tree, tree_values
 from panelstats.models.split import SEED
 from panelstats.sources.folders import Location
-from panelstats.sources.scratch import ScratchFolder
 
-# Node n has the children 2n + 1 and 2n + 2. A node that is not split cuts above all bins, so
-# every row reaches the last level, whose nodes have the values.
-TREE = "struct<feature: array<int>, cut: array<int>, value: array<bigint>>"
 MAX_DEPTH = 10
-FEWEST_ROWS_PER_TASK = 8_000
-MOST_ROWS_PER_TASK = 4_000_000
-MOST_REDUCERS = 64
-
-Tree = dict[str, list[int]]
 
 
 @dataclass(frozen=True, eq=False)
@@ -50,10 +42,16 @@ class BoostedModel(BinnedModel):
         return len(self.trees), splits, self.depth
 
     def _score(self, rows: DataFrame, output: str) -> DataFrame:
-        # The lambda binds the bins, which Spark would otherwise find again at every node.
-        total = F.expr(f"transform(array(_bins), bins -> {_sum_sql(self.trees, self.depth)})[0]")
-        binned = rows.withColumn("_bins", bin_codes(self.scalings, self.edges))
-        return binned.withColumn(output, self.base + total * self.unit).drop("_bins")
+        trees, edges = self.trees, self.edges
+
+        @F.arrow_udf("bigint")
+        def total(*features: pa.Array) -> pa.Array:
+            bins = np.column_stack(list(map(np.searchsorted, edges, features))).astype(np.uint8)
+            values = (tree_values(tree, bins) for tree in trees)
+            return pa.array(sum(values, np.zeros(len(bins), np.int64)))
+
+        filled = (F.expr(scaling.filled_sql(name)) for name, scaling in self.scalings.items())
+        return rows.withColumn(output, self.base + total(*filled) * self.unit)
 
     def effects(self) -> dict[str, float]:
         return {}
@@ -78,8 +76,8 @@ class Boosting:
     trees: int = 300
     learning_rate: float = 0.05
     l2_penalty: float = 0.01
-    max_depth: int = 4
-    min_leaf_rows: int = 10
+    max_depth: int = 6
+    min_leaf_rows: int = 3
     validation_share: float = 0.1
     patience: int = 10
     seed: int = SEED
@@ -92,22 +90,18 @@ class Boosting:
         summary, scalings = training.summary, training.summary.usable(features)
         if not scalings:
             return MeanBaseline().fit(training, features)
-        spark, trees, least_error = training.rows.sparkSession, [], math.inf
-        tasks = _task_count(spark, summary.rows)
-        examples = binned_examples(training, scalings, self.seed).repartition(tasks, "seed")
-        held_back = f"pmod(seed, 1000000) < {self.validation_share * 1e6} AS held_back"
-        examples = examples.selectExpr("bins", "target AS residual", held_back)
-        session = _session_for_small_results(spark, tasks)
-        with ScratchFolder(spark) as scratch:
-            examples = scratch.hold(examples, session)
+        trees, least_error = [], math.inf
+        held_back = F.expr(f"pmod(seed, 1000000) < {self.validation_share * 1e6}")
+        examples = binned_examples(training, scalings, self.seed).withColumn("held_back", held_back)
+        with Residuals(examples, summary.rows) as residuals:
             while len(trees) < self.trees:
+                if trees:
+                    residuals.checkpoint()
                 recent = []
-                with _cached_view(examples.where("NOT held_back").coalesce(tasks), "fitted"):
-                    for _ in range(min(self.patience, self.trees - len(trees))):
-                        recent.append(self._grow(session, len(scalings), recent))
-                advanced = examples.selectExpr("bins", self._residual(recent), "held_back")
-                examples = scratch.hold(advanced, session)
-                (error,) = examples.where("held_back").selectExpr("sum(pow(residual, 2))").first()
+                for _ in range(min(self.patience, self.trees - len(trees))):
+                    recent.append(self._grow(residuals, len(scalings)))
+                    residuals.subtract(recent[-1])
+                error = residuals.held_back_error()
                 if error is not None and error >= least_error:
                     break
                 trees, least_error = trees + recent, error
@@ -115,18 +109,11 @@ class Boosting:
         unit = target_unit(training)
         return BoostedModel(scalings, edges, summary.target_mean, unit, trees, self.max_depth)
 
-    def _residual(self, recent: list[Tree]) -> str:
-        """What is left after the trees that the stored residuals do not yet reflect."""
-        return f"residual - {_sum_sql(recent, self.max_depth)} AS residual"
-
-    def _grow(self, session: SparkSession, features: int, recent: list[Tree]) -> Tree:
-        tree, residual = {"feature": [], "cut": []}, self._residual(recent)
-        counted, parents = np.zeros(1, int), None
+    def _grow(self, residuals: Residuals, features: int) -> Tree:
+        tree, counted, parents = {"feature": [], "cut": []}, np.zeros(1, int), None
         for depth in range(self.max_depth):
-            place = _place_sql(f"from_json('{json.dumps(tree)}', '{TREE}')", depth)
-            cells, *sums = _cell_sums(session, residual, place, counted, features)
             histogram = np.zeros((2, 2**depth, features, BINS + 1), np.int64)
-            histogram.reshape(2, -1)[:, cells] = sums
+            histogram[:, counted] = residuals.histogram(tree, counted)
             if depth:
                 histogram[:, counted ^ 1] = parents - histogram[:, counted]
             feature, cut, (rows, totals) = self._best_cuts(histogram)
@@ -141,13 +128,14 @@ class Boosting:
         """Each node's best feature and cut, and the rows and residual totals of the next level."""
         left = histogram.cumsum(axis=-1)
         whole = left[..., -1:]
-        sides = np.stack([left, whole - left], axis=-1)
-        gains = self._score(sides).sum(axis=-1) - self._score(whole)
-        gains[sides[0].min(axis=-1) < max(self.min_leaf_rows, 1)] = 0
+        right = whole - left
+        gains = self._score(left) + self._score(right) - self._score(whole)
+        gains *= np.minimum(left[0], right[0]) >= max(self.min_leaf_rows, 1)
         nodes = np.arange(len(gains))
         feature, cut = np.divmod(gains.reshape(len(nodes), -1).argmax(axis=1), BINS + 1)
         cut[gains[nodes, feature, cut] <= 0] = BINS
-        return feature, cut, sides[:, nodes, feature, cut].reshape(2, -1)
+        sides = [side[:, nodes, feature, cut] for side in (left, right)]
+        return feature, cut, np.stack(sides, axis=-1).reshape(2, -1)
 
     def _score(self, sums: np.ndarray) -> np.ndarray:
         rows, totals = sums
@@ -155,59 +143,3 @@ class Boosting:
 
     def _penalized(self, rows: np.ndarray) -> np.ndarray:
         return np.maximum(rows, 1) + self.l2_penalty
-
-
-def _cell_sums(
-    session: SparkSession, residual: str, place: str, nodes: np.ndarray, features: int
-) -> list[np.ndarray]:
-    """The occupied histogram cells of some nodes, with their row counts and residual totals."""
-    statement = f"""
-        SELECT (place * {features} + feature) * {BINS + 1} + bin, count(*), sum(residual)
-        FROM (SELECT bins, {residual}, {place} AS place FROM fitted)
-        LATERAL VIEW posexplode(bins) AS feature, bin
-        WHERE array_contains(array({", ".join(map(str, nodes))}), place)
-        GROUP BY 1"""
-    return [column.to_numpy() for column in session.sql(statement).toArrow().columns]
-
-
-def _place_sql(tree: str, depth: int) -> str:
-    """Which node of a level, counted from the left, the column ``bins`` reaches."""
-    if not depth:
-        return "0"
-    step = f"2 * node + 1 + int(bins[{tree}.feature[node]] > {tree}.cut[node])"
-    return f"aggregate(array_repeat(0, {depth}), 0, (node, level) -> {step}) - {2**depth - 1}"
-
-
-def _sum_sql(trees: list[Tree], depth: int) -> str:
-    listed = f"from_json('{json.dumps(trees)}', 'array<{TREE}>')"
-    value = f"tree.value[{_place_sql('tree', depth)}]"
-    return f"aggregate({listed}, 0L, (total, tree) -> total + {value})"
-
-
-def _task_count(spark: SparkSession, rows: int) -> int:
-    busy = min(spark.sparkContext.defaultParallelism, rows // FEWEST_ROWS_PER_TASK)
-    return max(busy, math.ceil(rows / MOST_ROWS_PER_TASK))
-
-
-def _session_for_small_results(spark: SparkSession, tasks: int) -> SparkSession:
-    """Over a thousand aggregations follow, all alike and with small results: plan them lightly."""
-    session = spark.newSession()
-    settings = {
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.constraintPropagation.enabled": "false",
-        "spark.sql.ui.explainMode": "simple",
-        "spark.sql.shuffle.partitions": min(tasks, MOST_REDUCERS),
-    }
-    for name, value in settings.items():
-        session.conf.set(name, value)
-    return session
-
-
-@contextmanager
-def _cached_view(rows: DataFrame, name: str) -> Iterator[None]:
-    rows.createOrReplaceTempView(name)
-    rows.persist()
-    try:
-        yield
-    finally:
-        rows.unpersist()
