@@ -34,8 +34,12 @@ class _Scope:
     locks: dict = field(default_factory=dict)
 
 
-# Outside any ``scratch_scope`` lies one scope that never ends.
-_scope = ContextVar("scratch_scope", default=_Scope())
+_scope: ContextVar[_Scope] = ContextVar("scratch_scope")
+
+
+def _current_scope() -> _Scope:
+    """Outside any ``scratch_scope``, a new one each time, so that nothing is remembered."""
+    return _scope.get(_Scope())
 
 
 class ScratchFolder(Location):
@@ -47,7 +51,7 @@ class ScratchFolder(Location):
     def __init__(self, spark: SparkSession, purpose: str = "table"):
         super().__init__(spark, f"{_shared_root(spark)}/panelstats-{purpose}-{uuid.uuid4().hex}")
         self._held = 0
-        _scope.get().folders.append(self)
+        _current_scope().folders.append(self)
 
     def __enter__(self) -> Self:
         return self
@@ -55,17 +59,14 @@ class ScratchFolder(Location):
     def __exit__(self, *error) -> None:
         self.discard()
 
-    def hold(self, rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-        """Write the rows here and return them as read back, by another session if one is given.
-
-        Rows held earlier are given up.
-        """
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Write the rows here and return them as read back. Rows held earlier are given up."""
         self._held += 1
         path = str(self / f"rows-{self._held}")
         rows.write.parquet(path)
         if self._held > 1:
             _remove(self / f"rows-{self._held - 1}")
-        return (reader or self.spark).read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def discard(self) -> None:
         _remove(self)
@@ -134,8 +135,8 @@ def scratch_scope() -> Iterator[None]:
 def once_per_scope(
     key: Hashable, make: Callable[[], Result], is_intact: Callable[[Result], bool]
 ) -> Result:
-    """What ``make`` returns, remembered under the key while the scope lasts and it is intact."""
-    scope = _scope.get()
+    """What ``make`` returns, remembered under the key while a scope lasts and it is intact."""
+    scope = _current_scope()
     with scope.locks.setdefault(key, Lock()):
         if key not in scope.results or not is_intact(scope.results[key]):
             scope.results[key] = make()

@@ -1,6 +1,7 @@
 """One Spark session for all tests, and a roughened copy of the smallest sample tables."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from pathlib import Path
 
 import numpy as np
@@ -14,6 +15,7 @@ from panelstats.models.catalog import BOOSTING, FOREST, fit_models
 from panelstats.queries import inputs
 from panelstats.queries.statements import statement
 from panelstats.session import start_session
+from panelstats.sources.scratch import scratch_scope
 from tests.brute_force import downloaded_files
 from tests.support import duckdb_over, sample_dir
 
@@ -76,11 +78,14 @@ def data_dir(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session", autouse=True)
 def ensembles_grown_meanwhile(request):
-    """Full ensembles take minutes, so they grow beside the tests that come before their own."""
-    with ThreadPoolExecutor(1) as pool:
-        if NEED_ENSEMBLES & {item.path.name for item in request.session.items}:
-            spark, data_dir = map(request.getfixturevalue, ("spark", "data_dir"))
-            pool.submit(lambda: fit_models(inputs.split(spark, data_dir), [FOREST, BOOSTING]))
+    """Full ensembles take minutes, so they grow beside earlier tests, in a scope that all share."""
+    if not NEED_ENSEMBLES & {item.path.name for item in request.session.items}:
+        yield
+        return
+    spark, data_dir = map(request.getfixturevalue, ("spark", "data_dir"))
+    with scratch_scope(), ThreadPoolExecutor(1) as pool:
+        split = inputs.split(spark, data_dir)
+        pool.submit(copy_context().run, fit_models, split, [FOREST, BOOSTING])
         yield
 
 
@@ -136,7 +141,7 @@ def started_queries(request, spark, data_dir):
     tests = (item for item in request.session.items if item.module is request.module)
     queries = [test.callspec.params["query"] for test in tests if "result" in test.fixturenames]
     pool = ThreadPoolExecutor(5)
-    yield {query: pool.submit(query, spark, data_dir) for query in queries}
+    yield {query: pool.submit(copy_context().run, query, spark, data_dir) for query in queries}
     pool.shutdown(cancel_futures=True)
 
 

@@ -5,7 +5,9 @@ import pytest
 
 from panelstats.columns import KEYS, TARGET
 from panelstats.models.evaluation import ACTUAL, PREDICTED
+from panelstats.models.tuning import TREE_BUDGET
 from panelstats.queries import jobs, models, studies
+from panelstats.sources.scratch import scratch_scope
 from tests.brute_force import sides
 from tests.support import rows_of, runs
 
@@ -25,8 +27,10 @@ def baseline_error(labelled) -> float:
 
 
 @pytest.fixture(scope="module")
-def board(spark, data_dir) -> pd.DataFrame:
-    return jobs.modeling_job(spark, data_dir).toPandas().set_index("fitted_model_key")
+def board(spark, data_dir, started_queries) -> pd.DataFrame:
+    """Trained in a scope of its own, so that it shares no ensemble with the queries under test."""
+    with scratch_scope():
+        return jobs.modeling_job(spark, data_dir).toPandas().set_index("fitted_model_key")
 
 
 @runs(*ERROR_LIMITS)
@@ -135,6 +139,7 @@ def test_tree_tuning(result, labelled, baseline_error):
 @runs(studies.ensemble_cv_tuning)
 def test_ensemble_tuning(result, baseline_error):
     rows = result.collect()
-    assert sum(row.trees * row.folds for row in rows) <= 720
+    assert sum(row.screening_trees + row.trees * row.folds for row in rows) <= TREE_BUDGET
+    assert [(row.trees, row.folds) for row in rows if row.folds] == [(300, 3)] * 4
     winners = {row.model_key: row.test_mae for row in rows if row.chosen}
     assert len(winners) == 2 and max(winners.values()) <= 0.5 * baseline_error

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelstats.columns import TARGET
-from panelstats.models import forest, tuning
+from panelstats.models import descent, forest, residuals, tuning
 from panelstats.models.base import Training
 from panelstats.models.boosting import Boosting
 from panelstats.models.catalog import FeatureSet, Fit, ModelKind, fit_models
@@ -18,7 +18,7 @@ from panelstats.models.forest import Forest, resamples
 from panelstats.models.linear import LeastSquares, MeanBaseline
 from panelstats.models.split import split_rows
 from panelstats.models.store import ModelStore
-from panelstats.sources.scratch import scratch_scope
+from panelstats.sources.scratch import ScratchFolder, scratch_scope
 from tests.support import from_pandas, rows_of
 
 FEATURES = ("x", "z", "noise")
@@ -65,7 +65,7 @@ def best_cut(codes, target, weight, min_leaf_rows: int, penalty: float = 0) -> t
 
 
 def greedy_leaves(codes, residual, levels: int, penalty: float) -> np.ndarray:
-    left = best_cut(codes, residual, np.ones(len(residual)), 10, penalty)[1] if levels else None
+    left = best_cut(codes, residual, np.ones(len(residual)), 3, penalty)[1] if levels else None
     values = np.full(len(residual), residual.sum() / (len(residual) + penalty))
     for own in () if left is None else (left, ~left):
         values[own] = greedy_leaves(codes[:, own], residual[own], levels - 1, penalty)
@@ -99,6 +99,30 @@ def test_every_node_of_a_forest_takes_its_best_cut(spark, frame, training, monke
     assert importances["x"] > importances["z"] > importances["noise"] >= 0
 
 
+def test_every_plan_grows_and_scores_the_same_forest(training, monkeypatch):
+    learner = Forest(trees=4, min_leaf_rows=30, max_depth=5)
+    usual = learner.fit(training, FEATURES)
+    expected = scores(usual, training)
+    monkeypatch.setattr(descent, "BROADCAST_NODES", 4)
+    monkeypatch.setattr(forest, "SPARSE_NODE_ROWS", 200)
+    monkeypatch.setattr(forest, "MOST_SEATS_PER_TASK", 700)
+    joined = learner.fit(training, FEATURES)
+    assert joined.size() == usual.size() and (scores(joined, training) == expected).all()
+
+
+def test_a_growing_forest_stores_each_row_once_and_not_at_every_level(training, monkeypatch):
+    stored, hold = [], ScratchFolder.hold
+
+    def counting(folder, rows):
+        held = hold(folder, rows)
+        stored.extend([held.count()] if "seats" in held.columns else [])
+        return held
+
+    monkeypatch.setattr(ScratchFolder, "hold", counting)
+    assert Forest(trees=50, max_depth=8).fit(training, FEATURES).size()[::2] == (50, 8)
+    assert stored == [900, 900]
+
+
 @pytest.mark.parametrize("rows", [900, 90_000])
 def test_a_rare_flag_is_found_with_the_same_settings_at_any_size(spark, rows):
     flagged = spark.range(rows).selectExpr(
@@ -135,13 +159,14 @@ def test_an_ensemble_is_grown_again_only_for_other_rows_or_another_scope(trainin
         first = fitted(split)
         assert fitted(split.repartition(3)) is first
         assert fitted(split.withColumn("z", F.col("z") + 1)) is not first
-    assert fitted(split) is not first
+    assert len({id(model) for model in (first, fitted(split), fitted(split))}) == 3
 
 
 def test_a_forest_whose_table_was_cleared_away_is_grown_again(training):
     kind, split = ModelKind("m", "M", 0, Forest(1, max_depth=1)), split_rows(training.rows)
-    fit_models(split, [kind], [SIGNAL])[0].regressor.splits.discard()
-    assert fit_models(split, [kind], [SIGNAL])[0].regressor.is_intact()
+    with scratch_scope():
+        fit_models(split, [kind], [SIGNAL])[0].regressor.splits.discard()
+        assert fit_models(split, [kind], [SIGNAL])[0].regressor.is_intact()
 
 
 def test_each_boosted_tree_is_the_greedy_tree_of_the_current_residuals(frame, training):
@@ -155,6 +180,21 @@ def test_each_boosted_tree_is_the_greedy_tree_of_the_current_residuals(frame, tr
     assert scores(model, training) == pytest.approx(predicted, abs=1e-8)
 
 
+def test_boosting_over_many_tasks_that_lose_their_cache_grows_the_same_trees(training, monkeypatch):
+    learner = Boosting(5, 0.3, max_depth=2, patience=2)
+    expected, subtract = learner.fit(training, FEATURES).trees, residuals.Residuals.subtract
+
+    def after_a_loss(kept, tree):
+        for blocks in kept._cached:
+            blocks.unpersist(blocking=True)
+        subtract(kept, tree)
+
+    monkeypatch.setattr(residuals.Residuals, "subtract", after_a_loss)
+    for name, value in {"MOST_ROWS_PER_TASK": 150, "BLOCK_ROWS": 64, "SUMS_PER_REDUCER": 3}.items():
+        monkeypatch.setattr(residuals, name, value)
+    assert learner.fit(training, FEATURES).trees == expected and len(expected) == 5
+
+
 def test_boosting_stops_when_held_back_rows_stop_improving(spark, frame):
     unrelated = frame.assign(**{TARGET: np.random.default_rng(0).normal(size=len(frame))})
     model = Boosting().fit(Training.of(from_pandas(spark, unrelated), FEATURES), FEATURES)
@@ -196,23 +236,27 @@ def test_tree_tuning_tests_only_the_winner(training):
     assert deeper.chosen and max(deeper.cv_mae, deeper.test_mae) < stump.cv_mae
 
 
-def test_ensemble_tuning_can_afford_the_depths_that_the_models_use():
+def test_ensemble_tuning_tries_the_settings_that_the_models_use():
     for own, usual in zip(tuning.ENSEMBLE_CANDIDATES.values(), (Forest(), Boosting()), strict=True):
-        assert tuning._affordable(own, trees=720 // 2, folds=3) == own
-        assert usual.max_depth in {setting.max_depth for setting in own}
+        assert usual in own and {setting.trees for setting in own} == {300}
+    assert (Boosting().max_depth, Boosting().min_leaf_rows) == (6, 3)
 
 
-def test_ensemble_tuning_keeps_to_its_budget_and_refits_what_it_tried(training, monkeypatch):
+def test_ensemble_tuning_keeps_to_its_budget_and_ends_at_full_size(training, monkeypatch):
     candidates = {
-        "forest": [Forest(8, max_depth=1), Forest(8, max_depth=4), Forest(8, max_depth=9)],
-        "boosting": [Boosting(2, 0.1, max_depth=1), Boosting(6, 0.5, max_depth=3)],
+        "forest": [Forest(8, max_depth=1), Forest(8, max_depth=2), Forest(8, max_depth=4)],
+        "boosting": [Boosting(12, 0.3, max_depth=1), Boosting(12, 0.3, max_depth=3)],
     }
     fitted, fit = [], Boosting.fit
     monkeypatch.setattr(Boosting, "fit", lambda *given: fitted.append(given[0]) or fit(*given))
     split = split_rows(training.rows)
-    rows = tuning.tune_ensembles(split, candidates, SIGNAL, tree_budget=50, folds=2).collect()
-    assert sum(row.trees * row.folds for row in rows) <= 50
-    assert [(row.chosen, row.folds) for row in rows] == [(False, 1), (True, 2)] * 2
-    assert [row.learning_rate for row in rows] == [None, None, 0.1, 0.5]
-    assert fitted.count(candidates["boosting"][1]) == 3 and len(fitted) == 4
+    rows = tuning.tune_ensembles(split, candidates, SIGNAL, 80, 2, screening_scale=4).collect()
+    assert sum(row.screening_trees + row.trees * row.folds for row in rows) <= 80
+    assert [row.folds for row in rows] == [0, 2, 2, 0, 2]
+    assert [row.chosen for row in rows] == [False, False, True, False, True]
+    assert [row.learning_rate for row in rows] == [None, None, None, 0.3, 0.3]
+    assert [setting.trees for setting in fitted[:2]] == [3, 3]
+    assert fitted[2:] == [candidates["boosting"][1]] * 3
     assert all(row.test_mae < 1 if row.chosen else row.test_mae is None for row in rows)
+    with pytest.raises(ValueError, match="cannot validate"):
+        tuning.tune_ensembles(split, candidates, SIGNAL, tree_budget=40)
