@@ -21,15 +21,15 @@ FROM_RAW_TOTALS = "raw totals"
 
 
 class DataFolder:
-    """The tables that the build and the refresh keep in one folder."""
+    """The tables of the build and the refresh. ``bucket_bytes`` sizes those that take updates."""
 
-    def __init__(self, spark: SparkSession, path: PathLike):
+    def __init__(self, spark: SparkSession, path: PathLike, bucket_bytes: int | None = None):
         folder = Location(spark, path)
-        self.seasons = KeyedTable(spark, folder / "player_season_dataset", KEYS)
+        self.seasons = KeyedTable(spark, folder / "player_season_dataset", KEYS).sized(bucket_bytes)
         self.seasons_csv = StoredTable(spark, folder / "player_season_dataset_csv", "csv")
         self.summary = StoredTable(spark, folder / "preprocessing_summary", "json")
         self.quarantine = StoredTable(spark, folder / "refused_lines")
-        self.totals = StoredTotals(spark, folder)
+        self.totals = StoredTotals(spark, folder, bucket_bytes)
         self.changes = StoredTable(spark, folder / "latest_changes")
 
     def store_seasons(self, totals: DataFrame) -> None:
@@ -63,14 +63,18 @@ class DataFolder:
 
 
 def build_dataset(
-    spark: SparkSession, raw_dir: PathLike, data_dir: PathLike, resume: bool = False
+    spark: SparkSession,
+    raw_dir: PathLike,
+    data_dir: PathLike,
+    resume: bool = False,
+    bucket_bytes: int | None = None,
 ) -> DataFolder:
     """Write the table as Parquet for later jobs and as ordered CSV, and its summary as JSON.
 
     Unreadable CSV lines are set aside, and subtotal mismatches are counted in the summary; neither
     stops the build. With ``resume``, a finished table and whatever was made from it are kept.
     """
-    data = DataFolder(spark, data_dir)
+    data = DataFolder(spark, data_dir, bucket_bytes)
     if resume and data.is_current(data.seasons_csv) and data.is_current(data.summary):
         return data
     if resume and data.follows_updates():

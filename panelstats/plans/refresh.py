@@ -41,6 +41,7 @@ def refresh_dataset(
     data_dir: PathLike,
     messages: DataFrame,
     publish: bool = True,
+    bucket_bytes: int | None = None,
 ) -> StoredTable:
     """Apply messages to a data folder, and return the stored report of what they changed.
 
@@ -49,7 +50,7 @@ def refresh_dataset(
     Without ``publish`` they stay behind until a later refresh or a resumed build.
     """
     load_or_build(spark, data_dir, raw_dir)
-    data = DataFolder(spark, data_dir)
+    data = DataFolder(spark, data_dir, bucket_bytes)
     if not data.follows_updates():
         data.totals.start_from(RawData(spark, raw_dir).totals())
     refresh_seasons(data, messages)

@@ -16,12 +16,12 @@ from panelstats.sources.scratch import ScratchFolder
 class StoredTotals:
     """The raw totals with all updates so far, in buckets that keep each player-season together.
 
-    A merge reads only the buckets that its messages name, and writes only the lines it changes.
+    A merge reads only the buckets that its messages name, and rewrites those that it changes.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: PathLike):
+    def __init__(self, spark: SparkSession, data_dir: PathLike, bucket_bytes: int | None = None):
         folder = Location(spark, data_dir)
-        self.versions = KeyedTable(spark, folder / "totals", LINE_KEYS, bucket_keys=KEYS)
+        self.versions = KeyedTable(spark, folder / "totals", LINE_KEYS, KEYS).sized(bucket_bytes)
         self._keyless = KeyedTable(spark, folder / "updates_without_key", ["update_id"])
 
     def start_from(self, snapshot: DataFrame) -> None:

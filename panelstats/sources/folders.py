@@ -31,6 +31,11 @@ class Location:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(path))
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        system, path = self.hadoop()
+        return system.getContentSummary(path).getLength()
+
     def create_folder(self) -> None:
         system, path = self.hadoop()
         system.mkdirs(path)

@@ -1,7 +1,8 @@
 """A Parquet table, partitioned by hash bucket, whose rows are replaced by key.
 
 A change rewrites the buckets that it touches into a new version, so that a stop leaves the last
-one readable. The version's marker says where each bucket lies.
+one readable. The version's marker says where each bucket lies and how large it is. The number of
+buckets follows the table's size, so a change of n keys writes at most n buckets of bounded size.
 
     totals/v000001/_bucket=2/  a bucket that has not changed
     totals/v000007/_bucket=3/  all rows of a bucket that has
@@ -9,16 +10,22 @@ one readable. The version's marker says where each bucket lies.
 
 import math
 from collections.abc import Callable, Collection, Sequence
+from copy import copy
+from statistics import fmean
+from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelstats.sources.folders import PathLike
+from panelstats.sources.folders import Location, PathLike
 from panelstats.sources.scratch import ScratchFolder
 from panelstats.sources.store import StoredTable
 from panelstats.sources.tables import small_table
 
+BUCKET_BYTES = 64 * 2**20
+FILES_MEASURED = 16
 BROADCAST_KEY_BYTES = 16 * 2**20
 BYTES_BESIDE_A_KEY = 32
 MOST_BUCKETS_PER_TASK = 4
@@ -28,8 +35,10 @@ SALTS = 1024
 class KeyedTable(StoredTable):
     """``bucket_keys`` are the keys by which rows are looked up; by default, all of them.
 
-    The number of ``buckets`` is fixed whenever the whole table is written. By default it is the
-    session's shuffle partitions or the cluster's cores, whichever is less.
+    A bucket holds about ``bucket_bytes``; if that is not given, what the table was last written
+    with, or else 64 MB. Whenever the buckets average twice that, the table is divided anew. Even a
+    small table has a bucket per core or shuffle partition, whichever is less. Giving ``buckets``
+    fixes their number instead.
     """
 
     def __init__(
@@ -39,10 +48,17 @@ class KeyedTable(StoredTable):
         keys: Sequence[str],
         bucket_keys: Sequence[str] | None = None,
         buckets: int | None = None,
+        bucket_bytes: int | None = None,
     ):
         super().__init__(spark, path)
         self.keys, self.bucket_keys = list(keys), list(bucket_keys or keys)
-        self._buckets = buckets
+        self._buckets, self._bucket_bytes = buckets, bucket_bytes
+
+    def sized(self, bucket_bytes: int | None) -> Self:
+        """The same table, to be written with buckets of this size if one is given."""
+        table = copy(self)
+        table._bucket_bytes = bucket_bytes or self._bucket_bytes
+        return table
 
     def replace(
         self,
@@ -96,9 +112,15 @@ class KeyedTable(StoredTable):
         return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 
     def _new_state(self, rows: DataFrame) -> dict:
-        cores = self.spark.sparkContext.defaultParallelism
-        buckets = self._buckets or min(self._shuffle_partitions(), cores)
-        return {"schema": rows.schema.jsonValue(), "buckets": buckets, "folders": {}}
+        """The files that the rows come from give a first idea of how many buckets they need."""
+        size = self._size_in(self._state() if self.exists() else {})
+        fewest = min(self._shuffle_partitions(), self.spark.sparkContext.defaultParallelism)
+        buckets = self._buckets or fewest * max(round(_input_bytes(rows) / size / fewest), 1)
+        layout = {"buckets": buckets, "bucket_bytes": size, "folders": {}}
+        return {"schema": rows.schema.jsonValue()} | layout
+
+    def _size_in(self, state: dict) -> int:
+        return self._bucket_bytes or state.get("bucket_bytes", BUCKET_BYTES)
 
     def _live(self) -> list[str]:
         if not (newest := next(self._finished(), None)):
@@ -116,16 +138,30 @@ class KeyedTable(StoredTable):
         return dict(bucketed.groupBy(F.col("_bucket").cast("string")).agg(size).collect())
 
     def _write(self, rows: DataFrame, state: dict, audit=None, in_place=False) -> None:
-        """Write whole buckets, and commit them beside those that ``state`` lists."""
+        """Commit whole buckets beside those of ``state``, or all anew if they have outgrown it."""
+        name, state = self._draft(rows, state, in_place)
+        if audit:
+            audit(self._rows(state, state["folders"]))
+        total, size = sum(state["bytes"].values()), self._size_in(state)
+        # Tiny files are mostly footer, which dividing cannot shrink. So the table must have grown.
+        has_grown = total > 2 * state.get("divided_at", 0) or size != state.get("bucket_bytes")
+        if not self._buckets and has_grown and total > 2 * size * state["buckets"]:
+            finer = state | {"buckets": math.ceil(total / size), "folders": {}}
+            name, state = self._draft(self._rows(state, state["folders"]), finer)
+            state["divided_at"] = sum(state["bytes"].values())
+        self._mark(name, state | {"bucket_bytes": size})
+
+    def _draft(self, rows: DataFrame, state: dict, in_place: bool = False) -> tuple[str, dict]:
+        """Write a version without committing it; return its name and the state that it leads to."""
         name, bucketed = f"v{self._next_number():06d}", self._bucketed(rows, state)
-        folder = str(self.location / name)
+        folder = self.location / name
         placed = bucketed if in_place else bucketed.hint("rebalance", "_bucket")
-        placed.write.partitionBy("_bucket").parquet(folder)
-        if audit:
-            audit(self.spark.read.schema(bucketed.schema).parquet(folder).drop("_bucket"))
-        entries = (entry.partition("=") for entry in (self.location / name).names())
-        written = {bucket: name for column, _, bucket in entries if column == "_bucket"}
-        self._mark(name, state | {"folders": state["folders"] | written})
+        placed.write.partitionBy("_bucket").parquet(str(folder))
+        entries = (entry for entry in folder.names() if entry.startswith("_bucket="))
+        written = {entry.removeprefix("_bucket="): (folder / entry).size() for entry in entries}
+        sizes = {bucket: state.get("bytes", {}).get(bucket, 0) for bucket in state["folders"]}
+        folders = state["folders"] | dict.fromkeys(written, name)
+        return name, state | {"folders": folders, "bytes": sizes | written}
 
     def _rows(self, state: dict, buckets: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(state["schema"]).toNullable().toDDL()
@@ -139,6 +175,13 @@ class KeyedTable(StoredTable):
         return self.spark.read.schema(schema).parquet(*paths)
 
 
+def _input_bytes(rows: DataFrame) -> float:
+    files = rows.inputFiles()
+    some = files[:: 1 + len(files) // FILES_MEASURED]
+    sizes = [Location(rows.sparkSession, unquote(file)).size() for file in some]
+    return len(files) * fmean(sizes or [0])
+
+
 def _match(rows: DataFrame, keys: DataFrame, key_bytes: int, how: str) -> DataFrame:
     """A semi or anti join that spreads a hot key: few keys are broadcast, many are salted."""
     if key_bytes <= BROADCAST_KEY_BYTES:

@@ -42,11 +42,13 @@ class StreamRun:
     Without an ``interval``, such as ``"1 minute"``, it handles what has arrived and stops. A run
     with the same checkpoint goes on where the last one ended. The first run fixes the number of
     state partitions for good: ``state_partitions``, or else the session's shuffle partitions.
+    ``bucket_bytes`` sizes the buckets of the keyed tables that the stream keeps current.
     """
 
     checkpoint: PathLike
     interval: str | None = None
     state_partitions: int | None = None
+    bucket_bytes: int | None = None
 
     def each_batch(
         self, rows: DataFrame, handle: Callable[[DataFrame, int], None]
@@ -60,7 +62,8 @@ class StreamRun:
 
         They are whole results, not increments, so a batch repeated after a stop does no harm.
         """
-        return self.each_batch(aggregated, lambda changed, _: table.upsert(changed))
+        sized = table.sized(self.bucket_bytes)
+        return self.each_batch(aggregated, lambda changed, _: sized.upsert(changed))
 
     def append_to(self, rows: DataFrame, folder: PathLike) -> StreamingQuery:
         """Append each row exactly once to a Parquet folder, to be read with ``spark.read``."""

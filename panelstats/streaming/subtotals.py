@@ -20,9 +20,9 @@ def monitor_subtotals(totals: DataFrame, run: StreamRun, statuses: KeyedTable) -
     The stream tallies a key's details in one row and each different subtotal in another, so no
     state grows with the number of repeats. Statuses are redone for the keys that a batch touches.
     """
-    spark = statuses.spark
+    spark, statuses = statuses.spark, statuses.sized(run.bucket_bytes)
     folder = Location(spark, run.checkpoint) / "tallies"
-    tallies = KeyedTable(spark, folder, [*KEYS, "supplied"], bucket_keys=KEYS)
+    tallies = KeyedTable(spark, folder, [*KEYS, "supplied"], KEYS, bucket_bytes=run.bucket_bytes)
     supplied = F.when(F.col("is_subtotal"), F.array(*COUNTS)).otherwise(F.array())
     running = (
         keyed_lines(totals)

@@ -94,6 +94,36 @@ def test_an_upsert_leaves_other_buckets_alone(spark, tmp_path):
     assert table.superseded() == [str(tmp_path / "v000002")]
 
 
+def noise(spark, *span: int):
+    return spark.range(*span).selectExpr("id AS key", "sha2(string(id), 256) AS value")
+
+
+def test_a_few_keys_rewrite_a_few_of_many_buckets(spark, tmp_path):
+    KeyedTable(spark, tmp_path, ["key"], bucket_bytes=20_000).replace(noise(spark, 70_000))
+    table = KeyedTable(spark, tmp_path, ["key"])
+    before = set(table.read().inputFiles())
+    table.upsert(noise(spark, 20).withColumn("value", F.lit("new")))
+    assert len(before) > 200 and 0 < len(before - set(table.read().inputFiles())) <= 20
+    assert table.read().selectExpr("count(*)", "count_if(value = 'new')").first() == (70_000, 20)
+
+
+def test_buckets_keep_their_size_as_a_table_grows(spark, tmp_path):
+    KeyedTable(spark, tmp_path, ["key"], bucket_bytes=20_000).upsert(noise(spark, 100))
+    table, counts = KeyedTable(spark, tmp_path, ["key"]), []
+    for start in range(100, 12_000, 3_000):
+        table.upsert(noise(spark, start, start + 3_000))
+        counts.append(len(table.read().inputFiles()))
+    assert counts[0] == 8 < counts[1] == counts[2] and table.read().distinct().count() == 12_100
+    assert rows_of(table.read(among=noise(spark, 3).select("key"))) == rows_of(noise(spark, 3))
+
+
+def test_a_table_made_from_files_is_sized_without_a_second_write(spark, tmp_path):
+    noise(spark, 10_000).write.parquet(str(tmp_path / "in put"))
+    table = KeyedTable(spark, tmp_path / "table", ["key"], bucket_bytes=20_000)
+    table.replace(spark.read.parquet(str(tmp_path / "in put")))
+    assert table.version() == "v000001" and 24 <= len(table.read().inputFiles()) <= 48
+
+
 def test_the_files_of_a_changed_table_hold_just_its_rows(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["key"], buckets=2)
     table.replace(pairs(spark, (1, "a"), (2, "b"), (3, "c")))
