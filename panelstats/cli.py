@@ -9,19 +9,24 @@ from collections.abc import Sequence
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 
-from panelstats.columns import FEED_SCHEMA, TOTALS_SCHEMA
+from panelstats.columns import FEATURES, FEED_SCHEMA, TOTALS_SCHEMA
 from panelstats.guards import UnusableInputError, require_columns
-from panelstats.models.catalog import ALL_MODELS, FEATURE_SETS
+from panelstats.models.catalog import ALL_MODELS, FEATURE_SETS, NO_DIRECT_SCORING, RIDGE
+from panelstats.models.comparables import MATCHES
 from panelstats.models.evaluation import OVERALL
 from panelstats.models.explain import filter_effects
+from panelstats.models.intervals import BAND_EDGES, LEVEL
 from panelstats.models.store import ModelStore
 from panelstats.operators.csv_files import TOTALS_FILES
 from panelstats.operators.lookup import search_players
 from panelstats.operators.quality import flatten_summary
 from panelstats.plans.build import build_dataset, load_or_build
 from panelstats.plans.cleaning import clean_totals
+from panelstats.plans.comparables import StoredMatches, match_seasons
 from panelstats.plans.explore import StoredResults
+from panelstats.plans.imputation import impute_dataset
 from panelstats.plans.inspection import inspect_download
+from panelstats.plans.intervals import calibrate_models
 from panelstats.plans.modeling import train_models
 from panelstats.plans.profile import profile_dataset
 from panelstats.plans.project import STAGES, Project
@@ -50,6 +55,15 @@ STREAMS = {
 }
 STREAMS_WITH_MODEL = ("scoring", "error-monitor")
 SET_LABELS = {chosen.key: chosen.label for chosen in FEATURE_SETS}
+KINDS = {kind.key: kind for kind in ALL_MODELS}
+
+
+def megabytes(text: str) -> int:
+    """A positive size in MB, as bytes."""
+    if (size := round(float(text) * 2**20)) <= 0:
+        raise ValueError(text)
+    return size
+
 
 OPTIONS = {
     "--raw": {"help": "folder of CSV files or Parquet tables, or a packed download"},
@@ -63,13 +77,25 @@ OPTIONS = {
     "--every": {"help": "keep running and look this often, such as '1 minute'"},
     "--role": {"help": "which stored model to use", "default": OVERALL},
     "--fit": {"help": "a fitted model's key, such as full__ridge_regression"},
-    "--only": {"help": "fit only these", "nargs": "+", "choices": [m.key for m in ALL_MODELS]},
+    "--only": {"help": "fit only these", "nargs": "+", "choices": list(KINDS)},
+    "--model": {"help": "which model to fit", "choices": list(KINDS), "default": RIDGE.key},
+    "--level": {"help": "share of targets to cover", "type": float, "default": LEVEL},
+    "--edges": {"help": "edges of the bands", "type": float, "nargs": "*", "default": BAND_EDGES},
+    "--features": {"help": "use these columns instead of the usual features", "nargs": "+"},
+    "--matches": {"help": "how many to find per season", "type": int, "default": MATCHES},
+    "--bucket-mb": {
+        "help": "size of the buckets that an update rewrites",
+        "type": megabytes,
+        "dest": "bucket_bytes",
+        "metavar": "MB",
+    },
     "--stages": {"help": "run only these", "nargs": "+", "choices": STAGES, "default": STAGES},
     "--fresh": {"help": "build again even if the table is there", "action": "store_true"},
     "--defer": {"help": "leave the published CSV and summary stale", "action": "store_true"},
     "--feature-set": {"help": "show only this set's rows", "choices": list(SET_LABELS)},
     "--format": {"choices": ["parquet", "csv", "json"], "default": "parquet"},
     "text": {"help": "regular expression to find in names, in any case"},
+    "player_id": {"help": "the player whose seasons to show"},
     "report": {"help": "name of a report, such as season_summary"},
     "job": {"choices": list(STREAMS)},
     "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of the queries below"},
@@ -83,7 +109,8 @@ def _inspect(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _build(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build the player-season table and its audit record from raw totals."""
-    return flatten_summary(build_dataset(spark, args.raw, args.data).summary.read())
+    data = build_dataset(spark, args.raw, args.data, bucket_bytes=args.bucket_bytes)
+    return flatten_summary(data.summary.read())
 
 
 def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -116,8 +143,8 @@ def _score(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Apply update messages to the stored table, redoing only the player-seasons they touch."""
-    messages = read_parquet(spark, args.updates)
-    return refresh_dataset(spark, args.raw, args.data, messages, publish=not args.defer).read()
+    messages, publish = read_parquet(spark, args.updates), not args.defer
+    return refresh_dataset(spark, args.raw, args.data, messages, publish, args.bucket_bytes).read()
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -132,7 +159,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         arriving = watch_tables(spark, args.inbox, schema)
     else:
         arriving = watch_text_files(spark, args.inbox, TOTALS_FILES.pattern)
-    job.start(arriving, StreamRun(output / f"{args.job}-checkpoint", args.every)).awaitTermination()
+    run = StreamRun(output / f"{args.job}-checkpoint", args.every, bucket_bytes=args.bucket_bytes)
+    job.start(arriving, run).awaitTermination()
 
 
 def _show(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -180,6 +208,30 @@ def _retrain(spark: SparkSession, args: Namespace) -> DataFrame:
     return retrain(spark, args.data, args.models)
 
 
+def _impute(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Estimate unrecorded figures from recorded ones, and test the estimates against medians."""
+    features = args.features or NO_DIRECT_SCORING.features
+    return impute_dataset(spark, args.data, args.output, args.raw, features).errors.read()
+
+
+def _calibrate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store a model with margins for its predictions, and check how often they hold."""
+    folders = args.data, args.reports, args.models, args.raw
+    reports = calibrate_models(spark, *folders, KINDS[args.model], args.level, args.edges)
+    return reports["interval_coverage"].read()
+
+
+def _match(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store, for every player-season, the most similar earlier seasons of other players."""
+    features = args.features or FEATURES
+    return match_seasons(spark, args.data, args.reports, args.raw, features, args.matches).read()
+
+
+def _comparables(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Look up one player's stored matches, and what those players scored next."""
+    return StoredMatches(spark, args.reports).of_player(args.player_id)
+
+
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one named query on a folder of raw Parquet tables."""
     result = all_queries()[args.name](spark, args.tables)
@@ -193,16 +245,20 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 # Each command with its required and its optional arguments.
 COMMANDS = {
     "inspect": (_inspect, "--raw --reports", ""),
-    "build": (_build, "--raw --data", ""),
+    "build": (_build, "--raw --data", "--bucket-mb"),
     "profile": (_profile, "--data --reports", "--raw"),
     "train": (_train, "--data --reports --models", "--raw --only"),
     "run": (_run, "--raw --output", "--stages --fresh"),
     "status": (_status, "--output", ""),
     "score": (_score, "--raw --models --output", "--role"),
-    "refresh": (_refresh, "--raw --data --updates", "--defer"),
+    "refresh": (_refresh, "--raw --data --updates", "--defer --bucket-mb"),
     "retrain": (_retrain, "--data --models", ""),
     "clean": (_clean, "--tables --output", ""),
-    "stream": (_stream, "job --inbox --output", "--every --models --role"),
+    "impute": (_impute, "--data --output", "--raw --features"),
+    "calibrate": (_calibrate, "--data --reports --models", "--raw --model --level --edges"),
+    "match": (_match, "--data --reports", "--raw --features --matches"),
+    "comparables": (_comparables, "player_id --reports", ""),
+    "stream": (_stream, "job --inbox --output", "--every --models --role --bucket-mb"),
     "show": (_show, "report --reports", "--feature-set"),
     "search": (_search, "text --data", ""),
     "predictions": (_predictions, "text --reports --fit", ""),

@@ -18,8 +18,11 @@ from panelstats.operators.quantiles import long_form
 from panelstats.operators.ranking import first_rows, with_running_total
 from panelstats.plans.build import build_dataset
 from panelstats.plans.cleaning import clean_totals, effect_on_scoring
+from panelstats.plans.comparables import match_seasons
 from panelstats.plans.explore import explore_results
+from panelstats.plans.imputation import impute_dataset
 from panelstats.plans.inspection import inspect_download
+from panelstats.plans.intervals import calibrate_models
 from panelstats.plans.modeling import compare_models, store_best, train_models, write_predictions
 from panelstats.plans.profile import PROFILE_TABLES, profile_dataset
 from panelstats.plans.project import Project
@@ -189,3 +192,23 @@ def explore_results_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "unknown_fit": choices(refused["misses"].offered),
     }
     return labelled_union(answers, "request").select("request", "item", "position", "value")
+
+
+def era_imputation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate every unrecorded figure, and set its fit's test error beside the median's."""
+    project = Project(spark, ScratchFolder(spark, "project"))
+    return impute_dataset(spark, project.data_dir, project.report_dir, data_dir).estimates()
+
+
+def prediction_interval_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each test row's ridge prediction a range that should hold nine targets in ten."""
+    project = Project(spark, ScratchFolder(spark, "project"))
+    folders = project.data_dir, project.report_dir, project.model_dir
+    reports = calibrate_models(spark, *folders, raw_dir=data_dir)
+    return reports["test_intervals"].read().drop("fitted_model_key")
+
+
+def comparable_seasons_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player-season's five most similar earlier seasons of others, and their next scoring."""
+    project = Project(spark, ScratchFolder(spark, "project"))
+    return match_seasons(spark, project.data_dir, project.report_dir, data_dir).read()

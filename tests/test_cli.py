@@ -1,8 +1,11 @@
 """The commands, run in order on a folder of CSV files."""
 
+from pathlib import Path
+
 import pytest
 
 from panelstats.cli import main
+from panelstats.plans.build import DataFolder
 
 
 @pytest.fixture
@@ -44,6 +47,28 @@ def test_inspect_stream_and_query(run, data_dir, tmp_path):
     assert "highest_scoring" in run("query", "season_highlights", "--tables", data_dir, *saved)
 
 
+def test_the_build_the_refresh_and_streams_take_a_bucket_size(run, spark, data_dir, tmp_path):
+    folders, size = ("--raw", data_dir, "--data", tmp_path), ("--bucket-mb", 0.008)
+    run("build", *folders, *size)
+    run("refresh", *folders, "--updates", f"{data_dir}/totals_updates.parquet", "--defer", *size)
+    inbox = f"{data_dir}/player_totals.parquet"
+    run("stream", "player-seasons", "--inbox", inbox, "--output", tmp_path / "live", *size)
+    built, live = DataFolder(spark, tmp_path), DataFolder(spark, tmp_path / "live")
+    for table in (built.seasons, built.totals.versions, live.seasons):
+        assert len({Path(file).parent.name for file in table.read().inputFiles()}) > 8
+
+
+def test_impute_calibrate_and_match(run, data_dir, labelled, tmp_path):
+    data, reports = ("--raw", data_dir, "--data", tmp_path), ("--reports", tmp_path)
+    few = ("--features", "g", "mp_per_game", "stl_per_game")
+    assert "g|mp_per_game" in run("impute", *data, "--output", tmp_path, *few)
+    settings = ("--models", tmp_path, "--model", "decision_tree", "--level", 0.5, "--edges", 8)
+    assert run("calibrate", *data, *reports, *settings).count("full__decision_tree") == 3
+    assert "comp_next_pts_per_game" in run("match", *data, *reports, *few, "--matches", 2)
+    player_id = labelled.groupby("player_id").season.min().idxmax()
+    assert run("comparables", player_id, *reports).count(player_id) == 2
+
+
 def test_missing_input_is_explained(run, tmp_path):
     assert "Player Totals" in run("build", "--raw", tmp_path, "--data", tmp_path, status=1)
     complaint = run("profile", "--data", tmp_path, "--reports", tmp_path, status=1)
