@@ -68,6 +68,8 @@ class VectorIndex:
         No query finds an entry of its own id, and queries that share an id share one list. A query
         has fewer than k results only if the index has no more. ``exact`` compares all entries.
         """
+        if k < 1:
+            raise ValueError("A search must ask for at least one neighbour")
         with ScratchFolder(queries.sparkSession) as scratch:
             asked = _usable(queries).where(F.size("embedding") == self.forest.normals.shape[-1])
             asked = scratch.hold(asked.select("vec_id", "embedding"))
@@ -136,11 +138,12 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 
 def _sample(usable: DataFrame, settings: IndexSettings) -> np.ndarray:
-    """The unit vectors of the rows with the least hashes, whatever the partitioning."""
-    drawn = usable.withColumn("draw", F.xxhash64(F.lit(settings.seed), "vec_id"))
-    least = drawn.select("draw").orderBy("draw").limit(settings.sample_rows)
-    chosen = drawn.where(F.col("draw") <= least.agg(F.max("draw")).first()[0])
-    rows = chosen.orderBy("draw", "embedding").limit(settings.sample_rows).toArrow()
+    """The unit vectors of the rows with the least hashes. Only about twice as many are sorted."""
+    hashed = F.xxhash64(F.lit(settings.seed), "vec_id", "embedding")
+    drawn = usable.withColumn("draw", hashed / 2.0**64 + 0.5)
+    size, least = drawn.agg(F.count("*"), F.min("draw")).first()
+    chosen = drawn.where(F.col("draw") <= max(2 * settings.sample_rows / size, least)).distinct()
+    rows = chosen.orderBy("draw").limit(settings.sample_rows).toArrow()
     return unit_rows(to_matrix(rows["embedding"]))
 
 
