@@ -11,8 +11,8 @@ from collections.abc import Iterator, Sequence
 from html import unescape
 from typing import NamedTuple
 
-# The tag or ARIA role says that an element is FURNITURE. A class or id only hints at it, strongly
-# if it has no other words.
+# The tag or ARIA role says that an element is FURNITURE. A class or id only hints at it: strongly
+# like "share-bar", or weakly like "share-prices".
 PLAIN, FURNITURE, ARTICLE, HEADLINE, WEAK_HINT, STRONG_HINT = range(6)
 HINTS = {WEAK_HINT, STRONG_HINT}
 # Deeper elements are treated as siblings, as browsers do; they keep their text and their role.
@@ -23,7 +23,7 @@ FURNITURE_TAGS = set("nav menu aside header footer form dialog template".split()
 HEADING_TAGS = set("h1 h2 h3 h4 h5 h6".split())
 # Elements that name what follows them, and those that are part of a text whatever their class.
 TITLE_TAGS = HEADING_TAGS | set("dt th caption summary".split())
-UNHINTED_TAGS = TITLE_TAGS | {"pre", "main"}
+UNHINTED_TAGS = TITLE_TAGS | {"pre", "main", "tr"}
 ROOT_TAGS = {"main", "article"}
 BLOCK_TAGS = {*PROSE_TAGS, *FURNITURE_TAGS, *ROOT_TAGS} | set(
     "h1 li div section center address details summary figcaption fieldset caption tr td th".split()
@@ -43,14 +43,18 @@ ENDS_IMPLICITLY = {
 FURNITURE_ROLES = set(
     "navigation menu menubar banner contentinfo complementary search dialog alertdialog".split()
 )
-# Words in a class or id that hint at adverts, at reader comments, and at any furniture.
+# Words in a class or id that hint at adverts, at other things that are never the article, and at
+# any furniture. Layout words only say what shape or place the thing that they follow has.
 ADVERT_WORDS = set("ad ads advert adverts advertisement advertising sponsor sponsored".split())
-COMMENT_WORDS = set("comment comments reply replies".split())
-FURNITURE_WORDS = {*ADVERT_WORDS, *COMMENT_WORDS} | set(
+FOREIGN_WORDS = ADVERT_WORDS | set("comment comments reply replies cookie gdpr newsletter".split())
+FURNITURE_WORDS = FOREIGN_WORDS | set(
     """nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager masthead header
-    topbar banner footer copyright sidebar aside widget related share sharing social cookie cookies
-    consent gdpr notice popup modal dialog newsletter subscribe signup login search promo
-    discussion""".split()
+    topbar banner footer copyright sidebar aside widget related share sharing social cookies consent
+    notice popup modal dialog subscribe signup login search promo discussion""".split()
+)
+LAYOUT_WORDS = set(
+    """area bar block box column container inner panel section wrap wrapper top bottom left right
+    buttons form item items links list text articles posts stories""".split()
 )
 
 MARKUP = re.compile(
@@ -65,9 +69,11 @@ ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Python refuses to read very long numbers, and eight digits already lie beyond all characters.
 LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
-# Classes such as "has-sidebar", "category-social" or "post-header" do not mark furniture.
+# Classes such as "has-sidebar", "comments-open" or "post-header" do not mark furniture.
 MISLEADING_NAME = re.compile(
-    r"(?:^|\s)\S*?\b(?:(?:has|with|no|category|tag)[-_]|(?:article|entry|post|story)[-_]+header)\S*"
+    r"""\b(?:has|with|no|category|tag)[-_] | [-_](?:open|closed|enabled|disabled|free)$
+    | \b(?:article|entry|post|story|section)[-_]+header""",
+    re.VERBOSE,
 )
 
 Shape = Sequence
@@ -142,6 +148,8 @@ class _TreeBuilder:
             # Whatever encloses the main element or its headline is not furniture, despite its tag.
             for outer in self.open[:depth]:
                 outer.role = PLAIN if outer.role == FURNITURE else outer.role
+        elif tag in HEADING_TAGS and outer.tag == "header" and self.open_tags["article"]:
+            outer.role = PLAIN
         elif tag in ("h1", "article") and self.open_tags["form"]:
             # Some sites wrap the whole page in a form.
             for outer in self.open[:depth]:
@@ -192,14 +200,18 @@ def _describe(tag: str, attributes: str) -> tuple[str, int]:
 def _hint(tag: str, values: dict[str, str]) -> int:
     """A section's id is usually an anchor that spells its title, such as ``related-work``."""
     anchor = values.get("id", "")
-    if tag == "section" and anchor not in ADVERT_WORDS | COMMENT_WORDS:
+    if tag == "section" and FOREIGN_WORDS.isdisjoint(re.findall("[a-z]+", anchor)):
         anchor = ""
-    names = MISLEADING_NAME.sub("", f"{values.get('class', '')} {anchor}").split()
-    worded = (set(re.findall("[a-z]+", name)) for name in names)
-    hints = [words for words in worded if words & FURNITURE_WORDS]
-    if not hints or tag in UNHINTED_TAGS:
+    names = [] if tag in UNHINTED_TAGS else [*values.get("class", "").split(), anchor]
+    return max(map(_hint_of_name, names), default=PLAIN)
+
+
+def _hint_of_name(name: str) -> int:
+    words = [word for word in re.findall("[a-z]+", name) if word not in LAYOUT_WORDS]
+    if FURNITURE_WORDS.isdisjoint(words) or MISLEADING_NAME.search(name):
         return PLAIN
-    return STRONG_HINT if any(words <= FURNITURE_WORDS for words in hints) else WEAK_HINT
+    names_furniture = words[-1] in FURNITURE_WORDS and "content" not in words
+    return STRONG_HINT if names_furniture or FOREIGN_WORDS.intersection(words) else WEAK_HINT
 
 
 def _interrupts_text(attributes: str) -> bool:

@@ -3,7 +3,7 @@
 What is constant is template, and what is mainly links is navigation. Adverts and comments vary
 too, so the article is the region around the slot with the most varying text. A class such as
 ``sidebar`` makes an element's text weigh less in that choice, but if it is chosen all the same, the
-class is overruled. Elements with such classes within the chosen region are left out.
+class is overruled. Other such elements are left out, unless the hint is weak and they hold prose.
 """
 
 from collections import Counter
@@ -38,8 +38,8 @@ class Induction:
     ``region_share`` of the varying text, or ``headed_share`` of it and the headline.
 
     Each enclosing class that hints at furniture scales varying text by ``hint_weight``, and an
-    article element or a headline by ``story_weight``. An element that is called nothing but
-    furniture must also have one of those two, or ``story_chars`` of varying text per page.
+    article element or a headline by ``story_weight``. A strong hint yields only to a headline with
+    paragraphs, or to ``story_chars`` of varying text per page where no other paragraph varies.
     """
 
     constant_share: float = 0.9
@@ -48,7 +48,7 @@ class Induction:
     max_link_share: float = 0.5
     region_share: float = 0.6
     headed_share: float = 0.2
-    hint_weight: float = 0.1
+    hint_weight: float = 0.3
     story_weight: float = 8
     story_chars: int = 200
 
@@ -91,28 +91,40 @@ def _trusted(
     per_page: dict[Path, float],
     induction: Induction,
 ) -> list[Path]:
-    """The slots that lie in no hinted element, but for those that enclose the weightiest text.
+    """The slots that no hint speaks against, once those around the weightiest text are overruled.
 
     A *zone* is the set of slots that lie in the same hinted elements.
     """
-    zones = {}
+
+    def hints_around(slot: Path) -> frozenset[Path]:
+        return frozenset(path for path in _outwards(slot) if nodes[path][1] in HINTS)
+
+    def is_strong(hinted: frozenset[Path]) -> bool:
+        return any(nodes[path][1] == STRONG_HINT for path in hinted)
+
+    zones, tags = {}, {}
     for slot in sorted(varying):
-        hinted = frozenset(path for path in _outwards(slot) if nodes[path][1] in HINTS)
-        zones.setdefault(hinted, []).append(slot)
+        zones.setdefault(hinted := hints_around(slot), []).append(slot)
+        own = (path for path in _outwards(slot) if _encloses(max(hinted, default=()), path))
+        tags.setdefault(hinted, set()).update(_tag(nodes[path]) for path in own)
+    bodies = [hints_around(path) for path, node in nodes.items() if _tag(node) == "article"]
+    has_body = not all(map(is_strong, [*bodies, *(zone for zone in zones if "p" in tags[zone])]))
 
     def weight(hinted: frozenset[Path]) -> float:
-        slots, innermost = zones[hinted], max(hinted, default=())
-        own = (path for slot in slots for path in _outwards(slot) if _encloses(innermost, path))
-        marks = {"article", "h1"}.intersection(_tag(nodes[path]) for path in own)
-        is_long = sum(map(per_page.get, slots)) >= induction.story_chars
-        strong = sum(nodes[path][1] == STRONG_HINT for path in hinted)
-        if strong and not (marks or is_long):
+        slots, marks = zones[hinted], tags[hinted] & {"article", "h1"}
+        is_story = marks or sum(map(per_page.get, slots)) >= induction.story_chars
+        if is_strong(hinted) and not ({"h1", "p"} <= tags[hinted] or is_story and not has_body):
             return 0
-        doubt = induction.hint_weight ** ((len(hinted) + strong) / 2)
-        return sum(map(varying.get, slots)) * doubt * induction.story_weight ** len(marks)
+        scale = induction.hint_weight ** len(hinted) * induction.story_weight ** len(marks)
+        return scale * sum(map(varying.get, slots))
 
     overruled = max(filter(weight, zones), key=weight, default=frozenset())
-    return [slot for hinted, slots in zones.items() if hinted <= overruled for slot in slots]
+    return [
+        slot
+        for hinted, slots in zones.items()
+        if hinted <= overruled or tags[hinted] & {"p", "td"} and not is_strong(hinted - overruled)
+        for slot in slots
+    ]
 
 
 def _main_region(nodes: dict[Path, Shape], varying: dict[Path, int], induction: Induction) -> Path:

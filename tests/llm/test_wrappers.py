@@ -145,6 +145,10 @@ def test_no_class_or_id_costs_a_lone_page_part_of_its_article(spark):
         f'<article><h2><a href="#s">{title}</a></h2><p>{first}'
         f'<pre><code><span class="hljs-comment">{second}</span></code></pre></article>',
         f'<div><h2><a class="header" href="#s">{title}</a></h2><p>{first}<p>{second}</div>',
+        f"<article><header><h2>{title}</h2></header><div class='entry ad-free'><p>{first}</div>"
+        f"<table class='share-prices'><tr class='header'><td>{second}</table></article>",
+        f"<div>{story}</div><div class='comments-area'><article><p>{passage(5, 900)}</div>",
+        f"<div class='cookie-bar'><p>{passage(6, 200)}</div><div>{story}</div>",
         f"<form><nav>{chatter}</nav><article>{story}</article></form>",
         f"{'<div>' * 200}<nav><ul><li>{chatter}</ul></nav>{story}",
     ]
