@@ -64,6 +64,8 @@ def test_impute_calibrate_and_match(run, data_dir, labelled, tmp_path):
     assert "g|mp_per_game" in run("impute", *data, "--output", tmp_path, *few)
     settings = ("--models", tmp_path, "--model", "decision_tree", "--level", 0.5, "--edges", 8)
     assert run("calibrate", *data, *reports, *settings).count("full__decision_tree") == 3
+    calibrated = ("--models", tmp_path / "calibrated", "--role", "full")
+    assert "pts_high" in run("score", "--raw", data_dir, *calibrated, "--output", tmp_path)
     assert "comp_next_pts_per_game" in run("match", *data, *reports, *few, "--matches", 2)
     player_id = labelled.groupby("player_id").season.min().idxmax()
     assert run("comparables", player_id, *reports).count(player_id) == 2
