@@ -1,8 +1,9 @@
 """The feature sets and models that are compared, and fitting all their combinations."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +14,7 @@ from panelstats.models.decision_tree import DecisionTree
 from panelstats.models.forest import Forest
 from panelstats.models.linear import LeastSquares, MeanBaseline
 from panelstats.models.split import training_side
-from panelstats.session import concurrently
+from panelstats.session import as_finished
 from panelstats.sources.scratch import once_per_scope
 from panelstats.sources.tables import content_digest, small_table
 
@@ -88,13 +89,21 @@ def fit_models(
     feature_sets: Sequence[FeatureSet] = FEATURE_SETS,
 ) -> list[Fit]:
     """Fit every model on every feature set, on the training side of the split only."""
+    fits = {(fit.feature_set, fit.kind): fit for fit in fits_as_ready(split, kinds, feature_sets)}
+    return [fits[cell] for cell in product(feature_sets, kinds)]
+
+
+def fits_as_ready(
+    split: DataFrame, kinds: Sequence[ModelKind], feature_sets: Sequence[FeatureSet]
+) -> Iterator[Fit]:
+    """The fits of ``fit_models``, each as soon as it is done, while the others go on."""
     training = Training.of(training_side(split), all_features(feature_sets))
     jobs = {
         (chosen, kind): partial(_fit, kind.learner, training, chosen.features)
         for chosen in feature_sets
         for kind in kinds
     }
-    return [Fit(*cell, fitted) for cell, fitted in concurrently(split.sparkSession, jobs).items()]
+    return (Fit(*cell, fitted) for cell, fitted in as_finished(split.sparkSession, jobs))
 
 
 def _fit(learner: Learner, training: Training, features: tuple[str, ...]) -> Regressor:

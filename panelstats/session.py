@@ -1,7 +1,7 @@
 """Starting a Spark session, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.scheduler.mode": "FAIR",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
@@ -18,7 +19,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
-CONCURRENT_JOBS = 6
+CONCURRENT_JOBS = 12
 
 Key = TypeVar("Key")
 Result = TypeVar("Result")
@@ -36,9 +37,25 @@ def concurrently(
     spark: SparkSession, jobs: Mapping[Key, Callable[[], Result]]
 ) -> dict[Key, Result]:
     """Run jobs that do not depend on each other, so that one's small stages overlap another's."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    results = dict(as_finished(spark, jobs))
+    return {key: results[key] for key in jobs}
+
+
+def as_finished(
+    spark: SparkSession, jobs: Mapping[Key, Callable[[], Result]]
+) -> Iterator[tuple[Key, Result]]:
+    """Run the jobs side by side, and give each result as soon as it is there.
+
+    Each job has its own scheduler pool, so that its short tasks do not queue behind long ones.
+    """
+
+    def run(number: int, job: Callable[[], Result]) -> Result:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", f"panelstats-{number}")
+        return job()
+
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as threads:
         running = {
-            key: pool.submit(copy_context().run, inheritable_thread_target(spark)(job))
-            for key, job in jobs.items()
+            threads.submit(copy_context().run, inheritable_thread_target(spark)(run), at, job): key
+            for at, (key, job) in enumerate(jobs.items())
         }
-        return {key: future.result() for key, future in running.items()}
+        yield from ((running[future], future.result()) for future in as_completed(running))
