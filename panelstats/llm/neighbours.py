@@ -103,7 +103,7 @@ class VectorIndex:
             per_block = BLOCK_BYTES // QueryBlock.bytes_per_query(forest.normals.shape[-1], visits)
             finds.create_folder()
             for block in _blocks(routed, max(per_block, 1)):
-                shared = spark.sparkContext.broadcast(QueryBlock(block))
+                shared = spark.sparkContext.broadcast(block)
                 best = self.entries.mapInArrow(partial(_scan, block=shared, k=k), FOUND)
                 best.write.parquet(str(finds), mode="append")
                 shared.destroy()
@@ -180,10 +180,10 @@ def _blocks(routed: DataFrame, size: int) -> Iterator[pa.Table]:
 
 def _scan(batches: Iterable[pa.RecordBatch], block: Broadcast, k: int) -> Iterator[pa.RecordBatch]:
     """Batches are gathered into chunks, so that a leaf has enough rows for a matrix product."""
-    batches = iter(batches)
+    batches, queries = iter(batches), QueryBlock(block.value)
     for first in batches:
         chunk = [first, *islice(batches, CHUNK_BYTES // first.nbytes)]
-        yield block.value.nearest(pa.Table.from_batches(chunk), k)
+        yield queries.nearest(pa.Table.from_batches(chunk), k)
 
 
 def _best_of_all(found: DataFrame, k: int) -> DataFrame:
