@@ -1,13 +1,16 @@
 """Merging the update feed into the stored totals, and redoing the player-seasons it touches."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelstats.columns import KEYS
 from panelstats.operators import updates
 from panelstats.operators.consolidate import in_league, player_seasons
-from panelstats.plans.build import DataFolder, load_or_build
+from panelstats.plans.build import DataFolder
 from panelstats.plans.raw import RawData
+from panelstats.session import concurrently
 from panelstats.sources.folders import PathLike
 from panelstats.sources.scratch import materialize, scratch_scope
 from panelstats.sources.store import StoredTable
@@ -49,9 +52,12 @@ def refresh_dataset(
     folder has a published CSV and summary, they are written anew, which takes the whole table.
     Without ``publish`` they stay behind until a later refresh or a resumed build.
     """
-    load_or_build(spark, data_dir, raw_dir)
     data = DataFolder(spark, data_dir, bucket_bytes)
-    if not data.follows_updates():
+    if not data.seasons.exists():
+        totals = RawData(spark, raw_dir).totals(data.quarantine)
+        steps = data.store_seasons, data.totals.start_from
+        concurrently(spark, {step: partial(step, totals) for step in steps})
+    elif not data.follows_updates():
         data.totals.start_from(RawData(spark, raw_dir).totals())
     refresh_seasons(data, messages)
     if publish and (data.seasons_csv.exists() or data.summary.exists()):
