@@ -67,6 +67,10 @@ def join_salted(
     return with_summary(rows, keys, {}, spread_by, lambda salts: salts.join(table, list(keys)))
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    return measures_within(stored, BROADCAST_ROWS, BROADCAST_BYTES)
+
+
 def attach(
     rows: DataFrame,
     stored: DataFrame,
@@ -84,7 +88,7 @@ def attach(
     kept. ``may_match`` is a test that every row with findings passes. Where there is none, but
     findings are ``sparse``, a Bloom filter of their keys serves as the test.
     """
-    if measures_within(stored, BROADCAST_ROWS, BROADCAST_BYTES):
+    if fits_broadcast(stored):
         return join_null_safe(rows, F.broadcast(stored), keys, how)
     if sparse and stored.count() <= SIEVE_BLOCKS * SIEVE_KEYS_PER_BLOCK:
         rows, may_match = _sieved(rows, stored.select(*keys)), F.col("_passes")

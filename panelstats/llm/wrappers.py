@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from panelstats.llm.batches import map_slices, strings
 from panelstats.llm.dom import ARTICLE, FURNITURE, HINTS, Block, inherited_roles, parse, walk
-from panelstats.llm.joins import attach, join_salted, with_summary
+from panelstats.llm.joins import fits_broadcast, join_salted, with_summary
 from panelstats.llm.slots import Induction, wrapper
 from panelstats.llm.tree_matching import match_trees
 from panelstats.operators.joins import SALTS
@@ -47,7 +47,7 @@ def extract_main_text(
     hosted = _with_host(pages, keep)
     schema = "shape_hash long, blocks array<struct<node:int, digest:long, text:string, titles:int>>"
     parsed = map_slices(hosted, _blocks, schema, ["html"], ["host", "salt", "carried"])
-    wrapped = attach(parsed, induce_wrappers(pages, induction), [*LAYOUT, "salt"])
+    wrapped = _with_templates(parsed, induce_wrappers(pages, induction))
 
     def is_content(block: Column) -> Column:
         return ~F.array_contains(F.get("template", block.node), block.digest)
@@ -63,7 +63,7 @@ def extract_main_text(
 
 
 def induce_wrappers(pages: DataFrame, induction: Induction = Induction()) -> DataFrame:
-    """A stored table with each layout's ``template``, copied to the salts that its pages have.
+    """A stored table with each layout's ``template``, and each ``salt`` that its pages have.
 
     The template has an entry per node: the digests of the constant texts to leave out there, or
     null if the node holds no content.
@@ -87,7 +87,14 @@ def induce_wrappers(pages: DataFrame, induction: Induction = Induction()) -> Dat
         work = partial(_wrappers, induction=induction)
         schema = "template array<array<long>>"
         wrappers = map_slices(described, work, schema, ["shape", "nodes"], [*LAYOUT, "salt"])
-        return materialize(wrappers.withColumn("salt", F.explode("salt")))
+        return materialize(wrappers)
+
+
+def _with_templates(parsed: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Templates that measure small are broadcast. Others are copied to their pages' salts."""
+    if fits_broadcast(templates := wrappers.drop("salt")):
+        return parsed.join(F.broadcast(templates), list(LAYOUT), "left")
+    return parsed.join(wrappers.withColumn("salt", F.explode("salt")), [*LAYOUT, "salt"], "left")
 
 
 def _with_host(pages: DataFrame, keep: Sequence[str] = ("url",)) -> DataFrame:
