@@ -1,16 +1,18 @@
 """Finding, for every node of one level of a forest, the cut that removes the most squared error.
 
-Every bin of every feature is tried. Spark brings together what a node needs in one of two ways.
-A large node is reduced to its sums per feature and bin, so that no task gathers its rows. Small
-nodes are dealt to shards of bounded size, and a row travels to a shard once, however many of its
-nodes lie there. Either way, a running sum along each feature then scores all cuts at once.
+Every bin of every feature is tried. Nodes are dealt to shards, and a row travels to a shard once,
+however many of its nodes lie there. A shard of small nodes has a bounded size and gets one task.
+A shard of large nodes is salted over many tasks, which each reduce their share to sums per feature
+and bin, so that no task gathers a large node's rows. Either way, a running sum along each feature
+then scores all cuts at once.
 """
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,13 @@ from panelstats.models.descent import FLAGS, LARGE, WEIGHT, Descent, Seated
 # ``child + 1``. A side's step is its mean minus the node's.
 SPLITS = """tree int, node bigint, feature int, cut int, child bigint,
     left_step bigint, right_step bigint, left_rows bigint, right_rows bigint, gain double"""
+DEALT = "shard int, bins binary, target bigint, seats array<bigint>"
+CELLS = "place bigint, feature int, bin int, rows bigint, weight bigint, total bigint"
+SUMS = ("rows", "weight", "total")
 LARGE_NODES_PER_SHARD = 64
+SEATS_PER_SUM = 2**20
+# Spare partitions keep two shares from hashing to one task. Spark merges the empty ones away.
+PARTITIONS_PER_TASK = 4
 # Within a task, counting a node's rows by bin is cheaper than sorting them from this many on.
 COUNTED_NODE_ROWS = 400
 COLUMNS_AT_ONCE = 4096
@@ -37,38 +45,34 @@ GOLDEN_SECTION = 0x9E3779B9
 Cuts = dict[str, np.ndarray]
 
 
-def best_splits(
-    members: Descent, features: int, min_leaf_rows: int, shards: int, large_nodes: int
-) -> DataFrame:
+class Workload(NamedTuple):
+    """The tasks that a level's small and large nodes need, and how many nodes are large."""
+
+    small_tasks: int
+    large_tasks: int
+    large_nodes: int
+
+
+def best_splits(members: Descent, features: int, min_leaf_rows: int, work: Workload) -> DataFrame:
     """The ``SPLITS`` of the nodes in which the members sit; a node that no cut improves has none.
 
-    ``shards`` is how many the small nodes need. The cut lies midway between two occupied bins.
-    Between gains that agree to nine digits the features take turns, so that none is favoured.
+    The cut lies midway between two occupied bins. Between gains that agree to nine digits the
+    features take turns, so that none is favoured.
     """
-    large_shards = math.ceil(large_nodes / LARGE_NODES_PER_SHARD)
+    shards, large_shards = work.small_tasks, math.ceil(work.large_nodes / LARGE_NODES_PER_SHARD)
     search = _Search(members.seating.trees, features, min_leaf_rows, shards, large_shards)
     found = []
     if shards:
-        dealt = members.map(search.deal, "shard int, bins binary, target long, seats array<long>")
+        dealt = members.map(partial(search.deal, large=False), DEALT)
         found.append(search.by_shard(dealt, shards, search.among_rows))
     if large_shards:
+        dealt = members.map(partial(search.deal, large=True), DEALT)
         shard = shards + F.pmod(F.hash("place"), F.lit(large_shards))
-        cells = _large_node_cells(members).withColumn("shard", shard)
+        cells = search.cells(dealt, work.large_tasks).withColumn("shard", shard)
         found.append(search.by_shard(cells, large_shards, search.among_cells))
     return reduce(DataFrame.union, found)
 
 
-def _large_node_cells(members: Descent) -> DataFrame:
-    single = members.rows().withColumn("seat", F.explode("seats"))
-    large = single.withColumns(members.seating.unpacked()).where("is_large")
-    cells = large.select("*", F.posexplode("bins").alias("feature", "bin"))
-    return cells.groupBy(F.expr(f"seat div {FLAGS} AS place"), "feature", "bin").agg(
-        F.count("*").alias("rows"),
-        F.sum("weight").alias("weight"),
-        F.sum(F.col("weight") * F.col("target")).alias("total"),
-    )
-
-
 @dataclass(frozen=True)
 class _Search:
     """What the tasks of one level do. A *place* is a seat without its flags: node and tree."""
@@ -79,13 +83,14 @@ class _Search:
     shards: int
     large_shards: int
 
-    def deal(self, seated: Seated) -> pa.RecordBatch:
-        """One row for each member and shard, with the member's seats in that shard's nodes."""
-        small = np.flatnonzero(seated.seats & LARGE == 0)
-        nodes = seated.seats[small] // (self.trees * FLAGS)
-        shards = (nodes * GOLDEN_SECTION & 0xFFFFFFFF) * self.shards >> 32
-        order = shards.astype(np.min_scalar_type(self.shards)).argsort(kind="stable")
-        shards, dealt = shards[order], small[order]
+    def deal(self, seated: Seated, large: bool) -> pa.RecordBatch:
+        """One row for each member and shard of large or of small nodes, with its seats there."""
+        chosen = np.flatnonzero((seated.seats & LARGE > 0) == large)
+        nodes = seated.seats[chosen] // (self.trees * FLAGS)
+        count = self.large_shards if large else self.shards
+        shards = (nodes * GOLDEN_SECTION & 0xFFFFFFFF) * count >> 32
+        order = shards.astype(np.min_scalar_type(count)).argsort(kind="stable")
+        shards, dealt = shards[order], chosen[order]
         owners, seats = seated.owners[dealt], seated.seats[dealt]
         firsts = np.flatnonzero(np.diff(shards * len(seated.rows) + owners, prepend=-1))
         bins = pa.array(seated.bins[owners[firsts]].view(f"S{self.features}").ravel(), self._bytes)
@@ -113,16 +118,45 @@ class _Search:
 
         return rows.repartitionById(tasks, "shard").mapInArrow(run, SPLITS)
 
+    def cells(self, dealt: DataFrame, tasks: int) -> DataFrame:
+        """The ``CELLS`` of large nodes.
+
+        Where rows are stored, each task meets every node of a level with a few rows, and summing
+        them by bin saves nothing. Once dealt, it meets few nodes with many rows. Adaptive
+        execution splits the shares of a shard that is much larger than the others.
+        """
+        salts = math.ceil(tasks / self.large_shards)
+        salted = dealt.withColumn("salt", F.pmod(F.hash("bins", "target", "seats"), F.lit(salts)))
+        shares = salted.hint("rebalance", tasks * PARTITIONS_PER_TASK, "shard", "salt")
+        parts = shares.sortWithinPartitions("shard").mapInArrow(self._partial_cells, CELLS)
+        return parts.groupBy("place", "feature", "bin").agg(*(F.sum(s).alias(s) for s in SUMS))
+
+    def _partial_cells(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _gathered(batches):
+            coded = pa.array(rows["seats"].flatten().to_numpy() // FLAGS).dictionary_encode()
+            places, origins = coded.dictionary.to_numpy(), coded.indices.to_numpy() * np.int64(BINS)
+            owners = rows["seats"].value_parent_indices().to_numpy()
+            weights = rows["seats"].flatten().to_numpy() & WEIGHT
+            totals = weights * rows["target"].to_numpy()[owners]
+            for feature, codes in enumerate(self._bins(rows).T):
+                sums = _sums_by_cell(origins + codes.take(owners), len(places), weights, totals)
+                occupied = np.flatnonzero(sums[0])
+                keys = {
+                    "place": places[occupied // BINS],
+                    "feature": np.full(len(occupied), feature, np.int32),
+                    "bin": (occupied % BINS).astype(np.int32),
+                }
+                yield pa.record_batch(keys | dict(zip(SUMS, sums[:, occupied])))
+
     def among_cells(self, cells: pa.RecordBatch) -> Iterator[Cuts]:
         places, own = np.unique(cells["place"], return_inverse=True)
         sums = np.zeros((3, self.features, len(places), BINS), np.int64)
-        for kind, name in enumerate(("rows", "weight", "total")):
+        for kind, name in enumerate(SUMS):
             sums[kind, cells["feature"], own, cells["bin"]] = cells[name]
         yield self._among_bins(places, sums)
 
     def among_rows(self, rows: pa.RecordBatch) -> Iterator[Cuts]:
-        bins = np.frombuffer(rows["bins"].cast(self._bytes).buffers()[1], np.uint8)
-        bins, targets = bins.reshape(-1, self.features), rows["target"].to_numpy()
+        bins, targets = self._bins(rows), rows["target"].to_numpy()
         seats = rows["seats"].flatten().to_numpy()
         order = seats.argsort()
         seats, owners = seats[order], rows["seats"].value_parent_indices().to_numpy()[order]
@@ -141,13 +175,14 @@ class _Search:
     def _bytes(self) -> pa.DataType:
         return pa.binary(self.features)
 
+    def _bins(self, rows: pa.RecordBatch) -> np.ndarray:
+        packed = rows["bins"].cast(self._bytes).buffers()[1]
+        return np.frombuffer(packed, np.uint8).reshape(-1, self.features)
+
     def _counted(self, places, own, bins, weights, totals) -> Cuts:
-        sums, origins = np.zeros((3, self.features, len(places) * BINS), np.int64), own * BINS
-        for feature, codes in enumerate(bins):
-            cells = origins + codes
-            for kind, values in enumerate((1, weights, totals)):
-                np.add.at(sums[kind, feature], cells, values)
-        return self._among_bins(places, sums.reshape(3, self.features, -1, BINS))
+        origins = own * BINS
+        sums = [_sums_by_cell(origins + codes, len(places), weights, totals) for codes in bins]
+        return self._among_bins(places, np.stack(sums, axis=1).reshape(3, self.features, -1, BINS))
 
     def _among_bins(self, places: np.ndarray, sums: np.ndarray) -> Cuts:
         """An empty bin goes by the number of the occupied one before it, so no cut falls there."""
@@ -200,6 +235,28 @@ class _Search:
         }
 
 
+def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The dealt rows in runs of about ``SEATS_PER_SUM`` seats."""
+    waiting, seats = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        if (seats := seats + len(batch["seats"].flatten())) >= SEATS_PER_SUM:
+            yield pa.concat_batches(waiting)
+            waiting, seats = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _sums_by_cell(
+    cells: np.ndarray, nodes: int, weights: np.ndarray, totals: np.ndarray
+) -> np.ndarray:
+    """The ``SUMS`` of one feature, with a column for each bin of each node."""
+    sums = np.zeros((len(SUMS), nodes * BINS), np.int64)
+    for line, values in zip(sums, (1, weights, totals)):
+        np.add.at(line, cells, values)
+    return sums
+
+
 def _in_groups(nodes: np.ndarray, columns: np.ndarray) -> Iterator[np.ndarray]:
     """Groups that fit the processor's cache, and whose nodes can be numbered in one byte."""
     filled = np.maximum(columns[nodes], COLUMNS_AT_ONCE // 256).cumsum() // COLUMNS_AT_ONCE

@@ -19,7 +19,7 @@ from panelstats.functions.aggregates import named
 from panelstats.functions.draws import resample_count
 from panelstats.models.base import Regressor, Training
 from panelstats.models.bins import bin_codes
-from panelstats.models.cuts import SPLITS, best_splits
+from panelstats.models.cuts import SPLITS, Workload, best_splits
 from panelstats.models.descent import WEIGHT, Descent, Seating
 from panelstats.models.examples import BinnedModel, binned_examples, target_unit
 from panelstats.models.features import Scaling
@@ -29,8 +29,8 @@ from panelstats.operators.joins import SALTS
 from panelstats.sources.folders import Location
 from panelstats.sources.scratch import ScratchFolder, materialize
 
-# These choose between plans with one result. Up to SPARSE_NODE_ROWS, a node's rows are shuffled
-# rather than its sums per bin.
+# These choose between plans with one result. Up to SPARSE_NODE_ROWS, a node's rows meet in one
+# task. Beyond, only its sums per bin do.
 SPARSE_NODE_ROWS = 2**16
 MOST_SEATS_PER_TASK = 1_500_000
 FEWEST_SEATS_PER_TASK = 200_000
@@ -144,15 +144,15 @@ class Forest:
         drawn = F.transform(_roots(seating, rows), lambda seat, tree: seat + _weight(tree))
         seats = F.filter(drawn, lambda seat: seat.bitwiseAND(WEIGHT) > 0)
         large_roots = self.trees * (rows > SPARSE_NODE_ROWS)
-        levels, front = [], _Front(self.trees, large_roots, rows * (self.trees - large_roots))
+        small_roots, levels = self.trees - large_roots, []
+        front = _Front(self.trees, large_roots, rows * small_roots, rows * large_roots)
         with Descent(examples.withColumn("seats", seats), seating, min_rows) as members:
             while (front.large_nodes or front.small_seats) and len(levels) != self.max_depth:
                 if levels:
                     members.advance(_level(splits, len(levels) - 1), levels[-1].nodes)
                 if len(levels) % LEVELS_PER_REWRITE == 0:
                     members.store()
-                shards = _task_count(splits.spark, front.small_seats) if front.small_seats else 0
-                found = best_splits(members, width, self.min_leaf_rows, shards, front.large_nodes)
+                found = best_splits(members, width, self.min_leaf_rows, front.work(splits.spark))
                 count, below = _write_level(found, splits / f"depth={len(levels)}", min_rows)
                 levels += [Level(count, front.nodes)] if count else []
                 front = below
@@ -166,17 +166,24 @@ class _Front(NamedTuple):
     nodes: int
     large_nodes: int
     small_seats: int
+    large_seats: int
+
+    def work(self, spark: SparkSession) -> Workload:
+        seats = self.small_seats, self.large_seats
+        return Workload(*(count and _task_count(spark, count) for count in seats), self.large_nodes)
 
 
 def _write_level(found: DataFrame, folder: Location, min_rows: int) -> tuple[int, _Front]:
     """Store the splits, and count them and their children on the way."""
     sides, written = [F.col("left_rows"), F.col("right_rows")], Observation()
     small = (F.when(rows.between(min_rows, SPARSE_NODE_ROWS), rows).otherwise(0) for rows in sides)
+    large = (F.when(rows > SPARSE_NODE_ROWS, rows).otherwise(0) for rows in sides)
     figures = {
         "splits": F.count("*"),
         "nodes": F.max("child") + 2,
         "large_nodes": sum(F.count_if(rows > SPARSE_NODE_ROWS) for rows in sides),
         "small_seats": F.sum(sum(small)),
+        "large_seats": F.sum(sum(large)),
     }
     found.observe(written, *named(figures)).write.parquet(str(folder))
     count, *front = (value or 0 for value in map(written.get.get, figures))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelstats.columns import TARGET
-from panelstats.models import descent, forest, residuals, tuning
+from panelstats.models import cuts, descent, forest, residuals, tuning
 from panelstats.models.base import Training
 from panelstats.models.boosting import Boosting
 from panelstats.models.catalog import FeatureSet, Fit, ModelKind, fit_models
@@ -106,10 +106,44 @@ def test_every_plan_grows_and_scores_the_same_forest(training, monkeypatch):
     monkeypatch.setattr(descent, "BROADCAST_NODES", 4)
     monkeypatch.setattr(forest, "SPARSE_NODE_ROWS", 200)
     monkeypatch.setattr(forest, "MOST_SEATS_PER_TASK", 700)
+    monkeypatch.setattr(cuts, "LARGE_NODES_PER_SHARD", 3)
     joined = learner.fit(training, FEATURES)
     assert joined.size() == usual.size() and (scores(joined, training) == expected).all()
 
 
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_a_node_with_most_rows_is_summed_exactly_by_many_tasks(
+    spark, configure, monkeypatch, adaptive
+):
+    configure(
+        {
+            "spark.sql.adaptive.enabled": adaptive,
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        }
+    )
+    rows = spark.range(30_000).selectExpr(
+        "IF(id % 10 < 7, 0, id % 10) AS place",
+        "array(int(id % 255), int(id % 7)) AS codes",
+        "id - 9000 AS target",
+        "1 + id % 3 AS weight",
+    )
+    dealt = rows.selectExpr(
+        "int(place % 2) AS shard",
+        "unhex(printf('%02x%02x', codes[0], codes[1])) AS bins",
+        "target",
+        f"array(place * {descent.FLAGS} + weight) AS seats",
+    )
+    single = rows.select("*", F.posexplode("codes")).groupBy("place", "pos", "col")
+    expected = single.agg(F.count("*"), F.sum("weight"), F.expr("sum(weight * target)"))
+    summed, map_in_arrow = [], type(dealt).mapInArrow
+    monkeypatch.setattr(
+        type(dealt), "mapInArrow", lambda *given: summed.append(given[0]) or map_in_arrow(*given)
+    )
+    search = cuts._Search(trees=1, features=2, min_leaf_rows=3, shards=0, large_shards=2)
+    assert rows_of(search.cells(dealt, tasks=16)) == rows_of(expected)
+    assert max(summed[0].rdd.glom().map(len).collect()) < 30_000 / 3
+
+
 def test_a_growing_forest_stores_each_row_once_and_not_at_every_level(training, monkeypatch):
     stored, hold = [], ScratchFolder.hold
 
