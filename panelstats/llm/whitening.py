@@ -6,11 +6,13 @@ a weight, is whitened once, and is joined back to its rows. A vector that a thir
 is merged before the shuffle and spread by salt in the join.
 
 Only the column sums and two small square matrices, whose size the dimension fixes, are collected.
+The fitted transform can be stored, so that later vectors and queries land in the same space.
 """
 
+import json
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from dataclasses import asdict, dataclass
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +24,12 @@ from panelstats.llm.carried import Carried
 from panelstats.llm.joins import copied_to_salts, salts_present, with_salt
 from panelstats.llm.vectors import commonest_length, is_bounded, to_lists, to_matrix
 from panelstats.models.array_sums import sum_arrays
+from panelstats.sources.folders import Location
 from panelstats.sources.scratch import ScratchFolder
 
 COMPONENTS = 32
+RESULTS = "whitened array<double>, deviation long"
+RESULT_NAMES = ("whitened", "deviation")
 # Doubles hold the differences between grid points exactly up to this many steps from zero.
 MOST_STEPS = 2**52
 
@@ -48,7 +53,7 @@ class Grid:
 
 @dataclass(frozen=True)
 class Whitening:
-    """A transform fitted to ``size`` grid points, whose columns add up to ``sums``.
+    """A transform fitted to ``size`` points of the ``grid``, whose columns add up to ``sums``.
 
     ``axes`` has a unit eigenvector of their covariance in each column, by falling ``variances``.
     """
@@ -58,6 +63,41 @@ class Whitening:
     axes: np.ndarray
     variances: np.ndarray
     total_variance: float
+    grid: Grid
+
+    def save(self, file: Location) -> None:
+        """Write the transform, to the last bit, as a new JSON file."""
+        if file.exists():
+            raise FileExistsError(f"{file} exists already")
+        file.write_text(json.dumps(asdict(self), default=np.ndarray.tolist))
+
+    @classmethod
+    def load(cls, file: Location) -> Self:
+        stored = json.loads(file.read_text())
+        arrays = {name: np.array(stored[name], float) for name in ("axes", "variances")}
+        return cls(**stored | arrays | {"grid": Grid(**stored["grid"])})
+
+    def transform(self, vectors: DataFrame, keep: Sequence[str] = ("vec_id",)) -> DataFrame:
+        """The columns that ``whiten`` gives, for any table or stream, without a fit or a shuffle.
+
+        Every row stays. A vector gets nulls as in ``whiten``, or if it is not of the fitted length.
+        """
+        carried = Carried(keep, RESULT_NAMES)
+        point = F.when(F.size("embedding") == len(self.sums), self.grid.point("embedding"))
+        placed = vectors.select(*carried.columns(), point.alias("point"))
+        return carried.result(map_slices(placed, self.results, RESULTS, ["point"], carried.aliases))
+
+    def results(self, batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        """The ``RESULTS`` of each ``point``; nulls for null."""
+        usable = batch["point"].is_valid().to_numpy(zero_copy_only=False)
+        if not usable.any():
+            return dict.fromkeys(RESULT_NAMES, pa.nulls(len(batch)))
+        points = to_matrix(batch["point"].drop_null())
+        own = pa.array(usable.cumsum() - 1, mask=~usable)
+        return {
+            "whitened": to_lists(self.apply(points)).take(own),
+            "deviation": self.deviations(points).take(own),
+        }
 
     @property
     def explained(self) -> list[float]:
@@ -102,7 +142,7 @@ def whiten(
     equal. Axes with tied variances are any orthonormal ones; each points towards its largest
     entry. Ids may be null or repeated, repeated rows count and stay, and an empty table stays so.
     """
-    carried = Carried(keep, made=["whitened", "deviation"])
+    carried = Carried(keep, RESULT_NAMES)
     placed = vectors.select("vec_id", *carried.columns(), grid.point("embedding").alias("point"))
     placed = with_salt(placed, ["vec_id"])
     folder = ScratchFolder(vectors.sparkSession)
@@ -111,15 +151,9 @@ def whiten(
     distinct = distinct.where(F.size("point") == width).withColumns(
         {"weight": F.col("rows") if count_copies else F.lit(1), **_digest("point")}
     )
-    whitening = _fit(distinct, width, components)
-
-    def work(batch: pa.RecordBatch) -> dict:
-        points = to_matrix(batch["point"])
-        whitened = to_lists(whitening.apply(points))
-        return {"whitened": whitened, "deviation": whitening.deviations(points)}
-
-    keys, schema = [*_digest("point"), "_salt"], "whitened array<double>, deviation long"
-    results = folder.hold(map_slices(distinct, work, schema, ["point"], [*keys, "weight"]))
+    whitening, keys = _fit(distinct, width, components, grid), [*_digest("point"), "_salt"]
+    results = map_slices(distinct, whitening.results, RESULTS, ["point"], [*keys, "weight"])
+    results = folder.hold(results)
     joined = placed.withColumns(_digest("point")).join(copied_to_salts(results), keys, "left")
     return Whitened(carried.result(joined), whitening, _identity_error(results, whitening))
 
@@ -140,9 +174,9 @@ def _centred(points: np.ndarray, size: int, sums: Sequence[int]) -> np.ndarray:
     return (points - wholes) - rests / size
 
 
-def _fit(distinct: DataFrame, width: int, components: int) -> Whitening:
+def _fit(distinct: DataFrame, width: int, components: int, grid: Grid) -> Whitening:
     if not width:
-        return Whitening(0, [], np.empty((0, 0)), np.empty(0), 0.0)
+        return Whitening(0, [], np.empty((0, 0)), np.empty(0), 0.0, grid)
     entries = distinct.select("weight", F.posexplode("point").alias("column", "entry"))
     weighted = F.col("entry").cast("decimal(19)") * F.col("weight").cast("decimal(18)")
     columns = sorted(entries.groupBy("column").agg(F.sum("weight"), F.sum(weighted)).collect())
@@ -157,7 +191,8 @@ def _fit(distinct: DataFrame, width: int, components: int) -> Whitening:
     rank = np.count_nonzero(variances > variances[0] * width * np.finfo(float).eps)
     kept = np.arange(min(rank, components))
     signs = np.sign(axes[np.abs(axes[:, kept]).argmax(axis=0), kept])
-    return Whitening(size, sums, axes[:, kept] * signs, variances[kept], float(covariance.trace()))
+    total_variance = float(covariance.trace())
+    return Whitening(size, sums, axes[:, kept] * signs, variances[kept], total_variance, grid)
 
 
 def _weighted_gram(rows: np.ndarray, weights: pa.Array) -> np.ndarray:
