@@ -123,12 +123,21 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
     usable = usable.where(F.size("embedding") == width)
     sample = _sample(usable, settings) if width else np.empty((0, 0))
     forest = ProjectionForest.fit(sample, settings.trees, settings.leaf_rows, settings.seed)
+    entries = folder.hold(index_entries(vectors, forest))
+    return VectorIndex(entries, forest, _leaves_needed(forest, sample, settings))
+
+
+def index_entries(vectors: DataFrame, forest: ProjectionForest) -> DataFrame:
+    """The rows that take part in an index of these trees, each with its ``leaves``.
+
+    They are those that ``build_index`` accepts, with vectors as long as the trees' own.
+    """
 
     def place(batch: pa.RecordBatch) -> dict:
         return {"leaves": to_lists(forest.leaves(unit_rows(to_matrix(batch["embedding"]))))}
 
-    entries = map_slices(usable, place, LEAVES, ["embedding"], usable.columns)
-    return VectorIndex(folder.hold(entries), forest, _leaves_needed(forest, sample, settings))
+    usable = _usable(vectors).where(F.size("embedding") == forest.normals.shape[-1])
+    return map_slices(usable, place, LEAVES, ["embedding"], usable.columns)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
