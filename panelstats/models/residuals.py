@@ -126,13 +126,16 @@ def _histogram(
         return 0
     slots = np.full(len(tree["cut"]) + 1, -1)
     slots[nodes] = range(len(nodes))
-    slots, features = slots.take(places(tree, bins)), bins.shape[1]
+    slots = slots.take(places(tree, bins))
     rows = np.flatnonzero(slots >= 0)
-    cells = (slots[rows, None] * features + np.arange(features)) * (BINS + 1) + bins[rows]
-    sums = np.zeros((2, len(nodes), features, BINS + 1), np.int64)
-    np.add.at(sums[0].ravel(), cells.ravel(), 1)
-    np.add.at(sums[1].ravel(), cells.ravel(), residuals[rows].repeat(features))
-    return sums
+    origins, amounts = slots.take(rows) * (BINS + 1), residuals.take(rows)
+    sums = np.zeros((2, bins.shape[1], len(nodes) * (BINS + 1)), np.int64)
+    # One feature at a time, so that its sums stay in the processor's cache.
+    for counts, totals, codes in zip(*sums, bins.take(rows, axis=0).T):
+        cells = origins + codes
+        counts += np.bincount(cells, minlength=len(counts))
+        np.add.at(totals, cells, amounts)
+    return sums.reshape(2, -1, len(nodes), BINS + 1).swapaxes(1, 2)
 
 
 def _held_back_error(_: np.ndarray, residuals: np.ndarray, held_back: bool) -> np.ndarray | int:
