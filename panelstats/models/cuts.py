@@ -1,10 +1,12 @@
-"""Finding, for every node of one level of a forest, the cut that removes the most squared error.
+"""Finding, for every growing node of a forest, the cut that removes the most squared error.
 
 Every bin of every feature is tried. Nodes are dealt to shards, and a row travels to a shard once,
 however many of its nodes lie there. A shard of small nodes has a bounded size and gets one task.
 A shard of large nodes is salted over many tasks, which each reduce their share to sums per feature
 and bin, so that no task gathers a large node's rows. Either way, a running sum along each feature
 then scores all cuts at once.
+
+The children of a small node have all their rows in its shard, so one shuffle serves several levels.
 """
 
 import math
@@ -28,6 +30,7 @@ from panelstats.models.descent import FLAGS, LARGE, WEIGHT, Descent, Seated
 # ``child + 1``. A side's step is its mean minus the node's.
 SPLITS = """tree int, node bigint, feature int, cut int, child bigint,
     left_step bigint, right_step bigint, left_rows bigint, right_rows bigint, gain double"""
+SPLITS_BY_DEPTH = f"{SPLITS}, depth int"
 DEALT = "shard int, bins binary, target bigint, seats array<bigint>"
 CELLS = "place bigint, feature int, bin int, rows bigint, weight bigint, total bigint"
 SUMS = ("rows", "weight", "total")
@@ -53,14 +56,18 @@ class Workload(NamedTuple):
     large_nodes: int
 
 
-def best_splits(members: Descent, features: int, min_leaf_rows: int, work: Workload) -> DataFrame:
-    """The ``SPLITS`` of the nodes in which the members sit; a node that no cut improves has none.
+def best_splits(
+    members: Descent, features: int, min_leaf_rows: int, work: Workload, depths: range
+) -> DataFrame:
+    """The ``SPLITS_BY_DEPTH`` of the nodes in which the members sit, and of those below them.
 
-    The cut lies midway between two occupied bins. Between gains that agree to nine digits the
-    features take turns, so that none is favoured.
+    A node that no cut improves has none. The cut lies midway between two occupied bins. Between
+    gains that agree to nine digits the features take turns, so that none is favoured.
     """
+    if work.large_nodes and len(depths) > 1:
+        raise ValueError("Large nodes are split one level at a time")
     shards, large_shards = work.small_tasks, math.ceil(work.large_nodes / LARGE_NODES_PER_SHARD)
-    search = _Search(members.seating.trees, features, min_leaf_rows, shards, large_shards)
+    search = _Search(members.seating.trees, features, min_leaf_rows, shards, large_shards, depths)
     found = []
     if shards:
         dealt = members.map(partial(search.deal, large=False), DEALT)
@@ -75,13 +82,14 @@ def best_splits(members: Descent, features: int, min_leaf_rows: int, work: Workl
 
 @dataclass(frozen=True)
 class _Search:
-    """What the tasks of one level do. A *place* is a seat without its flags: node and tree."""
+    """What the tasks of one query do. A *place* is a seat without its flags: node and tree."""
 
     trees: int
     features: int
     min_leaf_rows: int
     shards: int
     large_shards: int
+    depths: range = range(1)
 
     def deal(self, seated: Seated, large: bool) -> pa.RecordBatch:
         """One row for each member and shard of large or of small nodes, with its seats there."""
@@ -103,20 +111,17 @@ class _Search:
         return pa.record_batch(columns)
 
     def by_shard(self, rows: DataFrame, tasks: int, find) -> DataFrame:
-        """Give each shard a task. Shards take turns in numbering children, to leave few gaps."""
-        schema = to_arrow_schema(StructType.fromDDL(SPLITS))
+        """Give each shard a task, in which ``find`` yields the cuts of one level after another."""
+        schema = to_arrow_schema(StructType.fromDDL(SPLITS_BY_DEPTH))
 
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not (batches := list(batches)):
                 return
-            parts = list(find(pa.concat_batches(batches)))
-            cuts = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
-            cuts["node"], cuts["tree"] = np.divmod(cuts["place"], self.trees)
-            serials = np.arange(len(cuts["node"])) * (self.shards + self.large_shards)
-            cuts["child"] = 2 * (serials + batches[0]["shard"][0].as_py())
-            yield pa.record_batch([cuts[name] for name in schema.names], schema=schema)
+            for depth, cuts in zip(self.depths, find(pa.concat_batches(batches))):
+                cuts["depth"] = np.full(len(cuts["node"]), depth)
+                yield pa.record_batch([cuts[name] for name in schema.names], schema=schema)
 
-        return rows.repartitionById(tasks, "shard").mapInArrow(run, SPLITS)
+        return rows.repartitionById(tasks, "shard").mapInArrow(run, SPLITS_BY_DEPTH)
 
     def cells(self, dealt: DataFrame, tasks: int) -> DataFrame:
         """The ``CELLS`` of large nodes.
@@ -153,23 +158,51 @@ class _Search:
         sums = np.zeros((3, self.features, len(places), BINS), np.int64)
         for kind, name in enumerate(SUMS):
             sums[kind, cells["feature"], own, cells["bin"]] = cells[name]
-        yield self._among_bins(places, sums)
+        yield self._numbered([self._among_bins(places, sums)], cells["shard"][0].as_py())
 
     def among_rows(self, rows: pa.RecordBatch) -> Iterator[Cuts]:
         bins, targets = self._bins(rows), rows["target"].to_numpy()
         seats = rows["seats"].flatten().to_numpy()
-        order = seats.argsort()
-        seats, owners = seats[order], rows["seats"].value_parent_indices().to_numpy()[order]
-        starts = np.flatnonzero(np.diff(seats // FLAGS, prepend=-1))
-        sizes = np.diff(starts, append=len(seats))
+        owners = rows["seats"].value_parent_indices().to_numpy()
+        while len(seats):
+            order = seats.argsort()
+            seats, owners = seats.take(order), owners.take(order)
+            parts = list(self._among_seats(seats, owners, bins, targets))
+            yield (cuts := self._numbered(parts, rows["shard"][0].as_py()))
+            seats, owners = self._in_children(cuts, seats, owners, bins)
+
+    def _numbered(self, parts: Sequence[Cuts], shard: int) -> Cuts:
+        """One level's cuts. Shards take turns in numbering children, to leave few gaps."""
+        cuts = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+        cuts["node"], cuts["tree"] = np.divmod(cuts["place"], self.trees)
+        serials = np.arange(len(cuts["node"])) * (self.shards + self.large_shards)
+        return cuts | {"child": 2 * (serials + shard)}
+
+    def _in_children(self, cuts: Cuts, seats, owners, bins) -> tuple[np.ndarray, np.ndarray]:
+        """Where sorted seats go, and their owners. Children too small to be split get none."""
+        starts, sizes = _nodes_of(seats)
+        split_nodes = (seats[starts] // FLAGS).searchsorted(cuts["place"])
+        cut_of_node = np.full(len(starts), -1)
+        cut_of_node[split_nodes] = np.arange(len(split_nodes))
+        own = np.repeat(cut_of_node, sizes)
+        own, seats, owners = (values[own >= 0] for values in (own, seats, owners))
+        tested = bins.take(owners * self.features + cuts["feature"].take(own))
+        sides = 2 * own + (tested > cuts["cut"].take(own))
+        places = (cuts["child"][:, None] + [0, 1]) * self.trees + cuts["tree"][:, None]
+        rows = np.column_stack([cuts["left_rows"], cuts["right_rows"]])
+        growing = (rows >= 2 * self.min_leaf_rows).take(sides)
+        return (places.take(sides) * FLAGS + (seats & WEIGHT))[growing], owners[growing]
+
+    def _among_seats(self, seats, owners, bins, targets) -> Iterator[Cuts]:
+        starts, sizes = _nodes_of(seats)
         counted, ends = sizes >= COUNTED_NODE_ROWS, starts + sizes
         for chosen, scan in ((counted, self._counted), (~counted, self._sorted)):
             for nodes in _in_groups(np.flatnonzero(chosen), np.minimum(sizes, COUNTED_NODE_ROWS)):
                 own = np.repeat(np.arange(len(nodes)), sizes[nodes])
-                at = np.arange(len(own)) + (ends[nodes] - sizes[nodes].cumsum())[own]
-                weights, members = seats[at] & WEIGHT, owners[at]
-                places = seats[starts[nodes]] // FLAGS
-                yield scan(places, own, bins[members].T, weights, weights * targets[members])
+                at = np.arange(len(own)) + (ends[nodes] - sizes[nodes].cumsum()).take(own)
+                weights, members = seats.take(at) & WEIGHT, owners.take(at)
+                places, codes = seats[starts[nodes]] // FLAGS, bins.take(members, axis=0).T
+                yield scan(places, own, codes, weights, weights * targets.take(members))
 
     @property
     def _bytes(self) -> pa.DataType:
@@ -193,7 +226,7 @@ class _Search:
     def _sorted(self, places, own, bins, weights, totals) -> Cuts:
         keys = np.ascontiguousarray(bins) + (own << 8).astype(np.uint16)
         order = keys.argsort(kind="stable")
-        ordered = keys.take(order + len(own) * np.arange(self.features)[:, None]).astype(np.uint8)
+        ordered = np.array([line.take(ranked) for line, ranked in zip(keys, order)], np.uint8)
         sums = np.ones((1, len(own)), np.int64), weights.take(order), totals.take(order)
         return self._scan(places, own, ordered, sums)
 
@@ -207,10 +240,7 @@ class _Search:
             _running_sums(values, starts) for values in sums
         )
         mean, rest = np.divmod(total, weight)
-        left, whole = left_weight.astype(float), weight.astype(float)[own]
-        # The mean is taken off in integers, so that equal targets give a gain of exactly 0.
-        excess = (left_total - left_weight * mean[own]) * whole - left * rest.astype(float)[own]
-        gains = excess * excess / np.maximum(left * (whole - left), 1)
+        gains = _gains(left_weight, left_total, *(each.take(own) for each in (weight, mean, rest)))
         allowed = np.minimum(left_rows, rows[own] - left_rows) >= max(self.min_leaf_rows, 1)
         gains *= allowed & (bins < np.roll(bins, -1, axis=1))
 
@@ -235,6 +265,27 @@ class _Search:
         }
 
 
+def _gains(left_weight, left_total, weight, mean, rest) -> np.ndarray:
+    """The squared error that each cut removes, times the ``weight`` of its node.
+
+    The node's ``mean``, which leaves a ``rest``, is taken off in integers, so that equal targets
+    give a gain of exactly 0. Arrays are reused, so that they stay in the processor's cache.
+    """
+    left, whole, centred = left_weight.astype(float), weight.astype(float), left_weight * mean
+    excess = np.subtract(left_total, centred, out=centred) * whole
+    spare = centred.view(float)
+    excess -= np.multiply(left, rest.astype(float), out=spare)
+    excess *= excess
+    left *= np.subtract(whole, left, out=spare)
+    return np.divide(excess, left.clip(1, np.inf, out=left), out=excess)
+
+
+def _nodes_of(seats: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each node starts among sorted seats, and how many it has."""
+    starts = np.flatnonzero(np.diff(seats // FLAGS, prepend=-1))
+    return starts, np.diff(starts, append=len(seats))
+
+
 def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The dealt rows in runs of about ``SEATS_PER_SUM`` seats."""
     waiting, seats = [], 0

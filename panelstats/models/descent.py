@@ -10,12 +10,15 @@ it is still moving. A level's splits move the seats in one of two ways, with the
 If the rows have a column ``steps``, the steps of the splits that they pass are added to it.
 """
 
+from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,18 +92,22 @@ class Descent:
         self._release_levels()
         self._scratch.discard()
 
-    def advance(self, splits: DataFrame, nodes: int) -> None:
-        """Move down by the splits of one level, whose nodes are numbered below ``nodes``."""
-        if self._levels and self._broadcast_nodes + nodes > BROADCAST_NODES:
-            self.store()
-        routes = self._routes(splits)
-        if nodes > BROADCAST_NODES:
-            self._stored = self._scratch.hold(self._joined(routes))
-        else:
-            tables = _by_node(routes.drop("salts").toArrow(), nodes)
-            self._levels.append(splits.sparkSession.sparkContext.broadcast(tables))
-            self._broadcast_nodes += nodes
-        self._depth += 1
+    def advance(self, splits: DataFrame, nodes: Sequence[int]) -> None:
+        """Move down through the levels not yet passed. Their nodes lie below ``nodes[depth]``.
+
+        As many levels as may be broadcast together are fetched by one query.
+        """
+        while ahead := nodes[self._depth :]:
+            if self._levels and self._broadcast_nodes + ahead[0] > BROADCAST_NODES:
+                self.store()
+            fitting = bisect_right(list(accumulate(ahead)), BROADCAST_NODES - self._broadcast_nodes)
+            depths = range(self._depth, self._depth + max(fitting, 1))
+            routes = self._routes(splits.where(F.col("depth").between(depths[0], depths[-1])))
+            if fitting:
+                self._broadcast(routes, {depth: nodes[depth] for depth in depths})
+            else:
+                self._stored = self._scratch.hold(self._joined(routes))
+            self._depth = depths.stop
 
     def store(self) -> None:
         """Write the rows as they now stand, so that later scans start from here."""
@@ -122,6 +129,13 @@ class Descent:
 
         return self._stored.mapInArrow(run, schema)
 
+    def _broadcast(self, routes: DataFrame, nodes_by_depth: dict[int, int]) -> None:
+        fetched = routes.drop("salts").toArrow()
+        for depth, nodes in nodes_by_depth.items():
+            tables = _by_node(fetched.filter(pc.equal(fetched["depth"], depth)), nodes)
+            self._levels.append(routes.sparkSession.sparkContext.broadcast(tables))
+            self._broadcast_nodes += nodes
+
     def _release_levels(self) -> None:
         for level in self._levels:
             level.destroy()
@@ -132,8 +146,9 @@ class Descent:
             seat = self.seating.seat(F.col("child") + side, F.col("tree"), F.col(rows))
             return F.when(F.col(rows) >= self._min_rows, seat).otherwise(ENDED)
 
-        may_be_large = f"{self._depth} = 0 OR left_rows + right_rows > {self.seating.large_rows}"
+        may_be_large = f"depth = 0 OR left_rows + right_rows > {self.seating.large_rows}"
         return splits.select(
+            "depth",
             "node",
             "feature",
             "cut",

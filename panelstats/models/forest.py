@@ -1,9 +1,9 @@
 """A random forest: the mean of deep trees, each grown on its own resample with every feature.
 
-All trees grow together, a level at a time. The training rows are stored once, each with its node in
-every tree (see ``descent``), and one query finds the best split of every node of the level (see
-``cuts``). A grown forest is larger than its training data, so its splits stay in a table, and rows
-are scored by descending through it in the same way.
+All trees grow together. The training rows are stored once, each with its node in every tree (see
+``descent``), and one query finds the best split of every node of a level, or of the next few levels
+once no node is large (see ``cuts``). A grown forest is larger than its training data, so its splits
+stay in a table, and rows are scored by descending through it in the same way.
 """
 
 import math
@@ -19,7 +19,7 @@ from panelstats.functions.aggregates import named
 from panelstats.functions.draws import resample_count
 from panelstats.models.base import Regressor, Training
 from panelstats.models.bins import bin_codes
-from panelstats.models.cuts import SPLITS, Workload, best_splits
+from panelstats.models.cuts import SPLITS_BY_DEPTH, Workload, best_splits
 from panelstats.models.descent import WEIGHT, Descent, Seating
 from panelstats.models.examples import BinnedModel, binned_examples, target_unit
 from panelstats.models.features import Scaling
@@ -34,6 +34,8 @@ from panelstats.sources.scratch import ScratchFolder, materialize
 SPARSE_NODE_ROWS = 2**16
 MOST_SEATS_PER_TASK = 1_500_000
 FEWEST_SEATS_PER_TASK = 200_000
+# After so many levels the rows are stored and dealt anew. That evens out shards whose nodes ended
+# early, and bounds the work that a lost task repeats.
 LEVELS_PER_REWRITE = 4
 
 
@@ -89,8 +91,7 @@ class ForestModel(BinnedModel):
                 {"seed": F.hash("bins"), "seats": _roots(seating, count), "steps": F.expr("0L")}
             )
             with Descent(walkers, seating) as descent:
-                for depth, (_, nodes) in enumerate(self.levels):
-                    descent.advance(_level(self.splits, depth), nodes)
+                descent.advance(_all_levels(self.splits), [nodes for _, nodes in self.levels])
                 return materialize(descent.rows().groupBy("bins").agg(F.sum("steps").alias("sum")))
 
     def effects(self) -> dict[str, float]:
@@ -146,19 +147,24 @@ class Forest:
         large_roots = self.trees * (rows > SPARSE_NODE_ROWS)
         small_roots, levels = self.trees - large_roots, []
         front = _Front(self.trees, large_roots, rows * small_roots, rows * large_roots)
+        splits.create_folder()
         with Descent(examples.withColumn("seats", seats), seating, min_rows) as members:
             while (front.large_nodes or front.small_seats) and len(levels) != self.max_depth:
-                if levels:
-                    members.advance(_level(splits, len(levels) - 1), levels[-1].nodes)
+                members.advance(_all_levels(splits), [level.nodes for level in levels])
                 if len(levels) % LEVELS_PER_REWRITE == 0:
                     members.store()
-                found = best_splits(members, width, self.min_leaf_rows, front.work(splits.spark))
-                count, below = _write_level(found, splits / f"depth={len(levels)}", min_rows)
-                levels += [Level(count, front.nodes)] if count else []
-                front = below
-        splits.create_folder()
+                depths, work = self._next_depths(len(levels), front), front.work(splits.spark)
+                found = best_splits(members, width, self.min_leaf_rows, work, depths)
+                for count, below in _write_levels(found, splits, depths, min_rows):
+                    levels += [Level(count, front.nodes)] if count else []
+                    front = below
         return levels
 
+    def _next_depths(self, depth: int, front: "_Front") -> range:
+        """The levels that one query splits: up to the next rewrite, unless a node is large."""
+        end = depth + (1 if front.large_nodes else LEVELS_PER_REWRITE - depth % LEVELS_PER_REWRITE)
+        return range(depth, min(end, self.max_depth or end))
+
 
 class _Front(NamedTuple):
     """The level to be split next: the bound on its node numbers, and the work that it holds."""
@@ -173,21 +179,31 @@ class _Front(NamedTuple):
         return Workload(*(count and _task_count(spark, count) for count in seats), self.large_nodes)
 
 
-def _write_level(found: DataFrame, folder: Location, min_rows: int) -> tuple[int, _Front]:
-    """Store the splits, and count them and their children on the way."""
-    sides, written = [F.col("left_rows"), F.col("right_rows")], Observation()
+def _write_levels(
+    found: DataFrame, folder: Location, depths: range, min_rows: int
+) -> list[tuple[int, _Front]]:
+    """Add the splits to the table, and count each level's splits and children on the way."""
+    written = Observation()
+    figures = {f"level_{depth}": _level_figures(depth, min_rows) for depth in depths}
+    found.observe(written, *named(figures)).write.parquet(str(folder), "append", "depth")
+    levels = ([value or 0 for value in written.get[name]] for name in figures)
+    return [(count, _Front(*front)) for count, *front in levels]
+
+
+def _level_figures(depth: int, min_rows: int) -> Column:
+    """The number of a level's splits, then the fields of the ``_Front`` below it."""
+    own = F.col("depth") == depth
+    sides = [F.when(own, F.col(rows)) for rows in ("left_rows", "right_rows")]
     small = (F.when(rows.between(min_rows, SPARSE_NODE_ROWS), rows).otherwise(0) for rows in sides)
     large = (F.when(rows > SPARSE_NODE_ROWS, rows).otherwise(0) for rows in sides)
     figures = {
-        "splits": F.count("*"),
-        "nodes": F.max("child") + 2,
+        "splits": F.count_if(own),
+        "nodes": F.max(F.when(own, F.col("child"))) + 2,
         "large_nodes": sum(F.count_if(rows > SPARSE_NODE_ROWS) for rows in sides),
         "small_seats": F.sum(sum(small)),
         "large_seats": F.sum(sum(large)),
     }
-    found.observe(written, *named(figures)).write.parquet(str(folder))
-    count, *front = (value or 0 for value in map(written.get.get, figures))
-    return count, _Front(*front)
+    return F.struct(*named(figures))
 
 
 def resamples(examples: DataFrame, trees: int) -> DataFrame:
@@ -214,12 +230,8 @@ def _task_count(spark: SparkSession, seats: int) -> int:
     return max(busy, math.ceil(seats / MOST_SEATS_PER_TASK))
 
 
-def _level(splits: Location, depth: int) -> DataFrame:
-    return splits.spark.read.schema(SPLITS).parquet(str(splits / f"depth={depth}"))
-
-
 def _all_levels(splits: Location) -> DataFrame:
-    return splits.spark.read.schema(f"{SPLITS}, depth int").parquet(str(splits))
+    return splits.spark.read.schema(SPLITS_BY_DEPTH).parquet(str(splits))
 
 
 def _importances(splits: DataFrame, features: int) -> list[float]:

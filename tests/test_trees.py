@@ -111,6 +111,31 @@ def test_every_plan_grows_and_scores_the_same_forest(training, monkeypatch):
     assert joined.size() == usual.size() and (scores(joined, training) == expected).all()
 
 
+@pytest.mark.parametrize(
+    ("large_rows", "shuffles"), [(2**16, [4, 4, 3]), (540, [1, 3, 4, 3])], ids=["small", "large"]
+)
+def test_levels_that_share_a_shuffle_grow_the_same_forest(
+    training, monkeypatch, large_rows, shuffles
+):
+    asked = []
+
+    def noting(*given):
+        asked.append(len(given[-1]))
+        return cuts.best_splits(*given)
+
+    monkeypatch.setattr(forest, "best_splits", noting)
+    monkeypatch.setattr(forest, "SPARSE_NODE_ROWS", large_rows)
+    monkeypatch.setattr(forest, "MOST_SEATS_PER_TASK", 700)
+    learner = Forest(trees=4, max_depth=11)
+    shared = learner.fit(training, FEATURES)
+    assert asked == shuffles
+    monkeypatch.setattr(forest, "LEVELS_PER_REWRITE", 1)
+    single = learner.fit(training, FEATURES)
+    assert asked == shuffles + [1] * 11 and shared.size() == single.size()
+    assert (scores(shared, training) == scores(single, training)).all()
+    assert shared.effects() == pytest.approx(single.effects())
+
+
 @pytest.mark.parametrize("adaptive", ["true", "false"])
 def test_a_node_with_most_rows_is_summed_exactly_by_many_tasks(
     spark, configure, monkeypatch, adaptive
