@@ -13,7 +13,7 @@ No vector of the index is ever shuffled, so a leaf that holds a third of them sl
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +36,7 @@ FOUND = "query_id long, vec_id long, score double"
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """The trees are fitted on at most ``sample_rows`` vectors, with ``leaf_rows`` of them per leaf.
+    """The trees are fitted on at most ``sample_rows`` vectors, ``leaf_rows`` distinct ones a leaf.
 
     ``trial_queries`` of the sample search it in turn, and a query visits as many leaves as those
     needed to find ``target_recall`` of their true ``neighbours``. The whole table is denser than
@@ -93,9 +93,10 @@ class VectorIndex:
         visits = forest.leaves_per_tree if exact else self.leaves_to_visit
 
         def choose_leaves(batch: pa.RecordBatch) -> dict:
+            if exact:
+                return {"leaves": to_lists(np.tile(np.arange(visits), (len(batch), 1)))}
             units = unit_rows(to_matrix(batch["embedding"]))
-            orders = (count() if exact else forest.search_order(unit) for unit in units)
-            return {"leaves": to_lists(np.array([np.fromiter(o, "i4", visits) for o in orders]))}
+            return {"leaves": to_lists(forest.first_leaves(units, visits))}
 
         with ScratchFolder(spark) as scratch, ScratchFolder(spark) as finds:
             routed = map_slices(asked, choose_leaves, LEAVES, ["embedding"], asked.columns)

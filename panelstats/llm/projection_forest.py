@@ -12,6 +12,8 @@ from typing import Self
 
 import numpy as np
 
+from panelstats.llm.vectors import distinct_rows
+
 
 @dataclass(frozen=True)
 class ProjectionForest:
@@ -22,7 +24,12 @@ class ProjectionForest:
 
     @classmethod
     def fit(cls, points: np.ndarray, trees: int, leaf_points: int, seed: int) -> Self:
-        """Trees as deep as leaves of ``leaf_points`` points allow."""
+        """Trees as deep as leaves of ``leaf_points`` distinct points allow.
+
+        No hyperplane parts the copies of a point, so nodes that were spent on them would stay
+        empty, and lie in the way of every query nearby.
+        """
+        points = points[np.sort(distinct_rows(points)[0])]
         leaves = 2 ** max((len(points) // leaf_points).bit_length() - 1, 0)
         random = np.random.default_rng(seed)
         normals = np.zeros((trees, leaves, points.shape[1]), np.float32)
@@ -50,6 +57,12 @@ class ProjectionForest:
                 at += at + (np.einsum("ij,ij->i", points, normals[at]) > offsets[at])
         return nodes.T + (np.arange(len(nodes), dtype=np.int32) - 1) * width
 
+    def first_leaves(self, queries: np.ndarray, count: int) -> np.ndarray:
+        """For each query, so many leaves of its ``search_order``. Equal queries walk only once."""
+        firsts, kinds = distinct_rows(queries)
+        orders = map(self.search_order, queries[firsts])
+        return np.array([np.fromiter(order, np.int32, count) for order in orders])[kinds]
+
     def search_order(self, query: np.ndarray) -> Iterator[int]:
         """All leaves of all trees, most promising first.
 

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from panelstats.llm.vectors import to_matrix
+from panelstats.llm.vectors import distinct_rows, to_matrix
 
 PAIRS_PER_PRODUCT = 2**18
 PAIRS_PER_SCORING = 2**12
@@ -102,8 +102,7 @@ def _rescaled(matrix: np.ndarray) -> np.ndarray:
 
 def _rivals(entries: _Vectors, k: int) -> np.ndarray:
     """The rows that can rank at all: of equal vectors, k ids and one that may be the query's."""
-    whole_rows = entries.values.view(f"V{entries.values[0].nbytes}").ravel()
-    kinds = np.unique(whole_rows, return_inverse=True)[1]
+    _, kinds = distinct_rows(entries.values)
     distinct, rows = np.unique(np.column_stack([kinds, entries.ids]), axis=0, return_index=True)
     return rows[_places(distinct[:, 0]) <= k]
 

@@ -27,6 +27,14 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
+def distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each kind of row first occurs, and each row's kind. Rows of a kind have equal bits."""
+    if not matrix.size:
+        return np.arange(min(len(matrix), 1)), np.zeros(len(matrix), int)
+    whole_rows = np.ascontiguousarray(matrix).view(f"V{matrix[0].nbytes}").ravel()
+    return np.unique(whole_rows, return_index=True, return_inverse=True)[1:]
+
+
 def to_lists(matrix: np.ndarray) -> pa.ListArray:
     rows, width = matrix.shape
     return pa.ListArray.from_arrays(np.arange(rows + 1) * width, matrix.ravel())
