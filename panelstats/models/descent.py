@@ -5,7 +5,8 @@ it is still moving. A level's splits move the seats in one of two ways, with the
 
 * While the level measures small, it is broadcast and applied in the scan, and no row moves. The
   table is rewritten only every few levels.
-* Otherwise each seat becomes a row of its own and is joined to its split. Large nodes are salted.
+* Otherwise each seat becomes a row of its own and is joined to its split, which brings along those
+  of the next few levels below it. Large nodes are salted.
 
 If the rows have a column ``steps``, the steps of the splits that they pass are added to it.
 """
@@ -13,6 +14,7 @@ If the rows have a column ``steps``, the steps of the splits that they pass are
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate
 from typing import NamedTuple, Self
 
@@ -29,6 +31,7 @@ from panelstats.sources.scratch import ScratchFolder
 
 # At 35 bytes a node, this bounds the levels that are broadcast at one time to 70 MB.
 BROADCAST_NODES = 2**21
+LEVELS_PER_JOIN = 4
 SEATS_AT_ONCE = 2**16
 # The low bits of a seat: the row's weight in the tree, and whether its node is a large one.
 WEIGHT = 0b01111
@@ -101,12 +104,12 @@ class Descent:
             if self._levels and self._broadcast_nodes + ahead[0] > BROADCAST_NODES:
                 self.store()
             fitting = bisect_right(list(accumulate(ahead)), BROADCAST_NODES - self._broadcast_nodes)
-            depths = range(self._depth, self._depth + max(fitting, 1))
+            depths = range(self._depth, len(nodes))[: fitting or LEVELS_PER_JOIN]
             routes = self._routes(splits.where(F.col("depth").between(depths[0], depths[-1])))
             if fitting:
                 self._broadcast(routes, {depth: nodes[depth] for depth in depths})
             else:
-                self._stored = self._scratch.hold(self._joined(routes))
+                self._stored = self._scratch.hold(self._joined(routes, depths))
             self._depth = depths.stop
 
     def store(self) -> None:
@@ -130,7 +133,7 @@ class Descent:
         return self._stored.mapInArrow(run, schema)
 
     def _broadcast(self, routes: DataFrame, nodes_by_depth: dict[int, int]) -> None:
-        fetched = routes.drop("salts").toArrow()
+        fetched = routes.drop("child", "salts").toArrow()
         for depth, nodes in nodes_by_depth.items():
             tables = _by_node(fetched.filter(pc.equal(fetched["depth"], depth)), nodes)
             self._levels.append(routes.sparkSession.sparkContext.broadcast(tables))
@@ -150,6 +153,7 @@ class Descent:
         return splits.select(
             "depth",
             "node",
+            "child",
             "feature",
             "cut",
             onward(0, "left_rows").alias("left_seat"),
@@ -158,20 +162,46 @@ class Descent:
             *(["left_step", "right_step"] if "steps" in self._stored.columns else []),
         )
 
-    def _joined(self, routes: DataFrame) -> DataFrame:
-        rows, chosen = self._stored, "IF(bins[feature] > cut, right_{0}, left_{0})".format
+    def _joined(self, routes: DataFrame, depths: range) -> DataFrame:
+        rows, chosen = self._stored, "IF(path % 2 = 1, route.right_{0}, route.left_{0})".format
         single = rows.select("*", F.posexplode("seats").alias("at", "seat"))
         single = single.withColumns(self.seating.unpacked())
         single = single.withColumn("salt", F.expr(f"int(IF(is_large, pmod(seed, {SALTS}), 0))"))
-        salted = routes.withColumn("salt", F.expr("explode(sequence(0, salts - 1))"))
+        salted = _bundles(routes, depths).selectExpr("*", "explode(sequence(0, salts - 1)) AS salt")
+        moved = single.join(salted, ["node", "salt"], "left")
+        moved = moved.selectExpr("*", "1 AS path", "0L AS gained")
+        side, counts_steps = F.expr("int(bins[route.feature] > route.cut)"), "steps" in rows.columns
+        for _ in depths:
+            moved = moved.withColumn("route", F.expr("try_element_at(routes, path)"))
+            moved = moved.withColumn("path", 2 * F.col("path") + side)
+            if counts_steps:
+                moved = moved.withColumn("gained", F.expr(f"gained + nvl({chosen('step')}, 0)"))
         onward = F.expr(f"IF({chosen('seat')} >= 0, array({chosen('seat')} + weight), array())")
-        moved = single.join(salted, ["node", "salt"], "left").withColumn("seats", onward)
-        if "steps" not in rows.columns:
-            return moved.select(rows.columns).where("size(seats) > 0")
-        steps = F.expr(f"IF(at = 0, steps, 0) + nvl({chosen('step')}, 0)")
+        if not counts_steps:
+            # A filter would be pushed below the walk and repeat it; a generator is not.
+            moving = moved.withColumn("seat", F.explode(onward))
+            return moving.withColumn("seats", F.array("seat")).select(rows.columns)
+        steps = F.expr("IF(at = 0, steps, 0) + gained")
+        moved = moved.withColumns({"seats": onward, "steps": steps}).select(rows.columns)
         ended = rows.where("size(seats) = 0").groupBy(rows.drop("steps").columns)
-        ended = ended.agg(F.sum("steps").alias("steps"))
-        return moved.withColumn("steps", steps).select(rows.columns).unionByName(ended)
+        return moved.unionByName(ended.agg(F.sum("steps").alias("steps")))
+
+
+def _bundles(routes: DataFrame, depths: range) -> DataFrame:
+    """Each ``node`` of the first depth, with its own and its descendants' ``routes`` by path.
+
+    The node has path 1, and path p has the children 2p and 2p + 1. The depths bound their number.
+    """
+    top, *lower = (routes.where(F.col("depth") == depth) for depth in depths)
+    levels = [top.selectExpr("*", "node AS top", "1 AS path")]
+    for level in lower:
+        sides = levels[-1].selectExpr("top", "path", "child", "explode(array(0, 1)) AS side")
+        children = sides.selectExpr("top", "2 * path + side AS path", "child + side AS node")
+        levels.append(level.join(children, "node"))
+    route = F.struct(*routes.drop("depth", "node", "child", "salts").columns)
+    by_path = F.map_from_entries(F.collect_list(F.struct("path", route)))
+    bundled = reduce(DataFrame.unionByName, levels).groupBy(F.col("top").alias("node"))
+    return bundled.agg(by_path.alias("routes"), F.max("salts").alias("salts"))
 
 
 def _by_node(routes: pa.Table, nodes: int) -> dict[str, np.ndarray]:

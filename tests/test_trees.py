@@ -136,6 +136,17 @@ def test_levels_that_share_a_shuffle_grow_the_same_forest(
     assert shared.effects() == pytest.approx(single.effects())
 
 
+def test_one_join_takes_rows_down_several_levels(training, configure, monkeypatch):
+    model = Forest(trees=3, min_leaf_rows=10, max_depth=7).fit(training, FEATURES)
+    expected, joins, bundles = scores(model, training), [], descent._bundles
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(descent, "BROADCAST_NODES", 0)
+    monkeypatch.setattr(
+        descent, "_bundles", lambda routes, depths: joins.append(depths) or bundles(routes, depths)
+    )
+    assert (scores(model, training) == expected).all() and joins == [range(4), range(4, 7)]
+
+
 @pytest.mark.parametrize("adaptive", ["true", "false"])
 def test_a_node_with_most_rows_is_summed_exactly_by_many_tasks(
     spark, configure, monkeypatch, adaptive
