@@ -177,10 +177,7 @@ def _centred(points: np.ndarray, size: int, sums: Sequence[int]) -> np.ndarray:
 def _fit(distinct: DataFrame, width: int, components: int, grid: Grid) -> Whitening:
     if not width:
         return Whitening(0, [], np.empty((0, 0)), np.empty(0), 0.0, grid)
-    entries = distinct.select("weight", F.posexplode("point").alias("column", "entry"))
-    weighted = F.col("entry").cast("decimal(19)") * F.col("weight").cast("decimal(18)")
-    columns = sorted(entries.groupBy("column").agg(F.sum("weight"), F.sum(weighted)).collect())
-    size, sums = columns[0][1], [int(total) for *_, total in columns]
+    *sums, size = _exact_sums(distinct, width)
 
     def scatter(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
@@ -195,6 +192,24 @@ def _fit(distinct: DataFrame, width: int, components: int, grid: Grid) -> Whiten
     return Whitening(size, sums, axes[:, kept] * signs, variances[kept], total_variance, grid)
 
 
+def _exact_sums(distinct: DataFrame, width: int) -> list[int]:
+    """The weighted sum of each column, then the sum of the weights. A task emits each just once."""
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(width + 1, object)
+        for batch in batches:
+            extended = np.column_stack([to_matrix(batch["point"]), np.ones(len(batch), np.int64)])
+            weights = batch["weight"].to_numpy()
+            if int(np.abs(extended).max()) * int(weights.sum()) > np.iinfo(np.int64).max:
+                weights = weights.astype(object)
+            totals += (weights @ extended).astype(object)
+        amounts = pa.array(totals.tolist(), pa.decimal128(38))
+        yield pa.record_batch({"column": np.arange(width + 1), "amount": amounts})
+
+    parts = distinct.select("point", "weight").mapInArrow(add_up, "column long, amount decimal(38)")
+    return [int(total) for _, total in sorted(parts.groupBy("column").sum("amount").collect())]
+
+
 def _weighted_gram(rows: np.ndarray, weights: pa.Array) -> np.ndarray:
     return (rows.T * weights.to_numpy()) @ rows
 
