@@ -18,7 +18,8 @@ def monitor_subtotals(totals: DataFrame, run: StreamRun, statuses: KeyedTable) -
     """Keep, for each key that has a subtotal, whether it agrees with the details so far.
 
     The stream tallies a key's details in one row and each different subtotal in another, so no
-    state grows with the number of repeats. Statuses are redone for the keys that a batch touches.
+    state grows with the number of repeats. Statuses are redone for the keys that a batch touches,
+    and details are fetched only for the few of those that have a subtotal.
     """
     spark, statuses = statuses.spark, statuses.sized(run.bucket_bytes)
     folder = Location(spark, run.checkpoint) / "tallies"
@@ -35,7 +36,9 @@ def monitor_subtotals(totals: DataFrame, run: StreamRun, statuses: KeyedTable) -
             changed = materialize(batch)
             tallies.upsert(changed)
             touched = materialize(changed.select(*KEYS).distinct())
-            statuses.upsert(_statuses(tallies.read(touched)))
+            subtotals = tallies.read(touched).where(F.size("supplied") > 0)
+            watched = materialize(subtotals.select(*KEYS).distinct())
+            statuses.upsert(_statuses(tallies.read(watched)))
 
     return run.each_batch(running, update)
 
