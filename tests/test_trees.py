@@ -1,5 +1,6 @@
 """The trees that Spark grows are those that the textbook algorithms give."""
 
+from contextvars import Context
 from dataclasses import replace
 
 import numpy as np
@@ -229,7 +230,9 @@ def test_an_ensemble_is_grown_again_only_for_other_rows_or_another_scope(trainin
         first = fitted(split)
         assert fitted(split.repartition(3)) is first
         assert fitted(split.withColumn("z", F.col("z") + 1)) is not first
-    assert len({id(model) for model in (first, fitted(split), fitted(split))}) == 3
+    # The whole session may run within a scope. An empty context is outside of that one too.
+    unscoped = [Context().run(fitted, split) for _ in range(2)]
+    assert len({id(model) for model in (first, *unscoped)}) == 3
 
 
 def test_a_forest_whose_table_was_cleared_away_is_grown_again(training):
