@@ -54,3 +54,15 @@ def test_cuts_closer_than_single_precision_are_told_apart(better):
 @pytest.mark.parametrize("targets", [[7, 7, 7, 7], [2**39, 1, 1, 2**39]])
 def test_a_node_that_no_cut_improves_stays_whole(targets):
     assert grown([[0, 0], [0, 1], [1, 0], [1, 1]], targets, [1] * 4, min_leaf_rows=1) == [[]]
+
+
+def test_the_larger_of_two_siblings_is_not_counted(monkeypatch):
+    rows, counted, sums = random_rows(20_000), [], cuts._sums_by_cell
+    monkeypatch.setattr(
+        cuts, "_sums_by_cell", lambda *given: counted.append(len(given[0])) or sums(*given)
+    )
+    levels = grown(*rows)
+    sizes = [left + right for level in levels for *_, left, right, _ in level]
+    assert sum(counted) < 0.75 * sum(size for size in sizes if size >= cuts.COUNTED_NODE_ROWS)
+    monkeypatch.setattr(cuts, "KEPT_NODE_ROWS", 10**9)
+    assert grown(*rows) == levels
