@@ -1,11 +1,16 @@
 """The sums that boosting asks of its cached rows."""
 
 import pickle
+import time
+import timeit
+from functools import partial
 
 import numpy as np
+import pytest
 from pyspark import RDD
 
 from panelstats.models import residuals
+from panelstats.models.bins import BINS
 
 
 def test_many_tasks_send_one_small_histogram(spark, monkeypatch):
@@ -21,3 +26,29 @@ def test_many_tasks_send_one_small_histogram(spark, monkeypatch):
     expected = [np.bincount(ids % 255, amounts, 256) for amounts in (None, ids - 1500)]
     assert (histogram[:, 0, 0] == expected).all()
     assert len(fetched[-1]) == 1 and len(pickle.dumps(fetched)) < histogram.nbytes / 2
+
+
+def test_cached_residuals_are_summed_as_fast_as_fresh_ones():
+    (block,) = residuals._blocks(([n % 255] * 4, n, False) for n in range(50_000))
+
+    def seconds(block) -> float:
+        histogram = partial(residuals._histogram, *block, {"feature": [], "cut": []}, [0])
+        return min(timeit.repeat(histogram, timer=time.thread_time, number=1, repeat=9))
+
+    assert seconds(pickle.loads(pickle.dumps(block))) < 4 * seconds(block)
+
+
+@pytest.mark.parametrize("depth", [0, 1, 8, 10])
+def test_examples_reach_the_leaves_that_a_walk_from_the_root_finds(depth):
+    random, count = np.random.default_rng(depth), 2**depth - 1
+    cuts = np.minimum(random.integers(0, 280, count), BINS)
+    tree = {"feature": random.integers(0, 3, count).tolist(), "cut": cuts.tolist()}
+    bins = random.integers(0, BINS, (3, 300), np.uint8)
+
+    def leaf(codes) -> int:
+        node = 0
+        while node < count:
+            node = 2 * node + 1 + int(codes[tree["feature"][node]] > tree["cut"][node])
+        return node - count
+
+    assert residuals.places(tree, bins).tolist() == list(map(leaf, bins.T))
