@@ -4,6 +4,7 @@ import pytest
 
 from panelstats.plans.reports import Reports
 from panelstats.session import borrowed_settings
+from panelstats.sources.keyed import KeyedTable
 
 
 @pytest.fixture
@@ -42,3 +43,10 @@ def test_borrowed_settings_are_given_back_and_yield_to_those_of_the_session(spar
     with borrowed_settings(session, {key: "5"}):
         assert session.conf.get(key) == "0"
     assert session.conf.get(key, None) == "0"
+
+
+def test_buckets_are_written_without_a_sort(spark, tmp_path, peak_memory):
+    table = KeyedTable(spark, tmp_path, ["id"], buckets=4)
+    table.replace(spark.range(999))
+    assert peak_memory() == 0
+    assert table.read(among=spark.range(990, 1010)).count() == 9
