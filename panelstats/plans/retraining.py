@@ -1,11 +1,13 @@
 """Training again after updates, and keeping in service whichever model is better."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from panelstats.columns import KEYS
+from panelstats.columns import KEYS, TARGET
 from panelstats.models.base import Regressor, Training
 from panelstats.models.catalog import ALL_MODELS, FeatureSet, Fit, ModelKind, all_features
-from panelstats.models.evaluation import error_measures, with_prediction
 from panelstats.models.split import held_out_side, labelled_rows, split_rows, training_side
 from panelstats.models.store import ModelStore
 from panelstats.plans.build import load_or_build
@@ -36,16 +38,13 @@ def retrain(
         added = split_rows(sided.where("split IS NULL").drop("split"))
         split = sided.where("split IS NOT NULL").unionByName(added)
         training, unseen = Training.of(training_side(split), features), held_out_side(split)
-        sizes = added.count(), training.rows.count(), unseen.count()
-
-        def error(regressor: Regressor) -> float | None:
-            return with_prediction(unseen, regressor).agg(*error_measures("mae")).first().mae
-
+        test_rows = unseen.count()
+        sizes = added.count(), sided.count() - test_rows, test_rows
         served, errors, outcomes = {}, {}, {}
         for role, fit in old.items():
             used, chosen = fit.feature_set, kind or fit.kind
             new = Fit(used, chosen, chosen.learner.fit(training, used.features))
-            before, after = error(fit.regressor), error(new.regressor)
+            before, after = _errors(unseen, [fit.regressor, new.regressor])
             wins = None not in (before, after) and before - after > LEAST_GAIN
             served[role], errors[role] = (new, after) if wins else (fit, before)
             outcomes[role] = fit.feature_set.key, *sizes, before, after, wins
@@ -53,10 +52,19 @@ def retrain(
         store.split.replace(store.split.read().unionByName(added.select(*KEYS, "split")))
         if any(served[role] is not old[role] for role in old):
             store.save(served, errors)
-        records = [(role, *outcomes[role], error(store.load(role).regressor)) for role in old]
+        in_service = _errors(unseen, [store.load(role).regressor for role in old])
+    records = [(role, *outcomes[role], error) for role, error in zip(old, in_service)]
     return small_table(spark, records, OUTCOME)
 
 
+def _errors(rows: DataFrame, regressors: Sequence[Regressor]) -> Sequence[float | None]:
+    """Each model's mean absolute error, from one scan of the rows."""
+    outputs = [f"_predicted_{number}" for number in range(len(regressors))]
+    for regressor, output in zip(regressors, outputs):
+        rows = regressor.score(rows, output)
+    return rows.agg(*(F.avg(F.abs(F.col(TARGET) - F.col(name))) for name in outputs)).first()
+
+
 def _stored_fits(store: ModelStore) -> dict[str, Fit]:
     kinds = {kind.key: kind for kind in ALL_MODELS}
     return {
