@@ -4,5 +4,8 @@ import sys
 
 from pyspark import cloudpickle
 
+from panelstats.functions import draws
+
 # The array helpers travel with their tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(draws)
